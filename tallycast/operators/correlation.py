@@ -19,7 +19,7 @@ def correlation_matrix(rows: DataFrame, variables: Mapping[str, str]) -> np.ndar
     Sums are taken around the values of one row, which keeps them precise for variables far from zero and
     makes them exactly zero for constants.
     """
-    points = rows.selectExpr(feature_array(variables.values()))
+    points = rows.selectExpr(f"{feature_array(variables.values())} AS point")
     size = len(variables)
     anchor = np.nan_to_num(np.array((points.first() or [[0] * size])[0], dtype=float))
 

@@ -165,3 +165,16 @@ CSV_RECORDS = Table(
         "body": "string",
     },
 )
+
+TABLES = (
+    LEADS,
+    LEAD_SEGMENTS,
+    DAILY_SALES,
+    FORECAST_INPUT,
+    SALES_RESTATEMENTS,
+    SERIES_TERMS,
+    LOANS,
+    LOAN_APPLICATIONS,
+    MODEL_TERMS,
+    CSV_RECORDS,
+)
