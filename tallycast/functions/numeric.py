@@ -34,6 +34,10 @@ def rounded(value: str, places: int) -> str:
     return f"(rint(({value}) * {scale}) / {scale})"
 
 
-def uniform_draw(keys: Sequence[str], seed: int) -> str:
-    """A pseudo-random number in [0, 1) fixed by the key columns, so a retried task draws it again."""
-    return f"(shiftrightunsigned(xxhash64({seed}L, {name_list(keys)}), 11) / {literal(2.0**53)})"
+def uniform_draw(keys: Sequence[str], seed: int, purpose: str) -> str:
+    """A pseudo-random number in [0, 1) fixed by the key columns, so a retried task draws it again.
+
+    Draws for different purposes are independent, also under the same seed.
+    """
+    stream = literal(f"{purpose}:{seed}")
+    return f"(shiftrightunsigned(xxhash64({stream}, {name_list(keys)}), 11) / {literal(2.0**53)})"

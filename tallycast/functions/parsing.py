@@ -4,7 +4,7 @@ import re
 from collections.abc import Sequence
 
 from tallycast.functions.numeric import finite
-from tallycast.functions.sql import literal, one_of
+from tallycast.functions.sql import literal
 
 # The case-sensitive spellings of a missing value in spreadsheet and dataframe exports.
 MISSING_TOKENS = (
@@ -36,7 +36,7 @@ def split_fields(record: str, separator: str) -> str:
 
 def without_missing(text: str, tokens: Sequence[str] = MISSING_TOKENS) -> str:
     """The text, or null if it spells a missing value."""
-    return f"IF({one_of(text, tokens)}, NULL, {text})"
+    return f"IF({text} IN ({', '.join(map(literal, tokens))}), NULL, {text})" if tokens else text
 
 
 def typed(text: str, kind: str) -> str:

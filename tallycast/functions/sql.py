@@ -49,12 +49,15 @@ def array(items: Iterable[str]) -> str:
 
 def aliased(expressions: Mapping[str, str]) -> list[str]:
     """A select list from a mapping of output name to expression."""
-    return [f"{expression} AS {quoted(name)}" for name, expression in expressions.items()]
+    return [
+        formula if formula in (name, quoted(name)) else f"{formula} AS {quoted(name)}"
+        for name, formula in expressions.items()
+    ]
 
 
 def one_of(value: str, choices: Sequence) -> str:
     """Whether the value is among the choices; null for a null value."""
-    return f"({value} IN ({', '.join(map(literal, choices))}))" if choices else f"({value} <> {value})"
+    return f"array_contains({literal(list(choices))}, {value})"
 
 
 def lookup(value: str, mapping: Mapping, default: str) -> str:
@@ -73,6 +76,11 @@ def total(terms: Sequence[str]) -> str:
     return f"({total(terms[:half])} + {total(terms[half:])})"
 
 
+def let(name: str, value: str, body: str) -> str:
+    """Evaluate ``value`` once, however often ``body`` uses it under ``name``."""
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
 def fingerprint(columns: Mapping[str, str]) -> str:
     """A SHA-256 digest of the columns (name to type), to compare wide rows without shuffling them."""
     fields = {

@@ -26,6 +26,11 @@ def as_arrays(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
+def expit(log_odds: np.ndarray) -> np.ndarray:
+    """Probabilities from log odds, without overflow."""
+    return 0.5 + 0.5 * np.tanh(0.5 * log_odds)
+
+
 def sum_over_blocks(rows: DataFrame, statistic: Callable[..., np.ndarray], shape: tuple[int, ...]) -> np.ndarray:
     """The sum of ``statistic`` over all rows. It gets one Arrow batch at a time, a NumPy array per column.
 
@@ -33,20 +38,19 @@ def sum_over_blocks(rows: DataFrame, statistic: Callable[..., np.ndarray], shape
     one place. Pass a stored table: the number of partitions is looked up first.
     """
 
-    def summed(parts: Iterator[np.ndarray]) -> np.ndarray:
-        return sum(parts, np.zeros(shape))
-
-    def packed(result: np.ndarray) -> pa.RecordBatch:
-        return pa.record_batch({"partial": [result.tobytes()]})
+    def added_up(partials: pa.Array | pa.ChunkedArray) -> np.ndarray:
+        return sum((np.frombuffer(partial.as_buffer()).reshape(shape) for partial in partials), np.zeros(shape))
 
-    def from_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield packed(summed(statistic(*map(as_numpy, batch.columns)) for batch in batches if batch.num_rows))
+    def per_task(of_batch: Callable[[pa.RecordBatch], np.ndarray]) -> Callable:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            result = sum((of_batch(batch) for batch in batches if batch.num_rows), np.zeros(shape))
+            yield pa.record_batch({"partial": [result.tobytes()]})
 
-    def from_partials(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield packed(summed(np.frombuffer(part).reshape(shape) for batch in batches for part in batch[0].to_pylist()))
+        return run
 
-    partials, count = rows.mapInArrow(from_rows, _PARTIAL), rows.rdd.getNumPartitions()
+    partials = rows.mapInArrow(per_task(lambda batch: statistic(*map(as_numpy, batch.columns))), _PARTIAL)
+    count = rows.rdd.getNumPartitions()
     while count > _FAN_IN:
         count = math.ceil(count / _FAN_IN)
-        partials = partials.repartition(count).mapInArrow(from_partials, _PARTIAL)
-    return summed(np.frombuffer(row.partial).reshape(shape) for row in partials.collect())
+        partials = partials.repartition(count).mapInArrow(per_task(lambda batch: added_up(batch[0])), _PARTIAL)
+    return added_up(partials.toArrow()["partial"])

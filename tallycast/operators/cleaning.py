@@ -83,7 +83,7 @@ class Cleaner(Stage, Estimator):
             median = sum(middle.value / len(ranked.at) for middle in ranked.at.values()) if ranked.n else None
             if ranked.n and isinstance(rows.schema[name].dataType, IntegralType):
                 median = math.trunc(median)
-            learned[name] = {"n_missing": n_rows - ranked.n, "fill": median}
+            learned[name] = {"n_missing": n_rows - ranked.n, "fill": median, "extremes": ranked.extremes}
         return learned
 
     def _learn_text(self, rows: DataFrame) -> dict[str, dict]:
@@ -131,7 +131,7 @@ class Cleaner(Stage, Estimator):
 class CleanerModel(Stage, Model):
     """Fills, groups and clamps with learned state, as one projection."""
 
-    learned = setting("learned", "per column: fill, n_missing and, if it is grouped, kept and n_rare")
+    learned = setting("learned", "per column: fill and n_missing, with kept and n_rare or with extremes")
     rareLabel = setting("rareLabel", "what values outside the kept ones become")
     limits = setting("limits", "number columns, each with the bounds to clamp it to after filling")
 
@@ -149,6 +149,16 @@ class CleanerModel(Stage, Model):
             cleaned[name] = clamp(cleaned.get(name, quoted(name)), *bounds)
         return derive(dataset, cleaned)
 
+    def levels(self, name: str) -> list[str]:
+        """The sorted values of a grouped column in the cleaned training rows."""
+        state = self["learned"][name]
+        return sorted({*state["kept"], *([self["rareLabel"]] if state["n_rare"] else [])})
+
+    def extremes(self, name: str) -> list[float]:
+        """The minimum and maximum of a number column in the cleaned training rows; zeros if it has no values."""
+        low, high = self["limits"].get(name, (-math.inf, math.inf))
+        return [float(min(max(end, low), high)) for end in self["learned"][name]["extremes"] or (0, 0)]
+
     def report(self, spark: SparkSession) -> DataFrame:
         """What was learned, one row per column."""
         rows = [

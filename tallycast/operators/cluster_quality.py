@@ -20,7 +20,9 @@ from tallycast.operators.relational import summarize, top_per_group
 from tallycast.operators.splitting import DEFAULT_SEED
 
 MAX_CLUSTERS = 10_000
-CELLS_PER_CLUSTER = 128
+CELLS_PER_CLUSTER = 256
+_CANDIDATES_PER_CLUSTER = 1_000
+_MAX_CANDIDATES = 1_000_000
 _SAME_PLACE = 1e-12
 
 
@@ -76,18 +78,18 @@ def silhouettes(
     """For each clustering and label, the size and mean Euclidean silhouette (Rousseeuw 1987).
 
     The exact value compares all pairs of members. Instead each cluster is divided into small cells around
-    some of its members, and the distance to a cell's members is taken as their root mean square distance.
+    far-apart members, and the distance to a cell's members is taken as their root mean square distance.
     Every member is scored, and counts in a cell; a cluster of at most ``cells`` members is exact. With a
     single cluster the silhouette is None.
     """
-    chosen = top_per_group(members, ["clustering", "label"], uniform_draw([key], seed + 1), cells)
-    listed = collect_bounded(chosen.select("clustering", "label", "point"), MAX_CLUSTERS * cells, "cells")
+    chosen = top_per_group(members, ["clustering", "label"], uniform_draw([key], seed, "cells"), _CANDIDATES_PER_CLUSTER)
+    listed = collect_bounded(chosen.select("clustering", "label", "point"), _MAX_CANDIDATES, "candidates for cells")
     grouped = defaultdict(list)
     for clustering, label, point in listed:
         grouped[clustering, label].append(point)
     if not grouped:
         return {}
-    anchors = {cluster: np.unique(points, axis=0) for cluster, points in sorted(grouped.items())}
+    anchors = {cluster: _far_apart(np.unique(points, axis=0), cells) for cluster, points in sorted(grouped.items())}
     contents = _cell_contents(members, anchors)
 
     def score(clusterings: np.ndarray, labels: np.ndarray, points: np.ndarray) -> np.ndarray:
@@ -109,6 +111,15 @@ def overall_silhouette(clusters: dict[int, tuple[int, float | None]]) -> float |
     return sum(n * silhouette for n, silhouette in clusters.values()) / sum(n for n, _ in clusters.values())
 
 
+def _far_apart(points: np.ndarray, count: int) -> np.ndarray:
+    """Up to ``count`` of the points, each the farthest from those before it, so that no cell is wide."""
+    chosen, squared = [], np.full(len(points), np.inf)
+    while len(chosen) < count and squared.max() > 0:
+        chosen.append(squared.argmax())
+        squared = np.minimum(squared, np.sum((points - points[chosen[-1]]) ** 2, axis=1))
+    return points[chosen]
+
+
 def _cell_contents(members: DataFrame, anchors: dict[tuple, np.ndarray]) -> dict[int, dict[int, np.ndarray]]:
     """Per clustering and label: the count, summed squared norm and coordinate sums of each occupied cell."""
 

@@ -37,14 +37,14 @@ def cluster_sums(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
 
 def assign_nearest(points: DataFrame, centroids: Mapping[int, Sequence[float]], label: str) -> DataFrame:
     """Append the ``label`` of each point's nearest centroid, the lowest on a tie, and the ``distance`` to it."""
-    if not centroids:
-        return points.selectExpr("*", f"int(NULL) AS {label}", "double(NULL) AS distance")
     nearest = points.selectExpr("*", f"{nearest_centroid(centroids)} AS _nearest")
     return nearest.selectExpr("* EXCEPT (_nearest)", f"_nearest.label AS {label}", "sqrt(_nearest.squared) AS distance")
 
 
 def nearest_centroid(centroids: Mapping[int, Sequence[float]]) -> str:
     """SQL for the ``squared`` distance to the centroid nearest to ``point``, and its ``label``."""
+    if not centroids:
+        return "struct(double(NULL) AS squared, int(NULL) AS label)"
     labelled = [[*map(float, centroid), float(label)] for label, centroid in centroids.items()]
     size = len(labelled[0]) - 1
     squared = squared_distance("point", "c", size)
@@ -128,11 +128,11 @@ def _seeding_points(points: DataFrame, key: str, distinct_needed: int, seed: int
     n = points.count()
     if not n:
         return np.empty((0, 0))
-    draws = points.selectExpr("point", f"{uniform_draw([key], seed)} AS draw").where(f"draw < {SEEDING_POINTS} / {n}")
+    draws = points.selectExpr("point", f"{uniform_draw([key], seed, 'seeding')} AS draw").where(f"draw < {SEEDING_POINTS} / {n}")
     drawn = as_numpy(draws.orderBy("draw").limit(2 * SEEDING_POINTS).toArrow()["point"])
     if len(np.unique(drawn, axis=0)) >= distinct_needed:
         return drawn
-    rare = points.select("point").distinct().selectExpr("point", f"{uniform_draw(['point'], seed)} AS draw")
+    rare = points.select("point").distinct().selectExpr("point", f"{uniform_draw(['point'], seed, 'seeding')} AS draw")
     return np.vstack([drawn, as_numpy(rare.orderBy("draw").limit(distinct_needed**2).toArrow()["point"])])
 
 

@@ -12,10 +12,13 @@ from pyspark.sql import DataFrame
 from tallycast.functions.numeric import rescale, sigmoid
 from tallycast.functions.sql import aliased, array, literal, lookup, name_list, one_of, quoted
 from tallycast.operators.bounded import collect_bounded
+from tallycast.operators.cleaning import CleanerModel
 from tallycast.operators.relational import derive, long_form, summarize
 from tallycast.operators.stages import Stage, setting
 
 MAX_LEVELS = 20_000
+HALF_WEIGHT_AT = 100
+SMOOTHING = 10.0
 
 
 def column_names(variables: Iterable[str]) -> dict[str, str]:
@@ -87,6 +90,12 @@ class Encoder(_EncoderSettings, Estimator):
         levels = {name: sorted(found) for name, found in levels.items()}
         return self._copyValues(EncoderModel(levels=levels, bounds=bounds))
 
+    def fit_after(self, cleaning: CleanerModel) -> "EncoderModel":
+        """What fitting on the cleaner's cleaned training rows would give, from its state and without a scan."""
+        levels = {name: cleaning.levels(name) for name in self["oneHot"]}
+        bounds = {name: cleaning.extremes(name) for name in self["scaled"]}
+        return self._copyValues(EncoderModel(levels=levels, bounds=bounds))
+
 
 class EncoderModel(_EncoderSettings, Model):
     """Encodes with learned state: unseen levels set no variable, and scaled values may leave 0 to 1.
@@ -130,7 +139,17 @@ class EncoderModel(_EncoderSettings, Model):
         return rows.selectExpr(*map(quoted, keep), *aliased(columns))
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        return derive(dataset, {"features": feature_array(self.variables().values())})
+        blocks = [_one_hot_array(label, self["levels"][name]) for name, label in self._labels().items()]
+        blocks.append(feature_array(self.numeric_variables().values()))
+        return derive(dataset, {"features": f"concat({', '.join(blocks)})"})
+
+
+def _one_hot_array(label: str, levels: Sequence[str]) -> str:
+    """All indicators of a column with one lookup: a window that slides over zeros with a single 1 among them."""
+    count = len(levels)
+    strip = f"concat(array_repeat(0D, {count}), array(1D), array_repeat(0D, {count}))"
+    start = lookup(label, {level: count + 1 - place for place, level in enumerate(levels)}, "1")
+    return f"slice({strip}, {start}, {count})"
 
 
 def feature_array(formulas: Iterable[str]) -> str:
@@ -143,8 +162,8 @@ def target_encoding(
     by: Sequence[str],
     columns: Sequence[str],
     target: str,
-    half_weight_at: int = 100,
-    smoothing: float = 10.0,
+    half_weight_at: int = HALF_WEIGHT_AT,
+    smoothing: float = SMOOTHING,
 ) -> DataFrame:
     """Within each group, every category's mean target shrunk toward the group's mean (Micci-Barreca 2001).
 

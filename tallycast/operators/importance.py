@@ -2,66 +2,85 @@
 
 import math
 from collections.abc import Callable, Mapping, Sequence
-from statistics import fmean
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tallycast.functions.sql import aliased, array, name_list, quoted
-from tallycast.operators.evaluation import roc_auc
+from tallycast.functions.numeric import SCORE_PLACES, uniform_draw
+from tallycast.operators.blocks import as_numpy, expit, sum_over_blocks
+from tallycast.operators.evaluation import overall_auc
+from tallycast.operators.quantiles import even_shares
 from tallycast.operators.relational import shuffle_partitions
 from tallycast.operators.splitting import DEFAULT_SEED
+from tallycast.session import concurrently
 from tallycast.sources.storage import materialize
 
-_ROWS_PER_RING = 1_000
-_UNSHUFFLED = -1
+_LEAST_ROWS_PER_TASK = 5_000
+_SCORE_QUANTILES = 1_000
 
 
 def permutation_importance(
     rows: DataFrame,
     key: str,
     positive: str,
-    columns: Sequence[str],
-    score: Callable[[DataFrame], DataFrame],
-    probability: str,
+    variables: Sequence[str],
+    log_odds: Callable[[np.ndarray], np.ndarray],
     repeats: int = 5,
     seed: int = DEFAULT_SEED,
 ) -> tuple[float | None, dict[str, float | None]]:
-    """The unshuffled AUC and each column's mean fall from it. ``score`` appends the ``probability`` column.
+    """The exact unshuffled AUC, and the mean fall from it for each variable at the start of ``features``.
 
-    For each repeat the rows are dealt into small random rings, and every row borrows from the next one in
-    its ring. That one shuffle permutes any of the columns, and a row is scored again only where the borrowed
-    value differs from its own.
+    The rows are dealt out at random once, so shuffling a variable within a block of them is as good as
+    shuffling it among all. A trial keeps only a histogram of its scores over a thousand quantiles of the
+    unshuffled ones, which fixes its fall to about four places. So all trials share one shuffle and one scan,
+    where an exact AUC for each would shuffle the table once per variable and repeat.
     """
-    inputs = rows.columns
-    scored = materialize(score(rows).selectExpr(*map(quoted, inputs), f"{probability} AS _score", f"{positive} AS _hit"))
-    rings = max(math.ceil(scored.count() / _ROWS_PER_RING), 1)
-    dealt = scored.selectExpr("*", f"explode(sequence(0, {repeats - 1})) AS _repeat").selectExpr(
-        "*",
-        f"xxhash64({seed}, _repeat, {quoted(key)}) AS _draw",
-        f"pmod(_draw, {rings}) AS _ring",
-        f"struct({name_list([key, *columns])}) AS _own",
-    )
-    around = "OVER (PARTITION BY _repeat, _ring ORDER BY _draw)"
-    paired = dealt.repartition(shuffle_partitions(rows), "_repeat", "_ring").selectExpr(
-        "* EXCEPT (_own)", f"coalesce(lead(_own) {around}, first(_own) {around}) AS _next"
-    )
 
-    differs = array(f"NOT {quoted(name)} <=> _next.{quoted(name)}" for name in columns)
-    trials = paired.selectExpr("*", f"posexplode({differs}) AS (_slot, _differs)")
-    shuffled = {name: quoted(name) for name in inputs}
-    shuffled |= {name: f"IF(_slot = {slot}, _next.{quoted(name)}, {quoted(name)})" for slot, name in enumerate(columns)}
-    rescored = score(trials.where("_differs").selectExpr("_slot", "_repeat", "_hit", *aliased(shuffled)))
-    outcomes = (
-        trials.where("NOT _differs")
-        .select("_slot", "_repeat", "_hit", "_score")
-        .union(rescored.select("_slot", "_repeat", "_hit", probability))
-        .union(scored.selectExpr(str(_UNSHUFFLED), "0", "_hit", "_score"))
+    def score(features: np.ndarray) -> np.ndarray:
+        return expit(log_odds(features)).round(SCORE_PLACES)
+
+    @F.arrow_udf("double")
+    def score_column(features: pa.Array) -> pa.Array:
+        return pa.array(score(as_numpy(features)))
+
+    tasks = min(math.ceil(rows.count() / _LEAST_ROWS_PER_TASK) or 1, shuffle_partitions(rows))
+    drawn = rows.selectExpr("features", f"({positive}) IS TRUE AS hit", f"{uniform_draw([key], seed, 'deal')} AS draw")
+    dealt = drawn.repartition(tasks, "draw").sortWithinPartitions("draw")
+    dealt = materialize(dealt.withColumn("score", score_column("features")))
+    auc, quantiles = concurrently(
+        rows.sparkSession,
+        lambda: overall_auc(dealt, "score", "hit"),
+        lambda: dealt.selectExpr(f"percentile_approx(score, {even_shares(_SCORE_QUANTILES)}) AS edges").first().edges,
     )
-    aucs = {row[:2]: row.auc for row in roc_auc(outcomes, "_score", "_hit", ["_slot", "_repeat"]).collect()}
-    auc = aucs.get((_UNSHUFFLED, 0))
     if auc is None:
-        return None, dict.fromkeys(columns)
-    return auc, {name: fmean(auc - aucs[slot, repeat] for repeat in range(repeats)) for slot, name in enumerate(columns)}
+        return None, dict.fromkeys(variables)
+
+    # A quantile has a bin to itself, so a score that many rows share stays apart from its neighbours.
+    edges = np.unique([quantiles, np.nextafter(quantiles, np.inf)])
+    shape = (1 + len(variables) * repeats, len(edges) + 1, 2)
+
+    def histogram(scores: np.ndarray, hits: np.ndarray) -> np.ndarray:
+        return np.bincount(2 * np.searchsorted(edges, scores, "right") + hits, minlength=2 * shape[1]).reshape(-1, 2)
+
+    def histograms(features: np.ndarray, hits: np.ndarray, draws: np.ndarray, scores: np.ndarray) -> np.ndarray:
+        result = np.repeat(histogram(scores, hits)[None], shape[0], axis=0)
+        random = np.random.default_rng(int(draws[0] * 2**53))
+        for trial, column in enumerate(np.repeat(np.arange(len(variables)), repeats), 1):
+            ring = random.permutation(len(hits))
+            borrowed = np.roll(features[ring, column], 1)
+            differs = borrowed != features[ring, column]
+            changed = ring[differs]
+            shuffled = features[changed]
+            shuffled[:, column] = borrowed[differs]
+            result[trial] += histogram(score(shuffled), hits[changed]) - histogram(scores[changed], hits[changed])
+        return result
+
+    misses, hits = np.moveaxis(sum_over_blocks(dealt, histograms, shape), 2, 0)
+    aucs = np.sum(hits * (misses.cumsum(axis=1) - misses / 2), axis=1) / (hits.sum(axis=1) * misses.sum(axis=1))
+    falls = (aucs[0] - aucs[1:]).reshape(len(variables), repeats).mean(axis=1)
+    return auc, dict(zip(variables, falls.tolist()))
 
 
 def by_falling_importance(importances: Mapping[str, float | None]) -> list[str]:

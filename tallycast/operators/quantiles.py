@@ -33,9 +33,10 @@ class Found:
 
 @dataclass
 class Ranked:
-    """A variable's number of values, and what stands at the wanted zero-based positions among them."""
+    """A variable's number of values, its extremes, and what stands at the wanted zero-based positions."""
 
     n: int = 0
+    extremes: tuple[float, float] | None = None
     at: dict[int, Found] = field(default_factory=dict)
 
 
@@ -56,10 +57,11 @@ def order_statistics(
     doubles = array(f"double({formula})" for formula in variables.values())
     values = rows.selectExpr(f"posexplode({doubles}) AS (slot, value)").where("value IS NOT NULL")
 
-    sketch = f"percentile_approx(value, {_grid_shares()}, {_SKETCH_ACCURACY})"
+    sketch = f"percentile_approx(value, {even_shares(_GRID)}, {_SKETCH_ACCURACY})"
     wanted, brackets = {}, {}
-    for slot, n, grid in summarize(values, ["slot"], n="count(*)", grid=sketch).collect():
-        result[names[slot]].n = n
+    sketches = summarize(values, ["slot"], n="count(*)", low="min(value)", high="max(value)", grid=sketch)
+    for slot, n, low, high, grid in sketches.collect():
+        result[names[slot]] = Ranked(n, (low, high))
         if places := sorted(set(positions(names[slot], n))):
             steps = {(place + 1) * _GRID // n for place in places}
             wanted[slot] = places
@@ -109,8 +111,9 @@ def exact_quantiles(
     return {name: [interpolate(ranked, share) for share in shares] for name, ranked in found.items()}
 
 
-def _grid_shares() -> str:
-    return f"CAST(split('{' '.join(str(step / _GRID) for step in range(_GRID + 1))}', ' ') AS array<double>)"
+def even_shares(steps: int) -> str:
+    """SQL for a constant array from 0 to 1 in equal steps. One string parses faster than that many numbers."""
+    return f"CAST(split('{' '.join(str(step / steps) for step in range(steps + 1))}', ' ') AS array<double>)"
 
 
 def _only_between(formula: str, low: float, high: float) -> str:

@@ -12,19 +12,22 @@ Any other term, and any with a null operand or a field that is no predictor, add
 """
 
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from itertools import accumulate
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallycast.functions.numeric import rescale
-from tallycast.functions.sql import literal, lookup, one_of, quoted, total
+from tallycast.functions.sql import aliased, array, literal, lookup, one_of, quoted, total
 from tallycast.operators.ordering import running_totals
-from tallycast.operators.relational import derive, join_skewed, summarize
+from tallycast.operators.relational import join_skewed, summarize
 
 MAX_INLINE_TERMS = 2_000
 
+# The SQL of the summands for each model and field; constants have no field.
+Parts = dict[tuple[str, str | None], list[str]]
+
 
 class Scorecards:
     """The named models of a table of terms.
@@ -47,45 +50,58 @@ class Scorecards:
 
     def with_sums(self, rows: DataFrame) -> DataFrame:
         """Append each model's sum of terms, as a column with the model's name."""
-        is_text = {name: kind == "string" for name, kind in rows.dtypes if name in self._predictors}
+        return self._combined(rows, total)
+
+    def with_parts(self, rows: DataFrame) -> DataFrame:
+        """Append, under each model's name, an array of what every predictor adds and, last, the constants."""
+        return self._combined(rows, array)
+
+    def _combined(self, rows: DataFrame, combine: Callable[[list[str]], str]) -> DataFrame:
+        kinds = dict(rows.dtypes)
+        is_text = {name: kinds[name] == "string" for name in self._predictors}
         if self._inline is not None:
-            own = {model: [term for term in self._inline if term.model_name == model] for model in self._models}
-            return derive(rows, {model: _formula(terms, is_text) for model, terms in own.items()})
-        return _join_terms(rows, self._terms, self._models, is_text)
+            joined, parts = rows, _inline_parts(self._inline, is_text)
+        else:
+            joined, parts = _joined_parts(rows, self._terms, self._models, is_text)
+        results = {model: combine([total(parts[model, field]) for field in [*is_text, None]]) for model in self._models}
+        return joined.selectExpr(*map(quoted, kinds), *aliased(results))
 
 
-def _formula(terms: Sequence[Row], is_text: Mapping[str, bool]) -> str:
-    parts = []
+def _inline_parts(terms: Sequence[Row], is_text: Mapping[str, bool]) -> Parts:
+    parts = defaultdict(list)
     categories = defaultdict(lambda: defaultdict(float))
     steps = defaultdict(lambda: defaultdict(float))
     for term in terms:
         weight = literal(term.weight)
         if term.kind == "const":
-            parts.append(weight)
+            parts[term.model_name, None].append(weight)
             continue
-        x, text = quoted(term.field_name), is_text[term.field_name]
+        owner, x, text = (term.model_name, term.field_name), quoted(term.field_name), is_text[term.field_name]
         if term.kind == "missing":
-            parts.append(f"IF({x} IS NULL, {weight}, 0D)")
+            parts[owner].append(f"IF({x} IS NULL, {weight}, 0D)")
         elif term.kind == "equals" and text and term.category is not None:
-            categories[x][term.category] += term.weight
+            categories[owner][term.category] += term.weight
         elif term.kind == "above" and not text and term.lo is not None:
-            steps[x][term.lo] += term.weight
+            steps[owner][term.lo] += term.weight
         elif term.kind == "scaled" and not text and None not in (term.lo, term.hi):
-            parts.append(f"coalesce({weight} * {rescale(x, term.lo, term.hi)}, 0D)")
-    parts += [lookup(x, weights, "0D") for x, weights in categories.items()]
-    parts += [_staircase(x, weights) for x, weights in steps.items()]
-    return total(parts)
+            parts[owner].append(f"coalesce({weight} * {rescale(x, term.lo, term.hi)}, 0D)")
+    for (model, field), weights in categories.items():
+        parts[model, field].append(lookup(quoted(field), weights, "0D"))
+    for (model, field), weights in steps.items():
+        parts[model, field].append(_staircase(quoted(field), weights))
+    return parts
 
 
 def _staircase(x: str, weights: Mapping[float, float]) -> str:
-    """The summed weights of all thresholds that x exceeds."""
+    """The summed weights of all thresholds that x exceeds. A branch for each would outgrow the JIT compiler."""
     thresholds = sorted(weights)
-    stairs = list(zip(thresholds, accumulate(weights[threshold] for threshold in thresholds)))
-    branches = " ".join(f"WHEN {x} > {literal(low)} THEN {literal(height)}" for low, height in reversed(stairs))
-    return f"CASE {branches} ELSE 0D END"
+    heights = list(accumulate((weights[threshold] for threshold in thresholds), initial=0.0))
+    return f"{literal(heights)}[size(filter({literal(thresholds)}, threshold -> {x} > threshold))]"
 
 
-def _join_terms(rows: DataFrame, terms: DataFrame, models: Sequence[str], is_text: Mapping[str, bool]) -> DataFrame:
+def _joined_parts(
+    rows: DataFrame, terms: DataFrame, models: Sequence[str], is_text: Mapping[str, bool]
+) -> tuple[DataFrame, Parts]:
     """Fold the linear terms into a slope and offsets per field, and look the others up by value."""
     span = "IF(hi = lo, 1D, hi - lo)"
     folded = summarize(
@@ -95,21 +111,22 @@ def _join_terms(rows: DataFrame, terms: DataFrame, models: Sequence[str], is_tex
         slope=f"coalesce(sum(IF(kind = 'scaled', weight / {span}, NULL)), 0D)",
         shift=f"coalesce(sum(IF(kind = 'scaled', weight * lo / {span}, NULL)), 0D)",
     )
-    parts = {model: [] for model in models}
-    for model, field, if_null, slope, shift in sorted(folded.collect(), key=lambda row: row.field or ""):
+    parts = defaultdict(list)
+    for model, field, if_null, slope, shift in folded.collect():
         x = quoted(field) if field else "NULL"
         line = "0D" if is_text.get(field, True) else f"{literal(slope)} * {x} - {literal(shift)}"
-        parts[model].append(f"IF({x} IS NULL, {literal(if_null)}, {line})")
+        parts[model, field].append(f"IF({x} IS NULL, {literal(if_null)}, {line})")
 
-    scored = rows
+    joined = rows
     for number, (field, text) in enumerate(is_text.items()):
         weights = {f"_{model}_{number}": f"IF(model_name = {literal(model)}, weight, 0D)" for model in models}
         own = terms.where(f"field_name = {literal(field)}")
-        table = _by_category(own, weights) if text else _by_amount(rows.selectExpr(f"{quoted(field)} AS x"), own, weights)
-        scored = join_skewed(scored, table.withColumnRenamed("x", field), [field], "left")
+        values = rows.selectExpr(f"{quoted(field)} AS x")
+        table = _by_category(own, weights) if text else _by_amount(values, own, weights)
+        joined = join_skewed(joined, table.withColumnRenamed("x", field), [field], "left")
         for model, column in zip(models, weights):
-            parts[model].append(f"coalesce({column}, 0D)")
-    return derive(scored, {model: total(sums) for model, sums in parts.items()}).select(*rows.columns, *models)
+            parts[model, field].append(f"coalesce({column}, 0D)")
+    return joined, parts
 
 
 def _by_category(terms: DataFrame, weights: Mapping[str, str]) -> DataFrame:

@@ -19,7 +19,7 @@ class TreeSettings:
     n_trees: int = 40
     depth: int = 2
     min_leaf: int = 10
-    cuts: int = 7
+    cuts: int = 3
 
 
 @dataclass(frozen=True)

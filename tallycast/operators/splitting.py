@@ -23,7 +23,7 @@ def stable_split(
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Put about ``share`` of the keys on the second side. A key keeps its side as the table grows."""
-    return _with_sides(rows, f"{uniform_draw(keys, seed)} < {literal(share)}", sides)
+    return _with_sides(rows, f"{uniform_draw(keys, seed, 'split')} < {literal(share)}", sides)
 
 
 def exact_split(
@@ -47,7 +47,7 @@ def stratified_folds(
     rows: DataFrame, keys: Sequence[str], positive: str, folds: int, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Add ``fold``, from 0, dealing out evenly both the rows where ``positive`` holds and the others."""
-    draw = uniform_draw(keys, ~seed)
+    draw = uniform_draw(keys, seed, "fold")
 
     def first_of_later_folds(_, n: int) -> list[int]:
         return [n * fold // folds for fold in range(1, folds)]
@@ -66,7 +66,7 @@ def _with_sides(rows: DataFrame, held_out: str, sides: tuple[str, str]) -> DataF
 
 def _lowest_draws(rows: DataFrame, keys: Sequence[str], size: Callable[[int], int], seed: int, tries: int) -> str:
     """A condition that holds for exactly ``size(n)`` rows. Rows tied at the threshold draw again."""
-    draw = uniform_draw(keys, seed)
+    draw = uniform_draw(keys, seed, "split")
     ranked = order_statistics(rows, {"draw": draw}, lambda _, n: [size(n) - 1] if size(n) else [])["draw"]
     if not ranked.at:
         return "false"

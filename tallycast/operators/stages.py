@@ -5,9 +5,11 @@ from pkgutil import resolve_name
 
 from pyspark.ml import Transformer
 from pyspark.ml.param import Param, Params
-from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable, DefaultParamsWriter
 from pyspark.sql import DataFrame
 
+from tallycast.functions.sql import literal
+
 
 def setting(name: str, doc: str) -> Param:
     """Declare a stage parameter. Its value must be JSON, so that the stage can be saved."""
@@ -27,6 +29,17 @@ class Stage(Params, DefaultParamsReadable, DefaultParamsWritable):
     def __getitem__(self, name: str):
         return self.getOrDefault(name)
 
+    def write(self) -> DefaultParamsWriter:
+        return _ParamsWriter(self)
+
+
+class _ParamsWriter(DefaultParamsWriter):
+    """Writes MLlib's usual metadata file from a literal, which needs no Python worker."""
+
+    def saveImpl(self, path: str) -> None:
+        metadata = self._get_metadata_to_save(self.instance, self.sparkSession)
+        self.sparkSession.sql(f"SELECT {literal(metadata)} AS value").write.text(f"{path}/metadata")
+
 
 class FunctionStage(Stage, Transformer):
     """A function from DataFrame to DataFrame as a stage. It is saved by name, not pickled."""

@@ -14,7 +14,11 @@ from pyspark.sql import functions as F
 
 from tallycast.functions.sql import array, name_list, quoted, total
 from tallycast.operators.blocks import as_numpy
-from tallycast.operators.relational import derive
+from tallycast.operators.bounded import local_frame
+from tallycast.operators.relational import derive, shuffle_partitions, summarize
+
+CROWDED_ROWS = 20_000
+_MAX_CROWDED_SERIES = 10_000
 
 Statistic = Callable[[Sequence[str]], str | Column]
 
@@ -39,6 +43,30 @@ def all_present(values: Iterable[str]) -> str:
     return " AND ".join(f"{value} IS NOT NULL" for value in values)
 
 
+def without_copies(rows: DataFrame, panel: Panel, sizes: DataFrame | None = None, spread: bool = False) -> DataFrame:
+    """One row per series and time, where rows that share these are copies of each other.
+
+    Copies lie side by side in the panel's window, so dropping them there needs no shuffle of its own. Only a
+    series with more rows than a calendar explains is first thinned by an aggregate, lest it crowd one task.
+    ``sizes`` has each series' number of rows as ``n``, if known. ``spread`` keeps small partitions from being
+    merged, for costly work per series.
+    """
+    keys, columns = list(panel.keys), rows.columns
+    sizes = summarize(rows, keys, n="count(*)") if sizes is None else sizes
+    crowded = sizes.where(f"n > {CROWDED_ROWS}").select(*keys)
+    listed = crowded.take(_MAX_CROWDED_SERIES + 1)
+    if len(listed) > _MAX_CROWDED_SERIES:
+        rows = rows.distinct()
+    elif listed:
+        known = F.broadcast(local_frame(rows.sparkSession, listed, crowded.schema.toDDL()))
+        rows = rows.join(known, keys, "left_anti").unionByName(rows.join(known, keys, "left_semi").distinct())
+    if spread:
+        rows = rows.repartition(shuffle_partitions(rows), *keys)
+    time = quoted(panel.order)
+    marked = rows.selectExpr(*map(quoted, columns), f"lag({time}) {panel.over()} <=> {time} AS _is_copy")
+    return marked.where("NOT _is_copy").drop("_is_copy")
+
+
 def rolling(rows: DataFrame, panel: Panel, column: str, statistic: Statistic, sizes: Sequence[int]) -> DataFrame:
     """Append ``<column>_<statistic's name>_<size>``, over that many rows before each one.
 

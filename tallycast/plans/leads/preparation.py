@@ -1,11 +1,13 @@
 """From raw leads to the contactable, cleaned and encoded leads that every model reads."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from tallycast.functions.sql import fingerprint, literal
 from tallycast.operators.cleaning import Cleaner
-from tallycast.operators.encoding import Encoder, variables_of
-from tallycast.operators.relational import derive, drop_copies, join_skewed, summarize
+from tallycast.operators.encoding import Encoder, feature_array, variables_of
+from tallycast.operators.relational import drop_copies, join_skewed, summarize
 from tallycast.sources.schemas import LEADS
 from tallycast.sources.storage import materialize
 
@@ -78,18 +80,28 @@ def encoder(columns: list[str]) -> Encoder:
     return Encoder(oneHot=[name for name in columns if name in TEXT], scaled=[name for name in columns if name in NUMBERS])
 
 
-def clean_leads(leads: DataFrame, columns: list[str] = TEXT + NUMBERS) -> DataFrame:
-    """The contactable leads, cleaned with their own statistics: id, the given columns, and the label."""
-    stored = materialize(contactable(leads).select("id", *columns, "compra"))
-    return cleaner(columns).fit(stored).transform(stored)
+def clean_leads(leads: DataFrame) -> DataFrame:
+    """The contactable leads, cleaned with their own statistics."""
+    stored = materialize(contactable(leads))
+    return cleaner().fit(stored).transform(stored)
 
 
 def datamart(leads: DataFrame, columns: list[str] = CATEGORIES + NUMBERS) -> DataFrame:
     """The all-numeric table: id, ``compra`` and one column per variable encoded from the given columns."""
-    clean = derive(clean_leads(leads, columns), {"compra": f"IF({BOUGHT}, 1, 0)"})
-    return encoder(columns).fit(clean).wide_table(clean, keep=["id", "compra"])
+    stored = materialize(contactable(leads).selectExpr("id", *columns, f"IF({BOUGHT}, 1, 0) AS compra"))
+    cleaning = cleaner(columns).fit(stored)
+    return encoder(columns).fit_after(cleaning).wide_table(cleaning.transform(stored), keep=["id", "compra"])
 
 
 def predictors_of(table: DataFrame) -> dict[str, str]:
     """The variables of a datamart without its label, each with the SQL that reads it."""
     return variables_of(table, exclude=["id", "compra"])
+
+
+def examples_of(table: DataFrame, names: Sequence[str] | None = None) -> DataFrame:
+    """The id and label of a datamart's leads, with the named variables, or else all, as the array ``features``."""
+    variables = predictors_of(table)
+    if unknown := [name for name in names or () if name not in variables]:
+        raise ValueError(f"the datamart lacks these variables: {unknown}")
+    chosen = variables.values() if names is None else [variables[name] for name in names]
+    return table.selectExpr("id", "compra", f"{feature_array(chosen)} AS features")

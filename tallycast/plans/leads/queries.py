@@ -123,8 +123,7 @@ def lead_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lead_permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much the stored scorecard's AUC owes to each predictor."""
-    score = scoring.load_scorer(spark, table_path(data_dir, MODEL_TERMS))
-    return scoring.predictor_importance(_contactable(spark, data_dir), score)
+    return scoring.predictor_importance(_contactable(spark, data_dir), read_table(spark, data_dir, MODEL_TERMS))
 
 
 def lead_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ from tallycast.operators.stages import with_prediction
 from tallycast.plans.leads.preparation import BOUGHT, CATEGORIES, LIMITS, NUMBERS, cleaner, encoder
 from tallycast.sources.models import is_model_folder, load_model
 from tallycast.sources.schemas import MODEL_TERMS
+from tallycast.sources.storage import materialize
 from tallycast.sources.tables import read_input
 
 # Pages per visit follows the number of visits too closely to add anything.
@@ -42,8 +43,7 @@ def scorecard_scorer(terms: DataFrame) -> Scorer:
     scorecard = Scorecards(terms, ["lead"], PREDICTORS)
 
     def predict(leads: DataFrame) -> DataFrame:
-        clamped = clamp_columns(leads, {name: LIMITS[name] for name in PREDICTORS if name in LIMITS})
-        return scorecard.with_sums(clamped).selectExpr("*", f"{sigmoid('`lead`')} AS scoring")
+        return scorecard.with_sums(_clamped(leads)).selectExpr("*", f"{sigmoid('`lead`')} AS scoring")
 
     return lambda leads: with_prediction(leads, predict, "scoring")
 
@@ -71,8 +71,17 @@ def auc_by_segment(scored: DataFrame, segments: DataFrame) -> DataFrame:
     return summarize(measured, ["cohort"], n_leads="max(n)", n_buyers="max(n_positive)", auc="max(auc)")
 
 
-def predictor_importance(leads: DataFrame, score: Scorer) -> DataFrame:
-    """The raw predictors ranked by how far the model's AUC on the leads falls when each is shuffled."""
-    auc, falls = permutation_importance(leads.select("id", "compra", *PREDICTORS), "id", BOUGHT, PREDICTORS, score, "scoring")
+def predictor_importance(leads: DataFrame, terms: DataFrame) -> DataFrame:
+    """The raw predictors ranked by how far the scorecard's AUC on the leads falls when each is shuffled.
+
+    A scorecard is a sum over predictors, so shuffling one is the same as shuffling what it adds.
+    """
+    parts = Scorecards(terms, ["lead"], PREDICTORS).with_parts(_clamped(leads))
+    examples = materialize(parts.selectExpr("id", "compra", "`lead` AS features"))
+    auc, falls = permutation_importance(examples, "id", BOUGHT, PREDICTORS, lambda added: added.sum(axis=1))
     ranked = [(name, auc, falls[name], rank) for rank, name in enumerate(by_falling_importance(falls))]
     return local_frame(leads.sparkSession, ranked, "variable string, auc double, importancia_per double, ranking_per int")
+
+
+def _clamped(leads: DataFrame) -> DataFrame:
+    return clamp_columns(leads, {name: LIMITS[name] for name in PREDICTORS if name in LIMITS})

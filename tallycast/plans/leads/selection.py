@@ -2,11 +2,10 @@
 
 from pyspark.sql import DataFrame
 
-from tallycast.operators.boosting import fit_boosted_classifier, with_boosted_probability
-from tallycast.operators.encoding import feature_array
+from tallycast.operators.boosting import boosted_log_odds, fit_boosted_classifier, with_boosted_probability
 from tallycast.operators.importance import by_falling_importance, permutation_importance
 from tallycast.operators.splitting import exact_split
-from tallycast.plans.leads.preparation import BOUGHT, predictors_of
+from tallycast.plans.leads.preparation import BOUGHT, examples_of, predictors_of
 
 TOP_VARIABLES = 21
 
@@ -22,31 +21,16 @@ REDUNDANT = (
 
 def boosted_scores(datamart: DataFrame) -> DataFrame:
     """Fit boosted trees on 70% of the leads and score all of them, each marked with its ``split``."""
-    examples = datamart.selectExpr("id", "compra", f"{feature_array(predictors_of(datamart).values())} AS features")
-    split = exact_split(examples, ["id"])
+    split = exact_split(examples_of(datamart), ["id"])
     model = fit_boosted_classifier(split.where("split = 'train'"), ["id"], BOUGHT)
     return with_boosted_probability(split, model, "scoring")
 
 
 def variable_importance(datamart: DataFrame) -> tuple[float | None, dict[str, float | None]]:
-    """The AUC of boosted trees on their own training leads, and each variable's permutation importance.
-
-    A variable on which no tree splits cannot change a score, so it is not shuffled.
-    """
-    variables = predictors_of(datamart)
-    features = f"{feature_array(variables.values())} AS features"
-    model = fit_boosted_classifier(datamart.selectExpr("id", "compra", features), ["id"], BOUGHT)
-
-    gains = dict(zip(variables, model.featureImportances.toArray()))
-    used = {name: f"input_{place}" for place, name in enumerate(variables) if gains[name] > 0}
-    inputs = datamart.selectExpr("id", "compra", *(f"{variables[name]} AS {column}" for name, column in used.items()))
-    rebuilt = f"{feature_array(used.get(name, '0') for name in variables)} AS features"
-
-    def score(rows: DataFrame) -> DataFrame:
-        return with_boosted_probability(rows.selectExpr("*", rebuilt), model, "scoring")
-
-    auc, falls = permutation_importance(inputs, "id", BOUGHT, list(used.values()), score, "scoring")
-    return auc, {name: falls[used[name]] if name in used else 0.0 for name in variables}
+    """The AUC of boosted trees on their own training leads, and each variable's permutation importance."""
+    examples = examples_of(datamart)
+    model = fit_boosted_classifier(examples, ["id"], BOUGHT)
+    return permutation_importance(examples, "id", BOUGHT, list(predictors_of(datamart)), boosted_log_odds(model))
 
 
 def choose_variables(importances: dict[str, float | None], top: int = TOP_VARIABLES) -> list[str]:

@@ -6,12 +6,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from tallycast.operators.bounded import local_frame
-from tallycast.operators.encoding import feature_array
 from tallycast.operators.evaluation import overall_auc
 from tallycast.operators.grid_search import cross_validate
 from tallycast.operators.logistic import LogisticModel, Penalty, coefficient_table
 from tallycast.operators.splitting import exact_split
-from tallycast.plans.leads.preparation import BOUGHT, predictors_of
+from tallycast.plans.leads.preparation import BOUGHT, examples_of, predictors_of
 from tallycast.plans.leads.selection import REDUNDANT
 from tallycast.sources.storage import materialize
 
@@ -30,12 +29,9 @@ class Tuning:
 
 def tune(datamart: DataFrame, predictors: Sequence[str] | None = None, grid: Sequence[Penalty] = GRID) -> Tuning:
     """Cross-validate the grid on 70% of the leads. By default all but the redundant variables are predictors."""
-    spark, variables = datamart.sparkSession, predictors_of(datamart)
-    names = [name for name in variables if name not in REDUNDANT] if predictors is None else list(predictors)
-    if unknown := [name for name in names if name not in variables]:
-        raise ValueError(f"the datamart lacks these variables: {unknown}")
-    examples = datamart.selectExpr("id", "compra", f"{feature_array(variables[name] for name in names)} AS features")
-    split = exact_split(materialize(examples), ["id"])
+    spark = datamart.sparkSession
+    names = [name for name in predictors_of(datamart) if name not in REDUNDANT] if predictors is None else predictors
+    split = exact_split(examples_of(datamart, names), ["id"])
 
     trials = cross_validate(split.where("split = 'train'"), ["id"], BOUGHT, grid)
     best = min(trials, key=lambda trial: trial.rank)

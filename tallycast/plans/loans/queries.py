@@ -3,11 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallycast.operators import profiling
-from tallycast.operators.cleaning import fill_missing, outliers
-from tallycast.operators.density import density_curves
 from tallycast.operators.encoding import EncoderModel
-from tallycast.operators.relational import summarize
-from tallycast.plans.loans import jobs, losses, preparation
+from tallycast.plans.loans import exploration, jobs, losses, preparation
 from tallycast.plans.loans.models import load_predictor
 from tallycast.plans.loans.preparation import LOAN_KEY, MODELS, TARGETS
 from tallycast.plans.loans.quotes import FORM_FIELDS
@@ -16,9 +13,6 @@ from tallycast.sources.schemas import CSV_RECORDS, LOAN_APPLICATIONS, LOANS, MOD
 from tallycast.sources.storage import materialize, scratch_path
 from tallycast.sources.tables import read_table, table_path
 
-_NUMBERS = LOANS.of_type("double")
-_SCREENED_FOR_OUTLIERS = ["ingresos", "principal", "imp_cuota", "imp_recuperado", "dti", "porc_uso_revolving"]
-
 
 def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return preparation.clean_loans(read_table(spark, data_dir, LOANS))
@@ -105,66 +99,58 @@ def loan_overview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def loan_duplicate_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many loan rows repeat another: exactly, but for the client, and but for both ids."""
-    ignoring = {"repeats_without_client": "id_cliente", "repeats_without_ids": "id_prestamo"}
-    return profiling.duplicate_counts(read_table(spark, data_dir, LOANS), ignoring)
+    """How many loan rows repeat another, with and without regard to their ids."""
+    return exploration.duplicates(read_table(spark, data_dir, LOANS))
 
 
 def loan_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complete, ranked frequency tables of the text columns that have gaps."""
-    return profiling.value_counts(read_table(spark, data_dir, LOANS), ["descripcion", "empleo", "antiguedad_empleo"])
+    return exploration.value_counts(read_table(spark, data_dir, LOANS))
 
 
 def loan_category_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of every value of the categorical predictors and of the status."""
-    columns = [*preparation.CATEGORIES, *preparation.ORDERED_LEVELS, "estado"]
-    return profiling.category_frequencies(read_table(spark, data_dir, LOANS), columns)
+    """The share of every value of the categorical loan columns."""
+    return exploration.category_frequencies(read_table(spark, data_dir, LOANS))
 
 
 def loan_describe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Moments, extremes and exact quartiles of every numeric loan column."""
-    return profiling.describe(read_table(spark, data_dir, LOANS), {name: name for name in _NUMBERS})
+    return exploration.summary(read_table(spark, data_dir, LOANS))
 
 
 def loan_repayment_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A summary of the shares of the principal that were repaid and recovered."""
-    ratios = _clean(spark, data_dir).where("principal <> 0").selectExpr(
-        "imp_amortizado / principal AS r_amortizado_principal", "imp_recuperado / principal AS r_recuperado_principal"
-    )
-    return profiling.describe(materialize(ratios), {name: name for name in ratios.columns})
+    """What shares of the principal were repaid and recovered."""
+    return exploration.repayment_ratios(read_table(spark, data_dir, LOANS))
 
 
 def loan_recovery_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean recovered amount for each loan status."""
-    known = _clean(spark, data_dir).where("estado IS NOT NULL")
-    return summarize(known, ["estado"], n="count(*)", mean_recovered="avg(imp_recuperado)")
+    return exploration.recovery_by_status(read_table(spark, data_dir, LOANS))
 
 
 def loan_default_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The book's default rate, and its mean exposure and loss."""
-    return losses.default_rate(preparation.with_targets(_clean(spark, data_dir)))
+    return exploration.default_rate(read_table(spark, data_dir, LOANS))
 
 
 def loan_density_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """A smooth distribution curve of every numeric loan column."""
-    return density_curves(read_table(spark, data_dir, LOANS), _NUMBERS)
+    return exploration.densities(read_table(spark, data_dir, LOANS))
 
 
 def loan_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loans with an amount or ratio more than four standard deviations from its mean."""
-    loans = read_table(spark, data_dir, LOANS).select(*LOAN_KEY, *_SCREENED_FOR_OUTLIERS).distinct()
-    return outliers(loans, _SCREENED_FOR_OUTLIERS, keep=LOAN_KEY)
+    return exploration.outlying_loans(read_table(spark, data_dir, LOANS))
 
 
 def loan_outlier_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often each outlying value occurs; a frequent one is likely a placeholder."""
-    loans = fill_missing(read_table(spark, data_dir, LOANS), dict.fromkeys(_SCREENED_FOR_OUTLIERS, 0.0))
-    return summarize(outliers(loans, _SCREENED_FOR_OUTLIERS), ["variable", "value"], n="count(*)")
+    """How often each outlying value occurs, which exposes placeholders."""
+    return exploration.outlying_values(read_table(spark, data_dir, LOANS))
 
 
 def loan_quartiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quartiles of every numeric loan column, estimated in one pass."""
-    return profiling.approximate_percentiles(read_table(spark, data_dir, LOANS), _NUMBERS)
+    return profiling.approximate_percentiles(read_table(spark, data_dir, LOANS), exploration.NUMBERS)
 
 
 def loan_distinct_approx(spark: SparkSession, data_dir: str) -> DataFrame:

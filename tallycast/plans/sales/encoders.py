@@ -9,7 +9,7 @@ from tallycast.functions.sql import aliased, array
 from tallycast.operators.cleaning import fill_missing
 from tallycast.operators.encoding import target_encoding
 from tallycast.operators.relational import summarize
-from tallycast.plans.sales.history import CALENDAR, DAY_KEY, SERIES, daily_rows
+from tallycast.plans.sales.history import CALENDAR, DAY_KEY, SERIES
 
 ENCODED = [f"{column}_encoded" for column in CALENDAR]
 
@@ -42,7 +42,7 @@ def encoded_means(day: Mapping[str, str]) -> dict[str, str]:
 
 def encode_calendar(sales: DataFrame, encoders: DataFrame) -> DataFrame:
     """The encoded columns of each day, and the indicators that it sets; series without encoders are left out."""
-    days = fill_missing(daily_rows(sales, *CALENDAR), {"event_name_1": ORDINARY_DAY})
+    days = fill_missing(sales.select(*DAY_KEY, *CALENDAR).distinct(), {"event_name_1": ORDINARY_DAY})
     day = {column: column for column in CALENDAR}
     known = f"filter({array(level_names(day))}, level -> map_contains_key(level_means, level))"
     return days.join(encoders, SERIES).selectExpr(*DAY_KEY, *aliased(encoded_means(day)), f"{known} AS hot_levels")

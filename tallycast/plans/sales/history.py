@@ -15,9 +15,10 @@ from tallycast.functions.demand import (
 )
 from tallycast.functions.sql import aliased, literal
 from tallycast.operators.cleaning import group_modes
-from tallycast.operators.relational import derive, join_skewed, shuffle_partitions, summarize
-from tallycast.operators.timeseries import Panel, all_present, zero_run_flags, zero_runs
+from tallycast.operators.relational import derive, join_skewed, summarize
+from tallycast.operators.timeseries import Panel, all_present, without_copies, zero_run_flags, zero_runs
 from tallycast.sources.schemas import DAILY_SALES
+from tallycast.sources.storage import materialize
 
 SERIES = ["store_id", "item_id"]
 DAY_KEY = list(DAILY_SALES.key)
@@ -29,13 +30,9 @@ EARLIER_PRICES = PANEL.lags("sell_price", PRICE_LAGS)
 DEMAND_FEATURES = demand_features("event_name_1", list(EARLIER_SALES), list(EARLIER_PRICES))
 
 
-def daily_rows(sales: DataFrame, *columns: str) -> DataFrame:
-    """One row per date, store and item, with the named columns or else all of them.
-
-    Copies are merged before any window, so a row that is repeated very often never crowds one task.
-    """
-    keyed = sales.where(all_present(DAY_KEY))
-    return (keyed.select(*DAY_KEY, *columns) if columns else keyed).distinct()
+def daily_units(sales: DataFrame) -> DataFrame:
+    """The units sold on each date, store and item, once each."""
+    return without_copies(sales.select(*DAY_KEY, "sales"), PANEL)
 
 
 def edge_dates(sales: DataFrame, count: int, latest: bool = True) -> list[datetime.date]:
@@ -44,28 +41,47 @@ def edge_dates(sales: DataFrame, count: int, latest: bool = True) -> list[dateti
     return sorted(row.date for row in dates.take(count) if row.date)
 
 
-def usual_prices(days: DataFrame) -> DataFrame:
-    """Each item's most frequent price over all stores, from rows without copies."""
-    return group_modes(days, ["item_id"], "sell_price").withColumnRenamed("mode", "usual_price")
+def price_summary(sales: DataFrame) -> DataFrame:
+    """For each series and price, null included: on how many distinct days it held, and in how many rows.
+
+    The days are gathered as bits, 64 to a word, so copies count once without a shuffle of the rows themselves.
+    """
+    words = summarize(
+        sales.selectExpr(*SERIES, "sell_price", "unix_date(date) AS day", "shiftright(day, 6) AS word"),
+        [*SERIES, "sell_price", "word"],
+        days="bit_or(shiftleft(1L, day & 63))",
+        n_rows="count(*)",
+    )
+    return summarize(words, [*SERIES, "sell_price"], n_days="sum(bit_count(days))", n_rows="sum(n_rows)")
+
+
+def usual_prices(summary: DataFrame) -> DataFrame:
+    """Each item's most frequent price over all stores, from a price summary."""
+    return group_modes(summary, ["item_id"], "sell_price", weight="n_days").withColumnRenamed("mode", "usual_price")
+
+
+def borrowed_prices(summary: DataFrame) -> DataFrame:
+    """The series that lack a price on some day, each with the usual price of its item."""
+    return join_skewed(summary.where("sell_price IS NULL").select(*SERIES), usual_prices(summary), ["item_id"], "left")
 
 
-def clean_sales(sales: DataFrame, prices: DataFrame | None = None, spread: bool = False) -> DataFrame:
+def clean_sales(sales: DataFrame, summary: DataFrame | None = None, spread: bool = False) -> DataFrame:
     """Merge copies, label ordinary days, and fill missing prices with the item's usual one.
 
-    ``prices`` are the usual prices if they are known already. They are first handed to the series that need
-    them, and only then joined to the days. That join shares its shuffle with the windows that follow, and an
-    item sold everywhere does not skew it. ``spread`` keeps every core busy for costly work per series.
+    Usual prices are handed to the series that need them, and only then joined to the days. That join shares its
+    one shuffle with all windows, and an item sold everywhere does not skew it. ``summary`` is a stored price
+    summary that covers the items, if there is one. ``spread`` keeps every core busy for costly work per series.
     """
-    days = daily_rows(sales.select(*DAILY_SALES.columns))
-    unpriced = sales.where("sell_price IS NULL").select(*SERIES).distinct()
-    fills = join_skewed(unpriced, usual_prices(days) if prices is None else prices, ["item_id"], "inner")
-    if spread:
-        days = days.repartition(shuffle_partitions(days), *SERIES)
+    summary = materialize(price_summary(sales)) if summary is None else summary
+    sizes = summarize(summary, SERIES, n="sum(n_rows)")
+    days = without_copies(sales.select(*DAILY_SALES.columns), PANEL, sizes, spread)
     filled = {
         "event_name_1": f"coalesce(event_name_1, {literal(ORDINARY_DAY)})",
         "sell_price": "coalesce(sell_price, usual_price)",
     }
-    return derive(days.join(fills, SERIES, "left"), filled).select(*DAILY_SALES.columns)
+    # A hash join keeps the days in date order, and its table has at most one row per series of the partition.
+    priced = days.join(borrowed_prices(summary).hint("shuffle_hash"), SERIES, "left")
+    return derive(priced, filled).select(*DAILY_SALES.columns)
 
 
 def with_earlier_days(clean: DataFrame) -> DataFrame:
@@ -110,10 +126,10 @@ def series_catalog(sales: DataFrame) -> DataFrame:
 
 def stock_out_flags(sales: DataFrame) -> DataFrame:
     """Flag the days that complete 3, 7 or 15 rows without a sale, which suggests an empty shelf."""
-    return zero_run_flags(daily_rows(sales, "sales"), PANEL, "sales", STOCK_OUT_DAYS, "stock_out").drop("sales")
+    return zero_run_flags(daily_units(sales), PANEL, "sales", STOCK_OUT_DAYS, "stock_out").drop("sales")
 
 
 def stock_out_spells(sales: DataFrame) -> DataFrame:
     """One row per stock-out, with its dates, its length and whether it still lasts."""
-    spells = zero_runs(daily_rows(sales, "sales"), PANEL, "sales", min(STOCK_OUT_DAYS))
+    spells = zero_runs(daily_units(sales), PANEL, "sales", min(STOCK_OUT_DAYS))
     return spells.withColumnsRenamed({"first": "start_date", "last": "end_date", "length": "n_days"})

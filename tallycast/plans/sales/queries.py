@@ -53,7 +53,7 @@ def sales_stock_out_spells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_rolling_custom(spark: SparkSession, data_dir: str) -> DataFrame:
     """The median of the last 2 to 7 rows of sales, which a single huge day does not move."""
-    days = history.daily_rows(read_table(spark, data_dir, DAILY_SALES), "sales")
+    days = history.daily_units(read_table(spark, data_dir, DAILY_SALES))
     return rolling(days, PANEL, "sales", median, range(2, 8)).drop("sales")
 
 

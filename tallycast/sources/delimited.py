@@ -12,6 +12,7 @@ from tallycast.sources.schemas import Table
 from tallycast.sources.storage import publish
 
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_INSTANT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 # With a null marker that no text equals, an empty field reads as null and a quoted one as empty text.
 _NO_SUCH_TEXT = "\ufffe"
@@ -36,9 +37,7 @@ def read_delimited(
         raise ValueError(f"no header in {path}")
     separator = max(",;", key=first_line.value.count)
     header = [_unaccented(name) for name in next(csv.reader([first_line.value], delimiter=separator))]
-    absent = [name for name in table.columns if name not in header and name not in table.optional]
-    if absent:
-        raise ValueError(f"{path} lacks these columns of {table.name}: {', '.join(absent)}")
+    table.require_columns(header, path)
 
     fields = spark.read.csv(
         path,
@@ -59,7 +58,7 @@ def read_delimited(
 
 def write_delimited(rows: DataFrame, path: str, separator: str = ",") -> None:
     """Publish the rows as headed files, one per partition, keeping quotes, spaces and line breaks."""
-    publish(rows.sparkSession, path, rows.write.options(sep=separator, **_DIALECT).csv)
+    publish(rows.sparkSession, path, rows.write.options(sep=separator, timestampFormat=_INSTANT, **_DIALECT).csv)
 
 
 def _unaccented(name: str) -> str:

@@ -6,7 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from tallycast.functions.parsing import split_fields, typed, without_missing
-from tallycast.functions.sql import aliased, literal, one_of
+from tallycast.functions.sql import aliased, literal
+from tallycast.session import concurrently
 from tallycast.sources.schemas import CSV_RECORDS, DAILY_SALES, LEADS, LOANS, Table
 from tallycast.sources.storage import exists, materialize
 from tallycast.sources.tables import read_input
@@ -35,23 +36,28 @@ def parse_records(records: DataFrame, table: Table, layouts: Sequence[Layout]) -
     number or date), ``no_key`` and ``ok``. Good records carry the table's columns, bad ones their ``body``.
     """
     by_layout = " ".join(f"WHEN {literal(layout.name)} THEN {_fields(layout, table)}" for layout in layouts)
-    texts = {name: f"get(fields, {place})" for place, name in enumerate(table.columns)}
-    values = {name: typed(texts[name], kind) for name, kind in table.columns.items()}
-    unreadable = [
-        f"({name} IS NULL AND {texts[name]} IS NOT NULL)"
-        for name, kind in table.columns.items()
-        if kind != "string"
-    ]
-    status = f"""CASE WHEN fields IS NULL OR size(fields) <> {len(table.columns)} THEN 'bad_shape'
+    places = {name: place for place, name in enumerate(table.columns)}
+    values = {name: f"get(fields, {place})" for name, place in places.items()}
+
+    # The fields of one type are read together, so that the plan holds each formula once.
+    readings, unreadable = {}, []
+    for kind in sorted(set(table.columns.values()) - {"string"}):
+        own = literal([places[name] for name in table.of_type(kind)])
+        readings[f"{kind}s"] = f"transform(transform({own}, place -> get(fields, place)), t -> {typed('t', kind)})"
+        unreadable.append(f"exists(zip_with({kind}s, {own}, (v, place) -> v IS NULL AND fields[place] IS NOT NULL), bad -> bad)")
+        values |= {name: f"{kind}s[{number}]" for number, name in enumerate(table.of_type(kind))}
+
+    status = f"""CASE WHEN fields IS NULL OR size(fields) <> {len(places)} THEN 'bad_shape'
         WHEN {" OR ".join(unreadable) or "false"} THEN 'bad_value'
-        WHEN {" OR ".join(f"{name} IS NULL" for name in table.key)} THEN 'no_key'
+        WHEN {" OR ".join(f"{values[name]} IS NULL" for name in table.key)} THEN 'no_key'
         ELSE 'ok' END AS status"""
     outcome = {"body": "IF(status = 'ok', NULL, body)"}
-    outcome |= {name: f"IF(status = 'ok', {name}, NULL)" for name in table.columns}
+    outcome |= {name: f"IF(status = 'ok', {value}, NULL)" for name, value in values.items()}
     return (
-        records.where(f"record_no <> 0 AND {one_of('layout', [layout.name for layout in layouts])}")
+        records.where("record_no <> 0")
+        .where(records["layout"].isin([layout.name for layout in layouts]))
         .selectExpr("*", f"transform(CASE layout {by_layout} END, t -> {without_missing('t')}) AS fields")
-        .selectExpr("*", *aliased(values))
+        .selectExpr("*", *aliased(readings))
         .selectExpr("*", status)
         .selectExpr(*_PROVENANCE, "status", *aliased(outcome))
     )
@@ -66,8 +72,11 @@ def ingest(records: DataFrame, table: Table, layouts: Sequence[Layout], output_d
     parsed = materialize(parse_records(records, table, layouts))
     good = parsed.where("status = 'ok'").select("record_id", *table.columns)
     bad = parsed.where("status <> 'ok'").select(*_PROVENANCE, "body", "status")
-    loaded = _append_new(good, f"{output_dir}/{table.name}")
-    quarantined = _append_new(bad, f"{output_dir}/{table.name}_quarantine")
+    loaded, quarantined = concurrently(
+        records.sparkSession,
+        lambda: _append_new(good, f"{output_dir}/{table.name}"),
+        lambda: _append_new(bad, f"{output_dir}/{table.name}_quarantine"),
+    )
     return loaded.selectExpr("record_id", "'ok' AS status", *table.columns).unionByName(
         quarantined.select("record_id", "status"), allowMissingColumns=True
     )

@@ -3,12 +3,12 @@
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
-from tallycast.sources.storage import exists, is_complete, mark_complete, publish
+from tallycast.sources.storage import exists, first_file_name, is_complete, mark_complete, publish
 
 
 def require_model(spark: SparkSession, path: str) -> None:
     """Fail at once, and in plain words, if nothing is stored at a model location."""
-    if not exists(spark, path):
+    if not first_file_name(spark, path):
         raise FileNotFoundError(f"no model at {path}: train one first, or point to a table of stored terms")
 
 

@@ -1,5 +1,6 @@
 """The declared columns and keys of every input table."""
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
 
@@ -19,6 +20,10 @@ class Table:
     def of_type(self, *kinds: str) -> list[str]:
         return [name for name, kind in self.columns.items() if kind in kinds]
 
+    def require_columns(self, present: Collection[str], path: str) -> None:
+        if absent := [name for name in self.columns if name not in present and name not in self.optional]:
+            raise ValueError(f"{path} lacks these columns of {self.name}: {', '.join(absent)}")
+
 
 LEADS = Table(
     "leads",

@@ -45,6 +45,8 @@ def list_folder(spark: SparkSession, path: str) -> list[str]:
 def first_file_name(spark: SparkSession, path: str) -> str:
     """The name of one data file at or under the path; empty if there is none."""
     files, location = _locate(spark, path)
+    if not files.exists(location):
+        return ""
     entries = files.listStatusIterator(location)
     while entries.hasNext():
         entry = entries.next()

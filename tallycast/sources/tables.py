@@ -6,7 +6,7 @@ from tallycast.functions.numeric import finite
 from tallycast.functions.sql import aliased, quoted
 from tallycast.sources.delimited import read_delimited
 from tallycast.sources.schemas import Table
-from tallycast.sources.storage import exists, first_file_name
+from tallycast.sources.storage import first_file_name
 
 
 def table_path(data_dir: str, table: Table) -> str:
@@ -21,18 +21,33 @@ def without_non_finite(rows: DataFrame) -> DataFrame:
 
 
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    """A Parquet table of a data folder."""
-    return _read_parquet(spark, table_path(data_dir, table), table)
+    """A Parquet table of a data folder, which is known to have the declared schema."""
+    return without_non_finite(spark.read.schema(table.ddl).parquet(table_path(data_dir, table)))
 
 
 def read_input(spark: SparkSession, path: str, table: Table) -> DataFrame:
-    """A job's input: headed ``.csv`` files, compressed or not, or else Parquet."""
-    if not exists(spark, path):
+    """A job's input as the declared table: headed ``.csv`` files, compressed or not, or else Parquet.
+
+    Absent columns are an error unless they are optional, and so is a fraction in a whole-number column.
+    """
+    name = first_file_name(spark, path)
+    if not name:
         raise FileNotFoundError(f"no {table.name} input at {path}")
-    if "csv" in first_file_name(spark, path).lower().split(".")[-2:]:
+    if "csv" in name.lower().split(".")[-2:]:
         return read_delimited(spark, path, table)
-    return _read_parquet(spark, path, table)
-
-
-def _read_parquet(spark: SparkSession, path: str, table: Table) -> DataFrame:
-    return without_non_finite(spark.read.schema(table.ddl).parquet(path))
+    stored = spark.read.parquet(path)
+    kinds = dict(stored.dtypes)
+    table.require_columns(kinds, path)
+    columns = {name: _as_declared(name, kinds.get(name), kind) for name, kind in table.columns.items()}
+    return stored.selectExpr(*aliased(columns))
+
+
+def _as_declared(name: str, stored: str | None, declared: str) -> str:
+    if stored is None:
+        return f"CAST(NULL AS {declared})"
+    value = finite(name) if stored in ("double", "float") else name
+    if stored == declared:
+        return value
+    if declared in ("int", "bigint"):
+        value = f"IF({value} % 1 <> 0, raise_error('a fraction in whole-number column {name}'), {value})"
+    return f"CAST({value} AS {declared})"

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallycast.functions.demand import STOCK_OUT_DAYS
 from tallycast.operators.relational import summarize, top_per_group
 from tallycast.plans.sales.corrections import SalesHistory
-from tallycast.plans.sales.history import DAY_KEY, SERIES, daily_rows
+from tallycast.plans.sales.history import DAY_KEY, SERIES
 from tallycast.sources.keyed_table import KeyedTable
 from tallycast.sources.schemas import DAILY_SALES, SALES_RESTATEMENTS
 from tallycast.sources.storage import scratch_path
@@ -58,7 +58,7 @@ def track_stock_outs(
 
 
 def _latest_days(reports: DataFrame) -> DataFrame:
-    days = top_per_group(daily_rows(reports, "sales"), SERIES, "date DESC", _LONGEST_ALERT)
+    days = top_per_group(reports.distinct(), SERIES, "date DESC", _LONGEST_ALERT)
     return summarize(days, SERIES, latest_days="sort_array(collect_list(struct(date, sales <=> 0 AS is_zero)), false)")
 
 

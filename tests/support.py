@@ -2,6 +2,7 @@
 
 import math
 from functools import cache
+from unittest.mock import Mock
 
 import duckdb
 import pandas as pd
@@ -22,13 +23,17 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
 
 
 @cache
-def _defined(data_dir: str, name: str) -> pa.Table:
+def defined_table(data_dir: str, name: str) -> pa.Table:
     return run_sql(data_dir, definition(name))
 
 
 def defined(data_dir: str, name: str) -> pd.DataFrame:
     """What the SQL definition of that name gives on the folder's tables."""
-    return _defined(data_dir, name).to_pandas()
+    return defined_table(data_dir, name).to_pandas()
+
+
+def wide_datamart(data_dir: str) -> pd.DataFrame:
+    return defined(data_dir, "lead_datamart").pivot(index="id", columns="variable", values="value")
 
 
 def frame(rows: DataFrame, index: str | list[str] | None = None) -> pd.DataFrame:
@@ -41,6 +46,12 @@ def tuples(rows: DataFrame) -> list[tuple]:
     return sorted((tuple(row) for row in rows.collect()), key=_sort_key)
 
 
+def forbid(monkeypatch, module, *names: str) -> None:
+    """Fail the test if any of the module's named functions is called."""
+    for name in names:
+        monkeypatch.setattr(module, name, Mock(side_effect=AssertionError(f"{name} must not run")))
+
+
 def final_plan(rows: DataFrame) -> str:
     """The physical plan as adaptive execution ran it."""
     rows.collect()
