@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallycast.functions.numeric import uniform_draw
-from tallycast.functions.sql import array
+from tallycast.functions.sql import array, total
 from tallycast.operators.blocks import sum_over_blocks
 from tallycast.operators.bounded import collect_bounded, local_frame
-from tallycast.operators.clustering import cluster_sums, squared_distance
+from tallycast.operators.clustering import cluster_sums
 from tallycast.operators.relational import summarize, top_per_group
 from tallycast.operators.splitting import DEFAULT_SEED
 
@@ -49,9 +49,8 @@ def cluster_indices(members: DataFrame, size: int) -> dict[int, Indices]:
     keys = ["clustering", "label"]
     means = cluster_means(members, keys, size)
     centroids = local_frame(members.sparkSession, means, "clustering int, label int, n bigint, centroid array<double>")
-    offsets = members.join(F.broadcast(centroids), keys).selectExpr(
-        *keys, f"{squared_distance('point', 'centroid', size)} AS squared"
-    )
+    squared = total([f"pow(point[{axis}] - centroid[{axis}], 2)" for axis in range(size)])
+    offsets = members.join(F.broadcast(centroids), keys).selectExpr(*keys, f"{squared} AS squared")
     scatters = sorted(summarize(offsets, keys, inertia="sum(squared)", radius="avg(sqrt(squared))").collect())
     clusters = defaultdict(list)
     for mean, scatter in zip(means, scatters, strict=True):
@@ -82,7 +81,8 @@ def silhouettes(
     Every member is scored, and counts in a cell; a cluster of at most ``cells`` members is exact. With a
     single cluster the silhouette is None.
     """
-    chosen = top_per_group(members, ["clustering", "label"], uniform_draw([key], seed, "cells"), _CANDIDATES_PER_CLUSTER)
+    draw = uniform_draw([key], seed, "cells")
+    chosen = top_per_group(members, ["clustering", "label"], draw, _CANDIDATES_PER_CLUSTER)
     listed = collect_bounded(chosen.select("clustering", "label", "point"), _MAX_CANDIDATES, "candidates for cells")
     grouped = defaultdict(list)
     for clustering, label, point in listed:
@@ -93,9 +93,8 @@ def silhouettes(
     contents = _cell_contents(members, anchors)
 
     def score(clusterings: np.ndarray, labels: np.ndarray, points: np.ndarray) -> np.ndarray:
-        return np.vstack(
-            [_score(points[clusterings == number], labels[clusterings == number], own) for number, own in contents.items()]
-        )
+        inside = (clusterings == clustering for clustering in contents)
+        return np.vstack([_score(points[own], labels[own], found) for own, found in zip(inside, contents.values())])
 
     totals = sum_over_blocks(members.select("clustering", "label", "point"), score, (len(anchors), 2))
     result = defaultdict(dict)
@@ -124,9 +123,8 @@ def _cell_contents(members: DataFrame, anchors: dict[tuple, np.ndarray]) -> dict
     """Per clustering and label: the count, summed squared norm and coordinate sums of each occupied cell."""
 
     def fill(clusterings: np.ndarray, labels: np.ndarray, points: np.ndarray) -> np.ndarray:
-        return np.vstack(
-            [cluster_sums(points[(clusterings == number) & (labels == label)], own) for (number, label), own in anchors.items()]
-        )
+        inside = (points[(clusterings == clustering) & (labels == label)] for clustering, label in anchors)
+        return np.vstack([cluster_sums(own, [cells]) for own, cells in zip(inside, anchors.values())])
 
     count, size = np.vstack(list(anchors.values())).shape
     sums = sum_over_blocks(members.select("clustering", "label", "point"), fill, (count, size + 2))

@@ -8,10 +8,11 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tallycast.functions.numeric import uniform_draw
-from tallycast.functions.sql import literal, total
 from tallycast.operators.blocks import as_numpy, sum_over_blocks
 from tallycast.operators.splitting import DEFAULT_SEED
 
@@ -27,33 +28,40 @@ class Clustering:
     inertia: float = np.inf
 
 
-def cluster_sums(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
-    """For each centroid, the count, summed squared norm and coordinate sums of the points nearest to it."""
+def nearest_places(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
+    """The position of the centroid that is nearest to each point."""
     # Rounding lets equal distances tie, so that they go to the first centroid and not by rounding error.
-    nearest = (np.sum(centroids**2, axis=1) - 2 * points @ centroids.T).round(12).argmin(axis=1)
-    members = (nearest == np.arange(len(centroids))[:, None]).astype(float)
-    return np.column_stack([members.sum(axis=1), members @ np.einsum("ij,ij->i", points, points), members @ points])
+    return (np.sum(centroids**2, axis=1) - points @ (2 * centroids.T)).round(12).argmin(axis=1)
 
 
-def assign_nearest(points: DataFrame, centroids: Mapping[int, Sequence[float]], label: str) -> DataFrame:
-    """Append the ``label`` of each point's nearest centroid, the lowest on a tie, and the ``distance`` to it."""
-    nearest = points.selectExpr("*", f"{nearest_centroid(centroids)} AS _nearest")
-    return nearest.selectExpr("* EXCEPT (_nearest)", f"_nearest.label AS {label}", "sqrt(_nearest.squared) AS distance")
+def cluster_sums(points: np.ndarray, candidates: Sequence[np.ndarray]) -> np.ndarray:
+    """For every centroid of each candidate: the count, summed squared norm and coordinate sums of its points."""
+    extended = np.column_stack([np.ones(len(points)), np.sum(points**2, axis=1), points])
+    members = (nearest_places(points, centroids) == np.arange(len(centroids))[:, None] for centroids in candidates)
+    return np.vstack([belongs.astype(float) @ extended for belongs in members])
 
 
-def nearest_centroid(centroids: Mapping[int, Sequence[float]]) -> str:
-    """SQL for the ``squared`` distance to the centroid nearest to ``point``, and its ``label``."""
+def nearest_centroid(centroids: Mapping[int, Sequence[float]]) -> Column:
+    """The ``label`` of the centroid that is nearest to ``point``, the lowest on a tie, and the ``distance`` to it."""
     if not centroids:
-        return "struct(double(NULL) AS squared, int(NULL) AS label)"
-    labelled = [[*map(float, centroid), float(label)] for label, centroid in centroids.items()]
-    size = len(labelled[0]) - 1
-    squared = squared_distance("point", "c", size)
-    return f"array_min(transform({literal(labelled)}, c -> struct({squared} AS squared, int(c[{size}]) AS label)))"
+        return F.expr("struct(int(NULL) AS label, double(NULL) AS distance)")
+    labels = np.array(sorted(centroids), dtype=np.int32)
+    matrix = np.array([centroids[label] for label in labels], dtype=float)
+
+    @F.arrow_udf("struct<label: int, distance: double>")
+    def nearest(column: pa.Array) -> pa.Array:
+        points = as_numpy(column)
+        places = nearest_places(points, matrix)
+        distances = np.linalg.norm(points - matrix[places], axis=1)
+        return pa.StructArray.from_arrays([labels[places], distances], ["label", "distance"])
 
+    return nearest("point")
 
-def squared_distance(first: str, second: str, size: int) -> str:
-    """SQL for the squared Euclidean distance between two arrays."""
-    return total([f"pow({first}[{axis}] - {second}[{axis}], 2)" for axis in range(size)])
+
+def assign_nearest(points: DataFrame, centroids: Mapping[int, Sequence[float]], label: str) -> DataFrame:
+    """Append each point's nearest centroid as the column ``label``, and the ``distance`` to it."""
+    nearest = points.withColumn("_nearest", nearest_centroid(centroids))
+    return nearest.selectExpr("* EXCEPT (_nearest)", f"_nearest.label AS {label}", "_nearest.distance")
 
 
 def refine(
@@ -67,7 +75,7 @@ def refine(
 
     def sums_of(candidates: list[np.ndarray]) -> np.ndarray:
         shape = (sum(map(len, candidates)), candidates[0].shape[1] + 2)
-        return sum_over_blocks(column, lambda block: _stacked_sums(block, candidates), shape)
+        return sum_over_blocks(column, lambda block: cluster_sums(block, candidates), shape)
 
     return _lloyd(sums_of, starts, tolerance, max_steps)
 
@@ -85,7 +93,7 @@ def kmeans(
         return {k: {} for k in ks}
     random = np.random.default_rng(seed)
     seeded = [_spread_seeds(drawn, k, random) for k in ks for _ in range(starts)]
-    settled = _lloyd(lambda candidates: _stacked_sums(drawn, candidates), seeded, tolerance, max_steps=100)
+    settled = _lloyd(lambda candidates: cluster_sums(drawn, candidates), seeded, tolerance, max_steps=100)
     runs = refine(points, [run.centroids for run in settled], tolerance)
 
     best = {}
@@ -97,10 +105,6 @@ def kmeans(
     return best
 
 
-def _stacked_sums(points: np.ndarray, candidates: list[np.ndarray]) -> np.ndarray:
-    return np.vstack([cluster_sums(points, centroids) for centroids in candidates])
-
-
 def _lloyd(
     sums_of: Callable[[list[np.ndarray]], np.ndarray], starts: Sequence[np.ndarray], tolerance: float, max_steps: int
 ) -> list[Clustering]:
@@ -128,12 +132,16 @@ def _seeding_points(points: DataFrame, key: str, distinct_needed: int, seed: int
     n = points.count()
     if not n:
         return np.empty((0, 0))
-    draws = points.selectExpr("point", f"{uniform_draw([key], seed, 'seeding')} AS draw").where(f"draw < {SEEDING_POINTS} / {n}")
-    drawn = as_numpy(draws.orderBy("draw").limit(2 * SEEDING_POINTS).toArrow()["point"])
+    drawn = _lowest_draws(points, key, seed, share=SEEDING_POINTS / n, most=2 * SEEDING_POINTS)
     if len(np.unique(drawn, axis=0)) >= distinct_needed:
         return drawn
-    rare = points.select("point").distinct().selectExpr("point", f"{uniform_draw(['point'], seed, 'seeding')} AS draw")
-    return np.vstack([drawn, as_numpy(rare.orderBy("draw").limit(distinct_needed**2).toArrow()["point"])])
+    rare = _lowest_draws(points.select("point").distinct(), "point", seed, share=1.0, most=distinct_needed**2)
+    return np.vstack([drawn, rare])
+
+
+def _lowest_draws(points: DataFrame, key: str, seed: int, share: float, most: int) -> np.ndarray:
+    draws = points.selectExpr("point", f"{uniform_draw([key], seed, 'seeding')} AS draw")
+    return as_numpy(draws.where(f"draw < {literal(share)}").orderBy("draw").limit(most).toArrow()["point"])
 
 
 def _spread_seeds(points: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:

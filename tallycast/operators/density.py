@@ -22,7 +22,9 @@ def density_curves(rows: DataFrame, columns: Sequence[str], points: int = 1000)
     points near it, so the work after the aggregate hardly grows with the table.
     """
     values = long_form(rows, {name: f"double({quoted(name)})" for name in columns}).where("value IS NOT NULL")
-    spreads = summarize(values, ["variable"], n="count(*)", low="min(value)", high="max(value)", std="stddev_samp(value)")
+    spreads = summarize(
+        values, ["variable"], n="count(*)", low="min(value)", high="max(value)", std="stddev_samp(value)"
+    )
     layout = spreads.where("low < high").selectExpr(
         "variable",
         "n",

@@ -117,7 +117,9 @@ class EncoderModel(_EncoderSettings, Model):
 
     def numeric_variables(self) -> dict[str, str]:
         """The ordinal, binary and scaled variables. A null amount scales to 0."""
-        flags = {f"{name}_bin": f"IF({quoted(name)} > {literal(limit)}, 1, 0)" for name, limit in self["binary"].items()}
+        flags = {
+            f"{name}_bin": f"IF({quoted(name)} > {literal(limit)}, 1, 0)" for name, limit in self["binary"].items()
+        }
         scaled = {
             f"{name}_mms": f"coalesce({rescale(amount, *self['bounds'][name])}, 0D)"
             for name, amount in self._amounts().items()
@@ -176,7 +178,8 @@ def target_encoding(
     )
     whole_group = f"OVER (PARTITION BY {name_list(by)}, variable)"
     weight = sigmoid(f"(n - {half_weight_at}) / {literal(float(smoothing))}")
-    return totals.selectExpr("*", f"try_divide(sum(total) {whole_group}, sum(n) {whole_group}) AS group_mean").selectExpr(
+    with_mean = totals.selectExpr("*", f"try_divide(sum(total) {whole_group}, sum(n) {whole_group}) AS group_mean")
+    return with_mean.selectExpr(
         *by,
         "variable",
         "value AS category",

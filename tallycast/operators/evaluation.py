@@ -32,7 +32,8 @@ def roc_auc(rows: DataFrame, probability: str, positive: str, by: Sequence[str])
     """
     ticks = rows.selectExpr(*by, f"bigint(rint({probability} * 1e{SCORE_PLACES})) AS _tick", f"{positive} AS _hit")
     scores = summarize(ticks, [*by, "_tick"], hits="count_if(_hit)", misses="count_if(_hit IS NOT TRUE)")
-    bands = _count_wins(scores.selectExpr("*", "0.5D * hits * misses AS wins", f"_tick DIV {_BAND} AS _band"), [*by, "_band"], "_tick")
+    tied = scores.selectExpr("*", "0.5D * hits * misses AS wins", f"_tick DIV {_BAND} AS _band")
+    bands = _count_wins(tied, [*by, "_band"], "_tick")
     return _count_wins(bands, by, "_band").selectExpr(
         *by, "hits + misses AS n", "hits AS n_positive", "try_divide(wins, double(hits) * misses) AS auc"
     )

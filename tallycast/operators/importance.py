@@ -1,7 +1,7 @@
 """Permutation importance: how far a classifier's AUC falls when one of its inputs is shuffled."""
 
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -25,12 +25,12 @@ def permutation_importance(
     rows: DataFrame,
     key: str,
     positive: str,
-    variables: Sequence[str],
+    variables: Mapping[str, int],
     log_odds: Callable[[np.ndarray], np.ndarray],
     repeats: int = 5,
     seed: int = DEFAULT_SEED,
 ) -> tuple[float | None, dict[str, float | None]]:
-    """The exact unshuffled AUC, and the mean fall from it for each variable at the start of ``features``.
+    """The exact unshuffled AUC, and the mean fall from it for each variable (name to place in ``features``).
 
     The rows are dealt out at random once, so shuffling a variable within a block of them is as good as
     shuffling it among all. A trial keeps only a histogram of its scores over a thousand quantiles of the
@@ -61,20 +61,24 @@ def permutation_importance(
     edges = np.unique([quantiles, np.nextafter(quantiles, np.inf)])
     shape = (1 + len(variables) * repeats, len(edges) + 1, 2)
 
-    def histogram(scores: np.ndarray, hits: np.ndarray) -> np.ndarray:
-        return np.bincount(2 * np.searchsorted(edges, scores, "right") + hits, minlength=2 * shape[1]).reshape(-1, 2)
+    def cells(scores: np.ndarray, hits: np.ndarray) -> np.ndarray:
+        return 2 * np.searchsorted(edges, scores, "right") + hits
+
+    def histogram(found: np.ndarray) -> np.ndarray:
+        return np.bincount(found, minlength=2 * shape[1]).reshape(-1, 2)
 
     def histograms(features: np.ndarray, hits: np.ndarray, draws: np.ndarray, scores: np.ndarray) -> np.ndarray:
-        result = np.repeat(histogram(scores, hits)[None], shape[0], axis=0)
+        unshuffled = cells(scores, hits)
+        result = np.repeat(histogram(unshuffled)[None], shape[0], axis=0)
         random = np.random.default_rng(int(draws[0] * 2**53))
-        for trial, column in enumerate(np.repeat(np.arange(len(variables)), repeats), 1):
-            ring = random.permutation(len(hits))
-            borrowed = np.roll(features[ring, column], 1)
-            differs = borrowed != features[ring, column]
-            changed = ring[differs]
-            shuffled = features[changed]
-            shuffled[:, column] = borrowed[differs]
-            result[trial] += histogram(score(shuffled), hits[changed]) - histogram(scores[changed], hits[changed])
+        columns = np.ascontiguousarray(features.T)
+        for trial, column in enumerate(np.repeat(list(variables.values()), repeats), 1):
+            # The rows are in random order already, so turning a column round by any distance shuffles it.
+            borrowed = np.roll(columns[column], random.integers(1, max(len(hits), 2)))
+            changed = np.flatnonzero(borrowed != columns[column])
+            shuffled = columns.take(changed, axis=1)
+            shuffled[column] = borrowed[changed]
+            result[trial] += histogram(cells(score(shuffled.T), hits[changed])) - histogram(unshuffled[changed])
         return result
 
     misses, hits = np.moveaxis(sum_over_blocks(dealt, histograms, shape), 2, 0)

@@ -45,7 +45,8 @@ def running_totals(
     so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     running = {name: F.col(f"{name}_start") + F.expr(f"sum({amount})").over(so_far) for name, amount in amounts.items()}
     return (
-        ranged.join(F.broadcast(offsets), keys)
+        ranged.repartitionById(1 + max((number for _, number, _ in starts), default=0), "_range")
+        .join(F.broadcast(offsets), keys)
         .withColumns(running)
         .selectExpr(*map(quoted, rows.columns), *amounts, *(f"{name}_total" for name in amounts))
     )

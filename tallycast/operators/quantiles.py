@@ -8,6 +8,7 @@ bracket that is still too large to list, about 0.3% of the rows, is searched aga
 import math
 from collections.abc import Callable, Hashable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
+from fractions import Fraction
 
 import numpy as np
 import pyarrow.compute as pc
@@ -111,6 +112,20 @@ def exact_quantiles(
     return {name: [interpolate(ranked, share) for share in shares] for name, ranked in found.items()}
 
 
+def quantile_band(rows: DataFrame, value: str, shares: Sequence[Fraction]) -> str:
+    """SQL for a row's band from 0, where a band reaches up to and includes the quantile of its share.
+
+    Equal values share a band, the lowest that fits, which ``ntile`` does not ensure.
+    """
+
+    def cut_positions(_, n: int) -> list[int]:
+        return [math.floor(share * (n - 1)) for share in shares if n]
+
+    ranked = order_statistics(rows, {value: value}, cut_positions)[value]
+    exceeded = [f"int({value} > {literal(ranked.at[place].value)})" for place in cut_positions(value, ranked.n)]
+    return f"int({total(exceeded)})"
+
+
 def even_shares(steps: int) -> str:
     """SQL for a constant array from 0 to 1 in equal steps. One string parses faster than that many numbers."""
     return f"CAST(split('{' '.join(str(step / steps) for step in range(steps + 1))}', ' ') AS array<double>)"

@@ -8,6 +8,8 @@ from pyspark.sql.types import NumericType
 
 from tallycast.functions.sql import aliased, array, literal, name_list, quoted
 
+_SALTS = 16
+
 
 def columns_by_type(rows: DataFrame, exclude: Sequence[str] = ()) -> tuple[list[str], list[str]]:
     """The names of the numeric columns and those of all others."""
@@ -46,7 +48,8 @@ def with_breakdowns(rows: DataFrame, members: Mapping[str, str]) -> DataFrame:
 
     Grouping the result by ``breakdown`` and ``member`` gives all totals in one shuffle.
     """
-    groups = array(f"struct({literal(name)}, string({member}))" for name, member in ({"all": "'all'"} | members).items())
+    labels = {"all": "'all'", **members}
+    groups = array(f"struct({literal(name)}, string({member}))" for name, member in labels.items())
     return rows.selectExpr("*", f"inline({groups}) AS (breakdown, member)")
 
 
@@ -73,13 +76,15 @@ def first_per_group(rows: DataFrame, by: Sequence[str], order: str) -> DataFrame
     return top_per_group(rows, by, order, 1, "_place").drop("_place")
 
 
-def join_skewed(rows: DataFrame, per_key: DataFrame, on: Sequence[str], how: str) -> DataFrame:
-    """Join rows that may crowd on one key with an aggregate that has one row per key.
+def join_skewed(rows: DataFrame, per_key: DataFrame, on: str, how: str, spread_by: Sequence[str]) -> DataFrame:
+    """Join rows that may crowd on one key with a much smaller table that has one row per key.
 
-    Adaptive execution splits a crowded partition only if both sides come straight from a shuffle. An
-    aggregate would lend its own partitioning to the join and prevent that, so it is redistributed first.
+    A salt from the ``spread_by`` columns divides every key 16 ways. Adaptive execution splits further whatever
+    is still too large; alone it would go by bytes, and overlook a crowd of rows that compress well.
     """
-    return rows.join(per_key.hint("rebalance"), list(on), how)
+    salted = rows.selectExpr("*", f"pmod(hash({name_list(spread_by)}), {_SALTS}) AS _salt")
+    repeated = per_key.selectExpr("*", f"explode(sequence(0, {_SALTS - 1})) AS _salt")
+    return salted.join(repeated, [on, "_salt"], how).drop("_salt")
 
 
 def update_from(rows: DataFrame, updates: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:

@@ -123,7 +123,7 @@ def _joined_parts(
         own = terms.where(f"field_name = {literal(field)}")
         values = rows.selectExpr(f"{quoted(field)} AS x")
         table = _by_category(own, weights) if text else _by_amount(values, own, weights)
-        joined = join_skewed(joined, table.withColumnRenamed("x", field), [field], "left")
+        joined = join_skewed(joined, table.withColumnRenamed("x", field), field, "left", spread_by=rows.columns)
         for model, column in zip(models, weights):
             parts[model, field].append(f"coalesce({column}, 0D)")
     return joined, parts

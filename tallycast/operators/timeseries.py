@@ -43,27 +43,36 @@ def all_present(values: Iterable[str]) -> str:
     return " AND ".join(f"{value} IS NOT NULL" for value in values)
 
 
-def without_copies(rows: DataFrame, panel: Panel, sizes: DataFrame | None = None, spread: bool = False) -> DataFrame:
-    """One row per series and time, where rows that share these are copies of each other.
+def thin_crowded(rows: DataFrame, panel: Panel, sizes: DataFrame | None = None) -> DataFrame:
+    """Merge the copies in any series that has more rows than a calendar explains, lest it crowd one task.
 
-    Copies lie side by side in the panel's window, so dropping them there needs no shuffle of its own. Only a
-    series with more rows than a calendar explains is first thinned by an aggregate, lest it crowd one task.
-    ``sizes`` has each series' number of rows as ``n``, if known. ``spread`` keeps small partitions from being
-    merged, for costly work per series.
+    The aggregate combines before its shuffle, and all other rows bypass it. ``sizes`` has each series' number
+    of rows as ``n``, if that is known already.
     """
-    keys, columns = list(panel.keys), rows.columns
+    keys = list(panel.keys)
     sizes = summarize(rows, keys, n="count(*)") if sizes is None else sizes
     crowded = sizes.where(f"n > {CROWDED_ROWS}").select(*keys)
     listed = crowded.take(_MAX_CROWDED_SERIES + 1)
+    if not listed:
+        return rows
     if len(listed) > _MAX_CROWDED_SERIES:
-        rows = rows.distinct()
-    elif listed:
-        known = F.broadcast(local_frame(rows.sparkSession, listed, crowded.schema.toDDL()))
-        rows = rows.join(known, keys, "left_anti").unionByName(rows.join(known, keys, "left_semi").distinct())
+        return rows.distinct()
+    known = F.broadcast(local_frame(rows.sparkSession, listed, crowded.schema.toDDL()))
+    thinned = rows.join(known, keys, "left_anti").unionByName(rows.join(known, keys, "left_semi").distinct())
+    return thinned.selectExpr(*map(quoted, rows.columns))
+
+
+def without_copies(rows: DataFrame, panel: Panel, sizes: DataFrame | None = None, spread: bool = False) -> DataFrame:
+    """One row per series and time, where rows that share these are copies of each other.
+
+    Copies lie side by side in the panel's window, so dropping them there needs no shuffle of its own.
+    ``spread`` keeps small partitions from being merged, for costly work per series.
+    """
+    rows = thin_crowded(rows, panel, sizes)
     if spread:
-        rows = rows.repartition(shuffle_partitions(rows), *keys)
+        rows = rows.repartition(shuffle_partitions(rows), *panel.keys)
     time = quoted(panel.order)
-    marked = rows.selectExpr(*map(quoted, columns), f"lag({time}) {panel.over()} <=> {time} AS _is_copy")
+    marked = rows.selectExpr("*", f"lag({time}) {panel.over()} <=> {time} AS _is_copy")
     return marked.where("NOT _is_copy").drop("_is_copy")
 
 

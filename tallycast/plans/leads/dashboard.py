@@ -1,17 +1,20 @@
 """What the sales team sees: leads as Cold, Medium or Hot, whom to call, and whether the tiers hold up."""
 
+from fractions import Fraction
+
 from pyspark.sql import DataFrame
 
 from tallycast.functions.numeric import SCORE_PLACES, rounded
 from tallycast.functions.sql import literal
-from tallycast.operators.quantiles import order_statistics
+from tallycast.operators.quantiles import quantile_band
 from tallycast.operators.relational import derive, summarize, top_per_group
 from tallycast.plans.leads.preparation import BOUGHT, cleaner
 from tallycast.session import concurrently
 from tallycast.sources.storage import materialize
 
-# The percentiles of the score up to which a lead is Cold, and up to which it is Medium.
-TIER_PERCENTS = (70, 80)
+# The tiers, and the quantiles of the score at which the first two end.
+TIERS = ("Cold", "Medium", "Hot")
+TIER_SHARES = (Fraction(7, 10), Fraction(8, 10))
 
 _LABELLED_ON_DASHBOARD = ["fuente", "ult_actividad"]
 
@@ -36,10 +39,11 @@ def tiered(scored: DataFrame, segments: DataFrame) -> DataFrame:
 def approximate_tiers(scored: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Tiers from cuts that one sketch estimates to within ``n / accuracy`` places, with those cuts."""
     stored = materialize(_rounded(scored.select("id", "scoring")))
-    shares = literal([percent / 100 for percent in TIER_PERCENTS])
-    cold, medium = stored.selectExpr(f"percentile_approx(scoring, {shares}, {accuracy})").first()[0] or (None, None)
-    cuts = {"cold_cut": f"double({literal(cold)})", "medium_cut": f"double({literal(medium)})"}
-    return derive(stored, cuts | {"lead_category": _tier(cold, medium)})
+    shares = literal([float(share) for share in TIER_SHARES])
+    cuts = stored.selectExpr(f"percentile_approx(scoring, {shares}, {accuracy})").first()[0] or (None, None)
+    cold, medium = (f"double({literal(cut)})" for cut in cuts)
+    tier = f"{literal(TIERS)}[int(scoring > {cold}) + int(scoring > {medium})]"
+    return derive(stored, {"cold_cut": cold, "medium_cut": medium, "lead_category": tier})
 
 
 def call_list(tiers: DataFrame, per_segment: int = 100) -> DataFrame:
@@ -69,14 +73,5 @@ def _with_segments(scored: DataFrame, segments: DataFrame) -> DataFrame:
 
 
 def _with_tiers(stored: DataFrame) -> DataFrame:
-    def cut_positions(_, n: int) -> list[int]:
-        return [percent * (n - 1) // 100 for percent in TIER_PERCENTS]
-
     listed = stored.where("listed").drop("listed")
-    ranked = order_statistics(listed, {"scoring": "scoring"}, cut_positions)["scoring"]
-    cuts = [ranked.at[position].value if ranked.n else None for position in cut_positions(None, ranked.n)]
-    return derive(listed, {"lead_category": _tier(*cuts)})
-
-
-def _tier(cold: float | None, medium: float | None) -> str:
-    return f"CASE WHEN scoring <= {literal(cold)} THEN 'Cold' WHEN scoring <= {literal(medium)} THEN 'Medium' ELSE 'Hot' END"
+    return derive(listed, {"lead_category": f"{literal(TIERS)}[{quantile_band(listed, 'scoring', TIER_SHARES)}]"})

@@ -59,7 +59,9 @@ def prepare(spark: SparkSession, leads_path: str, run_dir: str) -> DataFrame:
     return concurrently(
         spark,
         lambda: write_table(ranking, f"{run_dir}/ranking"),
-        lambda: write_table(table.selectExpr("id", *(columns[name] for name in chosen), "compra"), f"{run_dir}/selected"),
+        lambda: write_table(
+            table.selectExpr("id", *(columns[name] for name in chosen), "compra"), f"{run_dir}/selected"
+        ),
         lambda: write_table(manifest, f"{run_dir}/selected_variables"),
     )[0]
 
@@ -123,7 +125,9 @@ def score(spark: SparkSession, leads_path: str, model_path: str, output_dir: str
     return write_table(scored_leads(spark, leads_path, model_path).select("id", "scoring"), f"{output_dir}/scores")
 
 
-def publish_dashboard(spark: SparkSession, leads_path: str, segments_path: str, model_path: str, output_dir: str) -> DataFrame:
+def publish_dashboard(
+    spark: SparkSession, leads_path: str, segments_path: str, model_path: str, output_dir: str
+) -> DataFrame:
     """Write the ``dashboard`` files in place of the previous ones: cleaned leads with score, segment and tier."""
     rows = dashboard(scored_leads(spark, leads_path, model_path), read_input(spark, segments_path, LEAD_SEGMENTS))
     write_delimited(rows, f"{output_dir}/dashboard")

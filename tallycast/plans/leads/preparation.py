@@ -55,7 +55,7 @@ def exclusions(leads: DataFrame) -> DataFrame:
     """Every id that is not contactable, with the first reason that applies and the id that it duplicates."""
     ids = materialize(leads.selectExpr("id", f"{form_fingerprint(leads)} AS form", f"{_REFUSAL} AS refusal"))
     repeated = summarize(ids, ["form"], first_id="min(id)", last_id="max(id)").where("first_id < last_id")
-    judged = join_skewed(ids, repeated, ["form"], "left").selectExpr(
+    judged = join_skewed(ids, repeated, "form", "left", spread_by=["id"]).selectExpr(
         "id", "IF(first_id < id, 'duplicate', refusal) AS reason", "IF(first_id < id, first_id, NULL) AS duplicate_of"
     )
     return judged.where("reason IS NOT NULL").distinct()
@@ -77,7 +77,9 @@ def cleaner(columns: list[str] = TEXT + NUMBERS, labelled: list[str] = TEXT) ->
 
 def encoder(columns: list[str]) -> Encoder:
     """One-hot encoding for the text among the columns, and min-max scaling for the numbers."""
-    return Encoder(oneHot=[name for name in columns if name in TEXT], scaled=[name for name in columns if name in NUMBERS])
+    return Encoder(
+        oneHot=[name for name in columns if name in TEXT], scaled=[name for name in columns if name in NUMBERS]
+    )
 
 
 def clean_leads(leads: DataFrame) -> DataFrame:

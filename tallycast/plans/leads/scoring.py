@@ -78,9 +78,12 @@ def predictor_importance(leads: DataFrame, terms: DataFrame) -> DataFrame:
     """
     parts = Scorecards(terms, ["lead"], PREDICTORS).with_parts(_clamped(leads))
     examples = materialize(parts.selectExpr("id", "compra", "`lead` AS features"))
-    auc, falls = permutation_importance(examples, "id", BOUGHT, PREDICTORS, lambda added: added.sum(axis=1))
+    places = {name: place for place, name in enumerate(PREDICTORS)}
+    auc, falls = permutation_importance(examples, "id", BOUGHT, places, lambda added: added.sum(axis=1))
     ranked = [(name, auc, falls[name], rank) for rank, name in enumerate(by_falling_importance(falls))]
-    return local_frame(leads.sparkSession, ranked, "variable string, auc double, importancia_per double, ranking_per int")
+    return local_frame(
+        leads.sparkSession, ranked, "variable string, auc double, importancia_per double, ranking_per int"
+    )
 
 
 def _clamped(leads: DataFrame) -> DataFrame:

@@ -6,8 +6,9 @@ from dataclasses import astuple, dataclass, replace
 import numpy as np
 from pyspark.sql import DataFrame
 
-from tallycast.operators import cluster_quality, clustering
+from tallycast.operators import cluster_quality
 from tallycast.operators.bounded import local_frame
+from tallycast.operators.clustering import assign_nearest, kmeans, nearest_centroid, refine
 from tallycast.operators.encoding import feature_array
 from tallycast.operators.relational import long_form, summarize
 from tallycast.operators.splitting import exact_split
@@ -40,7 +41,11 @@ class Points:
     @classmethod
     def of(cls, datamart: DataFrame) -> "Points":
         wanted = {*SEGMENT_LEVELS, *(f"{name}_mms" for name in SEGMENT_NUMBERS)}
-        chosen = {name: sql for name, sql in predictors_of(datamart).items() if name in wanted or name.startswith("ocupacion_")}
+        chosen = {
+            name: sql
+            for name, sql in predictors_of(datamart).items()
+            if name in wanted or name.startswith("ocupacion_")
+        }
         return cls(datamart.selectExpr("id", "compra", f"{feature_array(chosen.values())} AS point"), list(chosen))
 
     def stored(self) -> "Points":
@@ -66,16 +71,17 @@ class Points:
 def find_segments(points: Points, k: int = SEGMENTS) -> Points:
     """Cluster the training leads, and give every lead its ``split``, ``segmento`` and ``distance``."""
     split = points.stored().with_split()
-    centroids = clustering.kmeans(split.rows.where("split = 'train'"), "id", [k])[k]
-    return replace(split, rows=clustering.assign_nearest(split.rows, centroids, "segmento"))
+    centroids = kmeans(split.rows.where("split = 'train'"), "id", [k])[k]
+    return replace(split, rows=assign_nearest(split.rows, centroids, "segmento"))
 
 
 def sweep(points: Points, ks: Sequence[int] = (3, 4, 5, 6)) -> DataFrame:
     """Four indices of the best clustering of the training leads for each k, to choose the number of segments."""
     spark = points.rows.sparkSession
     train = points.stored().with_split().rows.where("split = 'train'")
-    labels = [f"{k}, {clustering.nearest_centroid(found)}.label" for k, found in clustering.kmeans(train, "id", ks).items()]
-    members = materialize(train.selectExpr("id", "point", f"stack({len(ks)}, {', '.join(labels)}) AS (clustering, label)"))
+    labels = {f"label_{k}": nearest_centroid(found)["label"] for k, found in kmeans(train, "id", ks).items()}
+    stacked = f"stack({len(ks)}, {', '.join(f'{k}, label_{k}' for k in ks)}) AS (clustering, label)"
+    members = materialize(train.withColumns(labels)).selectExpr("id", "point", stacked)
     indices, silhouettes = concurrently(
         spark,
         lambda: cluster_quality.cluster_indices(members, len(points.variables)),
@@ -121,7 +127,9 @@ def quality(members: Points) -> DataFrame:
     """One row with the inertia and the Calinski-Harabasz and Davies-Bouldin indices of the given segments."""
     found = cluster_quality.cluster_indices(_as_clustering(members), len(members.variables))
     row = astuple(found.get(0, cluster_quality.Indices()))
-    return local_frame(members.rows.sparkSession, [row], "n bigint, k int, inertia double, calinski double, davies double")
+    return local_frame(
+        members.rows.sparkSession, [row], "n bigint, k int, inertia double, calinski double, davies double"
+    )
 
 
 def silhouette(members: Points) -> DataFrame:
@@ -134,7 +142,7 @@ def silhouette(members: Points) -> DataFrame:
 
 def nearest_segments(points: Points) -> DataFrame:
     """Every lead's given segment, if any, beside the segment whose centre is ``nearest``."""
-    assigned = clustering.assign_nearest(points.rows, _centres(points), "nearest")
+    assigned = assign_nearest(points.rows, _centres(points), "nearest")
     return assigned.select("id", "segmento", "nearest", "distance")
 
 
@@ -142,9 +150,9 @@ def refine_segments(points: Points) -> DataFrame:
     """Run k-means on all leads from the given segments' centres, so that the numbers keep their meaning."""
     centres = _centres(points)
     if centres:
-        [refined] = clustering.refine(points.rows, [np.array(list(centres.values()))])
+        [refined] = refine(points.rows, [np.array(list(centres.values()))])
         centres = dict(zip(centres, refined.centroids))
-    return clustering.assign_nearest(points.rows.select("id", "point"), centres, "segmento").drop("point")
+    return assign_nearest(points.rows.select("id", "point"), centres, "segmento").drop("point")
 
 
 def _centres(points: Points) -> dict[int, list[float]]:

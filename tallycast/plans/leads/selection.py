@@ -30,7 +30,10 @@ def variable_importance(datamart: DataFrame) -> tuple[float | None, dict[str, fl
     """The AUC of boosted trees on their own training leads, and each variable's permutation importance."""
     examples = examples_of(datamart)
     model = fit_boosted_classifier(examples, ["id"], BOUGHT)
-    return permutation_importance(examples, "id", BOUGHT, list(predictors_of(datamart)), boosted_log_odds(model))
+    names, gains = list(predictors_of(datamart)), model.featureImportances.toArray()
+    split_on = {name: place for place, name in enumerate(names) if gains[place] > 0}
+    auc, falls = permutation_importance(examples, "id", BOUGHT, split_on, boosted_log_odds(model))
+    return auc, dict.fromkeys(names, 0.0) | falls
 
 
 def choose_variables(importances: dict[str, float | None], top: int = TOP_VARIABLES) -> list[str]:

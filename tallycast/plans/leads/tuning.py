@@ -42,7 +42,14 @@ def tune(datamart: DataFrame, predictors: Sequence[str] | None = None, grid: Seq
     results = local_frame(
         spark,
         [
-            (each.penalty.kind, each.penalty.c, each.mean_auc, each.std_auc, each.rank, validation_auc if each is best else None)
+            (
+                each.penalty.kind,
+                each.penalty.c,
+                each.mean_auc,
+                each.std_auc,
+                each.rank,
+                validation_auc if each is best else None,
+            )
             for each in trials
         ],
         "penalty string, c double, mean_auc double, std_auc double, auc_rank int, validation_auc double",

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from tallycast.operators import profiling
 from tallycast.operators.cleaning import fill_missing, outliers
+from tallycast.operators.correlation import absolute_correlations
 from tallycast.operators.density import density_curves
 from tallycast.operators.relational import summarize
 from tallycast.plans.loans.preparation import CATEGORIES, LOAN_KEY, ORDERED_LEVELS, clean_loans, with_targets
@@ -43,6 +44,11 @@ def densities(loans: DataFrame) -> DataFrame:
     return density_curves(loans, NUMBERS)
 
 
+def correlations(loans: DataFrame) -> DataFrame:
+    """The absolute correlation of every pair of numeric columns, over the rows that have both."""
+    return absolute_correlations(loans, {name: name for name in NUMBERS})
+
+
 def outlying_loans(loans: DataFrame) -> DataFrame:
     """The distinct loans with an amount or ratio more than four standard deviations from its mean."""
     return outliers(loans.select(*LOAN_KEY, *SCREENED_FOR_OUTLIERS).distinct(), SCREENED_FOR_OUTLIERS, keep=LOAN_KEY)
@@ -89,6 +95,7 @@ REPORTS: tuple[Callable[[DataFrame], DataFrame], ...] = (
     category_frequencies,
     summary,
     densities,
+    correlations,
     outlying_loans,
     outlying_values,
     repayment_ratios,

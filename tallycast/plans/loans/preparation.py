@@ -46,6 +46,11 @@ def capped_clients(loans: DataFrame, cap: float = INCOME_CAP) -> DataFrame:
     return summarize(above, ["id_cliente"], client_max_income="max(ingresos)")
 
 
+def _against_cap(loans: DataFrame, cap: float, how: str) -> DataFrame:
+    distinct = drop_copies(loans, "id_cliente")
+    return join_skewed(distinct, capped_clients(loans, cap), "id_cliente", how, spread_by=["id_prestamo"])
+
+
 def fill_and_merge(loans: DataFrame) -> DataFrame:
     """Fill the gaps and merge the rare categories in whichever loan columns the rows have. Needs no statistics."""
     fills = dict.fromkeys(LOANS.of_type("double"), 0.0) | {"antiguedad_empleo": "unknown"}
@@ -56,13 +61,13 @@ def fill_and_merge(loans: DataFrame) -> DataFrame:
 
 def clean_loans(loans: DataFrame, cap: float = INCOME_CAP) -> DataFrame:
     """Each loan once, without any loan of a client whose income is above the cap, filled and merged."""
-    kept = join_skewed(drop_copies(loans, "id_cliente"), capped_clients(loans, cap), ["id_cliente"], "left_anti")
+    kept = _against_cap(loans, cap, "left_anti")
     return fill_and_merge(kept.select(*LOAN_KEY, *LOAN_PREDICTORS, *LOAN_OUTCOMES))
 
 
 def income_cap_rejects(loans: DataFrame, cap: float = INCOME_CAP) -> DataFrame:
     """The loans that the income cap removes, also those that go only because of the client's other loans."""
-    removed = join_skewed(drop_copies(loans, "id_cliente"), capped_clients(loans, cap), ["id_cliente"], "inner")
+    removed = _against_cap(loans, cap, "inner")
     return removed.selectExpr(*LOAN_KEY, "ingresos", f"(ingresos > {cap}) IS TRUE AS over_cap", "client_max_income")
 
 
@@ -102,6 +107,9 @@ def datamart_inputs(clean: DataFrame) -> tuple[DataFrame, EncoderModel]:
     return rows, encoder(scale_ranks=True).fit(rows)
 
 
-def encoded_sparsely(rows: DataFrame, encoding: EncoderModel, before: Sequence[str], after: Sequence[str] = ()) -> DataFrame:
+def encoded_sparsely(
+    rows: DataFrame, encoding: EncoderModel, before: Sequence[str], after: Sequence[str] = ()
+) -> DataFrame:
     """The encoded variables between other columns, with the indicators that are 1 listed in ``hot_levels``."""
-    return rows.selectExpr(*before, *aliased({"hot_levels": encoding.hot_levels()} | encoding.numeric_variables()), *after)
+    encoded = {"hot_levels": encoding.hot_levels()} | encoding.numeric_variables()
+    return rows.selectExpr(*before, *aliased(encoded), *after)

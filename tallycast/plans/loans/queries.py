@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallycast.operators import profiling
 from tallycast.operators.encoding import EncoderModel
 from tallycast.plans.loans import exploration, jobs, losses, preparation
-from tallycast.plans.loans.models import load_predictor
+from tallycast.plans.loans.models import default_coefficients, load_predictor
 from tallycast.plans.loans.preparation import LOAN_KEY, MODELS, TARGETS
 from tallycast.plans.loans.quotes import FORM_FIELDS
 from tallycast.sources.ingest import ingest_loans
@@ -22,6 +22,10 @@ def _predicted(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_predictor(spark, table_path(data_dir, MODEL_TERMS))(_clean(spark, data_dir))
 
 
+def _compared(spark: SparkSession, data_dir: str) -> DataFrame:
+    return materialize(preparation.with_targets(_predicted(spark, data_dir)).select("principal", *MODELS, *TARGETS))
+
+
 def loan_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw loan record as loaded: typed, or with the reason why it was set aside."""
     return ingest_loans(spark, table_path(data_dir, CSV_RECORDS), scratch_path(spark, "loan-ingest"))
@@ -58,7 +62,8 @@ def application_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     path = scratch_path(spark, "loan-encoders")
     preparation.encoder(FORM_FIELDS).fit(_clean(spark, data_dir)).save(path)
     applications = read_table(spark, data_dir, LOAN_APPLICATIONS).drop("submitted_at").distinct()
-    encoded = preparation.encoded_sparsely(preparation.fill_and_merge(applications), EncoderModel.load(path), ["application_id"])
+    cleaned = preparation.fill_and_merge(applications)
+    encoded = preparation.encoded_sparsely(cleaned, EncoderModel.load(path), ["application_id"])
     return encoded.select("application_id", "hot_levels", "principal_mms", "ingresos_mms")
 
 
@@ -67,6 +72,11 @@ def risk_train(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.train(spark, table_path(data_dir, LOANS), scratch_path(spark, "risk-models"))
 
 
+def risk_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What drives default: the coefficients of a newly trained default model, largest first."""
+    return default_coefficients(materialize(preparation.with_targets(_clean(spark, data_dir))))
+
+
 def risk_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predictions beside outcomes, from models that were trained on 70% of the loans."""
     return jobs.evaluate(spark, table_path(data_dir, LOANS), scratch_path(spark, "risk-evaluation"))
@@ -74,13 +84,18 @@ def risk_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def risk_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every loan's expected loss, from the stored scorecards."""
-    return jobs.score(spark, table_path(data_dir, LOANS), table_path(data_dir, MODEL_TERMS), scratch_path(spark, "risk"))
+    paths = table_path(data_dir, LOANS), table_path(data_dir, MODEL_TERMS)
+    return jobs.score(spark, *paths, scratch_path(spark, "risk-scores"))
 
 
 def risk_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the stored scorecards match the outcomes of the whole book."""
-    compared = preparation.with_targets(_predicted(spark, data_dir)).select(*MODELS, *TARGETS)
-    return losses.model_metrics(materialize(compared))
+    return losses.model_metrics(_compared(spark, data_dir))
+
+
+def risk_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored scorecards' predicted defaults and losses beside the actual ones, by decile of risk."""
+    return losses.calibration(_compared(spark, data_dir))
 
 
 def portfolio_expected_loss(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,6 +153,11 @@ def loan_density_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     return exploration.densities(read_table(spark, data_dir, LOANS))
 
 
+def loan_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The absolute correlation of every pair of numeric loan columns, gaps and all."""
+    return exploration.correlations(read_table(spark, data_dir, LOANS))
+
+
 def loan_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loans with an amount or ratio more than four standard deviations from its mean."""
     return exploration.outlying_loans(read_table(spark, data_dir, LOANS))

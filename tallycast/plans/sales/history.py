@@ -13,10 +13,11 @@ from tallycast.functions.demand import (
     demand_features,
     series_name,
 )
-from tallycast.functions.sql import aliased, literal
+from tallycast.functions.sql import aliased, literal, name_list
 from tallycast.operators.cleaning import group_modes
 from tallycast.operators.relational import derive, join_skewed, summarize
 from tallycast.operators.timeseries import Panel, all_present, without_copies, zero_run_flags, zero_runs
+from tallycast.session import concurrently
 from tallycast.sources.schemas import DAILY_SALES
 from tallycast.sources.storage import materialize
 
@@ -29,6 +30,10 @@ EARLIER_SALES = PANEL.lags("sales", SALES_LAGS)
 EARLIER_PRICES = PANEL.lags("sell_price", PRICE_LAGS)
 DEMAND_FEATURES = demand_features("event_name_1", list(EARLIER_SALES), list(EARLIER_PRICES))
 
+# Sets of days are gathered as bits, 64 to a word, so that copies count once without a shuffle of the rows.
+_WORD = "shiftright(unix_date(date), 6) AS word"
+_DAY_BIT = "shiftleft(1L, unix_date(date) & 63)"
+
 
 def daily_units(sales: DataFrame) -> DataFrame:
     """The units sold on each date, store and item, once each."""
@@ -42,15 +47,9 @@ def edge_dates(sales: DataFrame, count: int, latest: bool = True) -> list[dateti
 
 
 def price_summary(sales: DataFrame) -> DataFrame:
-    """For each series and price, null included: on how many distinct days it held, and in how many rows.
-
-    The days are gathered as bits, 64 to a word, so copies count once without a shuffle of the rows themselves.
-    """
+    """For each series and price, null included: on how many distinct days it held, and in how many rows."""
     words = summarize(
-        sales.selectExpr(*SERIES, "sell_price", "unix_date(date) AS day", "shiftright(day, 6) AS word"),
-        [*SERIES, "sell_price", "word"],
-        days="bit_or(shiftleft(1L, day & 63))",
-        n_rows="count(*)",
+        sales.selectExpr("*", _WORD), [*SERIES, "sell_price", "word"], days=f"bit_or({_DAY_BIT})", n_rows="count(*)"
     )
     return summarize(words, [*SERIES, "sell_price"], n_days="sum(bit_count(days))", n_rows="sum(n_rows)")
 
@@ -62,7 +61,8 @@ def usual_prices(summary: DataFrame) -> DataFrame:
 
 def borrowed_prices(summary: DataFrame) -> DataFrame:
     """The series that lack a price on some day, each with the usual price of its item."""
-    return join_skewed(summary.where("sell_price IS NULL").select(*SERIES), usual_prices(summary), ["item_id"], "left")
+    unpriced = summary.where("sell_price IS NULL").select(*SERIES)
+    return join_skewed(unpriced, usual_prices(summary), "item_id", "left", spread_by=["store_id"])
 
 
 def clean_sales(sales: DataFrame, summary: DataFrame | None = None, spread: bool = False) -> DataFrame:
@@ -72,7 +72,7 @@ def clean_sales(sales: DataFrame, summary: DataFrame | None = None, spread: bool
     one shuffle with all windows, and an item sold everywhere does not skew it. ``summary`` is a stored price
     summary that covers the items, if there is one. ``spread`` keeps every core busy for costly work per series.
     """
-    summary = materialize(price_summary(sales)) if summary is None else summary
+    summary = _stored_summary(sales, summary)
     sizes = summarize(summary, SERIES, n="sum(n_rows)")
     days = without_copies(sales.select(*DAILY_SALES.columns), PANEL, sizes, spread)
     filled = {
@@ -84,6 +84,29 @@ def clean_sales(sales: DataFrame, summary: DataFrame | None = None, spread: bool
     return derive(priced, filled).select(*DAILY_SALES.columns)
 
 
+def clean_recent_sales(sales: DataFrame, first: datetime.date | None, summary: DataFrame | None = None) -> DataFrame:
+    """The cleaned days from ``first`` on, with as much of the history before it as their features need.
+
+    Lags count rows, so a series with gaps reaches further back. The earliest date that any series needs becomes
+    a filter on the scan, and the years before it are not shuffled. Usual prices still come from all days.
+    """
+    words = summarize(
+        sales.selectExpr("*", _WORD, f"date < {literal(first)} AS is_earlier"),
+        [*SERIES, "word"],
+        earlier_days=f"bit_count(bit_or(IF(is_earlier, {_DAY_BIT}, 0L)))",
+        has_recent="max(NOT is_earlier)",
+    )
+    backwards = f"OVER (PARTITION BY {name_list(SERIES)} ORDER BY word DESC)"
+    needed = f"max(has_recent) {backwards} AND sum(earlier_days) {backwards} - earlier_days < {SALES_LAGS} AS needed"
+    reach = words.selectExpr("word", needed).where("needed").selectExpr("date_from_unix_date(64 * min(word))")
+    (start,), summary = concurrently(sales.sparkSession, reach.first, lambda: _stored_summary(sales, summary))
+    return clean_sales(sales.where(f"date >= {literal(start)}"), summary, spread=True)
+
+
+def _stored_summary(sales: DataFrame, summary: DataFrame | None) -> DataFrame:
+    return materialize(price_summary(sales)) if summary is None else summary
+
+
 def with_earlier_days(clean: DataFrame) -> DataFrame:
     """Append the sales and price lags, and ``has_history``: whether the day's features can be derived.
 
@@ -99,12 +122,18 @@ def feature_rows(clean: DataFrame, need_sales: bool = True) -> DataFrame:
     Same-day price and stock-outs would give the answer away, so only their lags appear. Training needs the
     day's own sales; a forecast passes ``need_sales=False``.
     """
-    complete = with_earlier_days(clean).where("has_history AND sales IS NOT NULL" if need_sales else "has_history")
-    return complete.selectExpr(
+    lagged = with_earlier_days(clean)
+    return from_lags(lagged.where("has_history AND sales IS NOT NULL" if need_sales else "has_history"))
+
+
+def from_lags(lagged: DataFrame, *extra: str) -> DataFrame:
+    """The feature table, and any ``extra`` columns, from rows that have the calendar, sales and all lags."""
+    return lagged.selectExpr(
         *DAY_KEY,
         f"{series_name(*SERIES)} AS productf",
         *("event_name_1", "month", "wday", "weekday", "sales"),
         *aliased(DEMAND_FEATURES),
+        *extra,
     )
 
 
@@ -133,3 +162,17 @@ def stock_out_spells(sales: DataFrame) -> DataFrame:
     """One row per stock-out, with its dates, its length and whether it still lasts."""
     spells = zero_runs(daily_units(sales), PANEL, "sales", min(STOCK_OUT_DAYS))
     return spells.withColumnsRenamed({"first": "start_date", "last": "end_date", "length": "n_days"})
+
+
+def stock_out_losses(sales: DataFrame) -> DataFrame:
+    """For each series with stock-outs: their days, and the units lost if they had sold like its other days."""
+    shortest = min(STOCK_OUT_DAYS)
+    flagged = zero_run_flags(daily_units(sales), PANEL, "sales", [shortest], "completes")
+    ahead = PANEL.over(f"ROWS BETWEEN CURRENT ROW AND {shortest - 1} FOLLOWING")
+    totals = summarize(
+        flagged.selectExpr("*", f"max(completes_{shortest}) {ahead} = 1 AS is_out"),
+        SERIES,
+        days_out="count_if(is_out)",
+        usual_units="avg(IF(is_out, NULL, sales))",
+    )
+    return totals.where("days_out > 0").selectExpr("*", "days_out * usual_units AS lost_units")

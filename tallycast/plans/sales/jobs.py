@@ -1,5 +1,6 @@
 """The retail jobs, from input locations to output folders. Inputs are Parquet or headed delimited files."""
 
+import datetime
 import logging
 from collections.abc import Sequence
 
@@ -12,12 +13,21 @@ from tallycast.operators.small_trees import TreeSettings
 from tallycast.plans.sales import forecasting
 from tallycast.plans.sales.corrections import FeatureStore, SalesHistory
 from tallycast.plans.sales.forecasting import HORIZON, SeriesModels
-from tallycast.plans.sales.history import DAY_KEY, SERIES, clean_sales, edge_dates, feature_rows
+from tallycast.plans.sales.history import (
+    DAY_KEY,
+    SERIES,
+    clean_recent_sales,
+    clean_sales,
+    edge_dates,
+    feature_rows,
+    price_summary,
+)
 from tallycast.plans.sales.training import train_models
+from tallycast.session import concurrently
 from tallycast.sources.keyed_table import KeyedTable
 from tallycast.sources.models import require_model
 from tallycast.sources.schemas import DAILY_SALES, FORECAST_INPUT, SALES_RESTATEMENTS, SERIES_TERMS
-from tallycast.sources.storage import exists, write_table
+from tallycast.sources.storage import exists, materialize, write_table
 from tallycast.sources.tables import read_input
 
 log = logging.getLogger(__name__)
@@ -37,7 +47,9 @@ def load_models(spark: SparkSession, model_path: str) -> SeriesModels:
     return forecasting.rule_models(read_input(spark, model_path, SERIES_TERMS))
 
 
-def train(spark: SparkSession, history_path: str, model_dir: str, learning_rates: Sequence[float] = (0.1,)) -> DataFrame:
+def train(
+    spark: SparkSession, history_path: str, model_dir: str, learning_rates: Sequence[float] = (0.1,)
+) -> DataFrame:
     """Train and store a model for every series of the history, with the best of the learning rates.
 
     Stored models of other series stay. Series that are too short are listed in ``skipped_series``.
@@ -57,7 +69,9 @@ def forecast_next_day(spark: SparkSession, input_path: str, model_path: str, out
     return write_table(predicted, f"{output_dir}/next_day")
 
 
-def forecast(spark: SparkSession, input_path: str, model_path: str, output_dir: str, horizon: int = HORIZON) -> DataFrame:
+def forecast(
+    spark: SparkSession, input_path: str, model_path: str, output_dir: str, horizon: int = HORIZON
+) -> DataFrame:
     """Forecast the last days of the input with stored models and write them as ``forecast``."""
     models = load_models(spark, model_path)
     predicted = forecasting.recursive_forecast(read_input(spark, input_path, FORECAST_INPUT), models, horizon)
@@ -71,7 +85,9 @@ def refresh(spark: SparkSession, history_path: str, input_path: str, run_dir: st
     return forecast(spark, input_path, run_dir, run_dir)
 
 
-def write_back(spark: SparkSession, input_path: str, model_path: str, output_dir: str, horizon: int = HORIZON) -> DataFrame:
+def write_back(
+    spark: SparkSession, input_path: str, model_path: str, output_dir: str, horizon: int = HORIZON
+) -> DataFrame:
     """Put the forecast into the production table ``production_sales``, which slides forward by as many days.
 
     The input is the production table as the forecast got it. The new state depends on that alone, so running
@@ -92,24 +108,45 @@ def evaluate(spark: SparkSession, history_path: str, output_dir: str, days: int
     the first of the days and for all.
     """
     history = read_input(spark, history_path, DAILY_SALES)
-    first = literal(min(edge_dates(history, days), default=None))
-    features = feature_rows(clean_sales(history, spread=True))
-    model_store(spark, output_dir).replace(train_models(features.where(f"date < {first}")))
-    predicted = forecasting.one_day_ahead(features.where(f"date >= {first}"), load_models(spark, output_dir))
+    first, summary = _train_without_last_days(history, days, output_dir)
+    features = feature_rows(clean_recent_sales(history, first, summary)).where(f"date >= {literal(first)}")
+    predicted = forecasting.one_day_ahead(features, load_models(spark, output_dir))
     compared = write_table(
         predicted.selectExpr(*DAY_KEY, "sales", "sales_lag_1 AS naive", "prediction"), f"{output_dir}/predictions"
     )
+    periods = f"explode(IF(date = {literal(first)}, array('all', 'first_date'), array('all'))) AS period"
     errors = summarize(
-        compared.selectExpr("*", f"explode(IF(date = {first}, array('all', 'first_date'), array('all'))) AS period"),
+        compared.selectExpr("*", periods),
         ["period"],
         n="count(*)",
-        mae=f"avg({absolute_error('sales', 'prediction')})",
+        mae=forecasting.MAE,
         naive_mae=f"avg({absolute_error('sales', 'naive')})",
     )
     write_table(errors, f"{output_dir}/errors")
     return compared
 
 
+def evaluate_horizon(spark: SparkSession, history_path: str, output_dir: str, horizon: int = HORIZON) -> DataFrame:
+    """Train on all but the last days of the history, and forecast them all at once, as production would.
+
+    Writes the models and ``horizon_errors``: the mean absolute error overall and by store, item and date.
+    """
+    history = read_input(spark, history_path, DAILY_SALES)
+    _train_without_last_days(history, horizon, output_dir)
+    predicted = forecasting.replay(history, load_models(spark, output_dir), folds=1, horizon=horizon)
+    return write_table(forecasting.error_breakdown(predicted), f"{output_dir}/horizon_errors")
+
+
+def _train_without_last_days(history: DataFrame, days: int, model_dir: str) -> tuple[datetime.date | None, DataFrame]:
+    """Store the models, and return the first of the days left out with the history's price summary."""
+    spark = history.sparkSession
+    dates, summary = concurrently(spark, lambda: edge_dates(history, days), lambda: materialize(price_summary(history)))
+    first = min(dates, default=None)
+    earlier = clean_sales(history.where(f"date < {literal(first)}"), summary, spread=True)
+    model_store(spark, model_dir).replace(train_models(feature_rows(earlier)))
+    return first, summary
+
+
 def merge_corrections(spark: SparkSession, history_path: str, restatements_path: str, store_dir: str) -> DataFrame:
     """Merge restatements into the stored ``sales_history``, which the first run copies from ``history_path``."""
     stored = SalesHistory(spark, f"{store_dir}/sales_history")

@@ -1,9 +1,10 @@
 """The retail results over a data folder. Whatever one has to store goes to the session's scratch space."""
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from tallycast.operators.information import neighbour_information
-from tallycast.operators.timeseries import median, rolling
+from tallycast.operators.timeseries import from_numpy, median, rolling
 from tallycast.plans.sales import encoders, forecasting, history, jobs, training
 from tallycast.plans.sales.corrections import FeatureStore, restated
 from tallycast.plans.sales.history import DAY_KEY, PANEL, SERIES
@@ -51,12 +52,23 @@ def sales_stock_out_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.stock_out_spells(read_table(spark, data_dir, DAILY_SALES))
 
 
+def sales_stock_out_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The units that each series is estimated to have lost while out of stock."""
+    return history.stock_out_losses(read_table(spark, data_dir, DAILY_SALES))
+
+
 def sales_rolling_custom(spark: SparkSession, data_dir: str) -> DataFrame:
     """The median of the last 2 to 7 rows of sales, which a single huge day does not move."""
     days = history.daily_units(read_table(spark, data_dir, DAILY_SALES))
     return rolling(days, PANEL, "sales", median, range(2, 8)).drop("sales")
 
 
+def sales_rolling_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The standard deviation of the last 7 and 14 rows of sales, by which safety stock is sized."""
+    days = history.daily_units(read_table(spark, data_dir, DAILY_SALES))
+    return rolling(days, PANEL, "sales", from_numpy(np.std), [7, 14]).drop("sales")
+
+
 def sales_time_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five expanding validation folds of every long enough series."""
     return training.FOLDS.table(_features(spark, data_dir), PANEL)
@@ -121,6 +133,11 @@ def forecast_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.evaluate(spark, table_path(data_dir, DAILY_SALES), scratch_path(spark, "forecast-evaluation"))
 
 
+def forecast_horizon_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The error of trained models over a whole held-out eight-day forecast, by store, item and date."""
+    return jobs.evaluate_horizon(spark, table_path(data_dir, DAILY_SALES), scratch_path(spark, "forecast-horizon"))
+
+
 def forecast_next_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tomorrow's units of every series that has a stored rule."""
     return forecasting.next_day(read_table(spark, data_dir, FORECAST_INPUT), _rules(spark, data_dir))
@@ -150,6 +167,11 @@ def forecast_error_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecasting.error_breakdown(forecasting.one_day_ahead(_features(spark, data_dir), _rules(spark, data_dir)))
 
 
+def forecast_holiday_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far, and in which direction, the stored rules miss on each holiday and on ordinary days."""
+    return forecasting.errors_by_event(forecasting.one_day_ahead(_features(spark, data_dir), _rules(spark, data_dir)))
+
+
 def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the stored rules' error grows over eight days, replayed from five past origins."""
     return forecasting.backtest(read_table(spark, data_dir, DAILY_SALES), _rules(spark, data_dir))

@@ -9,17 +9,41 @@ from pyspark.sql import SparkSession
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.sql.session.timeZone": "UTC",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
+# A throughput collector with a small young generation, which reuses its memory instead of touching more.
+_LOCAL_JVM_OPTIONS = (
+    "-XX:+IgnoreUnrecognizedVMOptions",
+    "-XX:+UseParallelGC",
+    "-XX:+UseTransparentHugePages",
+    "-XX:MetaspaceSize=512m",
+    "-Xmn1g",
+)
+
 
 def build_session(name: str = "tallycast", settings: dict[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. The library also runs in any session of the caller's."""
     return SparkSession.builder.appName(name).config(map=RECOMMENDED_SETTINGS | (settings or {})).getOrCreate()
 
 
+def local_session(name: str, cores: int | str = "*", memory: str = "4g") -> SparkSession:
+    """A session on one machine, sized for data that fits on it."""
+    settings = {
+        "spark.master": f"local[{cores}]",
+        "spark.driver.memory": memory,
+        "spark.driver.extraJavaOptions": " ".join(_LOCAL_JVM_OPTIONS),
+        "spark.buffer.pageSize": "2m",
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.shuffle.partitions": "8",
+        "spark.ui.showConsoleProgress": "false",
+    }
+    return build_session(name, settings)
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """The results of independent actions, submitted together under the caller's job group."""
     with ThreadPoolExecutor(len(actions)) as pool:

@@ -44,7 +44,8 @@ def parse_records(records: DataFrame, table: Table, layouts: Sequence[Layout]) -
     for kind in sorted(set(table.columns.values()) - {"string"}):
         own = literal([places[name] for name in table.of_type(kind)])
         readings[f"{kind}s"] = f"transform(transform({own}, place -> get(fields, place)), t -> {typed('t', kind)})"
-        unreadable.append(f"exists(zip_with({kind}s, {own}, (v, place) -> v IS NULL AND fields[place] IS NOT NULL), bad -> bad)")
+        lost = f"zip_with({kind}s, {own}, (value, place) -> value IS NULL AND fields[place] IS NOT NULL)"
+        unreadable.append(f"array_contains({lost}, true)")
         values |= {name: f"{kind}s[{number}]" for number, name in enumerate(table.of_type(kind))}
 
     status = f"""CASE WHEN fields IS NULL OR size(fields) <> {len(places)} THEN 'bad_shape'

@@ -4,6 +4,8 @@ import math
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -24,6 +26,20 @@ def read_arrivals(spark: SparkSession, folder: str, table: Table, files_per_batc
     return without_non_finite(files)
 
 
+def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
+    """Each key once, however late it comes again.
+
+    Spark's stateful de-duplication shuffles every copy to the task that owns its key. So copies are first merged
+    where they are read, and a row that is sent a million times does not hold up the batch.
+    """
+
+    def merge_copies(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks:
+            yield block.take(pc.index_in(pc.unique(block[key]), block[key]))
+
+    return stream.mapInArrow(merge_copies, stream.schema).dropDuplicates([key])
+
+
 def for_each_batch(stream: DataFrame, apply: Callable[[DataFrame], object], mode: str = "append") -> DataStreamWriter:
     """A sink that hands every batch to ``apply``. It may get a batch twice, so it must be idempotent."""
 

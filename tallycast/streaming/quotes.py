@@ -9,9 +9,9 @@ from tallycast.sources.keyed_table import KeyedTable
 from tallycast.sources.schemas import LOAN_APPLICATIONS, MODEL_TERMS
 from tallycast.sources.storage import scratch_path
 from tallycast.sources.tables import table_path
-from tallycast.streaming.arrivals import FILES_PER_BATCH, for_each_batch, read_arrivals, replay, run
+from tallycast.streaming.arrivals import FILES_PER_BATCH, first_arrivals, for_each_batch, read_arrivals, replay, run
 
-_KEY = list(LOAN_APPLICATIONS.key)
+_KEY = "application_id"
 _UTC_HOUR = "timestamp_seconds(unix_seconds(submitted_at) - pmod(unix_seconds(submitted_at), 3600))"
 
 
@@ -25,12 +25,15 @@ def quote_arriving_applications(
 ) -> DataFrame:
     """Append each valid application's quote to ``quotes`` and each invalid one to ``quarantine``, exactly once."""
     applications = read_arrivals(spark, input_dir, LOAN_APPLICATIONS, files_per_batch)
-    valid = applications.where(IS_VALID).dropDuplicates(_KEY)
+    valid = first_arrivals(applications.where(IS_VALID), _KEY)
     outputs = {
-        "quotes": with_quotes(valid, load_predictor(spark, model_path)).select(*_KEY, "submitted_at", *FIGURES),
-        "quarantine": applications.where(f"NOT {IS_VALID}").dropDuplicates(_KEY),
+        "quotes": with_quotes(valid, load_predictor(spark, model_path)).select(_KEY, "submitted_at", *FIGURES),
+        "quarantine": first_arrivals(applications.where(f"NOT {IS_VALID}"), _KEY),
+    }
+    writers = {
+        name: rows.writeStream.format("parquet").option("path", f"{output_dir}/{name}")
+        for name, rows in outputs.items()
     }
-    writers = {name: rows.writeStream.format("parquet").option("path", f"{output_dir}/{name}") for name, rows in outputs.items()}
     run(spark, writers, output_dir, keep_running)
     return spark.read.schema(outputs["quotes"].schema).parquet(f"{output_dir}/quotes")
 
@@ -44,7 +47,7 @@ def total_arriving_applications(
     keep_running: bool = False,
 ) -> DataFrame:
     """Keep ``hourly_totals`` current: applications, amounts asked for, expected loss and commission per UTC hour."""
-    applications = read_arrivals(spark, input_dir, LOAN_APPLICATIONS, files_per_batch).dropDuplicates(_KEY)
+    applications = first_arrivals(read_arrivals(spark, input_dir, LOAN_APPLICATIONS, files_per_batch), _KEY)
     quoted = with_quotes(applications, load_predictor(spark, model_path)).selectExpr("*", f"{_UTC_HOUR} AS hour_start")
     hours = summarize(
         quoted,

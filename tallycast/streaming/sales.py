@@ -77,7 +77,9 @@ def sales_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history after all corrections of the data folder have arrived in several batches."""
     folder, files_per_batch = replay(spark, data_dir, SALES_RESTATEMENTS)
     history_path = table_path(data_dir, DAILY_SALES)
-    merged = merge_arriving_corrections(spark, history_path, folder, scratch_path(spark, "sales-stream"), files_per_batch)
+    merged = merge_arriving_corrections(
+        spark, history_path, folder, scratch_path(spark, "sales-stream"), files_per_batch
+    )
     return merged.select(*DAY_KEY, "sell_price", "sales", "restatement_id")
 
 

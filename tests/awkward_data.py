@@ -95,11 +95,16 @@ def _leads(draw: random.Random) -> list[dict]:
                 "paginas_vistas_visita": _sometimes(draw, draw.randrange(90) / 4, [*NON_FINITE, -1.0]),
                 "score_actividad": draw.choice(NON_FINITE),
                 "score_perfil": _sometimes(draw, 0.1),
-                "compra": _sometimes(draw, int(draw.random() < seconds / 1500 + 0.4 * (activity == "SMS Sent")), [2], 0.02),
+                "compra": _sometimes(
+                    draw, int(draw.random() < seconds / 1500 + 0.4 * (activity == "SMS Sent")), [2], 0.02
+                ),
             }
         )
     common = forms[0] | {"no_enviar_email": "No", "no_llamar": None, "ult_actividad": "SMS Sent"}
-    forms += [common | {"tiempo_en_site_total": draw.choice([0.0, -0.0]), "score_actividad": draw.choice(NON_FINITE)} for _ in range(150)]
+    forms += [
+        common | {"tiempo_en_site_total": draw.choice([0.0, -0.0]), "score_actividad": draw.choice(NON_FINITE)}
+        for _ in range(150)
+    ]
     forms += draw.sample(forms, 30)
     ids = draw.sample(range(BIG_ID, BIG_ID + 5000), len(forms) - 1) + [-7]
     return _with_copies(draw, [form | {"id": lead_id} for form, lead_id in zip(forms, ids)])
@@ -107,7 +112,11 @@ def _leads(draw: random.Random) -> list[dict]:
 
 def _segments(draw: random.Random, leads: list[dict]) -> list[dict]:
     ids = sorted({lead["id"] for lead in leads} | {1, 2})
-    rows = [{"id": lead_id, "segmento": draw.choice([0, 1, 1, 3, 5, -2, 40, None])} for lead_id in ids if draw.random() < 0.85]
+    rows = [
+        {"id": lead_id, "segmento": draw.choice([0, 1, 1, 3, 5, -2, 40, None])}
+        for lead_id in ids
+        if draw.random() < 0.85
+    ]
     for number, row in enumerate(draw.sample(rows, 3)):
         row["segmento"] = 90 + number
     return _with_copies(draw, rows)
@@ -199,11 +208,15 @@ def _loans(draw: random.Random) -> list[dict]:
                 "id_prestamo": BIG_ID + number,
                 "ingresos_verificados": _sometimes(draw, draw.choice(["Verified", "verified"]), [None, "nan"]),
                 "vivienda": _sometimes(draw, draw.choice(["RENT", "rent", "NONE", "None", "ANY"])),
-                "finalidad": draw.choice(["car", "car", "wedding", "renewable_energy", "reneweable_energy", *ODD_TEXTS[:10]]),
+                "finalidad": draw.choice(
+                    ["car", "car", "wedding", "renewable_energy", "reneweable_energy", *ODD_TEXTS[:10]]
+                ),
                 "num_cuotas": draw.choice(["36 months", " 36 months", "60 months"]),
                 "antiguedad_empleo": _sometimes(draw, draw.choice(["< 1 year", "2 years", "10+ years", "seasonal"])),
                 "rating": _sometimes(draw, rating, [None, "H", "nan"]),
-                "ingresos": _sometimes(draw, draw.randrange(20, 99) * 1e3, [*NON_FINITE, 3e5, *([300000.5, 4e7] * (number % 3))]),
+                "ingresos": _sometimes(
+                    draw, draw.randrange(20, 99) * 1e3, [*NON_FINITE, 3e5, *([300000.5, 4e7] * (number % 3))]
+                ),
                 "dti": _sometimes(draw, draw.uniform(0, 40), [*NON_FINITE, 999.0, -1.0]),
                 "num_lineas_credito": _sometimes(draw, float(draw.randrange(9)), [-0.0]),
                 "porc_uso_revolving": _sometimes(draw, draw.uniform(0, 130)),
@@ -215,7 +228,9 @@ def _loans(draw: random.Random) -> list[dict]:
                 "imp_amortizado": principal * draw.choice([0, 0.25, 0.7, 1, 1.1]),
                 "imp_recuperado": _sometimes(draw, principal * draw.random() * bad),
                 "empleo": draw.choice([None, *ODD_TEXTS, f"job {number}"]),
-                "descripcion": _sometimes(draw, None, ['a "quoted",\r\nbroken\rline\n', " padded ", "NA", "\\", '"', "#1"], 0.3),
+                "descripcion": _sometimes(
+                    draw, None, ['a "quoted",\r\nbroken\rline\n', " padded ", "NA", "\\", '"', "#1"], 0.3
+                ),
                 "num_meses_desde_ult_retraso": draw.choice(NON_FINITE),
                 "porc_tarjetas_75p": 50.0 if number == 7 else None,
                 "num_hipotecas": 1e9 if number == 8 else float(draw.randrange(3)),
@@ -224,7 +239,10 @@ def _loans(draw: random.Random) -> list[dict]:
         )
     rich = [row for row in rows if row["ingresos"] == 4e7]
     rows += [row | {"id_cliente": BIG_ID + 300} for row in draw.sample(rows[20:], 20) + rich]
-    rows += [row | {"id_prestamo": number, "id_cliente": BIG_ID + 300, "ingresos": 5e4} for number, row in enumerate(rows[:3])]
+    rows += [
+        row | {"id_prestamo": number, "id_cliente": BIG_ID + 300, "ingresos": 5e4}
+        for number, row in enumerate(rows[:3])
+    ]
     rows += [row | {"id_prestamo": 100 + number} for number, row in enumerate(rows[:9])]
     return _with_copies(draw, rows)
 
@@ -234,7 +252,9 @@ def _applications(draw: random.Random) -> list[dict]:
     rows = [
         {
             "application_id": BIG_ID + number,
-            "submitted_at": midnight + datetime.timedelta(hours=draw.randrange(30), microseconds=draw.choice([0, -1, 9e8])),
+            "submitted_at": midnight + datetime.timedelta(
+                hours=draw.randrange(30), microseconds=draw.choice([0, -1, 9e8])
+            ),
             "principal": _sometimes(draw, draw.uniform(500, 50000), [*NON_FINITE, 500.0, 50000.0, 499.99, 1e300], 0.3),
             "finalidad": draw.choice(["car", "car", "other", "vacation", "Car", "wedding", "a.b", None]),
             "num_cuotas": _sometimes(draw, draw.choice(["36 months", "60 months"]), [None, " 36 months", "48 months"]),
@@ -255,7 +275,9 @@ def _model_terms(draw: random.Random) -> list[dict]:
     }
     terms = []
     for model, (text, other_text, number, other_number, forbidden) in fields.items():
-        terms += [(model, "equals", text, category, None, None) for category in ["Google", "car", "car", None, *ODD_TEXTS]]
+        terms += [
+            (model, "equals", text, category, None, None) for category in ["Google", "car", "car", None, *ODD_TEXTS]
+        ]
         terms += [(model, "above", number, None, low, None) for low in (0.0, 3.0, 3.0, 7.5, 50.0, None, -math.inf)]
         terms += [
             (model, "const", None, None, None, None),

@@ -46,7 +46,9 @@ def distances(points, others) -> np.ndarray:
 def lloyd(points, centroids, tolerance=1e-4) -> np.ndarray:
     for _ in range(300):
         nearest = distances(points, centroids).argmin(axis=1)
-        moved = np.array([points[nearest == n].mean(axis=0) if n in nearest else old for n, old in enumerate(centroids)])
+        moved = np.array(
+            [points[nearest == n].mean(axis=0) if n in nearest else old for n, old in enumerate(centroids)]
+        )
         centroids, shift = moved, np.linalg.norm(moved - centroids, axis=1).max()
         if shift <= tolerance:
             break
@@ -78,4 +80,6 @@ def silhouettes(points, labels) -> pd.Series:
 
 def tiers(scores) -> np.ndarray:
     ascending, last = np.sort(scores), len(scores) - 1
-    return np.select([scores <= ascending[7 * last // 10], scores <= ascending[8 * last // 10]], ["Cold", "Medium"], "Hot")
+    return np.select(
+        [scores <= ascending[7 * last // 10], scores <= ascending[8 * last // 10]], ["Cold", "Medium"], "Hot"
+    )

@@ -3,21 +3,13 @@ from pathlib import Path
 
 import pytest
 
-from tallycast.session import build_session
+from tallycast.session import local_session
 from tests.awkward_data import write_awkward_tables, write_empty_tables
 
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session(
-        "tallycast-tests",
-        {
-            "spark.master": "local[*]",
-            "spark.driver.memory": "4g",
-            "spark.sql.shuffle.partitions": "8",
-            "spark.ui.showConsoleProgress": "false",
-        },
-    )
+    session = local_session("tallycast-tests")
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -66,7 +66,9 @@ def assert_same_rows(actual: DataFrame, expected: pa.Table, tolerance: float = 1
     ]
     assert found.num_rows == expected.num_rows
     sortable = [field for field in found.schema if not pa.types.is_nested(field.type)]
-    order = [(field.name, "ascending") for field in sorted(sortable, key=lambda field: pa.types.is_floating(field.type))]
+    order = [
+        (field.name, "ascending") for field in sorted(sortable, key=lambda field: pa.types.is_floating(field.type))
+    ]
     found, expected = found.sort_by(order), expected.sort_by(order)
     for name in found.column_names:
         if found[name].equals(expected[name]):

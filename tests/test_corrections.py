@@ -17,7 +17,9 @@ def test_restatements_merge_in_any_order_and_any_number_of_times(spark, awkward_
 
 
 def test_refreshed_features_equal_features_built_anew(spark, awkward_dir, tmp_path):
-    sales, restatements = read_table(spark, awkward_dir, DAILY_SALES), read_table(spark, awkward_dir, SALES_RESTATEMENTS)
+    sales, restatements = read_table(spark, awkward_dir, DAILY_SALES), read_table(
+        spark, awkward_dir, SALES_RESTATEMENTS
+    )
     history_path, store_dir = table_path(awkward_dir, DAILY_SALES), f"{tmp_path}/store"
     for half in (0, 1):
         restatements.where(f"restatement_id % 2 = {half}").write.parquet(f"{tmp_path}/half{half}")

@@ -8,7 +8,7 @@ import pytest
 from tallycast.operators.relational import derive
 from tallycast.operators.small_trees import TreeSettings
 from tallycast.plans.sales import encoders, forecasting, jobs, queries, training
-from tallycast.plans.sales.history import DAY_KEY, SERIES, clean_sales, edge_dates, feature_rows
+from tallycast.plans.sales.history import DAY_KEY, SERIES, clean_recent_sales, clean_sales, edge_dates, feature_rows
 from tallycast.sources.delimited import write_delimited
 from tallycast.sources.schemas import DAILY_SALES, FORECAST_INPUT
 from tallycast.sources.tables import read_table, table_path
@@ -145,6 +145,33 @@ def test_evaluation_never_sees_a_days_own_or_later_sales(spark, awkward_dir, tmp
     assert len(original) and altered.loc[:changed_from].equals(original.loc[:changed_from])
 
 
+def test_horizon_errors_are_those_of_a_production_forecast(spark, awkward_dir, tmp_path):
+    history = table_path(awkward_dir, DAILY_SALES)
+    errors = frame(jobs.evaluate_horizon(spark, history, str(tmp_path)), ["breakdown", "member"])["mae"]
+    forecast = frame(jobs.forecast(spark, history, str(tmp_path), str(tmp_path)), DAY_KEY)["prediction"]
+    misses = (defined(awkward_dir, "sales_days").set_index(DAY_KEY)["sales"] - forecast).abs().dropna()
+    assert errors["all", "all"] == pytest.approx(misses.mean())
+    assert errors["store"].to_dict() == pytest.approx(misses.groupby("store_id").mean().to_dict())
+    assert errors["store", "AA"] < 2.5
+
+
+def test_recent_sales_reach_back_across_a_long_gap_and_no_further(spark):
+    days = spark.range(1000).selectExpr(
+        "DATE '2021-01-01' + int(id) AS date",
+        "explode(array('steady', 'paused', 'ended')) AS store_id",
+        *("'x' AS item_id", "'' AS event_name_1", "1 AS month", "1 AS wday", "'' AS weekday"),
+        *("IF(id < 200, 2D, NULL) AS sell_price", "id AS sales"),
+    )
+    sales = days.where(
+        "CASE store_id WHEN 'paused' THEN sales < 500 OR sales > 985 WHEN 'ended' THEN sales < 9 ELSE true END"
+    )
+    first = edge_dates(sales, 8)[0]
+    recent = clean_recent_sales(sales, first)
+    wanted, found = (feature_rows(clean).where(f"date >= '{first}'") for clean in (clean_sales(sales), recent))
+    assert len(tuples(wanted)) == 16 and tuples(found) == tuples(wanted)
+    assert 494 - 64 < recent.selectExpr("min(sales)").first()[0] <= 494
+
+
 def test_neighbour_information_ranks_the_same_variables(spark, awkward_dir):
     ranked = frame(queries.sales_neighbour_information(spark, awkward_dir), [*SERIES, "variable"])
     binned = defined(awkward_dir, "sales_mutual_information").set_index([*SERIES, "variable"]).sort_index()

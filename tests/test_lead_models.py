@@ -39,7 +39,9 @@ def test_the_coefficients_minimise_the_penalised_loss(spark, data_dir):
     found = table.loc[[*x.columns, "intercept"], "coefficient"].to_numpy()
     best = brute_force.logistic_objective(x.to_numpy(), y, brute_force.logistic_optimum(x.to_numpy(), y, l1=1), l1=1)
     assert brute_force.logistic_objective(x.to_numpy(), y, found, l1=1) <= best * 1.0001
-    ranked = table.drop(index="intercept").reset_index().sort_values(["coefficient", "variable"], ascending=[False, True])
+    ranked = table.drop(index="intercept").reset_index().sort_values(
+        ["coefficient", "variable"], ascending=[False, True]
+    )
     assert ranked["place"].tolist() == list(range(1, len(ranked) + 1))
     assert (ranked["coefficient"] == 0).any() and math.isnan(table.at["intercept", "place"])
 
@@ -89,7 +91,9 @@ def test_permutation_importance_matches_real_shuffles(spark, data_dir):
 def test_approximate_tiers_cut_near_the_percentiles(spark, data_dir):
     result = frame(queries.lead_tiers_approx(spark, data_dir), "id")
     scores, n = result["scoring"], len(result)
-    assert scores.to_numpy() == pytest.approx(defined(data_dir, "lead_outcomes").sort_values("id")["scoring"], abs=1e-12)
+    assert scores.to_numpy() == pytest.approx(
+        defined(data_dir, "lead_outcomes").sort_values("id")["scoring"], abs=1e-12
+    )
     [(cold, medium)] = set(zip(result["cold_cut"], result["medium_cut"]))
     for cut, share in ((cold, 0.7), (medium, 0.8)):
         assert (scores == cut).any()

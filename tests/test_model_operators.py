@@ -38,7 +38,12 @@ def members_of(spark, points, labels):
 
 def test_every_penalty_reaches_its_optimum_in_shared_scans(planted):
     x, y, rows = planted
-    cases = [(Penalty("l1", 0.25), 4, 0), (Penalty("l2", 0.5), 0, 2), (Penalty("elasticnet", 0.1), 5, 5), (Penalty("none"), 0, 0)]
+    cases = [
+        (Penalty("l1", 0.25), 4, 0),
+        (Penalty("l2", 0.5), 0, 2),
+        (Penalty("elasticnet", 0.1), 5, 5),
+        (Penalty("none"), 0, 0),
+    ]
     models = fit_logistic(rows, "y = 1", [(penalty, "id < 600") for penalty, _, _ in cases])
     for model, (_, l1, l2) in zip(models, cases):
         best = brute_force.logistic_optimum(x[:600], y[:600], l1, l2)
@@ -65,7 +70,10 @@ def test_cross_validation_scores_each_fold_with_a_model_that_never_saw_it(plante
     useful, useless = cross_validate(rows, ["id"], "y = 1", [Penalty("l2", 1.0), Penalty("l1", 0.001)])
     fold = frame(stratified_folds(rows, ["id"], "y = 1", 3), "id")["fold"].to_numpy()
     models = [brute_force.logistic_optimum(x[fold != n], y[fold != n], l2=1) for n in range(3)]
-    aucs = [brute_force.auc(y[fold == n], brute_force.logistic_scores(x[fold == n], model)) for n, model in enumerate(models)]
+    aucs = [
+        brute_force.auc(y[fold == n], brute_force.logistic_scores(x[fold == n], model))
+        for n, model in enumerate(models)
+    ]
     assert (useful.mean_auc, useful.std_auc, useful.rank) == pytest.approx((np.mean(aucs), np.std(aucs), 1), abs=1e-4)
     assert (useless.mean_auc, useless.rank) == (0.5, 2)
     assert useful.coefficients == pytest.approx(brute_force.logistic_optimum(x, y, l2=1), abs=1e-3)
@@ -83,12 +91,17 @@ def test_boosted_trees_score_alike_in_spark_and_in_numpy_whatever_the_partitioni
 def test_permutation_importance_matches_the_mean_of_many_shuffles(planted, offset):
     x, y, rows = planted
     weights = np.array([1, 0, -1, 4, -2, 0])
-    auc, falls = permutation_importance(rows, "id", "y = 1", list("abcdef"), lambda block: block @ weights + offset, repeats=40)
+    places = dict(zip("abcdef", range(6)))
+    auc, falls = permutation_importance(rows, "id", "y = 1", places, lambda block: block @ weights + offset, repeats=40)
     assert auc == pytest.approx(brute_force.auc(y, x @ weights), abs=1e-4) and falls["b"] == falls["f"] == 0
     random = np.random.default_rng(0)
     for column, name in enumerate("abcdef"):
-        shuffles = [x @ weights + weights[column] * (random.permutation(x[:, column]) - x[:, column]) for _ in range(100)]
-        assert falls[name] == pytest.approx(auc - np.mean([brute_force.auc(y, scores) for scores in shuffles]), abs=0.008)
+        shuffles = [
+            x @ weights + weights[column] * (random.permutation(x[:, column]) - x[:, column]) for _ in range(100)
+        ]
+        assert falls[name] == pytest.approx(
+            auc - np.mean([brute_force.auc(y, scores) for scores in shuffles]), abs=0.008
+        )
 
 
 def test_tied_scores_count_half(spark):

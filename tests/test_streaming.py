@@ -43,13 +43,17 @@ def stopped_and_restarted(arrivals, monkeypatch, job):
 
 def test_lead_scores(spark, awkward_dir, tmp_path, monkeypatch):
     leads, terms = Arrivals(spark, awkward_dir, LEADS, "id", tmp_path), table_path(awkward_dir, MODEL_TERMS)
-    result = stopped_and_restarted(leads, monkeypatch, lambda: score_arriving_leads(spark, leads.folder, terms, leads.output, 1))
+    result = stopped_and_restarted(
+        leads, monkeypatch, lambda: score_arriving_leads(spark, leads.folder, terms, leads.output, 1)
+    )
     assert_same_rows(result, defined_table(awkward_dir, "lead_score"))
 
 
 def test_hourly_totals_are_in_utc_whatever_the_session_zone(spark, awkward_dir, tmp_path, monkeypatch, settings):
     settings({"spark.sql.session.timeZone": "Asia/Kolkata"})
-    forms, terms = Arrivals(spark, awkward_dir, LOAN_APPLICATIONS, "application_id", tmp_path), table_path(awkward_dir, MODEL_TERMS)
+    forms, terms = Arrivals(
+        spark, awkward_dir, LOAN_APPLICATIONS, "application_id", tmp_path
+    ), table_path(awkward_dir, MODEL_TERMS)
     result = stopped_and_restarted(
         forms, monkeypatch, lambda: total_arriving_applications(spark, forms.folder, terms, forms.output, 1)
     )
@@ -67,7 +71,9 @@ def test_corrections(spark, awkward_dir, tmp_path, monkeypatch):
 
 def test_stock_out_alerts(spark, awkward_dir, tmp_path, monkeypatch):
     reports = Arrivals(spark, awkward_dir, DAILY_SALES, "xxhash64(date, store_id, item_id)", tmp_path)
-    result = stopped_and_restarted(reports, monkeypatch, lambda: track_stock_outs(spark, reports.folder, reports.output, 1))
+    result = stopped_and_restarted(
+        reports, monkeypatch, lambda: track_stock_outs(spark, reports.folder, reports.output, 1)
+    )
     assert_same_rows(result, defined_table(awkward_dir, "stock_out_alerts"))
 
 
@@ -77,6 +83,8 @@ def test_each_application_is_quoted_or_quarantined_once_across_restarts(spark, a
         forms.deliver(*thirds)
         quotes = quote_arriving_applications(spark, forms.folder, table_path(awkward_dir, MODEL_TERMS), forms.output, 1)
     assert_same_rows(quotes, defined_table(awkward_dir, "valid_quotes"))
-    handled = quotes.select("application_id").union(spark.read.parquet(f"{forms.output}/quarantine").select("application_id"))
+    handled = quotes.select("application_id").union(
+        spark.read.parquet(f"{forms.output}/quarantine").select("application_id")
+    )
     assert sorted(handled.collect()) == sorted(forms.rows.select("application_id").distinct().collect())
     assert not spark.streams.active and spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None

@@ -23,7 +23,13 @@ UNMERGED = {"spark.sql.adaptive.coalescePartitions.enabled": False}
 
 
 def series_of(spark, units):
-    return local_frame(spark, [("s", day, value) for day, value in enumerate(units)], "series string, day int, x bigint")
+    return local_frame(
+        spark, [("s", day, value) for day, value in enumerate(units)], "series string, day int, x bigint"
+    )
+
+
+def largest_task(rows) -> int:
+    return rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
 
 
 def test_copies_are_dropped_for_the_smallest_key(spark):
@@ -50,22 +56,17 @@ def test_many_copies_are_numbered_in_several_tasks(spark):
     rows = spark.range(1003).selectExpr("IF(id < 1000, NULL, id) AS x")
     numbered = relational.number_copies(rows, chunk=64)
     assert tuples(numbered) == [(None, n) for n in range(1000)] + [(n, 0) for n in range(1000, 1003)]
-    assert numbered.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 400
+    assert largest_task(numbered) < 400
 
 
-def test_a_crowded_join_key_is_split_among_tasks(spark, settings):
-    settings(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": -1,
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
-            "spark.sql.shuffle.partitions": 64,
-        }
-    )
-    rows = spark.range(60_000, numPartitions=8).selectExpr("IF(id % 3 = 0, 0, id) AS key", "xxhash64(id) AS load")
+@pytest.mark.parametrize("how", ["left_anti", "left", "inner"])
+def test_a_crowded_join_key_is_split_among_tasks(spark, settings, how):
+    settings(UNMERGED | {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.shuffle.partitions": 64})
+    rows = spark.range(6000).selectExpr("IF(id % 3 < 2, id % 3, id) AS key", "id")
     per_key = relational.summarize(rows.where("key % 2 = 1"), ["key"], n="count(*)")
-    for how in ("left_anti", "left", "inner"):
-        assert "skew=true" in final_plan(relational.join_skewed(rows, per_key, ["key"], how))
+    joined = relational.join_skewed(rows, per_key, "key", how, spread_by=["id"])
+    assert tuples(joined) == tuples(rows.join(per_key, "key", how))
+    assert largest_task(joined) < 600
 
 
 def test_collecting_too_much_is_an_error(spark):
@@ -76,7 +77,9 @@ def test_collecting_too_much_is_an_error(spark):
 
 def test_running_totals_cross_ranges_and_a_crowded_value(spark, settings):
     settings(UNMERGED)
-    rows = spark.range(3000).selectExpr("id", "IF(id % 10 = 0, 'small', 'large') AS part", "IF(id % 3 = 0, 5, id % 11) AS x")
+    rows = spark.range(3000).selectExpr(
+        "id", "IF(id % 10 = 0, 'small', 'large') AS part", "IF(id % 3 = 0, 5, id % 11) AS x"
+    )
     totals = running_totals(rows, [F.desc("x"), F.asc("id")], {"place": "1", "sum": "x"}, by=["part"])
     local = frame(totals).sort_values(["x", "id"], ascending=[False, True])
     by_part = local.groupby("part")["x"]
@@ -104,12 +107,18 @@ def test_order_statistics_are_exact_however_little_may_be_listed(spark, max_list
         values = np.sort(frame(rows.selectExpr(f"{formula} AS x"))["x"])
         assert found[name].extremes == (values[0], values[-1])
         for place in places:
-            assert found[name].at[place] == Found(values[place], (values < values[place]).sum(), (values == values[place]).sum())
+            assert found[name].at[place] == Found(
+                values[place], (values < values[place]).sum(), (values == values[place]).sum()
+            )
 
 
-@pytest.mark.parametrize(("n", "rounding", "held"), [(0, round, 0), (1, round, 0), (15, round, 4), (25, round, 8), (10, math.ceil, 3)])
+@pytest.mark.parametrize(
+    ("n", "rounding", "held"), [(0, round, 0), (1, round, 0), (15, round, 4), (25, round, 8), (10, math.ceil, 3)]
+)
 def test_an_exact_split_has_its_exact_size(spark, n, rounding, held):
-    assert splitting.exact_split(spark.range(n), ["id"], rounding=rounding).where("split = 'validation'").count() == held
+    assert splitting.exact_split(
+        spark.range(n), ["id"], rounding=rounding
+    ).where("split = 'validation'").count() == held
 
 
 def test_tied_draws_are_drawn_again(spark, monkeypatch):
@@ -158,7 +167,9 @@ def test_partial_sums_are_added_up_in_a_tree(spark):
 
 
 def test_correlations_use_the_rows_that_have_both_values(spark):
-    variables = {"far": "1e12 + id % 17", "gappy": "IF(id % 4 = 0, NULL, id % 17 + id % 5)", "flat": "0.1D", "none": "NULL"}
+    variables = {
+        "far": "1e12 + id % 17", "gappy": "IF(id % 4 = 0, NULL, id % 17 + id % 5)", "flat": "0.1D", "none": "NULL"
+    }
     rows = spark.range(500)
     local = frame(rows.selectExpr(*(f"double({formula}) AS {name}" for name, formula in variables.items())))
     expected = (local - local.min()).corr().to_numpy()
