@@ -32,6 +32,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "sales-refresh-features": sales.refresh_features,
     "sales-train": sales.train,
     "sales-evaluate": sales.evaluate,
+    "sales-evaluate-horizon": sales.evaluate_horizon,
     "sales-next-day": sales.forecast_next_day,
     "sales-forecast": sales.forecast,
     "sales-write-back": sales.write_back,

@@ -23,7 +23,12 @@ class Trial:
 
 
 def cross_validate(
-    rows: DataFrame, keys: Sequence[str], positive: str, grid: Sequence[Penalty], folds: int = 3, seed: int = DEFAULT_SEED
+    rows: DataFrame,
+    keys: Sequence[str],
+    positive: str,
+    grid: Sequence[Penalty],
+    folds: int = 3,
+    seed: int = DEFAULT_SEED,
 ) -> list[Trial]:
     """Judge every candidate on the same stratified folds of the ``features`` array. Equal means share a rank.
 

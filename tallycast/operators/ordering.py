@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallycast.functions.sql import quoted
 from tallycast.operators.bounded import collect_bounded, local_frame
-from tallycast.operators.relational import summarize
+from tallycast.operators.relational import shuffle_partitions, summarize
 from tallycast.sources.storage import materialize
 
 MAX_RANGES = 1_000_000
@@ -23,7 +23,8 @@ def running_totals(
     Range bounds are sampled, so the cut is written down once and both passes read the same one. ``order``
     must tell all rows apart. ``by`` restarts the totals for a few large groups, whose keys are not null.
     """
-    ranged = materialize(rows.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id()))
+    ranges = shuffle_partitions(rows)
+    ranged = materialize(rows.repartitionByRange(ranges, *by, *order).withColumn("_range", F.spark_partition_id()))
     keys = [*by, "_range"]
     sums = summarize(ranged, keys, **{name: f"sum({amount})" for name, amount in amounts.items()})
 
@@ -45,7 +46,7 @@ def running_totals(
     so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     running = {name: F.col(f"{name}_start") + F.expr(f"sum({amount})").over(so_far) for name, amount in amounts.items()}
     return (
-        ranged.repartitionById(1 + max((number for _, number, _ in starts), default=0), "_range")
+        ranged.repartitionById(ranges, "_range")
         .join(F.broadcast(offsets), keys)
         .withColumns(running)
         .selectExpr(*map(quoted, rows.columns), *amounts, *(f"{name}_total" for name in amounts))

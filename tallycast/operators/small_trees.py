@@ -8,6 +8,8 @@ from dataclasses import dataclass
 
 import numpy as np
 
+_FEW_VALUES = 7
+
 TREES_TYPE = "array<struct<inputs: array<int>, thresholds: array<double>, leaves: array<double>>>"
 
 
@@ -49,8 +51,8 @@ def fit_on_prefixes(
     inputs, thresholds = _candidate_splits(features, usable, settings.cuts)
     goes_right = np.ascontiguousarray((features[:, inputs] > thresholds).T)
     splits = goes_right.astype(np.float32)
-    fits = np.arange(len(sizes))[:, None]
-    trains = (np.arange(len(target)) < np.array(sizes)[:, None]).astype(np.float32)
+    fits, every_row = np.arange(len(sizes))[:, None], np.arange(len(target))
+    trains = (every_row < np.array(sizes)[:, None]).astype(np.float32)
     baselines = trains @ target / sizes
     predictions = np.repeat(baselines[:, None], len(target), axis=1)
     leaf_count = 2**settings.depth
@@ -66,7 +68,7 @@ def fit_on_prefixes(
                 odd = _sums_to_the_right(weights * (node[:, None] == np.arange(1, 2**level, 2)[:, None]), splits)
                 right = np.stack([right - odd, odd], axis=3).reshape(2, len(sizes), 2**level, -1)
             best = _best_splits(right, settings.min_leaf)
-            node = 2 * node + np.take_along_axis(goes_right[best], node[:, None], axis=1)[:, 0]
+            node = 2 * node + goes_right.take(best.take(fits * 2**level + node) * len(target) + every_row)
             chosen.extend(best[-1])
         slots = (fits * leaf_count + node).ravel()
         rows, sums = (np.bincount(slots, part.ravel(), len(sizes) * leaf_count) for part in (trains, residuals))
@@ -77,11 +79,16 @@ def fit_on_prefixes(
 
 
 def _candidate_splits(features: np.ndarray, usable: np.ndarray, cuts: int) -> tuple[np.ndarray, np.ndarray]:
-    """Columns and thresholds: each column's minimum and quantiles, after a first that sends every row right."""
+    """Columns and thresholds, after a first split that sends every row right.
+
+    A column is cut at its minimum and its quantiles, or at every value if it has as few as the days of the week.
+    """
     ascending = np.sort(features[:, usable], axis=0)
-    values = ascending[np.arange(cuts + 1) * len(features) // (cuts + 1)]
-    useful = (np.diff(values, axis=0, prepend=-np.inf) > 0) & (values < ascending[-1])
-    return np.append(usable[0], usable[useful.nonzero()[1]]).astype(np.int32), np.append(-np.inf, values[useful])
+    values = ascending[:-1]
+    steps_up = values < ascending[1:]
+    quantiles = ascending[np.arange(cuts + 1) * len(features) // (cuts + 1)]
+    chosen = steps_up & ((steps_up.sum(axis=0) < _FEW_VALUES) | (values == quantiles[:, None]).any(axis=0))
+    return np.append(usable[0], usable[chosen.nonzero()[1]]).astype(np.int32), np.append(-np.inf, values[chosen])
 
 
 def _sums_to_the_right(weights: np.ndarray, splits: np.ndarray) -> np.ndarray:

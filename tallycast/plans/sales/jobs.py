@@ -24,7 +24,7 @@ from tallycast.plans.sales.history import (
 )
 from tallycast.plans.sales.training import train_models
 from tallycast.session import concurrently
-from tallycast.sources.keyed_table import KeyedTable
+from tallycast.sources.keyed_table import REMOVED, KeyedTable
 from tallycast.sources.models import require_model
 from tallycast.sources.schemas import DAILY_SALES, FORECAST_INPUT, SALES_RESTATEMENTS, SERIES_TERMS
 from tallycast.sources.storage import exists, materialize, write_table
@@ -88,16 +88,20 @@ def refresh(spark: SparkSession, history_path: str, input_path: str, run_dir: st
 def write_back(
     spark: SparkSession, input_path: str, model_path: str, output_dir: str, horizon: int = HORIZON
 ) -> DataFrame:
-    """Put the forecast into the production table ``production_sales``, which slides forward by as many days.
+    """Put the forecast into the stored ``production_sales``, which slides forward by as many days.
 
-    The input is the production table as the forecast got it. The new state depends on that alone, so running
-    the job again changes nothing.
+    The first run copies the table from the input. New and dropped rows go in as one upsert, and which days are
+    dropped follows from the input, so running the job again changes nothing.
     """
     sales = read_input(spark, input_path, FORECAST_INPUT)
-    predicted = forecasting.recursive_forecast(sales, load_models(spark, model_path), horizon)
     table = KeyedTable(spark, f"{output_dir}/production_sales", DAY_KEY)
-    drop_through = max(edge_dates(sales, horizon, latest=False), default=None)
-    table.replace(forecasting.slide_forward(sales, predicted, drop_through))
+    if not table.exists():
+        table.replace(sales.distinct().selectExpr("*", "false AS is_forecast"))
+    predicted = forecasting.recursive_forecast(sales, load_models(spark, model_path), horizon)
+    is_expired = f"date <= {literal(max(edge_dates(sales, horizon, latest=False), default=None))}"
+    current = forecasting.with_forecast(sales.where(f"NOT {is_expired}"), predicted)
+    expired = table.read().where(is_expired).selectExpr(*DAY_KEY, f"true AS {REMOVED}")
+    table.upsert(current.unionByName(expired, allowMissingColumns=True))
     return table.read()
 
 

@@ -5,7 +5,7 @@ import unicodedata
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-
+from pyspark.sql.types import StringType, StructField, StructType
 from tallycast.functions.parsing import MISSING_TOKENS, typed, without_missing
 from tallycast.functions.sql import aliased, quoted
 from tallycast.sources.schemas import Table
@@ -36,18 +36,21 @@ def read_delimited(
     if first_line is None:
         raise ValueError(f"no header in {path}")
     separator = max(",;", key=first_line.value.count)
-    header = [_unaccented(name) for name in next(csv.reader([first_line.value], delimiter=separator))]
+    written = next(csv.reader([first_line.value.removeprefix("\ufeff")], delimiter=separator))
+    header = [_unaccented(name) for name in written]
     table.require_columns(header, path)
 
+    # Spark checks every file's header against the schema, which it can do only if all columns have names.
     fields = spark.read.csv(
         path,
-        ", ".join(f"field_{place} string" for place in range(len(header))),
+        StructType([StructField(name or f"_c{place}", StringType()) for place, name in enumerate(written)]),
         sep=separator,
         multiLine=line_breaks,
         nullValue=_NO_SUCH_TEXT,
         mode="FAILFAST",
+        enforceSchema="" in written,
         **_DIALECT,
-    )
+    ).toDF(*(f"field_{place}" for place in range(len(header))))
     texts = {
         name: without_missing(f"field_{header.index(name)}", missing) if name in header else "string(NULL)"
         for name in table.columns

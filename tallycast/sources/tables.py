@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallycast.functions.numeric import finite
-from tallycast.functions.sql import aliased, quoted
+from tallycast.functions.sql import aliased
+from tallycast.operators.relational import map_columns
 from tallycast.sources.delimited import read_delimited
 from tallycast.sources.schemas import Table
 from tallycast.sources.storage import first_file_name
@@ -16,8 +17,7 @@ def table_path(data_dir: str, table: Table) -> str:
 
 def without_non_finite(rows: DataFrame) -> DataFrame:
     """Turn NaN and the infinities into null in every double column."""
-    columns = {name: finite(quoted(name)) if kind == "double" else quoted(name) for name, kind in rows.dtypes}
-    return rows.selectExpr(*aliased(columns))
+    return map_columns(rows, [name for name, kind in rows.dtypes if kind == "double"], finite)
 
 
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:

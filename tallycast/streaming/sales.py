@@ -32,7 +32,11 @@ def merge_arriving_corrections(
 
 
 def track_stock_outs(
-    spark: SparkSession, input_dir: str, output_dir: str, files_per_batch: int = FILES_PER_BATCH, keep_running: bool = False
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    files_per_batch: int = FILES_PER_BATCH,
+    keep_running: bool = False,
 ) -> DataFrame:
     """Keep ``stock_alerts`` current: for how many of its latest days each series has sold nothing.
 
