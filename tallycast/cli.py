@@ -87,7 +87,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.getLogger("tallycast").setLevel(logging.INFO)
     try:
         result = JOBS[name](spark or build_session(f"tallycast {name}"), **arguments)
-    except FileNotFoundError as missing:
-        parser.exit(2, f"tallycast {name}: {missing}\n")
+    except (FileNotFoundError, ValueError) as problem:
+        parser.exit(2, f"tallycast {name}: {problem}\n")
     if shown:
         result.show(shown)

@@ -39,6 +39,7 @@ def demand_features(event: str, sales: Sequence[str], prices: Sequence[str]) ->
 
     features = {"festive": f"IF({event} = {literal(ORDINARY_DAY)}, 0, 1)"}
     features |= {f"sell_price_lag_{lag}": price for lag, price in enumerate(prices, 1)}
+    # The bitwise OR of whole numbers is 0 only if all of them are.
     features |= {f"stock_out_{n}_lag_1": f"int(({' | '.join(sales[:n])}) = 0)" for n in STOCK_OUT_DAYS}
     features |= {f"sales_lag_{lag}": units for lag, units in enumerate(sales, 1)}
     for name, running in (("min", lowest), ("mean", means), ("max", highest)):

@@ -7,7 +7,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-_FAN_IN = 32
+_MAX_FAN_IN = 32
+_NUMBERS_PER_MERGE = 16_000_000
 _PARTIAL = "partial binary"
 
 
@@ -34,7 +35,7 @@ def expit(log_odds: np.ndarray) -> np.ndarray:
 def sum_over_blocks(rows: DataFrame, statistic: Callable[..., np.ndarray], shape: tuple[int, ...]) -> np.ndarray:
     """The sum of ``statistic`` over all rows. It gets one Arrow batch at a time, a NumPy array per column.
 
-    Each task returns a single partial sum. They are added up in a tree, so at most 32 of them ever meet in
+    Each task returns a single partial sum. They are added up in a tree, so only a few dozen ever meet in
     one place. Pass a stored table: the number of partitions is looked up first.
     """
 
@@ -50,7 +51,8 @@ def sum_over_blocks(rows: DataFrame, statistic: Callable[..., np.ndarray], shape
 
     partials = rows.mapInArrow(per_task(lambda batch: statistic(*map(as_numpy, batch.columns))), _PARTIAL)
     count = rows.rdd.getNumPartitions()
-    while count > _FAN_IN:
-        count = math.ceil(count / _FAN_IN)
+    fan_in = min(max(_NUMBERS_PER_MERGE // math.prod(shape), 2), _MAX_FAN_IN)
+    while count > fan_in:
+        count = math.ceil(count / fan_in)
         partials = partials.repartition(count).mapInArrow(per_task(lambda batch: added_up(batch[0])), _PARTIAL)
     return added_up(partials.toArrow()["partial"])

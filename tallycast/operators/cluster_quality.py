@@ -16,7 +16,7 @@ from tallycast.functions.sql import array, total
 from tallycast.operators.blocks import sum_over_blocks
 from tallycast.operators.bounded import collect_bounded, local_frame
 from tallycast.operators.clustering import cluster_sums
-from tallycast.operators.relational import summarize, top_per_group
+from tallycast.operators.relational import in_few_tasks, summarize, top_per_group
 from tallycast.operators.splitting import DEFAULT_SEED
 
 MAX_CLUSTERS = 10_000
@@ -82,7 +82,7 @@ def silhouettes(
     single cluster the silhouette is None.
     """
     draw = uniform_draw([key], seed, "cells")
-    chosen = top_per_group(members, ["clustering", "label"], draw, _CANDIDATES_PER_CLUSTER)
+    chosen = top_per_group(in_few_tasks(members), ["clustering", "label"], draw, _CANDIDATES_PER_CLUSTER)
     listed = collect_bounded(chosen.select("clustering", "label", "point"), _MAX_CANDIDATES, "candidates for cells")
     grouped = defaultdict(list)
     for clustering, label, point in listed:

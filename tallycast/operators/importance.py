@@ -12,9 +12,9 @@ from tallycast.functions.numeric import SCORE_PLACES, uniform_draw
 from tallycast.operators.blocks import as_numpy, expit, sum_over_blocks
 from tallycast.operators.evaluation import overall_auc
 from tallycast.operators.quantiles import even_shares
-from tallycast.operators.relational import shuffle_partitions
+from tallycast.operators.relational import in_few_tasks
 from tallycast.operators.splitting import DEFAULT_SEED
-from tallycast.session import concurrently
+from tallycast.session import concurrently, parallelism
 from tallycast.sources.storage import materialize
 
 _LEAST_ROWS_PER_TASK = 5_000
@@ -45,15 +45,12 @@ def permutation_importance(
     def score_column(features: pa.Array) -> pa.Array:
         return pa.array(score(as_numpy(features)))
 
-    tasks = min(math.ceil(rows.count() / _LEAST_ROWS_PER_TASK) or 1, shuffle_partitions(rows))
+    tasks = min(math.ceil(rows.count() / _LEAST_ROWS_PER_TASK) or 1, parallelism(rows.sparkSession))
     drawn = rows.selectExpr("features", f"({positive}) IS TRUE AS hit", f"{uniform_draw([key], seed, 'deal')} AS draw")
     dealt = drawn.repartition(tasks, "draw").sortWithinPartitions("draw")
     dealt = materialize(dealt.withColumn("score", score_column("features")))
-    auc, quantiles = concurrently(
-        rows.sparkSession,
-        lambda: overall_auc(dealt, "score", "hit"),
-        lambda: dealt.selectExpr(f"percentile_approx(score, {even_shares(_SCORE_QUANTILES)}) AS edges").first().edges,
-    )
+    sketch = in_few_tasks(dealt).selectExpr(f"percentile_approx(score, {even_shares(_SCORE_QUANTILES)}) AS quantiles")
+    auc, (quantiles,) = concurrently(rows.sparkSession, lambda: overall_auc(dealt, "score", "hit"), sketch.first)
     if auc is None:
         return None, dict.fromkeys(variables)
 

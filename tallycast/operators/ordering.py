@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from tallycast.functions.sql import quoted
 from tallycast.operators.bounded import collect_bounded, local_frame
-from tallycast.operators.relational import shuffle_partitions, summarize
+from tallycast.operators.relational import summarize
+from tallycast.session import parallelism
 from tallycast.sources.storage import materialize
 
 MAX_RANGES = 1_000_000
@@ -23,7 +24,7 @@ def running_totals(
     Range bounds are sampled, so the cut is written down once and both passes read the same one. ``order``
     must tell all rows apart. ``by`` restarts the totals for a few large groups, whose keys are not null.
     """
-    ranges = shuffle_partitions(rows)
+    ranges = parallelism(rows.sparkSession)
     ranged = materialize(rows.repartitionByRange(ranges, *by, *order).withColumn("_range", F.spark_partition_id()))
     keys = [*by, "_range"]
     sums = summarize(ranged, keys, **{name: f"sum({amount})" for name, amount in amounts.items()})

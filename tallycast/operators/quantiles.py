@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from tallycast.functions.sql import array, literal, total
-from tallycast.operators.relational import summarize
+from tallycast.operators.relational import in_few_tasks, summarize
 
 _GRID = 1000
 _SKETCH_ACCURACY = 10 * _GRID
@@ -60,7 +60,7 @@ def order_statistics(
 
     sketch = f"percentile_approx(value, {even_shares(_GRID)}, {_SKETCH_ACCURACY})"
     wanted, brackets = {}, {}
-    sketches = summarize(values, ["slot"], n="count(*)", low="min(value)", high="max(value)", grid=sketch)
+    sketches = summarize(in_few_tasks(values), ["slot"], n="count(*)", low="min(value)", high="max(value)", grid=sketch)
     for slot, n, low, high, grid in sketches.collect():
         result[names[slot]] = Ranked(n, (low, high))
         if places := sorted(set(positions(names[slot], n))):

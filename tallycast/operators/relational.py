@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from tallycast.functions.sql import aliased, array, literal, name_list, quoted
+from tallycast.session import parallelism
 
 _SALTS = 16
 
@@ -104,12 +105,15 @@ def number_copies(rows: DataFrame, column: str = "copy_no", chunk: int = 10_000)
     """
     counted = summarize(rows, rows.columns, _copies="count(*)")
     chunks = counted.selectExpr("*", f"explode(sequence(0L, _copies - 1, {chunk}L)) AS _first")
-    spread = chunks.where("_first > 0").repartition(shuffle_partitions(rows))
+    spread = chunks.where("_first > 0").repartition(parallelism(rows.sparkSession))
     numbers = f"explode(sequence(_first, least(_first + {chunk}, _copies) - 1)) AS {column}"
     return chunks.where("_first = 0").unionByName(spread).selectExpr(*map(quoted, rows.columns), numbers)
 
 
-def shuffle_partitions(rows: DataFrame) -> int:
-    """How many partitions keep the whole cluster busy, for steps whose cost is not in their input bytes."""
-    spark = rows.sparkSession
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+def in_few_tasks(rows: DataFrame) -> DataFrame:
+    """Merge partitions, without a shuffle, ahead of an aggregate whose partial results are large.
+
+    Every task then builds one sketch over many files, and the number of sketches that one task has to merge
+    follows the size of the cluster and not that of the table.
+    """
+    return rows.coalesce(2 * parallelism(rows.sparkSession))

@@ -34,13 +34,23 @@ def exact_split(
     sides: tuple[str, str] = ("train", "validation"),
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """Put exactly ``rounding(share * n)`` of the n rows, whose keys must be unique, on the second side.
+    """Put exactly ``rounding(share * n)`` of the n stored rows, whose keys must be unique, on the second side."""
+    return _with_sides(rows, exact_holdout(rows, keys, share, rounding, seed), sides)
 
-    The rows with the lowest draws are held out, which takes a threshold and no sort. The rows are scanned
+
+def exact_holdout(
+    rows: DataFrame,
+    keys: Sequence[str],
+    share: float = HOLDOUT_SHARE,
+    rounding: Callable[[Fraction], int] = math.ceil,
+    seed: int = DEFAULT_SEED,
+) -> str:
+    """A SQL condition on the key columns that holds for exactly ``rounding(share * n)`` of the n unique keys.
+
+    The keys with the lowest draws are held out, which takes a threshold and no sort. The rows are scanned
     more than once, so pass a stored table.
     """
-    held_out = _lowest_draws(rows, keys, lambda n: rounding(Fraction(str(share)) * n), seed, _TIE_BREAKS)
-    return _with_sides(rows, held_out, sides)
+    return _lowest_draws(rows, keys, lambda n: rounding(Fraction(str(share)) * n), seed, _TIE_BREAKS)
 
 
 def stratified_folds(

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from tallycast.functions.sql import array, name_list, quoted, total
 from tallycast.operators.blocks import as_numpy
 from tallycast.operators.bounded import local_frame
-from tallycast.operators.relational import derive, shuffle_partitions, summarize
+from tallycast.operators.relational import derive, summarize
+from tallycast.session import parallelism
 
 CROWDED_ROWS = 20_000
 _MAX_CROWDED_SERIES = 10_000
@@ -70,7 +71,7 @@ def without_copies(rows: DataFrame, panel: Panel, sizes: DataFrame | None = None
     """
     rows = thin_crowded(rows, panel, sizes)
     if spread:
-        rows = rows.repartition(shuffle_partitions(rows), *panel.keys)
+        rows = rows.repartition(parallelism(rows.sparkSession), *panel.keys)
     time = quoted(panel.order)
     marked = rows.selectExpr("*", f"lag({time}) {panel.over()} <=> {time} AS _is_copy")
     return marked.where("NOT _is_copy").drop("_is_copy")

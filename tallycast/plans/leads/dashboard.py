@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from tallycast.functions.numeric import SCORE_PLACES, rounded
 from tallycast.functions.sql import literal
 from tallycast.operators.quantiles import quantile_band
-from tallycast.operators.relational import derive, summarize, top_per_group
+from tallycast.operators.relational import derive, in_few_tasks, summarize, top_per_group
 from tallycast.plans.leads.preparation import BOUGHT, cleaner
 from tallycast.session import concurrently
 from tallycast.sources.storage import materialize
@@ -40,7 +40,8 @@ def approximate_tiers(scored: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Tiers from cuts that one sketch estimates to within ``n / accuracy`` places, with those cuts."""
     stored = materialize(_rounded(scored.select("id", "scoring")))
     shares = literal([float(share) for share in TIER_SHARES])
-    cuts = stored.selectExpr(f"percentile_approx(scoring, {shares}, {accuracy})").first()[0] or (None, None)
+    sketch = in_few_tasks(stored).selectExpr(f"percentile_approx(scoring, {shares}, {accuracy})")
+    cuts = sketch.first()[0] or (None, None)
     cold, medium = (f"double({literal(cut)})" for cut in cuts)
     tier = f"{literal(TIERS)}[int(scoring > {cold}) + int(scoring > {medium})]"
     return derive(stored, {"cold_cut": cold, "medium_cut": medium, "lead_category": tier})
@@ -48,7 +49,8 @@ def approximate_tiers(scored: DataFrame, accuracy: int = 10_000) -> DataFrame:
 
 def call_list(tiers: DataFrame, per_segment: int = 100) -> DataFrame:
     """The most promising leads of each segment, in the order in which to call them."""
-    best = top_per_group(tiers.where("segmento IS NOT NULL"), ["segmento"], "scoring DESC, id", per_segment)
+    segmented = in_few_tasks(tiers.where("segmento IS NOT NULL"))
+    best = top_per_group(segmented, ["segmento"], "scoring DESC, id", per_segment)
     return best.select("segmento", "place", "id", "scoring", "lead_category")
 
 
@@ -69,7 +71,7 @@ def _rounded(scored: DataFrame) -> DataFrame:
 
 
 def _with_segments(scored: DataFrame, segments: DataFrame) -> DataFrame:
-    return _rounded(scored).join(segments.distinct().selectExpr("*", "true AS listed"), "id", "left")
+    return _rounded(scored).join(segments.dropDuplicates(["id"]).selectExpr("*", "true AS listed"), "id", "left")
 
 
 def _with_tiers(stored: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallycast.operators.bounded import local_frame
 from tallycast.operators.evaluation import gain_and_lift, roc_curve
 from tallycast.operators.importance import by_falling_importance
-from tallycast.operators.splitting import exact_split
+from tallycast.operators.splitting import exact_holdout
 from tallycast.plans.leads import scoring, segmentation, selection, tuning
 from tallycast.plans.leads.dashboard import dashboard
 from tallycast.plans.leads.preparation import BOUGHT, contactable, datamart, predictors_of
@@ -32,14 +32,14 @@ def prepare(spark: SparkSession, leads_path: str, run_dir: str) -> DataFrame:
     """
 
     def reserve_and_encode() -> DataFrame:
-        leads = materialize(read_input(spark, leads_path, LEADS).distinct())
-        split = exact_split(leads, ["id"], rounding=round, seed=_RESERVE_SEED)
-        reserved, working = (split.where(f"split = '{side}'").drop("split") for side in ("validation", "train"))
+        leads = read_input(spark, leads_path, LEADS)
+        ids = materialize(leads.select("id").distinct())
+        reserved = exact_holdout(ids, ["id"], rounding=round, seed=_RESERVE_SEED)
         *_, encoded = concurrently(
             spark,
-            lambda: write_delimited(reserved, f"{run_dir}/validation"),
-            lambda: write_table(reserved.selectExpr("count(*) AS n_reserved"), f"{run_dir}/reservation"),
-            lambda: datamart(working),
+            lambda: write_delimited(leads.where(reserved).distinct(), f"{run_dir}/validation"),
+            lambda: write_table(ids.where(reserved).selectExpr("count(*) AS n_reserved"), f"{run_dir}/reservation"),
+            lambda: datamart(leads.where(f"NOT {reserved}")),
         )
         return encoded
 

@@ -15,10 +15,9 @@ from tallycast.operators.relational import summarize
 from tallycast.operators.scorecard import Scorecards
 from tallycast.operators.stages import with_prediction
 from tallycast.plans.leads.preparation import BOUGHT, CATEGORIES, LIMITS, NUMBERS, cleaner, encoder
-from tallycast.sources.models import is_model_folder, load_model
+from tallycast.sources.models import has_model, load_model, read_terms
 from tallycast.sources.schemas import MODEL_TERMS
 from tallycast.sources.storage import materialize
-from tallycast.sources.tables import read_input
 
 # Pages per visit follows the number of visits too closely to add anything.
 PREDICTORS = [name for name in CATEGORIES + NUMBERS if name != "paginas_vistas_visita"]
@@ -50,9 +49,9 @@ def scorecard_scorer(terms: DataFrame) -> Scorer:
 
 def load_scorer(spark: SparkSession, model_path: str) -> Scorer:
     """The model at a location: a folder that training wrote, or a table of scorecard terms."""
-    if is_model_folder(spark, model_path):
+    if has_model(spark, model_path):
         return trained_scorer(load_model(spark, model_path))
-    return scorecard_scorer(read_input(spark, model_path, MODEL_TERMS))
+    return scorecard_scorer(read_terms(spark, model_path, MODEL_TERMS))
 
 
 def coefficients(spark: SparkSession, model: PipelineModel) -> DataFrame:
@@ -63,7 +62,7 @@ def coefficients(spark: SparkSession, model: PipelineModel) -> DataFrame:
 
 def auc_by_segment(scored: DataFrame, segments: DataFrame) -> DataFrame:
     """The exact AUC over all leads, as cohort ``all``, and within each segment."""
-    cohorts = scored.join(segments.distinct(), "id", "left").selectExpr(
+    cohorts = scored.join(segments.dropDuplicates(["id"]), "id", "left").selectExpr(
         "scoring", "compra", "explode(IF(segmento IS NULL, array('all'), array('all', string(segmento)))) AS cohort"
     )
     nobody = scored.sparkSession.sql("SELECT 'all', 0L, 0L, double(NULL)")

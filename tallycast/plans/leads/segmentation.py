@@ -57,7 +57,7 @@ class Points:
 
     def with_segments(self, segments: DataFrame) -> "Points":
         """Add each lead's given ``segmento``, null if it has none."""
-        return replace(self, rows=self.rows.join(segments.distinct(), "id", "left"))
+        return replace(self, rows=self.rows.join(segments.dropDuplicates(["id"]), "id", "left"))
 
     def members(self) -> "Points":
         """The leads that have a segment."""

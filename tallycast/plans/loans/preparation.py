@@ -26,7 +26,20 @@ MERGED_CATEGORIES = {
 
 # The ordered levels of time in the job and of the rating, and the rank of any other value in both.
 ORDERED_LEVELS = {
-    "antiguedad_empleo": ["unknown", "< 1 year", "1 year", *(f"{n} years" for n in range(2, 10)), "10+ years"],
+    "antiguedad_empleo": [
+        "unknown",
+        "< 1 year",
+        "1 year",
+        "2 years",
+        "3 years",
+        "4 years",
+        "5 years",
+        "6 years",
+        "7 years",
+        "8 years",
+        "9 years",
+        "10+ years",
+    ],
     "rating": ["A", "B", "C", "D", "E", "F", "G"],
 }
 UNKNOWN_RANK = 12

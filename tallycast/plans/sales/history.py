@@ -42,6 +42,8 @@ def daily_units(sales: DataFrame) -> DataFrame:
 
 def edge_dates(sales: DataFrame, count: int, latest: bool = True) -> list[datetime.date]:
     """The ``count`` latest, or else earliest, distinct dates in ascending order."""
+    if count < 1:
+        raise ValueError("the number of days must be at least 1")
     dates = sales.select("date").distinct().orderBy(F.desc("date") if latest else F.asc_nulls_last("date"))
     return sorted(row.date for row in dates.take(count) if row.date)
 
@@ -139,16 +141,24 @@ def from_lags(lagged: DataFrame, *extra: str) -> DataFrame:
 
 def series_catalog(sales: DataFrame) -> DataFrame:
     """Each series' span, with the missing days that shift its lags, its repeats and its days without sales."""
-    days = summarize(sales, DAY_KEY, copies="count(*)", reported="count(sales)")
+    words = summarize(
+        sales.selectExpr("*", _WORD),
+        [*SERIES, "word"],
+        earliest="min(date)",
+        latest="max(date)",
+        days=f"bit_count(bit_or({_DAY_BIT}))",
+        unreported=f"bit_count(bit_or(IF(sales IS NULL, {_DAY_BIT}, 0L)))",
+        n_rows="count(*)",
+    )
     spans = summarize(
-        days,
+        words,
         SERIES,
-        first_date="min(date)",
-        last_date="max(date)",
-        n_days="count(*)",
-        missing_days="datediff(max(date), min(date)) + 1 - count(*)",
-        repeated_rows="sum(copies) - count(*)",
-        null_sales_days="count_if(reported = 0)",
+        first_date="min(earliest)",
+        last_date="max(latest)",
+        n_days="sum(days)",
+        missing_days="datediff(max(latest), min(earliest)) + 1 - sum(days)",
+        repeated_rows="sum(n_rows - days)",
+        null_sales_days="sum(unreported)",
     )
     return spans.selectExpr(*SERIES, f"{series_name(*SERIES)} AS productf", "* EXCEPT (store_id, item_id)")
 

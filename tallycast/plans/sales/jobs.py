@@ -1,7 +1,6 @@
 """The retail jobs, from input locations to output folders. Inputs are Parquet or headed delimited files."""
 
 import datetime
-import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,13 +24,11 @@ from tallycast.plans.sales.history import (
 from tallycast.plans.sales.training import train_models
 from tallycast.session import concurrently
 from tallycast.sources.keyed_table import REMOVED, KeyedTable
-from tallycast.sources.models import require_model
+from tallycast.sources.models import read_terms
 from tallycast.sources.schemas import DAILY_SALES, FORECAST_INPUT, SALES_RESTATEMENTS, SERIES_TERMS
 from tallycast.sources.storage import exists, materialize, write_table
 from tallycast.sources.tables import read_input
 
-log = logging.getLogger(__name__)
-
 
 def model_store(spark: SparkSession, model_dir: str) -> KeyedTable:
     """The table of trained models in a model folder, one row per series."""
@@ -40,11 +37,10 @@ def model_store(spark: SparkSession, model_dir: str) -> KeyedTable:
 
 def load_models(spark: SparkSession, model_path: str) -> SeriesModels:
     """The models at a location: a folder that training wrote, or a table of planners' rules."""
-    require_model(spark, model_path)
     store = model_store(spark, model_path)
     if exists(spark, store.path):
         return forecasting.tree_models(store.read())
-    return forecasting.rule_models(read_input(spark, model_path, SERIES_TERMS))
+    return forecasting.rule_models(read_terms(spark, model_path, SERIES_TERMS))
 
 
 def train(
@@ -56,10 +52,10 @@ def train(
     """
     history = read_input(spark, history_path, DAILY_SALES)
     candidates = [TreeSettings(learning_rate=rate) for rate in sorted(learning_rates)]
-    features = feature_rows(clean_sales(history, spread=True))
+    summary = materialize(price_summary(history))
+    features = feature_rows(clean_sales(history, summary, spread=True))
     trained = model_store(spark, model_dir).upsert(train_models(features, candidates))
-    write_table(history.select(*SERIES).distinct().join(trained, SERIES, "left_anti"), f"{model_dir}/skipped_series")
-    log.info("series too short to train are listed in %s/skipped_series", model_dir)
+    write_table(summary.select(*SERIES).distinct().join(trained, SERIES, "left_anti"), f"{model_dir}/skipped_series")
     return trained
 
 

@@ -6,6 +6,8 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -38,12 +40,26 @@ def local_session(name: str, cores: int | str = "*", memory: str = "4g") -> Spar
         "spark.driver.extraJavaOptions": " ".join(_LOCAL_JVM_OPTIONS),
         "spark.buffer.pageSize": "2m",
         "spark.sql.artifact.isolation.enabled": "false",
-        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.files.openCostInBytes": "512k",
+        SHUFFLE_PARTITIONS: "8",
         "spark.ui.showConsoleProgress": "false",
     }
     return build_session(name, settings)
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole application runs on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
+def parallelism(spark: SparkSession) -> int:
+    """How many partitions keep every core busy, for steps that adaptive execution cannot size by their bytes."""
+    cores = spark.sparkContext.defaultParallelism
+    if is_local(spark) and spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
+        return cores
+    return max(int(spark.conf.get(SHUFFLE_PARTITIONS)), cores)
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """The results of independent actions, submitted together under the caller's job group."""
     with ThreadPoolExecutor(len(actions)) as pool:

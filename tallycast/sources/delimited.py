@@ -40,15 +40,15 @@ def read_delimited(
     header = [_unaccented(name) for name in written]
     table.require_columns(header, path)
 
-    # Spark checks every file's header against the schema, which it can do only if all columns have names.
+    # Spark checks every file's header against the schema; an unnamed column shows up as the null marker.
     fields = spark.read.csv(
         path,
-        StructType([StructField(name or f"_c{place}", StringType()) for place, name in enumerate(written)]),
+        StructType([StructField(name or _NO_SUCH_TEXT, StringType()) for name in written]),
         sep=separator,
         multiLine=line_breaks,
         nullValue=_NO_SUCH_TEXT,
         mode="FAILFAST",
-        enforceSchema="" in written,
+        enforceSchema=False,
         **_DIALECT,
     ).toDF(*(f"field_{place}" for place in range(len(header))))
     texts = {

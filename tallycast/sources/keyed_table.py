@@ -1,5 +1,6 @@
 """Upserts on plain Parquet: a snapshot folder plus the folders of changes written after it."""
 
+import logging
 import re
 from collections.abc import Callable, Sequence
 from functools import reduce
@@ -11,6 +12,8 @@ from pyspark.sql.types import BooleanType, StructField, StructType
 from tallycast.operators.relational import first_per_group
 from tallycast.sources.storage import is_complete, list_folder
 
+log = logging.getLogger(__name__)
+
 VERSION = "_version"
 REMOVED = "_removed"
 
@@ -99,6 +102,7 @@ class KeyedTable:
     def _write(self, rows: DataFrame, kind: str) -> DataFrame:
         latest = max((int(name.partition("-")[0]) for name in self._names()), default=0)
         folder = f"{self.path}/{latest + 1:09d}-{kind}"
+        log.info("writing %s", folder)
         rows.write.parquet(folder)
         if kind == "snapshot":
             self._schema = rows.schema

@@ -1,21 +1,20 @@
-"""Saving and loading training recipes and the models fitted from them."""
+"""Saving and loading training recipes, the models fitted from them, and hand-set terms."""
 
+from pyspark.errors import AnalysisException
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
-from tallycast.sources.storage import exists, first_file_name, is_complete, mark_complete, publish
+from tallycast.sources.schemas import Table
+from tallycast.sources.storage import is_complete, mark_complete, publish
+from tallycast.sources.tables import read_input
 
 
-def require_model(spark: SparkSession, path: str) -> None:
-    """Fail at once, and in plain words, if nothing is stored at a model location."""
-    if not first_file_name(spark, path):
-        raise FileNotFoundError(f"no model at {path}: train one first, or point to a table of stored terms")
-
-
-def is_model_folder(spark: SparkSession, path: str) -> bool:
-    """Whether training wrote to a model location, which otherwise holds a table of terms."""
-    require_model(spark, path)
-    return exists(spark, f"{path}/recipe") or has_model(spark, path)
+def read_terms(spark: SparkSession, path: str, table: Table) -> DataFrame:
+    """The hand-set terms at a model location that holds no trained model."""
+    try:
+        return read_input(spark, path, table)
+    except (FileNotFoundError, AnalysisException) as problem:
+        raise FileNotFoundError(f"no model at {path}: train one there, or point to a {table.name} table") from problem
 
 
 def has_model(spark: SparkSession, model_dir: str) -> bool:

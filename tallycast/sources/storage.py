@@ -1,5 +1,6 @@
 """Folders on the cluster's shared file system: scratch space, published outputs and resumable stages."""
 
+import logging
 import time
 import uuid
 from collections.abc import Callable
@@ -8,6 +9,10 @@ from tempfile import mkdtemp
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallycast.session import is_local
+
+log = logging.getLogger(__name__)
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 REPLACED_FOLDER = "_replaced"
 
@@ -64,7 +69,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if not is_local(spark):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
     context.setCheckpointDir(mkdtemp(prefix="tallycast-"))
     return context.getCheckpointDir()
@@ -91,6 +96,7 @@ def publish(spark: SparkSession, path: str, write: Callable[[str], None]) -> Non
     The earlier output stays readable until the new one is complete, and is then set aside in the
     neighbouring ``_replaced`` folder. How long it is kept there is up to the owner of the storage.
     """
+    log.info("writing %s", path)
     files, location = _locate(spark, path)
     if not files.exists(location):
         write(path)

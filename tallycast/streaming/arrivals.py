@@ -9,6 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from tallycast.session import SHUFFLE_PARTITIONS, parallelism
 from tallycast.sources.schemas import Table
 from tallycast.sources.storage import scratch_path
 from tallycast.sources.tables import table_path, without_non_finite
@@ -16,8 +17,13 @@ from tallycast.sources.tables import table_path, without_non_finite
 FILES_PER_BATCH = 1000
 REPLAY_BATCHES = 3
 
-_STATE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# A repeat may come at any time, so no key is ever forgotten. RocksDB keeps them off the heap.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def read_arrivals(spark: SparkSession, folder: str, table: Table, files_per_batch: int) -> DataFrame:
@@ -53,13 +59,13 @@ def run(spark: SparkSession, writers: Mapping[str, DataStreamWriter], output_dir
     """Run the named streams until they have caught up with their input or, with ``keep_running``, until stopped."""
     queries = []
     try:
-        with _state_on_disk(spark):
+        with _unless_chosen(spark, _STATE_ON_DISK | {SHUFFLE_PARTITIONS: str(parallelism(spark))}):
             for name, writer in writers.items():
                 writer = writer.option("checkpointLocation", f"{output_dir}/_checkpoints/{name}")
                 queries.append((writer if keep_running else writer.trigger(availableNow=True)).start())
         waiting = queries
-        while waiting := [query for query in waiting if not query.awaitTermination(1)]:
-            pass
+        while waiting:
+            waiting = [query for query in waiting if not query.awaitTermination(1)]
     finally:
         for query in queries:
             query.stop()
@@ -82,15 +88,13 @@ def replay(spark: SparkSession, data_dir: str, table: Table, batches: int = REPL
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """A repeat may come at any time, so keys are never forgotten; RocksDB keeps them off the heap.
-
-    A stream copies the settings when it starts. A provider that the session has chosen is left alone.
-    """
-    chosen = spark.conf.get(_STATE_SETTING, None)
-    spark.conf.set(_STATE_SETTING, chosen or _STATE_ON_DISK)
+def _unless_chosen(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for a moment, the settings that the session leaves open. A stream copies them when it starts."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
     try:
         yield
     finally:
-        if chosen is None:
-            spark.conf.unset(_STATE_SETTING)
+        for key in unset:
+            spark.conf.unset(key)

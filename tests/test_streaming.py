@@ -6,6 +6,7 @@ from pyspark.errors import StreamingQueryException
 from tallycast.sources.keyed_table import KeyedTable
 from tallycast.sources.schemas import DAILY_SALES, LEADS, LOAN_APPLICATIONS, MODEL_TERMS, SALES_RESTATEMENTS
 from tallycast.sources.tables import table_path
+from tallycast.streaming.arrivals import first_arrivals
 from tallycast.streaming.leads import score_arriving_leads
 from tallycast.streaming.quotes import quote_arriving_applications, total_arriving_applications
 from tallycast.streaming.sales import merge_arriving_corrections, track_stock_outs
@@ -77,6 +78,15 @@ def test_stock_out_alerts(spark, awkward_dir, tmp_path, monkeypatch):
     assert_same_rows(result, defined_table(awkward_dir, "stock_out_alerts"))
 
 
+def test_copies_are_merged_before_they_are_shuffled(spark, tmp_path):
+    spark.range(0, 30_000, 1, 1).selectExpr("IF(id % 1000 = 0, id, 7) AS key").write.parquet(f"{tmp_path}/in")
+    stream = first_arrivals(spark.readStream.schema("key bigint").parquet(f"{tmp_path}/in"), "key")
+    query = stream.writeStream.format("noop").trigger(availableNow=True).start(checkpointLocation=f"{tmp_path}/state")
+    query.awaitTermination()
+    [state] = query.lastProgress.stateOperators
+    assert state.numRowsTotal == 31 and state.customMetrics["numDroppedDuplicateRows"] < 10
+
+
 def test_each_application_is_quoted_or_quarantined_once_across_restarts(spark, awkward_dir, tmp_path):
     forms = Arrivals(spark, awkward_dir, LOAN_APPLICATIONS, "application_id", tmp_path)
     for thirds in [(1, 2), (3, 1), ()]:
