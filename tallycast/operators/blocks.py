@@ -32,11 +32,13 @@ def expit(log_odds: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * log_odds)
 
 
-def sum_over_blocks(rows: DataFrame, statistic: Callable[..., np.ndarray], shape: tuple[int, ...]) -> np.ndarray:
+def sum_over_blocks(
+    rows: DataFrame, statistic: Callable[..., np.ndarray], shape: tuple[int, ...], partitions: int | None = None
+) -> np.ndarray:
     """The sum of ``statistic`` over all rows. It gets one Arrow batch at a time, a NumPy array per column.
 
     Each task returns a single partial sum. They are added up in a tree, so only a few dozen ever meet in
-    one place. Pass a stored table: the number of partitions is looked up first.
+    one place. Pass a stored table, or else the number of ``partitions``.
     """
 
     def added_up(partials: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -50,7 +52,7 @@ def sum_over_blocks(rows: DataFrame, statistic: Callable[..., np.ndarray], shape
         return run
 
     partials = rows.mapInArrow(per_task(lambda batch: statistic(*map(as_numpy, batch.columns))), _PARTIAL)
-    count = rows.rdd.getNumPartitions()
+    count = partitions or rows.rdd.getNumPartitions()
     fan_in = min(max(_NUMBERS_PER_MERGE // math.prod(shape), 2), _MAX_FAN_IN)
     while count > fan_in:
         count = math.ceil(count / fan_in)

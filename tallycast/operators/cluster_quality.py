@@ -1,7 +1,7 @@
 """How good clusterings are: inertia, Calinski-Harabasz, Davies-Bouldin and silhouette.
 
 The input has a row per clustering and member: ``clustering`` (a number that tells apart the clusterings
-judged together), ``label`` and ``point``.
+measured together), ``label`` and ``point``.
 """
 
 from collections import defaultdict

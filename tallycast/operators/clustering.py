@@ -87,7 +87,7 @@ def kmeans(
     """For each k, the centroids of the best of ``starts`` runs, numbered from the largest cluster down.
 
     Starts are chosen by k-means++ and settled on a small random draw of the points, which saves most scans.
-    Every start is then run to convergence, and judged, on all points.
+    Every start is then run to convergence, and measured, on all points.
     """
     drawn = _seeding_points(points, key, max(ks), seed)
     if not len(drawn):

@@ -30,7 +30,7 @@ def cross_validate(
     folds: int = 3,
     seed: int = DEFAULT_SEED,
 ) -> list[Trial]:
-    """Judge every candidate on the same stratified folds of the ``features`` array. Equal means share a rank.
+    """Measure every candidate on the same stratified folds of the ``features`` array. Equal means share a rank.
 
     All fold models and all refits share their scans, and one more scan scores every row under every candidate.
     """

@@ -1,7 +1,7 @@
 """Permutation importance: how far a classifier's AUC falls when one of its inputs is shuffled."""
 
-import math
 from collections.abc import Callable, Mapping
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -12,13 +12,15 @@ from tallycast.functions.numeric import SCORE_PLACES, uniform_draw
 from tallycast.operators.blocks import as_numpy, expit, sum_over_blocks
 from tallycast.operators.evaluation import overall_auc
 from tallycast.operators.quantiles import even_shares
-from tallycast.operators.relational import in_few_tasks
+from tallycast.operators.relational import in_few_tasks, tasks_for
 from tallycast.operators.splitting import DEFAULT_SEED
-from tallycast.session import concurrently, parallelism
+from tallycast.session import concurrently
 from tallycast.sources.storage import materialize
 
-_LEAST_ROWS_PER_TASK = 5_000
-_SCORE_QUANTILES = 1_000
+_SCORE_QUANTILES = 500
+_LOG_ODDS_GRID = np.linspace(-10, 10, 1001)
+
+LogOdds = Callable[[np.ndarray], np.ndarray]
 
 
 def permutation_importance(
@@ -26,64 +28,81 @@ def permutation_importance(
     key: str,
     positive: str,
     variables: Mapping[str, int],
-    log_odds: Callable[[np.ndarray], np.ndarray],
+    log_odds: LogOdds,
     repeats: int = 5,
     seed: int = DEFAULT_SEED,
 ) -> tuple[float | None, dict[str, float | None]]:
     """The exact unshuffled AUC, and the mean fall from it for each variable (name to place in ``features``).
 
     The rows are dealt out at random once, so shuffling a variable within a block of them is as good as
-    shuffling it among all. A trial keeps only a histogram of its scores over a thousand quantiles of the
-    unshuffled ones, which fixes its fall to about four places. So all trials share one shuffle and one scan,
-    where an exact AUC for each would shuffle the table once per variable and repeat.
+    shuffling it among all. A trial keeps only a fine histogram of its scores, which errs far less than the
+    shuffle does by chance. So all trials share one shuffle and one scan, where an exact AUC for each would
+    shuffle the table once per variable and repeat.
     """
 
-    def score(features: np.ndarray) -> np.ndarray:
-        return expit(log_odds(features)).round(SCORE_PLACES)
-
     @F.arrow_udf("double")
-    def score_column(features: pa.Array) -> pa.Array:
-        return pa.array(score(as_numpy(features)))
+    def score(features: pa.Array) -> pa.Array:
+        return pa.array(_scores(log_odds, as_numpy(features)))
 
-    tasks = min(math.ceil(rows.count() / _LEAST_ROWS_PER_TASK) or 1, parallelism(rows.sparkSession))
     drawn = rows.selectExpr("features", f"({positive}) IS TRUE AS hit", f"{uniform_draw([key], seed, 'deal')} AS draw")
-    dealt = drawn.repartition(tasks, "draw").sortWithinPartitions("draw")
-    dealt = materialize(dealt.withColumn("score", score_column("features")))
-    sketch = in_few_tasks(dealt).selectExpr(f"percentile_approx(score, {even_shares(_SCORE_QUANTILES)}) AS quantiles")
-    auc, (quantiles,) = concurrently(rows.sparkSession, lambda: overall_auc(dealt, "score", "hit"), sketch.first)
+    scored = materialize(drawn.withColumn("score", score("features")))
+    quantiles = f"percentile_approx(score, {even_shares(_SCORE_QUANTILES)}) AS quantiles"
+    sketch = in_few_tasks(scored).selectExpr("count(*) AS n", quantiles)
+    auc, spread = concurrently(rows.sparkSession, lambda: overall_auc(scored, "score", "hit"), sketch.first)
     if auc is None:
         return None, dict.fromkeys(variables)
 
-    # A quantile has a bin to itself, so a score that many rows share stays apart from its neighbours.
-    edges = np.unique([quantiles, np.nextafter(quantiles, np.inf)])
-    shape = (1 + len(variables) * repeats, len(edges) + 1, 2)
+    # A quantile has a bin to itself, so a score that many rows share stays apart from its neighbours. The grid
+    # divides the stretches that only shuffled rows reach.
+    edges = np.unique(np.hstack([spread.quantiles, np.nextafter(spread.quantiles, np.inf), expit(_LOG_ODDS_GRID)]))
+    trials = _Trials(log_odds, np.repeat(list(variables.values()), repeats), edges)
+    tasks = tasks_for(spread.n)
+    dealt = scored.repartition(tasks, "draw").sortWithinPartitions("draw")
+    misses, hits = np.moveaxis(sum_over_blocks(dealt, trials.histograms, trials.shape, tasks), 2, 0)
+    aucs = np.sum(hits * (misses.cumsum(axis=1) - misses / 2), axis=1) / (hits.sum(axis=1) * misses.sum(axis=1))
+    falls = (aucs[0] - aucs[1:]).reshape(len(variables), repeats).mean(axis=1)
+    return auc, dict(zip(variables, falls.tolist()))
+
+
+def by_falling_importance(importances: Mapping[str, float | None]) -> list[str]:
+    """The variables from the most to the least important, ties by name."""
+    return sorted(importances, key=lambda name: (-(importances[name] or 0), name))
+
 
-    def cells(scores: np.ndarray, hits: np.ndarray) -> np.ndarray:
-        return 2 * np.searchsorted(edges, scores, "right") + hits
+def _scores(log_odds: LogOdds, features: np.ndarray) -> np.ndarray:
+    return expit(log_odds(features)).round(SCORE_PLACES)
 
-    def histogram(found: np.ndarray) -> np.ndarray:
-        return np.bincount(found, minlength=2 * shape[1]).reshape(-1, 2)
 
-    def histograms(features: np.ndarray, hits: np.ndarray, draws: np.ndarray, scores: np.ndarray) -> np.ndarray:
-        unshuffled = cells(scores, hits)
-        result = np.repeat(histogram(unshuffled)[None], shape[0], axis=0)
+@dataclass(frozen=True)
+class _Trials:
+    """The unshuffled rows, then one trial for each entry of ``shuffled_places``."""
+
+    log_odds: LogOdds
+    shuffled_places: np.ndarray
+    edges: np.ndarray
+
+    @property
+    def shape(self) -> tuple[int, int, int]:
+        return 1 + len(self.shuffled_places), len(self.edges) + 1, 2
+
+    def histograms(self, features: np.ndarray, hits: np.ndarray, draws: np.ndarray, scores: np.ndarray) -> np.ndarray:
+        """A block's misses and hits in every trial and bin. Only rows whose value changes are scored again."""
+        unshuffled = self._cells(scores, hits)
+        result = np.repeat(self._counts(unshuffled)[None], self.shape[0], axis=0)
         random = np.random.default_rng(int(draws[0] * 2**53))
         columns = np.ascontiguousarray(features.T)
-        for trial, column in enumerate(np.repeat(list(variables.values()), repeats), 1):
-            # The rows are in random order already, so turning a column round by any distance shuffles it.
-            borrowed = np.roll(columns[column], random.integers(1, max(len(hits), 2)))
-            changed = np.flatnonzero(borrowed != columns[column])
+        for trial, place in enumerate(self.shuffled_places, 1):
+            # The rows are in random order already, so rotating a column by any distance shuffles it.
+            borrowed = np.roll(columns[place], random.integers(1, max(len(hits), 2)))
+            changed = np.flatnonzero(borrowed != columns[place])
             shuffled = columns.take(changed, axis=1)
-            shuffled[column] = borrowed[changed]
-            result[trial] += histogram(cells(score(shuffled.T), hits[changed])) - histogram(unshuffled[changed])
+            shuffled[place] = borrowed[changed]
+            moved = self._cells(_scores(self.log_odds, shuffled.T), hits[changed])
+            result[trial] += self._counts(moved) - self._counts(unshuffled[changed])
         return result
 
-    misses, hits = np.moveaxis(sum_over_blocks(dealt, histograms, shape), 2, 0)
-    aucs = np.sum(hits * (misses.cumsum(axis=1) - misses / 2), axis=1) / (hits.sum(axis=1) * misses.sum(axis=1))
-    falls = (aucs[0] - aucs[1:]).reshape(len(variables), repeats).mean(axis=1)
-    return auc, dict(zip(variables, falls.tolist()))
-
+    def _cells(self, scores: np.ndarray, hits: np.ndarray) -> np.ndarray:
+        return 2 * np.searchsorted(self.edges, scores, "right") + hits
 
-def by_falling_importance(importances: Mapping[str, float | None]) -> list[str]:
-    """The variables from the most to the least important, ties by name."""
-    return sorted(importances, key=lambda name: (-(importances[name] or 0), name))
+    def _counts(self, cells: np.ndarray) -> np.ndarray:
+        return np.bincount(cells, minlength=2 * self.shape[1]).reshape(-1, 2)

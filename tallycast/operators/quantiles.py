@@ -6,11 +6,13 @@ bracket that is still too large to list, about 0.3% of the rows, is searched aga
 """
 
 import math
-from collections.abc import Callable, Hashable, Iterable, Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Hashable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from fractions import Fraction
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
@@ -52,44 +54,36 @@ def order_statistics(
     ``positions`` gets a variable's name and its number of non-null values.
     """
     names = list(variables)
-    result = {name: Ranked() for name in names}
-    if not names:
-        return result
     doubles = array(f"double({formula})" for formula in variables.values())
     values = rows.selectExpr(f"posexplode({doubles}) AS (slot, value)").where("value IS NOT NULL")
-
     sketch = f"percentile_approx(value, {even_shares(_GRID)}, {_SKETCH_ACCURACY})"
-    wanted, brackets = {}, {}
     sketches = summarize(in_few_tasks(values), ["slot"], n="count(*)", low="min(value)", high="max(value)", grid=sketch)
+
+    result = {name: Ranked() for name in names}
+    wanted, brackets, bracketed_rows = {}, {}, 0
     for slot, n, low, high, grid in sketches.collect():
         result[names[slot]] = Ranked(n, (low, high))
-        if places := sorted(set(positions(names[slot], n))):
-            steps = {(place + 1) * _GRID // n for place in places}
-            wanted[slot] = places
-            brackets[slot] = sorted({(grid[max(step - 1, 0)], grid[min(step + 2, _GRID)]) for step in steps})
+        if places := set(positions(names[slot], n)):
+            wanted[slot], brackets[slot] = places, _brackets(places, n, grid)
+            bracketed_rows += int(_BRACKET_SHARE * n) * len(brackets[slot])
     if not wanted:
         return result
 
-    inside = sum(int(_BRACKET_SHARE * result[names[slot]].n) * len(pairs) for slot, pairs in brackets.items())
-    cells = _cells(values, len(names), brackets, itemize=inside <= max_listed).toArrow()
-    unresolved: dict[tuple, list[int]] = {}
+    cells = _count_cells(values, len(names), brackets, itemize=bracketed_rows <= max_listed).toArrow()
+    unresolved = defaultdict(list)
     for slot, places in wanted.items():
-        own = cells.filter(pc.field("slot") == slot).sort_by("low")
-        sizes, lows, highs = (own[column].to_numpy() for column in ("n", "low", "high"))
-        ends = np.cumsum(sizes)
-        for place in places:
-            cell = np.searchsorted(ends, place, side="right")
-            low, high, below = float(lows[cell]), float(highs[cell]), int(ends[cell] - sizes[cell])
-            if low == high:
-                result[names[slot]].at[place] = Found(low, below, int(sizes[cell]))
+        for place, cell in _locate(cells.filter(pc.field("slot") == slot), places):
+            if cell.low == cell.high:
+                result[names[slot]].at[place] = Found(cell.low, cell.below, cell.n)
             else:
-                unresolved.setdefault((names[slot], low, high, below), []).append(place - below)
+                unresolved[names[slot], cell].append(place - cell.below)
+    if not unresolved:
+        return result
 
-    narrowed = {cell: _only_between(variables[cell[0]], cell[1], cell[2]) for cell in unresolved}
-    for cell, ranked in order_statistics(rows, narrowed, lambda cell, _: unresolved[cell], max_listed).items():
-        name, _, _, below = cell
+    narrowed = {(name, cell): cell.restrict(variables[name]) for name, cell in unresolved}
+    for (name, cell), ranked in order_statistics(rows, narrowed, lambda part, _: unresolved[part], max_listed).items():
         for place, found in ranked.at.items():
-            result[name].at[below + place] = Found(found.value, below + found.below, found.equal)
+            result[name].at[cell.below + place] = Found(found.value, cell.below + found.below, found.equal)
     return result
 
 
@@ -131,11 +125,36 @@ def even_shares(steps: int) -> str:
     return f"CAST(split('{' '.join(str(step / steps) for step in range(steps + 1))}', ' ') AS array<double>)"
 
 
-def _only_between(formula: str, low: float, high: float) -> str:
-    return f"IF({formula} BETWEEN {literal(low)} AND {literal(high)}, {formula}, NULL)"
+@dataclass(frozen=True)
+class _Cell:
+    """A stretch of a variable's values: its ends, how many lie in it, and how many below it."""
+
+    low: float
+    high: float
+    n: int
+    below: int
+
+    def restrict(self, formula: str) -> str:
+        return f"IF({formula} BETWEEN {literal(self.low)} AND {literal(self.high)}, {formula}, NULL)"
+
+
+def _brackets(places: Iterable[int], n: int, grid: Sequence[float]) -> list[tuple[float, float]]:
+    """The grid values around each place, with a step to spare on both sides for the sketch's error."""
+    steps = {(place + 1) * _GRID // n for place in places}
+    return sorted({(grid[max(step - 1, 0)], grid[min(step + 2, _GRID)]) for step in steps})
+
+
+def _locate(cells: pa.Table, places: Iterable[int]) -> Iterator[tuple[int, _Cell]]:
+    """Each place with the cell that holds it."""
+    ascending = cells.sort_by("low")
+    ends = np.cumsum(ascending["n"].to_numpy())
+    for place in places:
+        index = np.searchsorted(ends, place, side="right")
+        low, high, n = (ascending[column][index].as_py() for column in ("low", "high", "n"))
+        yield place, _Cell(low, high, n, int(ends[index]) - n)
 
 
-def _cells(values: DataFrame, slots: int, brackets: Mapping[int, list], itemize: bool) -> DataFrame:
+def _count_cells(values: DataFrame, slots: int, brackets: Mapping[int, list], itemize: bool) -> DataFrame:
     """Count the values on each bracket end and between the ends; ``itemize`` lists those in a bracket."""
     width = max(map(len, brackets.values()))
     unused = [(math.inf, math.inf)] * width

@@ -1,5 +1,6 @@
 """Projections, de-duplication and joins whose plain Spark form would mishandle nulls, keys or skew."""
 
+import math
 from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
@@ -110,6 +111,14 @@ def number_copies(rows: DataFrame, column: str = "copy_no", chunk: int = 10_000)
     return chunks.where("_first = 0").unionByName(spread).selectExpr(*map(quoted, rows.columns), numbers)
 
 
+def tasks_for(n_rows: int) -> int:
+    """A number of partitions that follows from the row count alone, for results that depend on the layout.
+
+    Tasks grow in both number and size with the table, up to a million rows each.
+    """
+    return math.ceil(max(2, math.sqrt(n_rows) / 48, n_rows / 1_000_000))
+
+
 def in_few_tasks(rows: DataFrame) -> DataFrame:
     """Merge partitions, without a shuffle, ahead of an aggregate whose partial results are large.
 

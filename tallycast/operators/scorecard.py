@@ -61,6 +61,8 @@ class Scorecards:
         is_text = {name: kinds[name] == "string" for name in self._predictors}
         if self._inline is not None:
             joined, parts = rows, _inline_parts(self._inline, is_text)
+        elif rows.isStreaming:
+            raise ValueError("these scorecards have too many terms to score a stream; use the batch job")
         else:
             joined, parts = _joined_parts(rows, self._terms, self._models, is_text)
         results = {model: combine([total(parts[model, field]) for field in [*is_text, None]]) for model in self._models}

@@ -10,7 +10,7 @@ from tallycast.operators.importance import by_falling_importance
 from tallycast.operators.splitting import exact_holdout
 from tallycast.plans.leads import scoring, segmentation, selection, tuning
 from tallycast.plans.leads.dashboard import dashboard
-from tallycast.plans.leads.preparation import BOUGHT, contactable, datamart, predictors_of
+from tallycast.plans.leads.preparation import BOUGHT, contactable, datamart, encode_contactable, predictors_of
 from tallycast.plans.leads.segmentation import Points
 from tallycast.session import concurrently
 from tallycast.sources.delimited import write_delimited
@@ -21,6 +21,7 @@ from tallycast.sources.tables import read_input
 
 log = logging.getLogger(__name__)
 
+# Later splits of the working leads use the default seed, and must not depend on the reservation.
 _RESERVE_SEED = 7
 
 
@@ -47,6 +48,7 @@ def prepare(spark: SparkSession, leads_path: str, run_dir: str) -> DataFrame:
     n_reserved = spark.read.parquet(f"{run_dir}/reservation").first().n_reserved
     auc, importances = selection.variable_importance(table)
     chosen, columns = selection.choose_variables(importances), predictors_of(table)
+    selected = table.selectExpr("id", *(columns[name] for name in chosen), "compra")
     manifest = local_frame(spark, enumerate(chosen), "position int, variable string")
     ranking = local_frame(
         spark,
@@ -59,9 +61,7 @@ def prepare(spark: SparkSession, leads_path: str, run_dir: str) -> DataFrame:
     return concurrently(
         spark,
         lambda: write_table(ranking, f"{run_dir}/ranking"),
-        lambda: write_table(
-            table.selectExpr("id", *(columns[name] for name in chosen), "compra"), f"{run_dir}/selected"
-        ),
+        lambda: write_table(selected, f"{run_dir}/selected"),
         lambda: write_table(manifest, f"{run_dir}/selected_variables"),
     )[0]
 
@@ -129,22 +129,27 @@ def publish_dashboard(
     spark: SparkSession, leads_path: str, segments_path: str, model_path: str, output_dir: str
 ) -> DataFrame:
     """Write the ``dashboard`` files in place of the previous ones: cleaned leads with score, segment and tier."""
-    rows = dashboard(scored_leads(spark, leads_path, model_path), read_input(spark, segments_path, LEAD_SEGMENTS))
+    return _publish(scored_leads(spark, leads_path, model_path), segments_path, output_dir)
+
+
+def _publish(scored: DataFrame, segments_path: str, output_dir: str) -> DataFrame:
+    rows = dashboard(scored, read_input(scored.sparkSession, segments_path, LEAD_SEGMENTS))
     write_delimited(rows, f"{output_dir}/dashboard")
     return rows
 
 
 def refresh(spark: SparkSession, leads_path: str, run_dir: str) -> DataFrame:
     """Retrain, segment anew and publish the dashboard. Starting again with the same folder skips finished stages."""
+    leads = saved_stage(spark, f"{run_dir}/contactable", lambda: contactable(read_input(spark, leads_path, LEADS)))
 
     def train_once() -> None:
         if not has_model(spark, run_dir):
-            train(spark, leads_path, run_dir)
+            save_recipe(spark, scoring.recipe(), run_dir)
+            train_from_recipe(leads, run_dir)
 
     def segment_once() -> None:
         if not is_complete(spark, f"{run_dir}/segments"):
-            leads = read_input(spark, leads_path, LEADS)
-            _segment(saved_stage(spark, f"{run_dir}/datamart", lambda: datamart(leads)), run_dir)
+            _segment(saved_stage(spark, f"{run_dir}/datamart", lambda: encode_contactable(leads)), run_dir)
 
     concurrently(spark, train_once, segment_once)
-    return publish_dashboard(spark, leads_path, f"{run_dir}/segments", run_dir, run_dir)
+    return _publish(scoring.load_scorer(spark, run_dir)(leads), f"{run_dir}/segments", run_dir)

@@ -53,12 +53,13 @@ def form_fingerprint(leads: DataFrame) -> str:
 
 def exclusions(leads: DataFrame) -> DataFrame:
     """Every id that is not contactable, with the first reason that applies and the id that it duplicates."""
-    ids = materialize(leads.selectExpr("id", f"{form_fingerprint(leads)} AS form", f"{_REFUSAL} AS refusal"))
+    forms = leads.selectExpr("id", f"{form_fingerprint(leads)} AS form", f"{_REFUSAL} AS refusal")
+    ids = materialize(forms.distinct())
     repeated = summarize(ids, ["form"], first_id="min(id)", last_id="max(id)").where("first_id < last_id")
-    judged = join_skewed(ids, repeated, "form", "left", spread_by=["id"]).selectExpr(
+    reasons = join_skewed(ids, repeated, "form", "left", spread_by=["id"]).selectExpr(
         "id", "IF(first_id < id, 'duplicate', refusal) AS reason", "IF(first_id < id, first_id, NULL) AS duplicate_of"
     )
-    return judged.where("reason IS NOT NULL").distinct()
+    return reasons.where("reason IS NOT NULL")
 
 
 def cleaner(columns: list[str] = TEXT + NUMBERS, labelled: list[str] = TEXT) -> Cleaner:
@@ -90,9 +91,14 @@ def clean_leads(leads: DataFrame) -> DataFrame:
 
 def datamart(leads: DataFrame, columns: list[str] = CATEGORIES + NUMBERS) -> DataFrame:
     """The all-numeric table: id, ``compra`` and one column per variable encoded from the given columns."""
-    stored = materialize(contactable(leads).selectExpr("id", *columns, f"IF({BOUGHT}, 1, 0) AS compra"))
+    return encode_contactable(materialize(contactable(leads).select("id", *columns, "compra")), columns)
+
+
+def encode_contactable(stored: DataFrame, columns: list[str] = CATEGORIES + NUMBERS) -> DataFrame:
+    """The datamart of a stored table of contactable leads."""
     cleaning = cleaner(columns).fit(stored)
-    return encoder(columns).fit_after(cleaning).wide_table(cleaning.transform(stored), keep=["id", "compra"])
+    clean = cleaning.transform(stored.selectExpr("id", *columns, f"IF({BOUGHT}, 1, 0) AS compra"))
+    return encoder(columns).fit_after(cleaning).wide_table(clean, keep=["id", "compra"])
 
 
 def predictors_of(table: DataFrame) -> dict[str, str]:

@@ -17,7 +17,6 @@ from tallycast.operators.stages import with_prediction
 from tallycast.plans.leads.preparation import BOUGHT, CATEGORIES, LIMITS, NUMBERS, cleaner, encoder
 from tallycast.sources.models import has_model, load_model, read_terms
 from tallycast.sources.schemas import MODEL_TERMS
-from tallycast.sources.storage import materialize
 
 # Pages per visit follows the number of visits too closely to add anything.
 PREDICTORS = [name for name in CATEGORIES + NUMBERS if name != "paginas_vistas_visita"]
@@ -76,7 +75,7 @@ def predictor_importance(leads: DataFrame, terms: DataFrame) -> DataFrame:
     A scorecard is a sum over predictors, so shuffling one is the same as shuffling what it adds.
     """
     parts = Scorecards(terms, ["lead"], PREDICTORS).with_parts(_clamped(leads))
-    examples = materialize(parts.selectExpr("id", "compra", "`lead` AS features"))
+    examples = parts.selectExpr("id", "compra", "`lead` AS features")
     places = {name: place for place, name in enumerate(PREDICTORS)}
     auc, falls = permutation_importance(examples, "id", BOUGHT, places, lambda added: added.sum(axis=1))
     ranked = [(name, auc, falls[name], rank) for rank, name in enumerate(by_falling_importance(falls))]

@@ -1,4 +1,4 @@
-"""Lead segments: finding them by k-means, and describing and judging those that are given."""
+"""Lead segments: finding them by k-means, and describing and rating those that are given."""
 
 from collections.abc import Sequence
 from dataclasses import astuple, dataclass, replace

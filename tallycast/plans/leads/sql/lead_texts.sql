@@ -14,7 +14,7 @@ WITH raw AS (
         coalesce(raw, fill) AS filled,
         if(variable IN ('ocupacion', 'ambito', 'fuente', 'ult_actividad'), coalesce(raw, fill), raw) AS partly
     FROM raw LEFT JOIN modes USING (variable)
-), judged AS (
+), flagged AS (
     SELECT *,
         50 * count(*) OVER (PARTITION BY variable, filled) < count(filled) OVER (PARTITION BY variable) AS rare,
         50 * count(*) OVER (PARTITION BY variable, partly) < count(partly) OVER (PARTITION BY variable) AS rare_shown
@@ -23,4 +23,4 @@ WITH raw AS (
 SELECT id, variable, raw, fill, filled, rare,
     if(rare, 'OTROS', filled) AS cleaned,
     if(rare_shown AND partly IS NOT NULL, 'OTROS', partly) AS shown
-FROM judged
+FROM flagged

@@ -1,4 +1,4 @@
-"""Choosing the lead classifier's penalty by cross-validation, and judging the winner on held-out leads."""
+"""Choosing the lead classifier's penalty by cross-validation, and validating the winner on held-out leads."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass

@@ -104,6 +104,12 @@ def test_permutation_importance_matches_the_mean_of_many_shuffles(planted, offse
         )
 
 
+def test_shuffled_scores_are_told_apart_where_no_unshuffled_one_lies(spark):
+    twins = spark.range(20_000).selectExpr("id", "array_repeat(double(id % 2), 2) AS features")
+    auc, falls = permutation_importance(twins, "id", "id % 2 = 1", {"major": 0, "minor": 1}, lambda x: x @ [2, 1])
+    assert auc == 1 and falls == pytest.approx({"major": 0.25, "minor": 0}, abs=0.01)
+
+
 def test_tied_scores_count_half(spark):
     rows = local_frame(spark, [(1, 0, 0.1), (2, 0, 0.5), (3, 1, 0.5), (4, 1, 0.9)], "id int, y int, p double")
     assert overall_auc(rows, "p", "y = 1") == 0.875
