@@ -40,10 +40,11 @@ def read_delimited(
     header = [_unaccented(name) for name in written]
     table.require_columns(header, path)
 
-    # Spark checks every file's header against the schema; an unnamed column shows up as the null marker.
+    # Spark checks every file's header against the schema, and reads an empty name like any other empty field.
+    unnamed = "" if '""' in first_line.value else _NO_SUCH_TEXT
     fields = spark.read.csv(
         path,
-        StructType([StructField(name or _NO_SUCH_TEXT, StringType()) for name in written]),
+        StructType([StructField(name or unnamed, StringType()) for name in written]),
         sep=separator,
         multiLine=line_breaks,
         nullValue=_NO_SUCH_TEXT,

@@ -1,6 +1,7 @@
 """Reading a folder of arriving Parquet files, and running streams over it."""
 
 import math
+import threading
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
@@ -24,6 +25,7 @@ _STATE_ON_DISK = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_STARTING = threading.Lock()
 
 
 def read_arrivals(spark: SparkSession, folder: str, table: Table, files_per_batch: int) -> DataFrame:
@@ -59,7 +61,7 @@ def run(spark: SparkSession, writers: Mapping[str, DataStreamWriter], output_dir
     """Run the named streams until they have caught up with their input or, with ``keep_running``, until stopped."""
     queries = []
     try:
-        with _unless_chosen(spark, _STATE_ON_DISK | {SHUFFLE_PARTITIONS: str(parallelism(spark))}):
+        with _STARTING, _unless_chosen(spark, _STATE_ON_DISK | {SHUFFLE_PARTITIONS: str(parallelism(spark))}):
             for name, writer in writers.items():
                 writer = writer.option("checkpointLocation", f"{output_dir}/_checkpoints/{name}")
                 queries.append((writer if keep_running else writer.trigger(availableNow=True)).start())

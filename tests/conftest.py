@@ -1,4 +1,6 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 from pathlib import Path
 
 import pytest
@@ -43,6 +45,19 @@ def data_dir(request) -> str:
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(scope="module")
+def result_of(spark, request):
+    """Look up the result of a query on a folder. On small tables a query mostly waits, so several run at a time."""
+    selected = [item.callspec.params["query"] for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(4) as pool:
+
+        @cache
+        def start_all(folder: str) -> dict:
+            return {query: pool.submit(lambda each: each(spark, folder).toArrow(), query) for query in set(selected)}
+
+        yield lambda query, folder: start_all(folder)[query].result()
+
+
 @pytest.fixture
 def settings(spark):
     """Change session settings for one test."""

@@ -58,9 +58,9 @@ def final_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
-def assert_same_rows(actual: DataFrame, expected: pa.Table, tolerance: float = 1e-9) -> None:
+def assert_same_rows(actual: DataFrame | pa.Table, expected: pa.Table, tolerance: float = 1e-9) -> None:
     """The same columns, types and rows in any order. Doubles may differ in their last digits."""
-    found = actual.toArrow()
+    found = actual.toArrow() if isinstance(actual, DataFrame) else actual
     assert [(field.name, _kind(field.type)) for field in found.schema] == [
         (field.name, _kind(field.type)) for field in expected.schema
     ]
