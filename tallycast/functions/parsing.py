@@ -4,7 +4,7 @@ import re
 from collections.abc import Sequence
 
 from tallycast.functions.numeric import finite
-from tallycast.functions.sql import literal
+from tallycast.functions.sql import let, literal
 
 # The case-sensitive spellings of a missing value in spreadsheet and dataframe exports.
 MISSING_TOKENS = (
@@ -55,11 +55,10 @@ def typed(text: str, kind: str) -> str:
 
 def _whole_number(text: str) -> str:
     """A decimal such as 4.0 or 1e3 is whole if rounding it leaves its significant digits as they are."""
-    nearest = f"try_cast({text} AS decimal(38, 0))"
     written = f"trim(BOTH '0' FROM regexp_replace({text}, '[eE].*|[^0-9]', ''))"
-    kept = f"trim(BOTH '-0' FROM string({nearest}))"
+    if_whole = f"IF({written} = trim(BOTH '-0' FROM string(nearest)), try_cast(nearest AS bigint), NULL)"
     return f"""CASE WHEN {text} RLIKE {_DIGITS} THEN try_cast({text} AS bigint)
         WHEN {text} NOT RLIKE {_DECIMAL} THEN NULL
         WHEN {text} RLIKE {_ZERO} THEN 0L
-        WHEN abs(double({text})) NOT BETWEEN 1 AND 1e19 THEN NULL
-        WHEN {written} = {kept} THEN try_cast({nearest} AS bigint) END"""
+        WHEN abs(double({text})) BETWEEN 1 AND 1e19
+        THEN {let("nearest", f"try_cast({text} AS decimal(38, 0))", if_whole)} END"""

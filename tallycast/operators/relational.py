@@ -10,6 +10,7 @@ from pyspark.sql.types import NumericType
 from tallycast.functions.sql import aliased, array, literal, name_list, quoted
 from tallycast.session import parallelism
 
+MAX_BROADCAST_KEYS = 5_000_000
 _SALTS = 16
 
 
@@ -89,6 +90,27 @@ def join_skewed(rows: DataFrame, per_key: DataFrame, on: str, how: str, spread_b
     return salted.join(repeated, [on, "_salt"], how).drop("_salt")
 
 
+class KeyFilter:
+    """Separates the few rows of a large table that a set of keys may touch from the many that it does not.
+
+    Up to ``limit`` keys are broadcast as 64-bit hashes, which have a known size however long the keys are, so
+    the large table is not shuffled. A collision only adds a row to the touched side. More keys are joined.
+    """
+
+    def __init__(self, keys: DataFrame, limit: int = MAX_BROADCAST_KEYS):
+        self.is_broadcast = keys.count() <= limit
+        self._keys, self._match = keys, keys.columns
+        if self.is_broadcast:
+            hashed = f"xxhash64({name_list(keys.columns)})"
+            self._keys, self._match = F.broadcast(keys.selectExpr(f"{hashed} AS _key")), F.expr(f"{hashed} = _key")
+
+    def touched(self, rows: DataFrame) -> DataFrame:
+        return rows.join(self._keys, self._match, "left_semi")
+
+    def untouched(self, rows: DataFrame) -> DataFrame:
+        return rows.join(self._keys, self._match, "left_anti")
+
+
 def update_from(rows: DataFrame, updates: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
     """Overwrite the columns that ``updates`` (one row per key) has; ``flag`` marks the matched rows."""
     changed = [name for name in updates.columns if name not in keys]

@@ -44,7 +44,21 @@ def all_present(values: Iterable[str]) -> str:
     return " AND ".join(f"{value} IS NOT NULL" for value in values)
 
 
-def thin_crowded(rows: DataFrame, panel: Panel, sizes: DataFrame | None = None) -> DataFrame:
+def without_copies(rows: DataFrame, panel: Panel, sizes: DataFrame | None = None, spread: bool = False) -> DataFrame:
+    """One row per series and time, where rows that share these are copies of each other.
+
+    Copies lie side by side in the panel's window, so dropping them there needs no shuffle of its own.
+    ``spread`` keeps small partitions from being merged, for costly work per series.
+    """
+    rows = _thin_crowded(rows, panel, sizes)
+    if spread:
+        rows = rows.repartition(parallelism(rows.sparkSession), *panel.keys)
+    time = quoted(panel.order)
+    marked = rows.selectExpr("*", f"lag({time}) {panel.over()} <=> {time} AS _is_copy")
+    return marked.where("NOT _is_copy").drop("_is_copy")
+
+
+def _thin_crowded(rows: DataFrame, panel: Panel, sizes: DataFrame | None = None) -> DataFrame:
     """Merge the copies in any series that has more rows than a calendar explains, lest it crowd one task.
 
     The aggregate combines before its shuffle, and all other rows bypass it. ``sizes`` has each series' number
@@ -63,20 +77,6 @@ def thin_crowded(rows: DataFrame, panel: Panel, sizes: DataFrame | None = None)
     return thinned.selectExpr(*map(quoted, rows.columns))
 
 
-def without_copies(rows: DataFrame, panel: Panel, sizes: DataFrame | None = None, spread: bool = False) -> DataFrame:
-    """One row per series and time, where rows that share these are copies of each other.
-
-    Copies lie side by side in the panel's window, so dropping them there needs no shuffle of its own.
-    ``spread`` keeps small partitions from being merged, for costly work per series.
-    """
-    rows = thin_crowded(rows, panel, sizes)
-    if spread:
-        rows = rows.repartition(parallelism(rows.sparkSession), *panel.keys)
-    time = quoted(panel.order)
-    marked = rows.selectExpr("*", f"lag({time}) {panel.over()} <=> {time} AS _is_copy")
-    return marked.where("NOT _is_copy").drop("_is_copy")
-
-
 def rolling(rows: DataFrame, panel: Panel, column: str, statistic: Statistic, sizes: Sequence[int]) -> DataFrame:
     """Append ``<column>_<statistic's name>_<size>``, over that many rows before each one.
 

@@ -1,14 +1,15 @@
 """Choosing the lead classifier's penalty by cross-validation, and validating the winner on held-out leads."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
+import numpy as np
 from pyspark.sql import DataFrame
 
 from tallycast.operators.bounded import local_frame
 from tallycast.operators.evaluation import overall_auc
 from tallycast.operators.grid_search import cross_validate
-from tallycast.operators.logistic import LogisticModel, Penalty, coefficient_table
+from tallycast.operators.logistic import Penalty, coefficient_table, probabilities
 from tallycast.operators.splitting import exact_split
 from tallycast.plans.leads.preparation import BOUGHT, examples_of, predictors_of
 from tallycast.plans.leads.selection import REDUNDANT
@@ -35,23 +36,15 @@ def tune(datamart: DataFrame, predictors: Sequence[str] | None = None, grid: Seq
 
     trials = cross_validate(split.where("split = 'train'"), ["id"], BOUGHT, grid)
     best = min(trials, key=lambda trial: trial.rank)
-    model = LogisticModel(coefficients=best.coefficients, outputCol="scoring")
-    held_out = materialize(model.transform(split.where("split = 'validation'")).select("id", "compra", "scoring"))
+    scoring = probabilities(split["features"], np.array([best.coefficients]))[0].alias("scoring")
+    held_out = materialize(split.where("split = 'validation'").select("id", "compra", scoring))
     validation_auc = overall_auc(held_out, "scoring", BOUGHT)
 
+    rows = [
+        (*astuple(trial.penalty), trial.mean_auc, trial.std_auc, trial.rank, validation_auc if trial is best else None)
+        for trial in trials
+    ]
     results = local_frame(
-        spark,
-        [
-            (
-                each.penalty.kind,
-                each.penalty.c,
-                each.mean_auc,
-                each.std_auc,
-                each.rank,
-                validation_auc if each is best else None,
-            )
-            for each in trials
-        ],
-        "penalty string, c double, mean_auc double, std_auc double, auc_rank int, validation_auc double",
+        spark, rows, "penalty string, c double, mean_auc double, std_auc double, auc_rank int, validation_auc double"
     )
     return Tuning(results, best.penalty, coefficient_table(spark, names, best.coefficients), held_out)

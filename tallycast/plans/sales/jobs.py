@@ -149,18 +149,24 @@ def _train_without_last_days(history: DataFrame, days: int, model_dir: str) -> t
 
 def merge_corrections(spark: SparkSession, history_path: str, restatements_path: str, store_dir: str) -> DataFrame:
     """Merge restatements into the stored ``sales_history``, which the first run copies from ``history_path``."""
-    stored = SalesHistory(spark, f"{store_dir}/sales_history")
-    stored.start_from(read_input(spark, history_path, DAILY_SALES))
+    stored = stored_history(spark, history_path, store_dir)
     stored.merge(read_input(spark, restatements_path, SALES_RESTATEMENTS))
     return stored.read()
 
 
 def refresh_features(spark: SparkSession, history_path: str, restatements_path: str, store_dir: str) -> DataFrame:
     """Merge restatements into the stored history, and bring the stored ``features`` up to date with it."""
-    features = FeatureStore(spark, store_dir)
+    history, features = stored_history(spark, history_path, store_dir), FeatureStore(spark, store_dir)
     if not features.exists():
-        stored = SalesHistory(spark, f"{store_dir}/sales_history")
-        stored.start_from(read_input(spark, history_path, DAILY_SALES))
-        features.build(stored.read())
-    merged = merge_corrections(spark, history_path, restatements_path, store_dir)
-    return features.refresh(merged, read_input(spark, restatements_path, SALES_RESTATEMENTS))
+        features.build(history.read())
+    restatements = read_input(spark, restatements_path, SALES_RESTATEMENTS)
+    history.merge(restatements)
+    return features.refresh(history.read(), restatements)
+
+
+def stored_history(spark: SparkSession, history_path: str, store_dir: str) -> SalesHistory:
+    """The folder's history, copied from ``history_path`` if it has none yet."""
+    history = SalesHistory(spark, f"{store_dir}/sales_history")
+    if not history.exists():
+        history.start_from(read_input(spark, history_path, DAILY_SALES))
+    return history

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from tallycast.operators.information import neighbour_information
 from tallycast.operators.timeseries import from_numpy, median, rolling
 from tallycast.plans.sales import encoders, forecasting, history, jobs, training
-from tallycast.plans.sales.corrections import FeatureStore, restated
 from tallycast.plans.sales.history import DAY_KEY, PANEL, SERIES
 from tallycast.sources.ingest import ingest_sales
 from tallycast.sources.schemas import CSV_RECORDS, DAILY_SALES, FORECAST_INPUT, SALES_RESTATEMENTS, SERIES_TERMS
@@ -108,10 +107,8 @@ def sales_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_features_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored feature rows that the corrections add, remove or change."""
-    sales, restatements = read_table(spark, data_dir, DAILY_SALES), read_table(spark, data_dir, SALES_RESTATEMENTS)
-    store = FeatureStore(spark, scratch_path(spark, "sales-features"))
-    store.build(sales)
-    changes = store.refresh(restated(sales, restatements), restatements)
+    paths = table_path(data_dir, DAILY_SALES), table_path(data_dir, SALES_RESTATEMENTS)
+    changes = jobs.refresh_features(spark, *paths, scratch_path(spark, "sales-features"))
     return changes.select(*DAY_KEY, "outcome", "sales", "sales_lag_1", "sales_mean_15", "sell_price_lag_1")
 
 

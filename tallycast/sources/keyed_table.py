@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
-from tallycast.operators.relational import first_per_group
+from tallycast.operators.relational import MAX_BROADCAST_KEYS, KeyFilter, first_per_group
 from tallycast.sources.storage import is_complete, list_folder
 
 log = logging.getLogger(__name__)
@@ -38,12 +38,14 @@ class KeyedTable:
         keys: Sequence[str],
         resolve: Callable[[DataFrame], DataFrame] | None = None,
         max_changes: int = 16,
+        max_broadcast: int = MAX_BROADCAST_KEYS,
     ):
         self.spark = spark
         self.path = path
         self.keys = list(keys)
         self._resolve = resolve or (lambda versions: first_per_group(versions, keys, f"{VERSION} DESC"))
         self._max_changes = max_changes
+        self._max_broadcast = max_broadcast
         self._schema: StructType | None = None
 
     def exists(self) -> bool:
@@ -51,7 +53,7 @@ class KeyedTable:
         return bool(self._live_folders())
 
     def read(self) -> DataFrame:
-        """The current rows. Snapshot rows whose key never changed pass through untouched."""
+        """The current rows. The snapshot is shuffled only if more than ``max_broadcast`` rows came after it."""
         folders = self._live_folders()
         if not folders:
             raise FileNotFoundError(f"no table at {self.path}")
@@ -62,9 +64,10 @@ class KeyedTable:
         reader = self.spark.read.schema(StructType([*self._schema, StructField(REMOVED, BooleanType())]))
         base, *later = [reader.parquet(folder).withColumn(VERSION, F.lit(n)) for n, folder in enumerate(folders)]
         changes = reduce(DataFrame.unionByName, later)
-        versions = base.join(changes, self.keys, "left_semi").unionByName(changes)
-        winners = self._resolve(versions).where(f"{REMOVED} IS NOT TRUE").drop(VERSION, REMOVED)
-        return snapshot.join(changes, self.keys, "left_anti").unionByName(winners).to(snapshot.schema)
+        changed = KeyFilter(changes.select(*self.keys), self._max_broadcast)
+        versions = (changed.touched(base) if changed.is_broadcast else base).unionByName(changes)
+        current = self._resolve(versions).where(f"{REMOVED} IS NOT TRUE").drop(VERSION, REMOVED)
+        return changed.untouched(snapshot).unionByName(current) if changed.is_broadcast else current
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make the rows the whole table, and return them as written."""

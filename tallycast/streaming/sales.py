@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallycast.functions.demand import STOCK_OUT_DAYS
 from tallycast.operators.relational import summarize, top_per_group
-from tallycast.plans.sales.corrections import SalesHistory
 from tallycast.plans.sales.history import DAY_KEY, SERIES
+from tallycast.plans.sales.jobs import stored_history
 from tallycast.sources.keyed_table import KeyedTable
 from tallycast.sources.schemas import DAILY_SALES, SALES_RESTATEMENTS
 from tallycast.sources.storage import scratch_path
-from tallycast.sources.tables import read_input, table_path
+from tallycast.sources.tables import table_path
 from tallycast.streaming.arrivals import FILES_PER_BATCH, for_each_batch, read_arrivals, replay, run
 
 _LONGEST_ALERT = max(STOCK_OUT_DAYS)
@@ -24,8 +24,7 @@ def merge_arriving_corrections(
     keep_running: bool = False,
 ) -> DataFrame:
     """Merge arriving restatements into ``sales_history``, which the first run copies from ``history_path``."""
-    history = SalesHistory(spark, f"{store_dir}/sales_history")
-    history.start_from(read_input(spark, history_path, DAILY_SALES))
+    history = stored_history(spark, history_path, store_dir)
     restatements = read_arrivals(spark, input_dir, SALES_RESTATEMENTS, files_per_batch)
     run(spark, {"sales_history": for_each_batch(restatements, history.merge)}, store_dir, keep_running)
     return history.read()

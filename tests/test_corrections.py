@@ -1,7 +1,7 @@
 """Corrections give the same stored history and features in any order, and repeating a job changes nothing."""
 
 from tallycast.plans.sales import jobs
-from tallycast.plans.sales.corrections import FeatureStore, SalesHistory, restated
+from tallycast.plans.sales.corrections import FeatureStore, SalesHistory
 from tallycast.plans.sales.history import clean_sales, feature_rows
 from tallycast.sources.schemas import DAILY_SALES, FORECAST_INPUT, SALES_RESTATEMENTS, SERIES_TERMS
 from tallycast.sources.tables import read_table, table_path
@@ -17,15 +17,13 @@ def test_restatements_merge_in_any_order_and_any_number_of_times(spark, awkward_
 
 
 def test_refreshed_features_equal_features_built_anew(spark, awkward_dir, tmp_path):
-    sales, restatements = read_table(spark, awkward_dir, DAILY_SALES), read_table(
-        spark, awkward_dir, SALES_RESTATEMENTS
-    )
+    restatements = read_table(spark, awkward_dir, SALES_RESTATEMENTS)
     history_path, store_dir = table_path(awkward_dir, DAILY_SALES), f"{tmp_path}/store"
     for half in (0, 1):
         restatements.where(f"restatement_id % 2 = {half}").write.parquet(f"{tmp_path}/half{half}")
         assert not jobs.refresh_features(spark, history_path, f"{tmp_path}/half{half}", store_dir).isEmpty()
     assert jobs.refresh_features(spark, history_path, f"{tmp_path}/half0", store_dir).isEmpty()
-    anew = feature_rows(clean_sales(restated(sales, restatements)))
+    anew = feature_rows(clean_sales(spark.createDataFrame(defined_table(awkward_dir, "sales_upsert"))))
     assert tuples(FeatureStore(spark, store_dir).read()) == tuples(anew)
 
 

@@ -23,8 +23,10 @@ MISSING |= {"1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN"}
 def split(body: str, separator: str) -> list[str] | None:
     fields, state = [[]], "start"
     for char in body:
-        if state == "quoted":
-            state = "closed" if char == '"' else fields[-1].append(char) or "quoted"
+        if state == "quoted" and char == '"':
+            state = "closed"
+        elif state == "quoted":
+            fields[-1].append(char)
         elif char == separator:
             fields.append([])
             state = "start"

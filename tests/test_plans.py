@@ -48,6 +48,12 @@ def test_scoring_leads_is_one_scan_and_one_shuffle_with_refusals_pushed_down(spa
     assert "Not(EqualNullSafe(no_llamar,Yes))" in plan
 
 
+def test_uncorrected_days_are_read_back_without_a_shuffle(spark, tiny_dir, settings):
+    settings(AT_SCALE)
+    above_the_first_scan = final_plan(sales.sales_upsert(spark, tiny_dir)).split("FileScan")[0]
+    assert "LeftAnti" in above_the_first_scan and "Exchange" not in above_the_first_scan
+
+
 def test_only_the_needed_columns_are_read(spark, tiny_dir, settings):
     settings(AT_SCALE)
     plan = final_plan(sales.sales_stock_out_flags(spark, tiny_dir))

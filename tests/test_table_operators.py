@@ -69,6 +69,14 @@ def test_a_crowded_join_key_is_split_among_tasks(spark, settings, how):
     assert largest_task(joined) < 600
 
 
+@pytest.mark.parametrize("limit", [2, 3])
+def test_keys_are_broadcast_only_up_to_the_limit(spark, settings, limit):
+    settings({"spark.sql.autoBroadcastJoinThreshold": -1})
+    keys, rows = relational.KeyFilter(spark.range(3, 6), limit), spark.range(5)
+    assert (tuples(keys.touched(rows)), tuples(keys.untouched(rows))) == ([(3,), (4,)], [(0,), (1,), (2,)])
+    assert ("Broadcast" in final_plan(keys.touched(rows))) == (limit == 3)
+
+
 def test_collecting_too_much_is_an_error(spark):
     assert len(collect_bounded(spark.range(5), 5, "things")) == 5
     with pytest.raises(ValueError, match="more than 4 things"):
@@ -116,9 +124,8 @@ def test_order_statistics_are_exact_however_little_may_be_listed(spark, max_list
     ("n", "rounding", "held"), [(0, round, 0), (1, round, 0), (15, round, 4), (25, round, 8), (10, math.ceil, 3)]
 )
 def test_an_exact_split_has_its_exact_size(spark, n, rounding, held):
-    assert splitting.exact_split(
-        spark.range(n), ["id"], rounding=rounding
-    ).where("split = 'validation'").count() == held
+    split = splitting.exact_split(spark.range(n), ["id"], rounding=rounding)
+    assert split.where("split = 'validation'").count() == held
 
 
 def test_tied_draws_are_drawn_again(spark, monkeypatch):
