@@ -31,7 +31,7 @@ _GRANT = (
     r"(?:(?<!not )(?<!never )(?<!no longer )(?:licensed|released|distributed|published|available|modify it) under"
     r"(?: the terms of)?(?: the| an?)?|spdx license identifier)"
 )
-_VERSION = r"(?: version| v)? ?(\d(?:\.\d)?)"
+_VERSION = r" ?(?:version|v)? ?(\d(?:\.\d)?)"
 _GNU_VERSION = rf"(?: as published by the free software foundation)?(?: either)?{_VERSION}(?: of the license)?"
 
 # The GNU licences and the Creative Commons variants, with the ways in which notices name them.
