@@ -142,24 +142,33 @@ def _posterior(prior_rate: Column, strength: float) -> dict[str, Column]:
 def prior_strength(members: DataFrame, parent: str) -> float:
     """``alpha + beta`` of the prior, from members with ``k`` bad pages of ``n``, by the method of moments.
 
-    It is the variance within members over that between the members of one parent, from a nested analysis of
-    variance, held between 2 and 1,000. Where the data cannot tell, it is 10.
+    It is the variance within members over that between the members of one parent (Kleinman, 1973), held between
+    2 and 1,000. A member's weight levels off with its size. Where the data cannot tell, the strength is 10.
     """
+    rated = members.where("n > 0").selectExpr(parent, "n", "k / n AS rate", f"n / (n + {_UNKNOWN_PRIOR}D) AS w")
     families = summarize(
-        members.where("n > 0"), [parent], m="count(*)", n="sum(n)", k="sum(k)", fit="sum(k * k / n)", nn="sum(n * n)"
-    ).where("m > 1")
-    between, between_freedom, within, within_freedom, weight = families.selectExpr(
-        "sum(fit - k * k / n)", "sum(m - 1)", "sum(k - fit)", "sum(n - m)", "sum(n - nn / n)"
-    ).first()
-    if not between_freedom or within_freedom < 1 or between + within <= 0:
+        rated,
+        [parent],
+        size="count(*)",
+        between="sum(w * rate * rate) - pow(sum(w * rate), 2) / sum(w)",
+        of_spread="sum(w) - sum(w * w) / sum(w)",
+        of_noise="sum(w / n) - sum(w * w / n) / sum(w)",
+        within="sum(w * rate * (1 - rate))",
+        freedom="sum(w * (1 - 1 / n))",
+    ).where("size > 1")
+    between, of_spread, of_noise, within, freedom = families.select(*map(F.sum, families.columns[2:])).first()
+    if between is None or freedom < 1e-9 or between + within < 1e-9:
         return _UNKNOWN_PRIOR
-    noise = within / within_freedom
-    spread = (between - between_freedom * noise) / weight
+    noise = within / freedom
+    spread = (between - of_noise * noise) / of_spread
     return min(max(noise / spread, _WEAKEST_PRIOR), _STRONGEST_PRIOR) if spread > 0 else _STRONGEST_PRIOR
 
 
 def beta_lower_bound(alpha: Column, beta: Column, confidence: float) -> Column:
-    """The value that a beta variable exceeds with the given probability, by Paulson's cube-root approximation."""
+    """The value that a beta variable exceeds with the given probability, by Paulson's cube-root approximation.
+
+    It is about 0.01 too low for a flat distribution, and closer the more evidence there is.
+    """
     z = NormalDist().inv_cdf(confidence)
     beta = F.greatest(beta, F.lit(0.25))
     a, b = 1 / (9 * alpha), 1 / (9 * beta)
