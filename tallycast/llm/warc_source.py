@@ -16,10 +16,11 @@ from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import chain
 from typing import NamedTuple
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import datasource as ds
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -63,16 +64,24 @@ _COMPARISONS = {
 }
 
 
-def read_warc(spark: SparkSession, path: str, columns: Sequence[str] = tuple(COLUMNS), **options) -> DataFrame:
+def read_warc(
+    spark: SparkSession, path: str, columns: Sequence[str] = tuple(COLUMNS), where: Column | str = "true", **options
+) -> DataFrame:
     """The records of the ``.warc`` and ``.warc.gz`` files at or under the path. An absent header is null.
 
     A task reads about ``split_bytes`` (64 MB, or less to keep all cores busy). Small files share a task, and a large
     one is divided if it has the offsets file that the writer leaves. A folder without archives is an empty table.
+
+    Spark 4.1 keeps the predicates that it pushed last for every use of a loaded Python source. So ``where`` is
+    pushed down and later filters are not, which makes the result safe to use several times. A table from
+    ``spark.read.format("warc")`` takes all predicates, and must be loaded anew for each use.
     """
     register(spark)
     schema = ", ".join(f"`{name}` {COLUMNS.get(name, 'string')}" for name in columns)
     options = {"min_partitions": spark.sparkContext.defaultParallelism} | options
-    return spark.read.format("warc").schema(schema).options(**options).load(path)
+    records = spark.read.format("warc").schema(schema).options(**options).load(path).where(where)
+    # Always true, but the optimiser moves no predicate past one that it takes for nondeterministic.
+    return records.where("spark_partition_id() >= 0")
 
 
 def write_warc(records: DataFrame, path: str, **options) -> None:
@@ -150,14 +159,22 @@ class WarcReader(ds.DataSourceReader):
         return [ds.InputPartition(ranges) for ranges in tasks]
 
     def read(self, partition: ds.InputPartition) -> Iterator[pa.RecordBatch]:
+        for part in partition.value:
+            try:
+                yield from self._batches(part)
+            except ValueError as damage:
+                raise ValueError(f"{part.path}: {damage}") from damage
+
+    def _batches(self, part: FileRange) -> Iterator[pa.RecordBatch]:
         layout = to_arrow_schema(self._schema)
         needs_block = not _BLOCK_COLUMNS.isdisjoint(self._schema.names)
         rows, held = [], 0
-        for path, record in self._records(partition.value):
+        for record in self._records(*part):
             row = {name: record.headers.get(header) for name, header in self._headers.items()}
-            row |= {"content_length": record.unread, "headers": record.headers, "file": path, "offset": record.offset}
+            row["content_length"] = record.unread
             if not all(_holds(test, row) for test in self._filters):
                 continue
+            row |= {"headers": record.headers, "file": part.path, "offset": record.offset}
             held += 1024 + needs_block * record.unread
             rows.append(row | _decode_block(record) if needs_block else row)
             if held >= _BATCH_BYTES:
@@ -166,18 +183,14 @@ class WarcReader(ds.DataSourceReader):
         if rows:
             yield pa.RecordBatch.from_pylist(rows, layout)
 
-    def _records(self, ranges: list[FileRange]) -> Iterator[tuple[str, Record]]:
+    def _records(self, path: str, size: int, start: int, end: int) -> Iterator[Record]:
         files, _ = _file_system(self._path)
-        for path, size, start, end in ranges:
-            if (start, end) != (0, size):
-                with files.open_input_file(path + _INDEX_SUFFIX) as index:
-                    offsets = [*map(int, index.read().split()), size]
-                start, end = (offsets[bisect.bisect_left(offsets, bound)] for bound in (start, end))
-            with io.BufferedReader(files.open_input_file(path), _BUFFER_BYTES) as file:
-                try:
-                    yield from ((path, record) for record in walk_records(file, start, end))
-                except ValueError as damage:
-                    raise ValueError(f"{path}: {damage}") from damage
+        if (start, end) != (0, size):
+            with files.open_input_file(path + _INDEX_SUFFIX) as index:
+                offsets = [*map(int, index.read().split()), size]
+            start, end = (offsets[bisect.bisect_left(offsets, bound)] for bound in (start, end))
+        with io.BufferedReader(files.open_input_file(path), _BUFFER_BYTES) as file:
+            yield from walk_records(file, start, end)
 
 
 def _holds(test: ds.Filter, row: dict) -> bool | None:
@@ -276,7 +289,7 @@ def header_name(column: str) -> str:
 def _file_system(path: str) -> tuple[fs.FileSystem, str]:
     if not re.match(r"\w+:/", path):
         return fs.LocalFileSystem(), path.rstrip("/")
-    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", path.rstrip("/")))
+    return fs.FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", path.rstrip("/")), safe="/:@"))
 
 
 def _visible_files(path: str) -> dict[str, int]:

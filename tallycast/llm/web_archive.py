@@ -64,8 +64,8 @@ def restore_pages(spark: SparkSession, path: str, **options) -> DataFrame:
     """
 
     def records(kind: str, *columns: str) -> DataFrame:
-        found = read_warc(spark, path, ["record_type", "page_id", *columns], **options)
-        return found.where(F.col("record_type") == kind).withColumn("page_id", F.col("page_id").cast("bigint"))
+        found = read_warc(spark, path, ["record_type", "page_id", *columns], F.col("record_type") == kind, **options)
+        return found.withColumn("page_id", F.col("page_id").cast("bigint"))
 
     revisits = materialize(records("revisit", "target_uri", "refers_to").withColumnRenamed("refers_to", "record_id"))
     wanted = KeyFilter(materialize(revisits.select("record_id").distinct()))
