@@ -11,6 +11,7 @@ from tallycast.functions.sql import aliased, array, literal, name_list, quoted
 from tallycast.session import parallelism
 
 MAX_BROADCAST_KEYS = 5_000_000
+MAX_BROADCAST_BYTES = 64 << 20
 _SALTS = 16
 
 
@@ -74,6 +75,12 @@ def top_per_group(rows: DataFrame, by: Sequence[str], order: str, count: int, pl
     return rows.selectExpr("*", numbered).where(f"{place} <= {count}")
 
 
+def first_rows(rows: DataFrame, count: int) -> DataFrame:
+    """The first ``count`` rows in the order of the plain columns from left to right, where the keys stand."""
+    plain = [F.col(quoted(name)).asc_nulls_last() for name, kind in rows.dtypes if "<" not in kind]
+    return rows.orderBy(*plain).limit(count)
+
+
 def first_per_group(rows: DataFrame, by: Sequence[str], order: str) -> DataFrame:
     """One row per value of ``by``: the first in the SQL ``order``."""
     return top_per_group(rows, by, order, 1, "_place").drop("_place")
@@ -90,6 +97,26 @@ def join_skewed(rows: DataFrame, per_key: DataFrame, on: str, how: str, spread_b
     return salted.join(repeated, [on, "_salt"], how).drop("_salt")
 
 
+def join_smaller(rows: DataFrame, side: DataFrame, on: str, how: str = "inner") -> DataFrame:
+    """A join with a stored table that is usually small: broadcast if it is measured to be so, and else salted."""
+    if _size_in_bytes(side) <= MAX_BROADCAST_BYTES:
+        return rows.join(F.broadcast(side), on, how)
+    return join_skewed(rows, side, on, how, spread_by=[name for name, kind in rows.dtypes if "map<" not in kind])
+
+
+def _size_in_bytes(rows: DataFrame) -> int:
+    def of_value(name: str, kind: str) -> str:
+        if kind in ("string", "binary"):
+            return f"16 + coalesce(octet_length({name}), 0)"
+        if kind in ("array<double>", "array<bigint>"):
+            return f"24 + coalesce(8 * array_size({name}), 0)"
+        # Any other nested value takes at most four times the room of its JSON.
+        return f"16 + coalesce(4L * octet_length(to_json({name})), 0)" if "<" in kind else "8"
+
+    per_row = " + ".join(of_value(quoted(name), kind) for name, kind in rows.dtypes)
+    return rows.selectExpr(f"sum({per_row})").first()[0] or 0
+
+
 class KeyFilter:
     """Separates the few rows of a large table that a set of keys may touch from the many that it does not.
 

@@ -11,6 +11,7 @@ A term adds ``weight`` times a value that depends on its ``kind`` and on x, the
 Any other term, and any with a null operand or a field that is no predictor, adds nothing.
 """
 
+import math
 from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from itertools import accumulate
@@ -21,7 +22,8 @@ from pyspark.sql import functions as F
 from tallycast.functions.numeric import rescale
 from tallycast.functions.sql import aliased, array, literal, lookup, one_of, quoted, total
 from tallycast.operators.ordering import running_totals
-from tallycast.operators.relational import join_skewed, summarize
+from tallycast.operators.relational import join_smaller, summarize
+from tallycast.sources.storage import materialize
 
 MAX_INLINE_TERMS = 2_000
 
@@ -32,8 +34,8 @@ Parts = dict[tuple[str, str | None], list[str]]
 class Scorecards:
     """The named models of a table of terms.
 
-    Up to ``max_inline`` terms become one expression per model, so scoring needs no join and also works on a
-    stream. Larger scorecards stay distributed and are joined field by field.
+    Up to ``max_inline`` terms become one expression per model. Those of a larger scorecard are folded into one
+    table per field, whose size follows the model and not the rows. Batches and streams are scored alike.
     """
 
     def __init__(
@@ -61,8 +63,6 @@ class Scorecards:
         is_text = {name: kinds[name] == "string" for name in self._predictors}
         if self._inline is not None:
             joined, parts = rows, _inline_parts(self._inline, is_text)
-        elif rows.isStreaming:
-            raise ValueError("these scorecards have too many terms to score a stream; use the batch job")
         else:
             joined, parts = _joined_parts(rows, self._terms, self._models, is_text)
         results = {model: combine([total(parts[model, field]) for field in [*is_text, None]]) for model in self._models}
@@ -98,7 +98,11 @@ def _staircase(x: str, weights: Mapping[float, float]) -> str:
     """The summed weights of all thresholds that x exceeds. A branch for each would outgrow the JIT compiler."""
     thresholds = sorted(weights)
     heights = list(accumulate((weights[threshold] for threshold in thresholds), initial=0.0))
-    return f"{literal(heights)}[size(filter({literal(thresholds)}, threshold -> {x} > threshold))]"
+    return f"{literal(heights)}[{_exceeded(x, literal(thresholds))}]"
+
+
+def _exceeded(x: str, thresholds: str) -> str:
+    return f"size(filter({thresholds}, threshold -> {x} > threshold))"
 
 
 def _joined_parts(
@@ -112,34 +116,47 @@ def _joined_parts(
         if_null="sum(IF(kind IN ('const', 'missing'), weight, 0D))",
         slope=f"coalesce(sum(IF(kind = 'scaled', weight / {span}, NULL)), 0D)",
         shift=f"coalesce(sum(IF(kind = 'scaled', weight * lo / {span}, NULL)), 0D)",
+        categories="count_if(kind = 'equals')",
+        steps="count_if(kind = 'above' AND lo IS NOT NULL)",
     )
-    parts = defaultdict(list)
-    for model, field, if_null, slope, shift in folded.collect():
+    parts, looked_up = defaultdict(list), defaultdict(int)
+    for model, field, if_null, slope, shift, categories, steps in folded.collect():
         x = quoted(field) if field else "NULL"
         line = "0D" if is_text.get(field, True) else f"{literal(slope)} * {x} - {literal(shift)}"
         parts[model, field].append(f"IF({x} IS NULL, {literal(if_null)}, {line})")
+        looked_up[field] += categories if is_text.get(field) else steps
 
-    joined = rows
     for number, (field, text) in enumerate(is_text.items()):
-        weights = {f"_{model}_{number}": f"IF(model_name = {literal(model)}, weight, 0D)" for model in models}
+        if not looked_up[field]:
+            continue
+        weights = {f"_{model}_{number}": f"sum(IF(model_name = {literal(model)}, weight, 0D))" for model in models}
         own = terms.where(f"field_name = {literal(field)}")
-        values = rows.selectExpr(f"{quoted(field)} AS x")
-        table = _by_category(own, weights) if text else _by_amount(values, own, weights)
-        joined = join_skewed(joined, table.withColumnRenamed("x", field), field, "left", spread_by=rows.columns)
+        if text:
+            rows = _by_category(rows, field, own, weights)
+        else:
+            rows = _by_amount(rows, field, own, weights, looked_up[field])
         for model, column in zip(models, weights):
             parts[model, field].append(f"coalesce({column}, 0D)")
-    return joined, parts
+    return rows, parts
+
 
+def _by_category(rows: DataFrame, field: str, terms: DataFrame, weights: Mapping[str, str]) -> DataFrame:
+    matches = terms.where("kind = 'equals'").withColumnRenamed("category", field)
+    return join_smaller(rows, materialize(summarize(matches, [field], **weights)), field, "left")
 
-def _by_category(terms: DataFrame, weights: Mapping[str, str]) -> DataFrame:
-    matches = terms.where("kind = 'equals'").withColumnRenamed("category", "x")
-    return summarize(matches, ["x"], **{column: f"sum({weight})" for column, weight in weights.items()})
 
+def _by_amount(rows: DataFrame, field: str, terms: DataFrame, weights: Mapping[str, str], count: int) -> DataFrame:
+    """Cut the sorted thresholds into pages of the root of their number. An amount finds its page by the first
+    threshold of each, and there the running total of the weights that it exceeds."""
+    steps = summarize(terms.where("kind = 'above' AND lo IS NOT NULL"), ["lo"], weights=array(weights.values()))
+    amounts = {column: f"weights[{place}]" for place, column in enumerate(weights)}
+    reached = running_totals(steps, [F.asc("lo")], amounts | {"place": "1"})
+    paged = reached.selectExpr("*", f"int((place - 1) DIV {math.isqrt(count)}) + 1 AS _page")
+    pages = summarize(paged, ["_page"], steps=f"sort_array(collect_list(struct(lo, {', '.join(weights)})))")
+    pages = materialize(pages.selectExpr("_page", "steps.lo AS _thresholds", *(f"steps.{name}" for name in weights)))
+    firsts = sorted(first for (first,) in pages.selectExpr("_thresholds[0]").collect())
 
-def _by_amount(amounts: DataFrame, terms: DataFrame, weights: Mapping[str, str]) -> DataFrame:
-    """Sort the distinct amounts in among the thresholds; an amount gets the weights of those before it."""
-    thresholds = terms.where("kind = 'above' AND lo IS NOT NULL").select("lo", "term_id", "model_name", "weight")
-    points = amounts.where("x IS NOT NULL").distinct().selectExpr("x", "double(x) AS lo")
-    order = [F.asc("lo"), F.asc_nulls_first("term_id"), F.asc("x")]
-    reached = running_totals(points.unionByName(thresholds, allowMissingColumns=True), order, weights)
-    return reached.where("x IS NOT NULL").select("x", *weights)
+    x = quoted(field)
+    joined = join_smaller(rows.selectExpr("*", f"{_exceeded(x, literal(firsts))} AS _page"), pages, "_page", "left")
+    heights = {name: f"get({name}, {_exceeded(x, '_thresholds')} - 1)" for name in weights}
+    return joined.selectExpr(*map(quoted, rows.columns), *aliased(heights))
