@@ -2,7 +2,7 @@
 
 import math
 from collections import Counter, defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from fractions import Fraction
 
 from pyspark.ml import Estimator, Model
@@ -13,11 +13,19 @@ from tallycast.functions.numeric import clamp, finite
 from tallycast.functions.sql import array, literal, lookup, one_of, quoted
 from tallycast.operators.bounded import local_frame
 from tallycast.operators.quantiles import order_statistics
-from tallycast.operators.relational import derive, long_form, summarize, top_per_group
+from tallycast.operators.relational import derive, long_form, map_columns, summarize, top_per_group
 from tallycast.operators.stages import Stage, setting
 from tallycast.session import concurrently
 
 
+def without_non_finite(rows: DataFrame) -> DataFrame:
+    """Turn NaN and the infinities into null in every double column.
+
+    No filter on those columns passes this step on its way to the scan, so filter before it where that matters.
+    """
+    return map_columns(rows, [name for name, kind in rows.dtypes if kind == "double"], finite)
+
+
 def fill_missing(rows: DataFrame, fills: Mapping[str, object]) -> DataFrame:
     """Replace the nulls of each named column, and its NaN and infinities, with a constant."""
     kinds = dict(rows.dtypes)
@@ -180,15 +188,23 @@ class CleanerModel(Stage, Model):
         )
 
 
-def outliers(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = (), deviations: float = 4) -> DataFrame:
+def outliers(
+    rows: DataFrame,
+    columns: Sequence[str],
+    keep: Sequence[str] = (),
+    deviations: float = 4,
+    fill: float | None = None,
+    prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> DataFrame:
     """The values strictly more than ``deviations`` population standard deviations from their column's mean.
 
-    One row per outlying value, with the ``keep`` columns and the limits. The limits become a plain filter
-    that reaches the scan, so the second pass handles only the rows with an outlier.
+    One row per outlying value, with the ``keep`` columns and the limits. Null and non-finite values count as
+    ``fill``, or not at all. ``prepare`` may merge copies. The limits become a plain filter on the rows as they are
+    given, so on a stored table they reach the scan, and the second pass handles only the rows with an outlier.
     """
-    variables = {name: f"double({quoted(name)})" for name in columns}
+    variables = {name: f"coalesce(double({quoted(name)}), {literal(fill)})" for name in columns}
     moments = summarize(
-        long_form(rows, variables),
+        long_form(prepare(without_non_finite(rows)), variables),
         ["variable"],
         mean="avg(value)",
         reach=f"{deviations} * stddev_pop(value)",
@@ -197,12 +213,14 @@ def outliers(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = (),
     limits = {row.variable: (row.mean - row.reach, row.mean + row.reach) for row in moments.where("varies").collect()}
     beyond = [
         f"{quoted(name)} < {literal(lower)} OR {quoted(name)} > {literal(upper)}"
+        if fill is None or lower <= fill <= upper
+        else "true"
         for name, (lower, upper) in limits.items()
     ]
     bounds = {
         column: lookup("variable", {name: pair[end] for name, pair in limits.items()}, "double(NULL)")
         for end, column in enumerate(("lower_limit", "upper_limit"))
     }
-    suspects = long_form(rows.where(" OR ".join(beyond) or "false"), variables, keep)
+    suspects = long_form(prepare(without_non_finite(rows.where(" OR ".join(beyond) or "false"))), variables, keep)
     found = derive(suspects, bounds).where("value < lower_limit OR value > upper_limit")
     return found.select("variable", *keep, "value", *bounds)

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from tallycast.operators import profiling
-from tallycast.operators.cleaning import fill_missing, outliers
+from tallycast.operators.cleaning import outliers
 from tallycast.operators.correlation import absolute_correlations
 from tallycast.operators.density import density_curves
 from tallycast.operators.relational import summarize
@@ -51,13 +51,13 @@ def correlations(loans: DataFrame) -> DataFrame:
 
 def outlying_loans(loans: DataFrame) -> DataFrame:
     """The distinct loans with an amount or ratio more than four standard deviations from its mean."""
-    return outliers(loans.select(*LOAN_KEY, *SCREENED_FOR_OUTLIERS).distinct(), SCREENED_FOR_OUTLIERS, keep=LOAN_KEY)
+    screened = loans.select(*LOAN_KEY, *SCREENED_FOR_OUTLIERS)
+    return outliers(screened, SCREENED_FOR_OUTLIERS, keep=LOAN_KEY, prepare=lambda rows: rows.distinct())
 
 
 def outlying_values(loans: DataFrame) -> DataFrame:
     """How often each outlying value occurs, gaps counting as 0. A frequent one is likely a placeholder."""
-    filled = fill_missing(loans, dict.fromkeys(SCREENED_FOR_OUTLIERS, 0.0))
-    return summarize(outliers(filled, SCREENED_FOR_OUTLIERS), ["variable", "value"], n="count(*)")
+    return summarize(outliers(loans, SCREENED_FOR_OUTLIERS, fill=0.0), ["variable", "value"], n="count(*)")
 
 
 def repayment_ratios(loans: DataFrame) -> DataFrame:

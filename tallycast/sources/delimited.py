@@ -6,11 +6,16 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
+
 from tallycast.functions.parsing import MISSING_TOKENS, typed, without_missing
-from tallycast.functions.sql import aliased, quoted
+from tallycast.functions.sql import aliased, literal, quoted
 from tallycast.sources.schemas import Table
-from tallycast.sources.storage import publish
+from tallycast.sources.storage import exists, publish, write_note
+
+MISSING_SETTING = "spark.tallycast.csv.missing"
 
+_EXACT_MARKER = "_ONLY_EMPTY_IS_MISSING"
+_NOT_FINITE = literal(r"(?i)\A[+-]?(?:inf|infinity|nan)\z")
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 _INSTANT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
@@ -18,27 +23,27 @@ _INSTANT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 _NO_SUCH_TEXT = "\ufffe"
 
 
-def read_delimited(
-    spark: SparkSession,
-    path: str,
-    table: Table,
-    missing: Sequence[str] = MISSING_TOKENS,
-    line_breaks: bool = True,
-) -> DataFrame:
+def read_delimited(spark: SparkSession, path: str, table: Table, line_breaks: bool | None = None) -> DataFrame:
     """Read files that share one header as the declared table.
 
     The header tells the separator (comma or semicolon) and where each column is. Accents in names are
     ignored, as are undeclared columns such as a leading row number. Unreadable records stop the job; use
-    ``sources.ingest`` to set them aside. Pass ``line_breaks=False`` when no field holds one, so that Spark
-    can split large files among tasks.
+    ``sources.ingest`` to set them aside.
+
+    Large files are split among tasks unless a field holds ``line_breaks``, which by default a parallel look at
+    the raw lines finds out. NaN and infinity are missing, and so are the texts of ``missing_tokens``.
     """
-    first_line = spark.read.text(path).first()
+    lines = spark.read.text(path)
+    first_line = lines.first()
     if first_line is None:
         raise ValueError(f"no header in {path}")
     separator = max(",;", key=first_line.value.count)
     written = next(csv.reader([first_line.value.removeprefix("\ufeff")], delimiter=separator))
     header = [_unaccented(name) for name in written]
     table.require_columns(header, path)
+    if line_breaks is None:
+        line_breaks = not lines.where("""contains(value, '"') AND regexp_count(value, '"') % 2 = 1""").isEmpty()
+    missing = missing_tokens(spark, path)
 
     # Spark checks every file's header against the schema, and reads an empty name like any other empty field.
     unnamed = "" if '""' in first_line.value else _NO_SUCH_TEXT
@@ -60,9 +65,25 @@ def read_delimited(
     return fields.selectExpr(*aliased(texts)).selectExpr(*aliased(values))
 
 
+def missing_tokens(spark: SparkSession, path: str) -> Sequence[str]:
+    """The texts that mean missing, besides an empty field.
+
+    They are the comma-separated ones of the setting ``spark.tallycast.csv.missing``. Without it they are the usual
+    spellings, but none in a folder from ``write_delimited``, where a job title such as ``N/A`` is meant as it is.
+    """
+    if (chosen := spark.conf.get(MISSING_SETTING, None)) is not None:
+        return chosen.split(",")
+    return () if exists(spark, f"{path}/{_EXACT_MARKER}") else MISSING_TOKENS
+
+
 def write_delimited(rows: DataFrame, path: str, separator: str = ",") -> None:
     """Publish the rows as headed files, one per partition, keeping quotes, spaces and line breaks."""
-    publish(rows.sparkSession, path, rows.write.options(sep=separator, timestampFormat=_INSTANT, **_DIALECT).csv)
+
+    def write(folder: str) -> None:
+        rows.write.options(sep=separator, timestampFormat=_INSTANT, **_DIALECT).csv(folder)
+        write_note(rows.sparkSession, f"{folder}/{_EXACT_MARKER}", "")
+
+    publish(rows.sparkSession, path, write)
 
 
 def _unaccented(name: str) -> str:
@@ -74,4 +95,4 @@ def _typed_or_fail(name: str, kind: str) -> str:
     if kind in ("string", "timestamp"):
         return f"CAST({text} AS {kind})"
     failure = f"raise_error(concat('cannot read ', {text}, ' as {kind} in column {name}'))"
-    return f"IF({text} IS NULL, NULL, coalesce({typed(text, kind)}, {failure}))"
+    return f"coalesce({typed(text, kind)}, IF({text} IS NULL OR {text} RLIKE {_NOT_FINITE}, NULL, {failure}))"

@@ -4,6 +4,7 @@ import logging
 import time
 import uuid
 from collections.abc import Callable
+from contextlib import closing
 from functools import cache
 from tempfile import mkdtemp
 
@@ -39,6 +40,20 @@ def mark_complete(spark: SparkSession, path: str) -> None:
     files.createNewFile(marker)
 
 
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small text file. One that is there already is an error."""
+    files, location = _locate(spark, path)
+    with closing(files.create(location, False)) as file:
+        file.write(bytearray(text.encode()))
+
+
+def read_note(spark: SparkSession, path: str) -> str:
+    """The text of a small file."""
+    files, location = _locate(spark, path)
+    with closing(files.open(location)) as file:
+        return bytes(file.readAllBytes()).decode()
+
+
 def list_folder(spark: SparkSession, path: str) -> list[str]:
     """The sorted names in a folder; none if it is absent."""
     files, location = _locate(spark, path)

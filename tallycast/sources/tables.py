@@ -1,13 +1,16 @@
-"""Reading declared tables. NaN and infinity mean missing, and become null here for every job."""
+"""Reading declared tables. NaN and infinity mean missing, and become null here for every job.
+
+A job that filters on amounts asks for the ``raw`` numbers instead, and makes them finite after its filter.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallycast.functions.numeric import finite
 from tallycast.functions.sql import aliased
-from tallycast.operators.relational import map_columns
+from tallycast.operators.cleaning import without_non_finite
 from tallycast.sources.delimited import read_delimited
 from tallycast.sources.schemas import Table
-from tallycast.sources.storage import first_file_name
+from tallycast.sources.storage import first_file_name, materialize
 
 
 def table_path(data_dir: str, table: Table) -> str:
@@ -15,39 +18,37 @@ def table_path(data_dir: str, table: Table) -> str:
     return f"{data_dir}/{table.name}.parquet"
 
 
-def without_non_finite(rows: DataFrame) -> DataFrame:
-    """Turn NaN and the infinities into null in every double column."""
-    return map_columns(rows, [name for name, kind in rows.dtypes if kind == "double"], finite)
-
-
-def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
+def read_table(spark: SparkSession, data_dir: str, table: Table, raw: bool = False) -> DataFrame:
     """A Parquet table of a data folder, which is known to have the declared schema."""
-    return without_non_finite(spark.read.schema(table.ddl).parquet(table_path(data_dir, table)))
+    stored = spark.read.schema(table.ddl).parquet(table_path(data_dir, table))
+    return stored if raw else without_non_finite(stored)
 
 
-def read_input(spark: SparkSession, path: str, table: Table) -> DataFrame:
+def read_input(spark: SparkSession, path: str, table: Table, raw: bool = False) -> DataFrame:
     """A job's input as the declared table: headed ``.csv`` files, compressed or not, or else Parquet.
 
-    Absent columns are an error unless they are optional, and so is a fraction in a whole-number column.
+    Text files are parsed once, into a scratch table. Absent columns are an error unless they are optional, and so
+    is a fraction in a whole-number column.
     """
     name = first_file_name(spark, path)
     if not name:
         raise FileNotFoundError(f"no {table.name} input at {path}")
     if "csv" in name.lower().split(".")[-2:]:
-        return read_delimited(spark, path, table)
+        return materialize(read_delimited(spark, path, table))
     stored = spark.read.parquet(path)
     kinds = dict(stored.dtypes)
     table.require_columns(kinds, path)
     columns = {name: _as_declared(name, kinds.get(name), kind) for name, kind in table.columns.items()}
-    return stored.selectExpr(*aliased(columns))
+    declared = stored.selectExpr(*aliased(columns))
+    return declared if raw else without_non_finite(declared)
 
 
 def _as_declared(name: str, stored: str | None, declared: str) -> str:
     if stored is None:
         return f"CAST(NULL AS {declared})"
-    value = finite(name) if stored in ("double", "float") else name
     if stored == declared:
-        return value
+        return name
+    value = finite(name) if stored in ("double", "float") else name
     if declared in ("int", "bigint"):
         value = f"IF({value} % 1 <> 0, raise_error('a fraction in whole-number column {name}'), {value})"
     return f"CAST({value} AS {declared})"

@@ -10,10 +10,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from tallycast.operators.cleaning import without_non_finite
 from tallycast.session import SHUFFLE_PARTITIONS, parallelism
 from tallycast.sources.schemas import Table
 from tallycast.sources.storage import scratch_path
-from tallycast.sources.tables import table_path, without_non_finite
+from tallycast.sources.tables import table_path
 
 FILES_PER_BATCH = 1000
 REPLAY_BATCHES = 3
