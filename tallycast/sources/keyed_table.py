@@ -1,16 +1,17 @@
 """Upserts on plain Parquet: a snapshot folder plus the folders of changes written after it."""
 
+import json
 import logging
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructField, StructType
+from pyspark.sql.types import BooleanType, StructType
 
 from tallycast.operators.relational import MAX_BROADCAST_KEYS, KeyFilter, first_per_group
-from tallycast.sources.storage import is_complete, list_folder
+from tallycast.sources.storage import exists, is_complete, list_folder, mark_complete, read_note, write_note
 
 log = logging.getLogger(__name__)
 
@@ -18,6 +19,7 @@ VERSION = "_version"
 REMOVED = "_removed"
 
 _FOLDER = re.compile(r"[0-9]{9}-(snapshot|changes)")
+_CONTENTS = "contents.json"
 
 
 class KeyedTable:
@@ -25,7 +27,8 @@ class KeyedTable:
 
     An upsert writes only its own rows, so it costs the same however large the table is. Folders are never
     rewritten and count only once complete, so a stop midway leaves the previous state readable. After
-    ``max_changes`` upserts they are folded into a new snapshot.
+    ``max_changes`` upserts they are folded into a new snapshot, which holds only the partitions that they touched
+    and points to the others where they lie. ``partition`` is SQL for an integer that follows from the key.
 
     ``resolve`` reduces the stored versions of the changed keys to one row each; by default the one written
     last wins. A key has at most one version per folder, so a window over the key is small.
@@ -37,6 +40,7 @@ class KeyedTable:
         path: str,
         keys: Sequence[str],
         resolve: Callable[[DataFrame], DataFrame] | None = None,
+        partition: str | None = None,
         max_changes: int = 16,
         max_broadcast: int = MAX_BROADCAST_KEYS,
     ):
@@ -44,69 +48,115 @@ class KeyedTable:
         self.path = path
         self.keys = list(keys)
         self._resolve = resolve or (lambda versions: first_per_group(versions, keys, f"{VERSION} DESC"))
+        self._partition = partition
         self._max_changes = max_changes
         self._max_broadcast = max_broadcast
-        self._schema: StructType | None = None
 
     def exists(self) -> bool:
         """Whether a complete snapshot has been written."""
-        return bool(self._live_folders())
+        return bool(self._live())
 
-    def read(self) -> DataFrame:
-        """The current rows. The snapshot is shuffled only if more than ``max_broadcast`` rows came after it."""
-        folders = self._live_folders()
-        if not folders:
-            raise FileNotFoundError(f"no table at {self.path}")
-        self._schema = self._schema or self.spark.read.parquet(folders[0]).schema
-        snapshot = self.spark.read.schema(self._schema).parquet(folders[0])
-        if len(folders) == 1:
-            return snapshot
-        reader = self.spark.read.schema(StructType([*self._schema, StructField(REMOVED, BooleanType())]))
-        base, *later = [reader.parquet(folder).withColumn(VERSION, F.lit(n)) for n, folder in enumerate(folders)]
-        changes = reduce(DataFrame.unionByName, later)
-        changed = KeyFilter(changes.select(*self.keys), self._max_broadcast)
-        versions = (changed.touched(base) if changed.is_broadcast else base).unionByName(changes)
-        current = self._resolve(versions).where(f"{REMOVED} IS NOT TRUE").drop(VERSION, REMOVED)
-        return changed.untouched(snapshot).unionByName(current) if changed.is_broadcast else current
+    def version(self) -> int:
+        """A number that grows with every complete write."""
+        return _latest_number(self._live())
+
+    def read(self, keys: DataFrame | None = None) -> DataFrame:
+        """The current rows, or only those of the stored ``keys``, from the partitions that hold them.
+
+        The snapshot is shuffled only if more than ``max_broadcast`` rows came after it.
+        """
+        schema, parts = self._contents()
+        if keys is None:
+            return self._current(schema, parts.values())
+        needed = [parts[part] for part in self._parts_of(keys) if part in parts]
+        found = self._current(schema, needed, KeyFilter(keys, self._max_broadcast).touched)
+        return found.join(keys, self.keys, "left_semi").select(*found.columns)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make the rows the whole table, and return them as written."""
-        return self._write(rows, "snapshot")
+        self._write_snapshot(rows, untouched={})
+        return self.read()
 
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Add or replace rows, one per key, and return them as written. Repeating this changes nothing.
 
         A row whose optional ``_removed`` column is true takes its key out of the table.
         """
-        folders = self._live_folders()
-        if not folders:
+        live = self._live()
+        if not live:
             return self.replace(rows.where(f"NOT {REMOVED}").drop(REMOVED) if REMOVED in rows.columns else rows)
-        if len(folders) > self._max_changes:
-            self.replace(self.read())
-        return self._write(rows, "changes")
+        if len(live) > self._max_changes:
+            schema, parts = self._contents()
+            touched = [parts.pop(part) for part in self._parts_of(self._scan(schema, live[1:])) if part in parts]
+            self._write_snapshot(self._current(schema, touched), untouched=parts)
+        folder = f"{self.path}/{self._next_name('changes')}"
+        rows.write.parquet(folder)
+        return self.spark.read.schema(rows.schema).parquet(folder)
 
     def obsolete_folders(self) -> list[str]:
         """The folders that new reads no longer need, for the owner of the storage to expire."""
-        live = self._live_folders()
-        return [f"{self.path}/{name}" for name in self._names() if live and f"{self.path}/{name}" < live[0]]
+        live = self._live()
+        needed = {part.partition("/")[0] for part in self._contents()[1].values()} if live else set()
+        return [f"{self.path}/{name}" for name in self._names() if live and name < live[0] and name not in needed]
+
+    def _current(
+        self, schema: StructType, parts: Iterable[str], narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> DataFrame:
+        layers = [parts, *([name] for name in self._live()[1:])]
+        base, *later = [self._scan(schema, layer).withColumn(VERSION, F.lit(n)) for n, layer in enumerate(layers)]
+        if not later:
+            return narrow(base).drop(VERSION, REMOVED)
+        base, changes = narrow(base), narrow(reduce(DataFrame.unionByName, later))
+        changed = KeyFilter(changes.select(*self.keys), self._max_broadcast)
+        versions = (changed.touched(base) if changed.is_broadcast else base).unionByName(changes)
+        current = self._resolve(versions).where(f"{REMOVED} IS NOT TRUE")
+        rows = changed.untouched(base).unionByName(current) if changed.is_broadcast else current
+        return rows.drop(VERSION, REMOVED)
+
+    def _scan(self, schema: StructType, folders: Iterable[str]) -> DataFrame:
+        reader = self.spark.read.schema(StructType(list(schema)).add(REMOVED, BooleanType()))
+        return reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
+
+    def _parts_of(self, rows: DataFrame) -> list[str]:
+        return [f"part={part}" for (part,) in rows.selectExpr(self._partition or "0").distinct().collect()]
+
+    def _contents(self) -> tuple[StructType, dict[str, str]]:
+        """The schema of the latest snapshot, and the folder of each of its partitions."""
+        live = self._live()
+        if not live or not exists(self.spark, note := f"{self.path}/{live[0]}/{_CONTENTS}"):
+            raise FileNotFoundError(f"no table at {self.path}")
+        contents = json.loads(read_note(self.spark, note))
+        self._partition = contents["partition"]
+        return StructType.fromJson(contents["schema"]), contents["parts"]
+
+    def _write_snapshot(self, rows: DataFrame, untouched: dict[str, str]) -> None:
+        name = self._next_name("snapshot")
+        folder, parted = f"{self.path}/{name}", rows.selectExpr("*", f"{self._partition or 0} AS part")
+        gathered = parted.hint("rebalance", "part") if self._partition else parted
+        gathered.write.parquet(f"{folder}/rows", partitionBy="part")
+        written = {part: f"{name}/rows/{part}" for part in list_folder(self.spark, f"{folder}/rows") if "=" in part}
+        contents = {"schema": rows.schema.jsonValue(), "partition": self._partition, "parts": untouched | written}
+        write_note(self.spark, f"{folder}/{_CONTENTS}", json.dumps(contents))
+        mark_complete(self.spark, folder)
 
     def _names(self) -> list[str]:
         return [name for name in list_folder(self.spark, self.path) if _FOLDER.fullmatch(name)]
 
-    def _live_folders(self) -> list[str]:
+    def _live(self) -> list[str]:
+        """The latest complete snapshot, and the complete changes after it."""
         live = []
         for name in reversed(self._names()):
             if is_complete(self.spark, f"{self.path}/{name}"):
-                live.append(f"{self.path}/{name}")
+                live.append(name)
                 if name.endswith("snapshot"):
                     return live[::-1]
         return []
 
-    def _write(self, rows: DataFrame, kind: str) -> DataFrame:
-        latest = max((int(name.partition("-")[0]) for name in self._names()), default=0)
-        folder = f"{self.path}/{latest + 1:09d}-{kind}"
-        log.info("writing %s", folder)
-        rows.write.parquet(folder)
-        if kind == "snapshot":
-            self._schema = rows.schema
-        return self.spark.read.schema(rows.schema).parquet(folder)
+    def _next_name(self, kind: str) -> str:
+        name = f"{_latest_number(self._names()) + 1:09d}-{kind}"
+        log.info("writing %s/%s", self.path, name)
+        return name
+
+
+def _latest_number(names: Iterable[str]) -> int:
+    return max((int(name.partition("-")[0]) for name in names), default=0)

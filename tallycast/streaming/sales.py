@@ -8,11 +8,12 @@ from tallycast.plans.sales.history import DAY_KEY, SERIES
 from tallycast.plans.sales.jobs import stored_history
 from tallycast.sources.keyed_table import KeyedTable
 from tallycast.sources.schemas import DAILY_SALES, SALES_RESTATEMENTS
-from tallycast.sources.storage import scratch_path
+from tallycast.sources.storage import materialize, scratch_path
 from tallycast.sources.tables import table_path
 from tallycast.streaming.arrivals import FILES_PER_BATCH, for_each_batch, read_arrivals, replay, run
 
 _LONGEST_ALERT = max(STOCK_OUT_DAYS)
+_STORE_GROUP = "pmod(xxhash64(store_id), 64)"
 
 
 def merge_arriving_corrections(
@@ -40,14 +41,15 @@ def track_stock_outs(
     """Keep ``stock_alerts`` current: for how many of its latest days each series has sold nothing.
 
     A series' row holds its 15 latest days. Merging a report into them is a set union, so late, repeated and
-    replayed reports all come out right.
+    replayed reports all come out right. A batch looks up only its own series, in the partitions of its stores.
     """
-    alerts = KeyedTable(spark, f"{output_dir}/stock_alerts", SERIES)
+    alerts = KeyedTable(spark, f"{output_dir}/stock_alerts", SERIES, partition=_STORE_GROUP)
 
     def update(reports: DataFrame) -> None:
         latest = _latest_days(reports)
         if alerts.exists():
-            known = alerts.read().selectExpr(*SERIES, "latest_days AS known_days")
+            latest = materialize(latest)
+            known = alerts.read(latest.select(*SERIES)).selectExpr(*SERIES, "latest_days AS known_days")
             merged = "sort_array(array_union(latest_days, coalesce(known_days, latest_days)), false)"
             latest = latest.join(known, SERIES, "left").selectExpr(
                 *SERIES, f"slice({merged}, 1, {_LONGEST_ALERT}) AS merged_days", "known_days"

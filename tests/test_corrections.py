@@ -1,10 +1,20 @@
 """Corrections give the same stored history and features in any order, and repeating a job changes nothing."""
 
-from tallycast.plans.sales import jobs
+import shutil
+from collections import Counter
+from functools import reduce
+from pathlib import Path
+from unittest.mock import Mock
+
+from pyspark.sql import DataFrame
+
+from tallycast.operators.relational import derive
+from tallycast.plans.sales import corrections, jobs
 from tallycast.plans.sales.corrections import FeatureStore, SalesHistory
 from tallycast.plans.sales.history import clean_sales, feature_rows
 from tallycast.sources.schemas import DAILY_SALES, FORECAST_INPUT, SALES_RESTATEMENTS, SERIES_TERMS
 from tallycast.sources.tables import read_table, table_path
+from tallycast.streaming.sales import merge_arriving_corrections
 from tests.support import assert_same_rows, defined_table, tuples
 
 
@@ -30,3 +40,58 @@ def test_refreshed_features_equal_features_built_anew(spark, awkward_dir, tmp_pa
 def test_writing_a_forecast_back_twice_changes_nothing(spark, awkward_dir, tmp_path):
     paths = table_path(awkward_dir, FORECAST_INPUT), table_path(awkward_dir, SERIES_TERMS), str(tmp_path)
     assert tuples(jobs.write_back(spark, *paths)) == tuples(jobs.write_back(spark, *paths))
+
+
+def test_features_catch_up_with_corrections_that_other_jobs_merged(spark, awkward_dir, tmp_path):
+    restatements = read_table(spark, awkward_dir, SALES_RESTATEMENTS)
+    history_path, store_dir = table_path(awkward_dir, DAILY_SALES), f"{tmp_path}/store"
+    batches = [f"{tmp_path}/batch{number}" for number in range(4)]
+    for number, path in enumerate(batches):
+        restatements.where(f"restatement_id % 4 = {number}").write.parquet(path)
+    for copy in range(16):
+        shutil.copy(next(Path(batches[2]).glob("part-*")), f"{batches[2]}/again{copy}.parquet")
+
+    jobs.refresh_features(spark, history_path, batches[0], store_dir)
+    jobs.merge_corrections(spark, history_path, batches[1], store_dir)
+    merge_arriving_corrections(spark, history_path, batches[2], store_dir, files_per_batch=1)
+    jobs.refresh_features(spark, history_path, batches[3], store_dir)
+    assert len(list(Path(store_dir).glob("sales_history/*-snapshot"))) == 2
+    anew = feature_rows(clean_sales(spark.createDataFrame(defined_table(awkward_dir, "sales_upsert"))))
+    assert tuples(FeatureStore(spark, store_dir).read()) == tuples(anew)
+
+
+def two_steady_years(spark):
+    return spark.range(730).selectExpr(
+        *("DATE '2021-01-01' + int(id) AS date", "explode(array('north', 'south')) AS store_id", "'x' AS item_id"),
+        *("'' AS event_name_1", "1 AS month", "1 AS wday", "'' AS weekday", "2D AS sell_price", "id AS sales"),
+    )
+
+
+def restated(days, date: str, number: int):
+    changes = {"sales": f"{5000 + number}L", "restatement_id": f"{number}L", "received_at": f"timestamp({number})"}
+    return derive(days.where(f"store_id = 'north' AND date = '{date}'"), changes)
+
+
+def test_one_corrected_day_has_only_itself_and_the_next_fifteen_derived_again(spark, tmp_path, monkeypatch):
+    history, features = SalesHistory(spark, f"{tmp_path}/history"), FeatureStore(spark, str(tmp_path))
+    history.start_from(two_steady_years(spark))
+    features.build(history)
+    history.merge(restated(two_steady_years(spark), "2021-06-25", 1))
+    monkeypatch.setattr(corrections, "_differences", compare := Mock(wraps=corrections._differences))
+    assert features.refresh(history).count() == 16
+    old, new = compare.call_args.args
+    assert old.count() == new.count() == 16
+    months_read = {Path(file).parent.name for file in old.inputFiles() if "/features/" in file}
+    assert months_read == {"part=202106", "part=202107"}
+
+
+def test_forty_batches_never_rewrite_a_month_that_they_do_not_touch(spark, tmp_path):
+    days = two_steady_years(spark)
+    days.write.parquet(f"{tmp_path}/history")
+    every = reduce(DataFrame.union, (restated(days, f"2022-{11 + n % 2}-{1 + n // 2:02}", n) for n in range(40)))
+    every.coalesce(1).write.option("maxRecordsPerFile", 1).parquet(f"{tmp_path}/in")
+    merged = merge_arriving_corrections(spark, f"{tmp_path}/history", f"{tmp_path}/in", str(tmp_path), 1)
+    assert merged.count() == 1460 and merged.where("sales >= 5000").count() == 40
+    written = Counter(part.name for part in tmp_path.glob("sales_history/*-snapshot/rows/part=*"))
+    assert [written.pop(part) for part in ("part=202211", "part=202212")] == [3, 3]
+    assert list(written.values()) == [1] * 22
