@@ -3,13 +3,10 @@
 MLlib spreads one model over the cluster; a forecast needs millions of models of a thousand rows each.
 """
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 
-_FEW_VALUES = 7
-
 TREES_TYPE = "array<struct<inputs: array<int>, thresholds: array<double>, leaves: array<double>>>"
 
 
@@ -21,12 +18,12 @@ class TreeSettings:
     n_trees: int = 40
     depth: int = 2
     min_leaf: int = 10
-    cuts: int = 3
+    max_bins: int = 255
 
 
 @dataclass(frozen=True)
 class Fit:
-    """Each ensemble's predictions for all rows, and the last ensemble in the form in which it is stored."""
+    """The predictions for all rows, and the ensemble in the form in which it is stored."""
 
     predictions: np.ndarray
     baseline: float
@@ -40,63 +37,77 @@ def ensemble_value(baseline: str, trees: str, depth: str, inputs: str) -> str:
     return f"aggregate({trees}, {baseline}, (so_far, tree) -> so_far + tree.leaves[{leaf}])"
 
 
-def fit_on_prefixes(
-    features: np.ndarray, usable: np.ndarray, target: np.ndarray, sizes: Sequence[int], settings: TreeSettings
-) -> Fit:
-    """Fit, on squared error and the ``usable`` columns, one ensemble on the first rows for each of ``sizes``.
+def fit_trees(features: np.ndarray, usable: np.ndarray, target: np.ndarray, settings: TreeSettings) -> Fit:
+    """Fit on squared error, on the ``usable`` columns of as many leading rows as there are targets.
 
-    The validation folds and the final model grow side by side, so that one matrix product per tree level
-    scores every candidate split of them all.
+    The rows after those are only predicted, and have no say in the thresholds either.
     """
-    inputs, thresholds = _candidate_splits(features, usable, settings.cuts)
-    goes_right = np.ascontiguousarray((features[:, inputs] > thresholds).T)
-    splits = goes_right.astype(np.float32)
-    fits, every_row = np.arange(len(sizes))[:, None], np.arange(len(target))
-    trains = (every_row < np.array(sizes)[:, None]).astype(np.float32)
-    baselines = trains @ target / sizes
-    predictions = np.repeat(baselines[:, None], len(target), axis=1)
-    leaf_count = 2**settings.depth
-
+    n = len(target)
+    bins = _Bins(features[:n], usable, settings.max_bins)
+    every_row, predictions = np.arange(len(features)), np.full(len(features), target.mean())
     trees = []
     for _ in range(settings.n_trees):
-        residuals = (target - predictions) * trains
-        weights = np.stack([trains, residuals.astype(np.float32)])[:, :, None]
-        node = np.zeros(trains.shape, dtype=int)
-        right, chosen = _sums_to_the_right(weights, splits), []
+        residuals = target - predictions[:n]
+        node, chosen = np.zeros(len(features), int), []
+        right = bins.at_root(residuals)
         for level in range(settings.depth):
             if level:
-                odd = _sums_to_the_right(weights * (node[:, None] == np.arange(1, 2**level, 2)[:, None]), splits)
-                right = np.stack([right - odd, odd], axis=3).reshape(2, len(sizes), 2**level, -1)
+                right = bins.at_children(right, node[:n], residuals)
             best = _best_splits(right, settings.min_leaf)
-            node = 2 * node + goes_right.take(best.take(fits * 2**level + node) * len(target) + every_row)
-            chosen.extend(best[-1])
-        slots = (fits * leaf_count + node).ravel()
-        rows, sums = (np.bincount(slots, part.ravel(), len(sizes) * leaf_count) for part in (trains, residuals))
+            node = 2 * node + (features[every_row, bins.inputs[best][node]] > bins.thresholds[best][node])
+            chosen.extend(best)
+        rows, sums = (np.bincount(node[:n], weights, 2**settings.depth) for weights in (None, residuals))
         leaves = settings.learning_rate * sums / np.maximum(rows, 1)
-        predictions += leaves[slots].reshape(predictions.shape)
-        trees.append({"inputs": inputs[chosen], "thresholds": thresholds[chosen], "leaves": leaves[-leaf_count:]})
-    return Fit(predictions, float(baselines[-1]), trees)
+        predictions += leaves[node]
+        trees.append({"inputs": bins.inputs[chosen], "thresholds": bins.thresholds[chosen], "leaves": leaves})
+    return Fit(predictions, float(target.mean()), trees)
 
 
-def _candidate_splits(features: np.ndarray, usable: np.ndarray, cuts: int) -> tuple[np.ndarray, np.ndarray]:
-    """Columns and thresholds, after a first split that sends every row right.
+class _Bins:
+    """The bins of all columns on one axis. Each stands for the split at its lower edge.
 
-    A column is cut at its minimum and its quantiles, or at every value if it has as few as the days of the week.
+    A column gets a bin per value, or else per quantile. Its first bin has no edge and sends every row right.
     """
-    ascending = np.sort(features[:, usable], axis=0)
-    values = ascending[:-1]
-    steps_up = values < ascending[1:]
-    quantiles = ascending[np.arange(cuts + 1) * len(features) // (cuts + 1)]
-    chosen = steps_up & ((steps_up.sum(axis=0) < _FEW_VALUES) | (values == quantiles[:, None]).any(axis=0))
-    return np.append(usable[0], usable[chosen.nonzero()[1]]).astype(np.int32), np.append(-np.inf, values[chosen])
-
 
-def _sums_to_the_right(weights: np.ndarray, splits: np.ndarray) -> np.ndarray:
-    return (weights.reshape(-1, weights.shape[-1]) @ splits.T).reshape(*weights.shape[:-1], -1)
+    def __init__(self, features: np.ndarray, usable: np.ndarray, max_bins: int):
+        order = np.argsort(features[:, usable].T)
+        ascending = features[order, usable[:, None]]
+        steps_up = np.diff(ascending, prepend=-np.inf) > 0
+        quantile = np.maximum.accumulate(steps_up * np.arange(len(features)), axis=1) * max_bins // len(features)
+        opens = np.where(steps_up.sum(axis=1, keepdims=True) <= max_bins, steps_up, np.diff(quantile, prepend=-1) > 0)
+        column, place = opens.nonzero()
+        below, above = ascending[column, place - 1], ascending[column, place]
+        self.inputs = usable[column].astype(np.int32)
+        self.thresholds = np.where(place > 0, np.minimum(below / 2 + above / 2, np.nextafter(above, below)), -np.inf)
+        self._of_rows = np.empty(order.T.shape, np.intp)
+        np.put_along_axis(self._of_rows, order.T, opens.cumsum().reshape(opens.shape).T - 1, axis=0)
+        self._column_ends = np.searchsorted(column, column, "right") - 1
+        self._root_rows = self._to_the_right(self._of_rows, None, 1)
+
+    def at_root(self, residuals: np.ndarray) -> np.ndarray:
+        """The rows and the summed residuals to the right of each split, as ``(2, node, split)``."""
+        return np.stack([self._root_rows, self._to_the_right(self._of_rows, residuals, 1)])
+
+    def at_children(self, parents: np.ndarray, node: np.ndarray, residuals: np.ndarray) -> np.ndarray:
+        """The same one level down. The smaller child is counted, and the larger one is what remains."""
+        pairs = np.arange(parents.shape[1])
+        smaller = np.bincount(node, minlength=2 * len(pairs)).reshape(-1, 2).argmin(axis=1)
+        rows = np.flatnonzero(node % 2 == smaller[node // 2])
+        slots = self._of_rows[rows] + (node[rows] // 2 * len(self.inputs))[:, None]
+        counted = np.stack([self._to_the_right(slots, weights, len(pairs)) for weights in (None, residuals[rows])])
+        children = np.empty((2, 2 * len(pairs), len(self.inputs)))
+        children[:, 2 * pairs + smaller], children[:, 2 * pairs + 1 - smaller] = counted, parents - counted
+        return children
+
+    def _to_the_right(self, slots: np.ndarray, weights: np.ndarray | None, nodes: int) -> np.ndarray:
+        per_slot = None if weights is None else weights.repeat(slots.shape[1])
+        in_bin = np.bincount(slots.ravel(), per_slot, nodes * len(self.inputs)).reshape(nodes, -1)
+        running = in_bin.cumsum(axis=1)
+        return running.take(self._column_ends, axis=1) - running + in_bin
 
 
 def _best_splits(right: np.ndarray, min_leaf: int) -> np.ndarray:
-    """Per ensemble and node, the split that lowers the squared error most; the first one if none is allowed."""
+    """Per node, the split that lowers the squared error most; the first one if none is allowed."""
     left = right[..., :1] - right
     gain = right[1] ** 2 / np.maximum(right[0], 1) + left[1] ** 2 / np.maximum(left[0], 1)
     return (gain * (np.minimum(right[0], left[0]) >= min_leaf)).argmax(axis=-1)

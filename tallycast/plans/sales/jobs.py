@@ -1,14 +1,12 @@
 """The retail jobs, from input locations to output folders. Inputs are Parquet or headed delimited files."""
 
 import datetime
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallycast.functions.sql import literal
 from tallycast.operators.evaluation import absolute_error
 from tallycast.operators.relational import summarize
-from tallycast.operators.small_trees import TreeSettings
 from tallycast.plans.sales import forecasting
 from tallycast.plans.sales.corrections import FeatureStore, SalesHistory
 from tallycast.plans.sales.forecasting import HORIZON, SeriesModels
@@ -21,7 +19,7 @@ from tallycast.plans.sales.history import (
     feature_rows,
     price_summary,
 )
-from tallycast.plans.sales.training import train_models
+from tallycast.plans.sales.training import ModelSearch, train_models
 from tallycast.session import concurrently
 from tallycast.sources.keyed_table import REMOVED, KeyedTable
 from tallycast.sources.models import read_terms
@@ -43,18 +41,15 @@ def load_models(spark: SparkSession, model_path: str) -> SeriesModels:
     return forecasting.rule_models(read_terms(spark, model_path, SERIES_TERMS))
 
 
-def train(
-    spark: SparkSession, history_path: str, model_dir: str, learning_rates: Sequence[float] = (0.1,)
-) -> DataFrame:
-    """Train and store a model for every series of the history, with the best of the learning rates.
+def train(spark: SparkSession, history_path: str, model_dir: str, search: ModelSearch = ModelSearch()) -> DataFrame:
+    """Train and store a model for every series of the history, with the best of the settings tried for it.
 
     Stored models of other series stay. Series that are too short are listed in ``skipped_series``.
     """
     history = read_input(spark, history_path, DAILY_SALES)
-    candidates = [TreeSettings(learning_rate=rate) for rate in sorted(learning_rates)]
     summary = materialize(price_summary(history))
     features = feature_rows(clean_sales(history, summary, spread=True))
-    trained = model_store(spark, model_dir).upsert(train_models(features, candidates))
+    trained = model_store(spark, model_dir).upsert(train_models(features, search))
     write_table(summary.select(*SERIES).distinct().join(trained, SERIES, "left_anti"), f"{model_dir}/skipped_series")
     return trained
 
@@ -74,10 +69,12 @@ def forecast(
     return write_table(predicted, f"{output_dir}/forecast")
 
 
-def refresh(spark: SparkSession, history_path: str, input_path: str, run_dir: str) -> DataFrame:
+def refresh(
+    spark: SparkSession, history_path: str, input_path: str, run_dir: str, search: ModelSearch = ModelSearch()
+) -> DataFrame:
     """Retrain every series, then forecast. Starting again with the same folder reuses the stored models."""
     if not model_store(spark, run_dir).exists():
-        train(spark, history_path, run_dir)
+        train(spark, history_path, run_dir, search)
     return forecast(spark, input_path, run_dir, run_dir)
 
 
@@ -101,14 +98,16 @@ def write_back(
     return table.read()
 
 
-def evaluate(spark: SparkSession, history_path: str, output_dir: str, days: int = HORIZON) -> DataFrame:
+def evaluate(
+    spark: SparkSession, history_path: str, output_dir: str, days: int = HORIZON, search: ModelSearch = ModelSearch()
+) -> DataFrame:
     """Train on all but the last days of the history, and forecast each of those one day ahead.
 
     Writes the models, the ``predictions`` beside the actual and the previous day's sales, and ``errors`` for
     the first of the days and for all.
     """
     history = read_input(spark, history_path, DAILY_SALES)
-    first, summary = _train_without_last_days(history, days, output_dir)
+    first, summary = _train_without_last_days(history, days, output_dir, search)
     features = feature_rows(clean_recent_sales(history, first, summary)).where(f"date >= {literal(first)}")
     predicted = forecasting.one_day_ahead(features, load_models(spark, output_dir))
     compared = write_table(
@@ -126,24 +125,28 @@ def evaluate(spark: SparkSession, history_path: str, output_dir: str, days: int
     return compared
 
 
-def evaluate_horizon(spark: SparkSession, history_path: str, output_dir: str, horizon: int = HORIZON) -> DataFrame:
+def evaluate_horizon(
+    spark: SparkSession, history_path: str, output_dir: str, horizon: int = HORIZON, search: ModelSearch = ModelSearch()
+) -> DataFrame:
     """Train on all but the last days of the history, and forecast them all at once, as production would.
 
     Writes the models and ``horizon_errors``: the mean absolute error overall and by store, item and date.
     """
     history = read_input(spark, history_path, DAILY_SALES)
-    _train_without_last_days(history, horizon, output_dir)
+    _train_without_last_days(history, horizon, output_dir, search)
     predicted = forecasting.replay(history, load_models(spark, output_dir), folds=1, horizon=horizon)
     return write_table(forecasting.error_breakdown(predicted), f"{output_dir}/horizon_errors")
 
 
-def _train_without_last_days(history: DataFrame, days: int, model_dir: str) -> tuple[datetime.date | None, DataFrame]:
+def _train_without_last_days(
+    history: DataFrame, days: int, model_dir: str, search: ModelSearch
+) -> tuple[datetime.date | None, DataFrame]:
     """Store the models, and return the first of the days left out with the history's price summary."""
     spark = history.sparkSession
     dates, summary = concurrently(spark, lambda: edge_dates(history, days), lambda: materialize(price_summary(history)))
     first = min(dates, default=None)
     earlier = clean_sales(history.where(f"date < {literal(first)}"), summary, spread=True)
-    model_store(spark, model_dir).replace(train_models(feature_rows(earlier)))
+    model_store(spark, model_dir).replace(train_models(feature_rows(earlier), search))
     return first, summary
 
 
@@ -158,10 +161,9 @@ def refresh_features(spark: SparkSession, history_path: str, restatements_path:
     """Merge restatements into the stored history, and bring the stored ``features`` up to date with it."""
     history, features = stored_history(spark, history_path, store_dir), FeatureStore(spark, store_dir)
     if not features.exists():
-        features.build(history.read())
-    restatements = read_input(spark, restatements_path, SALES_RESTATEMENTS)
-    history.merge(restatements)
-    return features.refresh(history.read(), restatements)
+        features.build(history)
+    history.merge(read_input(spark, restatements_path, SALES_RESTATEMENTS))
+    return features.refresh(history)
 
 
 def stored_history(spark: SparkSession, history_path: str, store_dir: str) -> SalesHistory:

@@ -21,6 +21,11 @@ def _rules(spark: SparkSession, data_dir: str) -> forecasting.SeriesModels:
     return jobs.load_models(spark, table_path(data_dir, SERIES_TERMS))
 
 
+def _searched(spark: SparkSession, data_dir: str, search: training.ModelSearch) -> DataFrame:
+    model_dir = scratch_path(spark, "forecast-models")
+    return training.search_results(jobs.train(spark, table_path(data_dir, DAILY_SALES), model_dir, search))
+
+
 def sales_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw sales record as loaded: typed, or with the reason why it was set aside."""
     return ingest_sales(spark, table_path(data_dir, CSV_RECORDS), scratch_path(spark, "sales-ingest"))
@@ -120,9 +125,23 @@ def forecast_train(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_model_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The validation error of two learning rates for every series, and which one was stored."""
-    model_dir = scratch_path(spark, "forecast-models")
-    trained = jobs.train(spark, table_path(data_dir, DAILY_SALES), model_dir, learning_rates=(0.1, 0.3))
-    return training.search_results(trained).select(*SERIES, "learning_rate", "cv_mae", "naive_mae", "is_best")
+    tried = _searched(spark, data_dir, training.ModelSearch(learning_rates=(0.1, 0.3)))
+    return tried.select(*SERIES, "learning_rate", "cv_mae", "naive_mae", "is_best")
+
+
+def forecast_random_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The errors of three random choices of rate, depth, rounds and features per series, and which one was stored."""
+    search = training.ModelSearch(
+        learning_rates=(0.1, 0.3),
+        rounds=(25, 50, 100),
+        depths=(2, 3, 4),
+        min_leaves=(20,),
+        kept_features=(40, 80),
+        draws=3,
+    )
+    settings = "learning_rate", "depth AS max_depth", "n_trees AS n_rounds", "n_selected"
+    errors = "cv_mae", "naive_mae", "train_mae"
+    return _searched(spark, data_dir, search).selectExpr(*SERIES, "draw", *settings, *errors, "is_best")
 
 
 def forecast_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,16 +1,19 @@
 """Per-series models: they beat the naive forecast, never see the future, and forecast alike wherever they run."""
 
+from dataclasses import replace
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
 
 from tallycast.operators.relational import derive
-from tallycast.operators.small_trees import TreeSettings
 from tallycast.plans.sales import encoders, forecasting, jobs, queries, training
 from tallycast.plans.sales.history import DAY_KEY, SERIES, clean_recent_sales, clean_sales, edge_dates, feature_rows
+from tallycast.plans.sales.training import ModelSearch
 from tallycast.sources.delimited import write_delimited
 from tallycast.sources.schemas import DAILY_SALES, FORECAST_INPUT
+from tallycast.sources.storage import materialize
 from tallycast.sources.tables import read_table, table_path
 from tests.support import defined, forbid, frame, tuples
 
@@ -116,10 +119,61 @@ def test_the_search_stores_the_best_candidate(spark, data_dir):
     assert results.index[results["is_best"]].tolist() == results.groupby(SERIES)["cv_mae"].idxmin().tolist()
 
 
-def test_sampled_candidates_come_from_the_grid_without_repeats():
-    sampled = training.sample_candidates({"depth": [1, 2, 3], "n_trees": [10, 20]}, count=4)
-    assert len(set(sampled)) == 4
-    assert set(sampled) <= {TreeSettings(depth=depth, n_trees=trees) for depth in (1, 2, 3) for trees in (10, 20)}
+def test_each_series_draws_its_own_candidates_and_its_winner_forecasts(spark, tiny_dir, tmp_path):
+    search = ModelSearch(rounds=(5, 10), depths=(1, 2, 3), kept_features=(10, 80), draws=3)
+    models = jobs.train(spark, table_path(tiny_dir, DAILY_SALES), str(tmp_path), search)
+    tried = frame(training.search_results(models), [*SERIES, "draw"])
+    draws = tried[["n_trees", "depth", "n_selected"]].apply(tuple, axis=1).groupby(SERIES).agg(frozenset)
+    assert (draws.map(len) == 3).all() and draws.nunique() > len(draws) / 2
+    assert tried.index[tried["is_best"]].tolist() == tried.groupby(SERIES)["cv_mae"].idxmin().tolist()
+    stored, winners = frame(models, SERIES), tried[tried["is_best"]].droplevel("draw")
+    assert stored["depth"].equals(winners["depth"]) and (stored["trees"].map(len) == winners["n_trees"]).all()
+    assert not jobs.forecast(spark, table_path(tiny_dir, FORECAST_INPUT), str(tmp_path), str(tmp_path)).isEmpty()
+
+
+def test_the_random_search_covers_every_series_and_reruns_agree(spark, awkward_dir):
+    first, second = (frame(queries.forecast_random_search(spark, awkward_dir), [*SERIES, "draw"]) for _ in range(2))
+    assert first.index.tolist() == [(*series, draw) for series in naive_errors(awkward_dir).index for draw in range(3)]
+    assert first.equals(second) and first.notna().all(axis=None)
+
+
+def growing_features(spark, changed_from: int = 700):
+    """Four made-up series whose mean grows from 5 to 200, with other sales, prices and events from one day on."""
+    day = np.tile(np.arange(700), 4)
+    later, sales = day >= changed_from, np.random.default_rng(0).poisson(5 + 195 * day / 699)
+    sales = np.where(later, day % 9, sales)
+    days = pa.table({"day": day, "store": np.arange(4).repeat(700), "later": later, "sales": sales})
+    history = spark.createDataFrame(days).selectExpr(
+        *("DATE '2021-01-01' + int(day) AS date", "string(store) AS store_id", "'x' AS item_id"),
+        *("IF(later, 'Fair', NULL) AS event_name_1", "month(date) AS month", "dayofweek(date) AS wday"),
+        *("dayname(date) AS weekday", "IF(later, 9D, 2D) AS sell_price", "sales"),
+    )
+    return feature_rows(clean_sales(history))
+
+
+def test_the_default_model_follows_a_growing_series_better_than_the_naive_forecast(spark):
+    models = frame(training.train_models(growing_features(spark)))
+    assert models["cv_mae"].sum() < 0.9 * models["naive_mae"].sum() and (models["cv_mae"] < models["naive_mae"]).all()
+
+
+@pytest.mark.parametrize("kept_folds", [1, 4])
+def test_no_row_after_a_test_block_moves_its_forecasts(spark, kept_folds):
+    original, altered = (
+        np.stack(frame(training.train_models(growing_features(spark, day)), SERIES)["cv_predictions"])
+        for day in (700, 660 + 8 * kept_folds)
+    )
+    is_same = (original == altered).all(axis=0)
+    assert is_same[: 8 * kept_folds].all() and not is_same[-1]
+
+
+def test_every_setting_changes_the_stored_model(spark):
+    features = materialize(growing_features(spark).where("store_id = '0' AND date < '2021-09-01'"))
+    usual = ModelSearch(rounds=(10,), kept_features=(30,))
+    changes = {"learning_rates": [0.3], "rounds": [11], "depths": [3], "min_leaves": [60], "bins": [4]}
+    changes |= {"kept_features": [2], "information": "neighbours", "seed": 0}
+    searches = [replace(usual, **{name: value}) for name, value in changes.items()]
+    stored = [training.train_models(features, search).select("features", "trees").first() for search in searches]
+    assert len(set(map(repr, stored))) == len(changes)
 
 
 def test_evaluation_beats_the_naive_forecast_on_unseen_days(spark, small_dir, tmp_path):
