@@ -3,20 +3,20 @@
 import re
 from collections import Counter
 from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 from urllib.parse import unquote
 
 from pyspark.ml import Estimator, Model
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from tallycast.functions.numeric import rescale, sigmoid
 from tallycast.functions.sql import aliased, array, literal, lookup, name_list, one_of, quoted
-from tallycast.operators.bounded import collect_bounded
 from tallycast.operators.cleaning import CleanerModel
-from tallycast.operators.relational import derive, long_form, summarize
+from tallycast.operators.relational import derive, join_smaller, long_form, summarize
 from tallycast.operators.stages import Stage, setting
+from tallycast.sources.storage import materialize, publish
 
-MAX_LEVELS = 20_000
 HALF_WEIGHT_AT = 100
 SMOOTHING = 10.0
 
@@ -41,6 +41,15 @@ def variables_of(table: DataFrame, exclude: Sequence[str] = ()) -> dict[str, str
     return {unquote(name.partition("#")[0]): quoted(name) for name in table.columns if name not in exclude}
 
 
+def is_chosen(variable: str, keep: Sequence[str], exclude: Sequence[str] = ()) -> bool:
+    """Whether the variable is among those to keep and not excluded. A name that ends in ``*`` is a prefix."""
+
+    def is_listed(names: Sequence[str]) -> bool:
+        return any(variable == name or name.endswith("*") and variable.startswith(name[:-1]) for name in names)
+
+    return is_listed(keep) and not is_listed(exclude)
+
+
 def features_as_vector(rows: DataFrame) -> DataFrame:
     """Turn the ``features`` array into the vector that MLlib's learners take."""
     return rows.withColumn("features", array_to_vector(rows["features"]))
@@ -53,7 +62,20 @@ class _EncoderSettings(Stage):
     unknownRank = setting("unknownRank", "the rank of null and of any value outside the ordered levels")
     binary = setting("binary", "number columns, each with the threshold to exceed; gives <column>_bin")
     scaled = setting("scaled", "number columns or ordinal variables to min-max scale; gives <name>_mms")
-    defaults = {"oneHot": [], "nullLevel": None, "ordinal": {}, "unknownRank": -1, "binary": {}, "scaled": []}
+    minRows = setting("minRows", "how many rows a level needs to get a variable")
+    keep = setting("keep", "the variables to produce; a name that ends in * is a prefix")
+    exclude = setting("exclude", "the variables not to produce, named in the same way")
+    defaults = {
+        "oneHot": [],
+        "nullLevel": None,
+        "ordinal": {},
+        "unknownRank": -1,
+        "binary": {},
+        "scaled": [],
+        "minRows": 1,
+        "keep": ["*"],
+        "exclude": [],
+    }
 
     def _ranks(self) -> dict[str, str]:
         unknown = literal(self["unknownRank"])
@@ -74,22 +96,40 @@ class Encoder(_EncoderSettings, Estimator):
     """Routes columns to their encodings, and learns all levels and bounds in one aggregate."""
 
     def _fit(self, dataset: DataFrame) -> "EncoderModel":
-        labels, amounts = self._labels(), self._amounts()
-        cells = [f"{literal(name)}, {label}, double(NULL)" for name, label in labels.items()]
-        cells += [f"{literal(name)}, string(NULL), {amount}" for name, amount in amounts.items()]
-        levels = {name: [] for name in labels}
-        bounds = {name: [0.0, 0.0] for name in amounts}
-        if cells:
-            values = dataset.selectExpr(f"stack({len(cells)}, {', '.join(cells)}) AS (name, level, amount)")
-            seen = summarize(values, ["name", "level"], low="min(amount)", high="max(amount)")
-            for row in collect_bounded(seen, MAX_LEVELS, "levels, each needing a column; group rare ones first"):
-                if row.level is not None:
-                    levels[row.name].append(row.level)
-                elif row.low is not None:
-                    bounds[row.name] = [row.low, row.high]
+        return self._model(self._seen(dataset).collect())
+
+    def fit_sparse(self, dataset: DataFrame) -> "SparseEncoder":
+        """Learn as ``fit`` does, but leave the levels in a table, for output that needs no place per level."""
+        seen = materialize(self._seen(dataset))
+        levels = seen.where("level IS NOT NULL").select("name", "level")
+        return SparseEncoder(self._model(seen.where("level IS NULL").collect()), levels)
+
+    def _seen(self, dataset: DataFrame) -> DataFrame:
+        """A row per column and level, and one with the extremes of each amount."""
+        cells = [f"{literal(name)}, {label}, double(NULL)" for name, label in self._labels().items()]
+        cells += [f"{literal(name)}, string(NULL), {amount}" for name, amount in self._amounts().items()]
+        cells = cells or ["'', string(NULL), double(NULL)"]
+        values = dataset.selectExpr(f"stack({len(cells)}, {', '.join(cells)}) AS (name, level, amount)")
+        seen = summarize(values, ["name", "level"], n="count(*)", low="min(amount)", high="max(amount)")
+        return seen.where(f"level IS NULL OR n >= {self['minRows']}")
+
+    def _model(self, seen: Iterable[Row]) -> "EncoderModel":
+        levels = {name: [] for name in self["oneHot"]}
+        bounds = {name: [0.0, 0.0] for name in self["scaled"]}
+        for row in seen:
+            if row.level is not None:
+                levels[row.name].append(row.level)
+            elif row.low is not None:
+                bounds[row.name] = [row.low, row.high]
         levels = {name: sorted(found) for name, found in levels.items()}
         return self._copyValues(EncoderModel(levels=levels, bounds=bounds))
 
+    def follows_from(self, cleaning: CleanerModel) -> bool:
+        """Whether the cleaner has learned all that ``fit_after`` needs."""
+        needs = dict.fromkeys(self["oneHot"], "kept") | dict.fromkeys(self["scaled"], "extremes")
+        is_known = all(part in cleaning["learned"].get(name, ()) for name, part in needs.items())
+        return is_known and self["minRows"] == 1 and self["nullLevel"] is None
+
     def fit_after(self, cleaning: CleanerModel) -> "EncoderModel":
         """What fitting on the cleaner's cleaned training rows would give, from its state and without a scan."""
         levels = {name: cleaning.levels(name) for name in self["oneHot"]}
@@ -111,10 +151,13 @@ class EncoderModel(_EncoderSettings, Model):
         indicators = {
             f"{name}_{level}": f"int({label} <=> {literal(level)})"
             for name, label in self._labels().items()
-            for level in self["levels"][name]
+            for level in self._chosen_levels(name)
         }
         return indicators | self.numeric_variables()
 
+    def _chosen_levels(self, name: str) -> list[str]:
+        return [level for level in self["levels"][name] if is_chosen(f"{name}_{level}", self["keep"], self["exclude"])]
+
     def numeric_variables(self) -> dict[str, str]:
         """The ordinal, binary and scaled variables. A null amount scales to 0."""
         flags = {
@@ -124,12 +167,13 @@ class EncoderModel(_EncoderSettings, Model):
             f"{name}_mms": f"coalesce({rescale(amount, *self['bounds'][name])}, 0D)"
             for name, amount in self._amounts().items()
         }
-        return self._ranks() | flags | scaled
+        every = self._ranks() | flags | scaled
+        return {name: sql for name, sql in every.items() if is_chosen(name, self["keep"], self["exclude"])}
 
     def hot_levels(self) -> str:
         """SQL for the names of a row's one-hot variables that are 1: the sparse form of the encoding."""
         names = [
-            f"IF({one_of(label, self['levels'][name])}, array(concat({literal(name + '_')}, {label})), array())"
+            f"IF({one_of(label, self._chosen_levels(name))}, array(concat({literal(name + '_')}, {label})), array())"
             for name, label in self._labels().items()
         ]
         return f"concat({', '.join(names)})"
@@ -141,11 +185,44 @@ class EncoderModel(_EncoderSettings, Model):
         return rows.selectExpr(*map(quoted, keep), *aliased(columns))
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        blocks = [_one_hot_array(label, self["levels"][name]) for name, label in self._labels().items()]
+        if not self.variables():
+            raise ValueError("none of the chosen variables exists")
+        blocks = [_one_hot_array(label, self._chosen_levels(name)) for name, label in self._labels().items()]
         blocks.append(feature_array(self.numeric_variables().values()))
         return derive(dataset, {"features": f"concat({', '.join(blocks)})"})
 
 
+@dataclass(frozen=True)
+class SparseEncoder:
+    """Fitted encoders for any number of levels, which stay in a stored table of ``(name, level)`` rows."""
+
+    numbers: EncoderModel
+    levels: DataFrame
+
+    def save(self, path: str) -> None:
+        def write(folder: str) -> None:
+            self.numbers.save(f"{folder}/numbers")
+            self.levels.write.parquet(f"{folder}/levels")
+
+        publish(self.levels.sparkSession, path, write)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "SparseEncoder":
+        levels = spark.read.schema("name string, level string").parquet(f"{path}/levels")
+        return cls(EncoderModel.load(f"{path}/numbers"), levels)
+
+    def transform(self, rows: DataFrame) -> DataFrame:
+        """Append ``hot_levels``, the names of the one-hot variables that are 1, and the numeric variables."""
+        rows = derive(rows, {"hot_levels": "CAST(array() AS array<string>)"})
+        for name in self.numbers["oneHot"]:
+            own = self.levels.where(f"name = {literal(name)}")
+            known = own.selectExpr("level AS _level", "array(concat(name, '_', level)) AS _hot")
+            labelled = derive(rows, {"_level": f"coalesce({quoted(name)}, {literal(self.numbers['nullLevel'])})"})
+            joined = join_smaller(labelled, known, "_level", "left")
+            rows = derive(joined, {"hot_levels": "concat(hot_levels, coalesce(_hot, array()))"}).drop("_level", "_hot")
+        return derive(rows, self.numbers.numeric_variables())
+
+
 def _one_hot_array(label: str, levels: Sequence[str]) -> str:
     """All indicators of a column with one lookup: a window that slides over zeros with a single 1 among them."""
     count = len(levels)

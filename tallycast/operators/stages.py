@@ -56,6 +56,6 @@ class FunctionStage(Stage, Transformer):
         return resolve_name(self["function"])(dataset)
 
 
-def with_prediction(rows: DataFrame, predict: Callable[[DataFrame], DataFrame], output: str) -> DataFrame:
-    """Append a model's ``output`` column, leaving the input columns untouched by its cleaning steps."""
-    return predict(rows.selectExpr("*", "struct(*) AS _input")).select("_input.*", output)
+def with_prediction(rows: DataFrame, predict: Callable[[DataFrame], DataFrame], *outputs: str) -> DataFrame:
+    """Append a model's output columns, leaving the input columns untouched by its cleaning steps."""
+    return predict(rows.selectExpr("*", "struct(*) AS _input")).select("_input.*", *outputs)

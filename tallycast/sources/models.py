@@ -1,9 +1,15 @@
 """Saving and loading training recipes, the models fitted from them, and hand-set terms."""
 
+from collections.abc import Mapping, Sequence
+from functools import partial
+
 from pyspark.errors import AnalysisException
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
 from pyspark.sql import DataFrame, SparkSession
 
+from tallycast.operators.cleaning import CleanerModel
+from tallycast.operators.encoding import Encoder
+from tallycast.session import concurrently
 from tallycast.sources.schemas import Table
 from tallycast.sources.storage import is_complete, mark_complete, publish
 from tallycast.sources.tables import read_input
@@ -34,13 +40,52 @@ def save_recipe(spark: SparkSession, recipe: Pipeline, model_dir: str) -> None:
     publish(spark, f"{model_dir}/recipe", recipe.save)
 
 
+def load_recipe(model_dir: str) -> Pipeline:
+    """The unfitted stages that were saved in the folder."""
+    return Pipeline.load(f"{model_dir}/recipe")
+
+
 def train_from_recipe(rows: DataFrame, model_dir: str) -> None:
-    """Fit the folder's saved recipe on the rows and save the result beside it."""
+    """Fit the folder's saved recipe on the stored rows and save the result beside it."""
+    train_from_recipes(rows, {model_dir: "true"})
+
+
+def train_from_recipes(rows: DataFrame, learns_from: Mapping[str, str]) -> None:
+    """Fit the saved recipes of several folders side by side, each given with the SQL condition for its rows.
+
+    Leading stages that all recipes have in common are fitted once, on all rows. Every saved model carries them.
+    """
     spark = rows.sparkSession
-    model = Pipeline.load(f"{model_dir}/recipe").fit(rows)
+    recipes = [recipe.getStages() for recipe in concurrently(spark, *(partial(load_recipe, at) for at in learns_from))]
+    common = 0
+    while all(len(stages) > common + 1 and _are_alike(stages[common], recipes[0][common]) for stages in recipes):
+        common += 1
+    shared = _fit_stages([], recipes[0][:common], rows)
+
+    def train(model_dir: str, stages: Sequence[Estimator | Transformer]) -> None:
+        model = PipelineModel(_fit_stages(shared, stages[common:], rows.where(learns_from[model_dir])))
+
+        def save(path: str) -> None:
+            model.save(path)
+            mark_complete(spark, path)
+
+        publish(spark, f"{model_dir}/model", save)
+
+    concurrently(spark, *(partial(train, *recipe) for recipe in zip(learns_from, recipes)))
+
+
+def _are_alike(one: Estimator | Transformer, other: Estimator | Transformer) -> bool:
+    first, second = ({key.name: value for key, value in stage.extractParamMap().items()} for stage in (one, other))
+    return type(one) is type(other) and first == second
 
-    def save(path: str) -> None:
-        model.save(path)
-        mark_complete(spark, path)
 
-    publish(spark, f"{model_dir}/model", save)
+def _fit_stages(fitted: list[Transformer], stages: Sequence[Estimator | Transformer], rows: DataFrame) -> list:
+    """Extend the fitted stages. An encoder right after a cleaner takes its state from it, and needs no scan."""
+    for stage in stages:
+        cleaning = fitted[-1] if fitted else None
+        if isinstance(stage, Encoder) and isinstance(cleaning, CleanerModel) and stage.follows_from(cleaning):
+            stage = stage.fit_after(cleaning)
+        elif isinstance(stage, Estimator):
+            stage = stage.fit(PipelineModel(fitted).transform(rows))
+        fitted = [*fitted, stage]
+    return fitted
