@@ -1,12 +1,16 @@
 """Matrix statistics that add up over blocks of rows, such as gradients, Gram matrices and cluster sums."""
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
+from tallycast.functions.sql import name_list
+from tallycast.sources.storage import materialize
+
+NUMBERS_PER_BLOCK = 2_000_000
 _MAX_FAN_IN = 32
 _NUMBERS_PER_MERGE = 16_000_000
 _PARTIAL = "partial binary"
@@ -27,6 +31,33 @@ def as_arrays(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
+def strips(rows: np.ndarray, partners: int) -> list[np.ndarray]:
+    """The rows in parts that are small enough to be compared with that many partners at once."""
+    return np.array_split(rows, len(rows) * partners // NUMBERS_PER_BLOCK + 1)
+
+
+def table_blocks(table: DataFrame, keys: Sequence[str], array_column: str) -> Iterator[pa.Table]:
+    """A stored table in parts whose arrays hold about two million numbers, one part at a time, sorted by key."""
+    count = blocks_needed(table, array_column)
+    for number in range(count):
+        if len(block := table.where(f"pmod(xxhash64({name_list(keys)}), {count}) = {number}").toArrow()):
+            yield block.sort_by([(key, "ascending") for key in keys])
+
+
+def blocks_needed(table: DataFrame, array_column: str) -> int:
+    """Into how many parts ``table_blocks`` divides the table."""
+    return math.ceil((table.selectExpr(f"sum(size({array_column}))").first()[0] or 0) / NUMBERS_PER_BLOCK)
+
+
+def fold_over_blocks(rows: DataFrame, start: str, steps: Iterable[Column]) -> DataFrame:
+    """Give the rows a ``state`` that each step replaces in turn. Between steps they are stored, so that no task
+    holds the blocks of more than one."""
+    rows = rows.selectExpr("*", f"{start} AS state")
+    for number, step in enumerate(steps):
+        rows = (materialize(rows) if number else rows).withColumn("state", step)
+    return rows
+
+
 def expit(log_odds: np.ndarray) -> np.ndarray:
     """Probabilities from log odds, without overflow."""
     return 0.5 + 0.5 * np.tanh(0.5 * log_odds)

@@ -1,29 +1,31 @@
 """How good clusterings are: inertia, Calinski-Harabasz, Davies-Bouldin and silhouette.
 
 The input has a row per clustering and member: ``clustering`` (a number that tells apart the clusterings
-measured together), ``label`` and ``point``.
+measured together), ``label`` and ``point``. A clustering may have any number of clusters: they stay in tables,
+and are handed to the tasks in blocks of a bounded size.
 """
 
-from collections import defaultdict
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallycast.functions.numeric import uniform_draw
-from tallycast.functions.sql import array, total
-from tallycast.operators.blocks import sum_over_blocks
-from tallycast.operators.bounded import collect_bounded, local_frame
-from tallycast.operators.clustering import cluster_sums
-from tallycast.operators.relational import in_few_tasks, summarize, top_per_group
+from tallycast.functions.sql import total
+from tallycast.operators.blocks import as_numpy, fold_over_blocks, strips, sum_over_blocks, table_blocks
+from tallycast.operators.clustering import cluster_means, cluster_sums, squared_distance
+from tallycast.operators.relational import in_few_tasks, join_smaller, summarize, tasks_for, top_per_group
 from tallycast.operators.splitting import DEFAULT_SEED
+from tallycast.sources.storage import materialize
 
-MAX_CLUSTERS = 10_000
 CELLS_PER_CLUSTER = 256
 _CANDIDATES_PER_CLUSTER = 1_000
-_MAX_CANDIDATES = 1_000_000
+_CLUSTER = ["clustering", "label"]
 _SAME_PLACE = 1e-12
+_NEARBY = 1e-3
 
 
 @dataclass(frozen=True)
@@ -37,77 +39,81 @@ class Indices:
     davies: float | None = None
 
 
-def cluster_means(members: DataFrame, by: list[str], size: int) -> list:
-    """Rows of the ``by`` columns, ``n`` and ``centroid``, in order, for points with ``size`` coordinates."""
-    # Held within the extremes, the mean of equal values is exactly that value.
-    centroid = array(f"greatest(min(point[{i}]), least(max(point[{i}]), avg(point[{i}])))" for i in range(size))
-    return sorted(collect_bounded(summarize(members, by, n="count(*)", centroid=centroid), MAX_CLUSTERS, "clusters"))
-
-
 def cluster_indices(members: DataFrame, size: int) -> dict[int, Indices]:
     """The indices of each clustering, from one scan for the centroids and one for the distances to them."""
-    keys = ["clustering", "label"]
-    means = cluster_means(members, keys, size)
-    centroids = local_frame(members.sparkSession, means, "clustering int, label int, n bigint, centroid array<double>")
-    squared = total([f"pow(point[{axis}] - centroid[{axis}], 2)" for axis in range(size)])
-    offsets = members.join(F.broadcast(centroids), keys).selectExpr(*keys, f"{squared} AS squared")
-    scatters = sorted(summarize(offsets, keys, inertia="sum(squared)", radius="avg(sqrt(squared))").collect())
-    clusters = defaultdict(list)
-    for mean, scatter in zip(means, scatters, strict=True):
-        clusters[mean.clustering].append((mean.n, mean.centroid, scatter.inertia, scatter.radius))
-    return {clustering: _indices(*map(np.array, zip(*found))) for clustering, found in clusters.items()}
-
-
-def _indices(sizes: np.ndarray, centroids: np.ndarray, inertias: np.ndarray, radii: np.ndarray) -> Indices:
-    n, k, inertia = int(sizes.sum()), len(sizes), float(inertias.sum())
-    if k < 2:
-        return Indices(n, k, inertia)
-    between = float(sizes @ np.sum((centroids - sizes @ centroids / n) ** 2, axis=1))
-    worst_overlaps = []
-    for centroid, radius in zip(centroids, radii):
-        apart = np.linalg.norm(centroids - centroid, axis=1)
-        worst_overlaps.append(np.max((radius + radii) / np.where(apart > _SAME_PLACE, apart, np.inf)))
-    calinski = between / (k - 1) / (inertia / (n - k)) if inertia else None
-    return Indices(n, k, inertia, calinski, float(np.mean(worst_overlaps)))
-
-
-def silhouettes(
-    members: DataFrame, key: str, cells: int = CELLS_PER_CLUSTER, seed: int = DEFAULT_SEED
-) -> dict[int, dict[int, tuple[int, float | None]]]:
-    """For each clustering and label, the size and mean Euclidean silhouette (Rousseeuw 1987).
+    keyed = members.selectExpr("struct(clustering, label) AS cluster", "point")
+    means = materialize(cluster_means(keyed, ["cluster"], size))
+    squared = squared_distance("point", "centroid", size)
+    offsets = join_smaller(keyed, means, "cluster").selectExpr("cluster", f"{squared} AS squared")
+    scatters = summarize(offsets, ["cluster"], inertia="sum(squared)", radius="avg(sqrt(squared))")
+    clusters = means.join(scatters, "cluster").selectExpr("cluster.*", "* EXCEPT (cluster)")
+    clusters = materialize(clusters.repartition(tasks_for(means.count())))
+    overlaps = fold_over_blocks(clusters, "0D", map(_worst_overlap, table_blocks(clusters, _CLUSTER, "centroid")))
+    axes = [f"centroid[{axis}]" for axis in range(size)]
+    between = total([f"(sum(n * pow({axis}, 2)) - pow(sum(n * {axis}), 2) / sum(n))" for axis in axes])
+    indices = summarize(
+        overlaps,
+        ["clustering"],
+        members="sum(n)",
+        k="count(*)",
+        within="sum(inertia)",
+        calinski=f"try_divide(greatest({between}, 0) * (sum(n) - count(*)), sum(inertia) * (count(*) - 1))",
+        davies="IF(count(*) > 1, avg(state), NULL)",
+    )
+    return {clustering: Indices(*found) for clustering, *found in indices.collect()}
+
+
+def _worst_overlap(block: pa.Table) -> Column:
+    """The largest ratio so far of a cluster's and another's summed radii to the distance between them."""
+    their_clusterings, others, their_radii = (as_numpy(block[name]) for name in ("clustering", "centroid", "radius"))
+
+    @F.arrow_udf("double")
+    def worst(clusterings: pa.Array, centroids: pa.Array, radii: pa.Array) -> pa.Array:
+        clusterings, centroids, radii = map(as_numpy, (clusterings, centroids, radii))
+        found = np.empty(len(radii))
+        for rows in strips(np.arange(len(radii)), others.size):
+            squared = np.sum(centroids[rows] ** 2, axis=1)[:, None] + np.sum(others**2, axis=1)
+            squared -= 2 * centroids[rows] @ others.T
+            # The product loses the digits of small distances, so those are taken from the differences.
+            own, other = np.nonzero(squared < _NEARBY)
+            squared[own, other] = np.sum((centroids[rows[own]] - others[other]) ** 2, axis=1)
+            counts = (squared > _SAME_PLACE**2) & (clusterings[rows, None] == their_clusterings)
+            found[rows] = np.max((radii[rows, None] + their_radii) / np.where(counts, np.sqrt(squared), np.inf), axis=1)
+        return pa.array(found)
+
+    return F.greatest("state", worst("clustering", "centroid", "radius"))
+
+
+def silhouettes(members: DataFrame, key: str, cells: int = CELLS_PER_CLUSTER, seed: int = DEFAULT_SEED) -> DataFrame:
+    """For each ``clustering`` and ``label``, the size ``n`` and mean Euclidean ``silhouette`` (Rousseeuw 1987).
 
     The exact value compares all pairs of members. Instead each cluster is divided into small cells around
     far-apart members, and the distance to a cell's members is taken as their root mean square distance.
     Every member is scored, and counts in a cell; a cluster of at most ``cells`` members is exact. With a
-    single cluster the silhouette is None.
+    single cluster the silhouette is null.
     """
-    draw = uniform_draw([key], seed, "cells")
-    chosen = top_per_group(in_few_tasks(members), ["clustering", "label"], draw, _CANDIDATES_PER_CLUSTER)
-    listed = collect_bounded(chosen.select("clustering", "label", "point"), _MAX_CANDIDATES, "candidates for cells")
-    grouped = defaultdict(list)
-    for clustering, label, point in listed:
-        grouped[clustering, label].append(point)
-    if not grouped:
-        return {}
-    anchors = {cluster: _far_apart(np.unique(points, axis=0), cells) for cluster, points in sorted(grouped.items())}
-    contents = _cell_contents(members, anchors)
-
-    def score(clusterings: np.ndarray, labels: np.ndarray, points: np.ndarray) -> np.ndarray:
-        inside = (clusterings == clustering for clustering in contents)
-        return np.vstack([_score(points[own], labels[own], found) for own, found in zip(inside, contents.values())])
-
-    totals = sum_over_blocks(members.select("clustering", "label", "point"), score, (len(anchors), 2))
-    result = defaultdict(dict)
-    for (clustering, label), (n, summed) in zip(anchors, totals):
-        result[clustering][label] = (int(n), float(summed / n) if len(contents[clustering]) > 1 else None)
-    return dict(result)
-
-
-def overall_silhouette(clusters: dict[int, tuple[int, float | None]]) -> float | None:
-    """The mean silhouette of all members of one clustering."""
-    if len(clusters) < 2:
-        return None
-    return sum(n * silhouette for n, silhouette in clusters.values()) / sum(n for n, _ in clusters.values())
+
+    def anchors_of(candidates: pa.Table) -> pa.Table:
+        anchors = _far_apart(np.unique(as_numpy(candidates["point"]), axis=0), cells)
+        cluster = {name: candidates[name][:1] for name in _CLUSTER}
+        return pa.table(cluster | {"cells": [len(anchors)], "anchors": [anchors.ravel()]})
+
+    drawn = top_per_group(in_few_tasks(members), _CLUSTER, uniform_draw([key], seed, "cells"), _CANDIDATES_PER_CLUSTER)
+    layout = "clustering int, label int, cells bigint, anchors array<double>"
+    anchors = materialize(drawn.groupBy(*_CLUSTER).applyInArrow(anchors_of, layout))
+    points = members.select(*_CLUSTER, "point")
+    blocks = table_blocks(anchors, _CLUSTER, "anchors")
+    steps = (_mean_distances(block, _cell_contents(points, block)) for block in blocks)
+    folded = fold_over_blocks(points, "struct(0D AS within, double('inf') AS nearest)", steps)
+    measured = folded.select(*_CLUSTER, "state.*")
+    value = f"(nearest - within) / greatest(nearest, within, {_SAME_PLACE})"
+    mean = f"IF(min(nearest) = double('inf'), NULL, IF(count(*) = 1, 0D, avg({value})))"
+    return materialize(summarize(measured, _CLUSTER, n="count(*)", silhouette=mean))
+
+
+def overall_silhouettes(clusters: DataFrame) -> dict[int, float | None]:
+    """The mean silhouette of all members of each clustering, from those of its clusters."""
+    return dict(summarize(clusters, ["clustering"], overall="sum(n * silhouette) / sum(n)").collect())
 
 
 def _far_apart(points: np.ndarray, count: int) -> np.ndarray:
@@ -119,34 +125,43 @@ def _far_apart(points: np.ndarray, count: int) -> np.ndarray:
     return points[chosen]
 
 
-def _cell_contents(members: DataFrame, anchors: dict[tuple, np.ndarray]) -> dict[int, dict[int, np.ndarray]]:
-    """Per clustering and label: the count, summed squared norm and coordinate sums of each occupied cell."""
-
-    def fill(clusterings: np.ndarray, labels: np.ndarray, points: np.ndarray) -> np.ndarray:
-        inside = (points[(clusterings == clustering) & (labels == label)] for clustering, label in anchors)
-        return np.vstack([cluster_sums(own, [cells]) for own, cells in zip(inside, anchors.values())])
-
-    count, size = np.vstack(list(anchors.values())).shape
-    sums = sum_over_blocks(members.select("clustering", "label", "point"), fill, (count, size + 2))
-    contents = defaultdict(dict)
-    for (clustering, label), own in zip(anchors, np.split(sums, np.cumsum([len(own) for own in anchors.values()]))):
-        contents[clustering][label] = own[own[:, 0] > 0]
-    return dict(contents)
-
-
-def _score(points: np.ndarray, labels: np.ndarray, clusters: dict[int, np.ndarray]) -> np.ndarray:
-    """For each cluster, how many of the points belong to it and the sum of their silhouettes."""
-    extended = np.column_stack([np.sum(points**2, axis=1), np.ones(len(points)), -2 * points])
-    distances = np.empty((len(points), len(clusters)))
-    for place, cells in enumerate(clusters.values()):
-        squared = extended @ (cells / cells[:, :1]).T
-        squared[squared < _SAME_PLACE] = 0
-        distances[:, place] = np.sqrt(squared, out=squared) @ cells[:, 0]
-
-    sizes = np.array([cells[:, 0].sum() for cells in clusters.values()])
-    own = labels[:, None] == np.array(list(clusters))
-    others = own @ sizes - 1
-    within = distances[own] / np.maximum(others, 1)
-    nearest = np.where(own, np.inf, distances / sizes).min(axis=1) if len(clusters) > 1 else within
-    values = np.where(others > 0, (nearest - within) / np.maximum(np.maximum(nearest, within), _SAME_PLACE), 0)
-    return np.column_stack([own.sum(axis=0), values @ own])
+def _cell_contents(points: DataFrame, block: pa.Table) -> np.ndarray:
+    """The count, summed squared norm and coordinate sums of each cell of the block's clusters."""
+    bounds = np.append(0, as_numpy(block["cells"]).cumsum())
+    anchors = block["anchors"].combine_chunks().flatten().to_numpy().reshape(bounds[-1], -1)
+    cells_of = dict(zip(zip(*block.select(_CLUSTER).to_pydict().values()), pairwise(bounds.tolist())))
+    shape = len(anchors), anchors.shape[1] + 2
+
+    def fill(clusterings: np.ndarray, labels: np.ndarray, coordinates: np.ndarray) -> np.ndarray:
+        sums, order = np.zeros(shape), np.lexsort([labels, clusterings])
+        for rows in np.split(order, np.flatnonzero(np.diff(labels[order]) | np.diff(clusterings[order])) + 1):
+            if own := cells_of.get((clusterings[rows[0]], labels[rows[0]])):
+                sums[slice(*own)] = cluster_sums(coordinates[rows], [anchors[slice(*own)]])
+        return sums
+
+    return sum_over_blocks(points, fill, shape)
+
+
+def _mean_distances(block: pa.Table, contents: np.ndarray) -> Column:
+    """A member's mean distance to the others ``within`` its cluster, and that to the ``nearest`` cluster so far."""
+    their_clusterings, their_labels, cells = (as_numpy(block[name]) for name in (*_CLUSTER, "cells"))
+
+    @F.arrow_udf("struct<within: double, nearest: double>")
+    def measure(state: pa.Array, clusterings: pa.Array, labels: pa.Array, points: pa.Array) -> pa.Array:
+        within, nearest = (as_numpy(part).copy() for part in state.flatten())
+        clusterings, labels, points = map(as_numpy, (clusterings, labels, points))
+        extended = np.column_stack([np.sum(points**2, axis=1), np.ones(len(points)), -2 * points])
+        for clustering in np.unique(their_clusterings):
+            listed = their_clusterings == clustering
+            sums, firsts = contents[listed.repeat(cells)], cells[listed].cumsum() - cells[listed]
+            sizes, means = np.add.reduceat(sums[:, 0], firsts), (sums / np.maximum(sums[:, :1], 1)).T
+            for rows in strips(np.flatnonzero(clusterings == clustering), len(sums)):
+                squared = extended[rows] @ means
+                squared[squared < _SAME_PLACE] = 0
+                totals = np.add.reduceat(np.sqrt(squared, out=squared) * sums[:, 0], firsts, axis=1)
+                own = labels[rows, None] == their_labels[listed]
+                within[rows] += (totals * own) @ (1 / np.maximum(sizes - 1, 1))
+                nearest[rows] = np.minimum(nearest[rows], np.where(own, np.inf, totals / sizes).min(axis=1))
+        return pa.StructArray.from_arrays([within, nearest], ["within", "nearest"])
+
+    return measure("state", *_CLUSTER, "point")

@@ -4,20 +4,39 @@ MLlib runs one start at a time, for dozens of passes each. Here every pass moves
 and all values of k, so ten starts for each of four k cost no more scans than the slowest of them.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+import logging
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml import Estimator, Model
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallycast.functions.numeric import uniform_draw
-from tallycast.functions.sql import literal
-from tallycast.operators.blocks import as_numpy, sum_over_blocks
+from tallycast.functions.sql import array, total
+from tallycast.operators.blocks import (
+    as_arrays,
+    as_numpy,
+    blocks_needed,
+    fold_over_blocks,
+    strips,
+    sum_over_blocks,
+    table_blocks,
+)
+from tallycast.operators.bounded import local_frame
+from tallycast.operators.relational import derive, summarize, top_per_group
 from tallycast.operators.splitting import DEFAULT_SEED
+from tallycast.operators.stages import Stage, setting
+from tallycast.sources.storage import materialize
 
-SEEDING_POINTS = 4096
+log = logging.getLogger(__name__)
+
+_SEEDING_ROUNDS = 3
+_CANDIDATES_PER_ROUND = 96
+_SAME_PLACE = 1e-12
 
 
 @dataclass
@@ -31,15 +50,28 @@ class Clustering:
 
 def nearest_places(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
     """The position of the centroid that is nearest to each point."""
+    norms, doubled = np.sum(centroids**2, axis=1), 2 * centroids.T
     # Rounding lets equal distances tie, so that they go to the first centroid and not by rounding error.
-    return (np.sum(centroids**2, axis=1) - points @ (2 * centroids.T)).round(12).argmin(axis=1)
+    return np.concatenate([(norms - part @ doubled).round(12).argmin(axis=1) for part in strips(points, len(norms))])
 
 
-def cluster_sums(points: np.ndarray, candidates: Sequence[np.ndarray]) -> np.ndarray:
+def cluster_sums(points: np.ndarray, candidates: Sequence[np.ndarray], weights: np.ndarray | float = 1.0) -> np.ndarray:
     """For every centroid of each candidate: the count, summed squared norm and coordinate sums of its points."""
-    extended = np.column_stack([np.ones(len(points)), np.sum(points**2, axis=1), points])
-    members = (nearest_places(points, centroids) == np.arange(len(centroids))[:, None] for centroids in candidates)
-    return np.vstack([belongs.astype(float) @ extended for belongs in members])
+    amounts = np.vstack([np.ones(len(points)), np.sum(points**2, axis=1), points.T]) * weights
+    places = ((nearest_places(points, centroids), len(centroids)) for centroids in candidates)
+    return np.hstack([[np.bincount(place, amount, count) for amount in amounts] for place, count in places]).T
+
+
+def cluster_means(members: DataFrame, by: Sequence[str], size: int) -> DataFrame:
+    """The ``by`` columns, ``n`` and ``centroid`` of each group of points with ``size`` coordinates."""
+    # Held within the extremes, the mean of equal values is exactly that value.
+    centroid = array(f"greatest(min(point[{i}]), least(max(point[{i}]), avg(point[{i}])))" for i in range(size))
+    return summarize(members, by, n="count(*)", centroid=centroid)
+
+
+def squared_distance(one: str, other: str, size: int) -> str:
+    """SQL for the squared distance between two arrays of ``size`` coordinates."""
+    return total([f"pow({one}[{axis}] - {other}[{axis}], 2)" for axis in range(size)])
 
 
 def nearest_centroid(centroids: Mapping[int, Sequence[float]]) -> Column:
@@ -65,6 +97,18 @@ def assign_nearest(points: DataFrame, centroids: Mapping[int, Sequence[float]],
     return nearest.selectExpr("* EXCEPT (_nearest)", f"_nearest.label AS {label}", "_nearest.distance")
 
 
+def assign_nearest_stored(points: DataFrame, centroids: DataFrame, label: str) -> DataFrame:
+    """``assign_nearest`` for a stored table of any number of ``(label, centroid)`` rows, a block at a time."""
+
+    def nearer(block: pa.Table) -> Column:
+        found = nearest_centroid(dict(zip(block["label"].to_pylist(), as_numpy(block["centroid"]))))
+        return F.least("state", F.struct(F.round(found["distance"], 12).alias("rounded"), found.alias("found")))
+
+    start = "CAST(NULL AS struct<rounded: double, found: struct<label: int, distance: double>>)"
+    folded = fold_over_blocks(points, start, map(nearer, table_blocks(centroids, ["label"], "centroid")))
+    return folded.selectExpr("* EXCEPT (state)", f"state.found.label AS {label}", "state.found.distance")
+
+
 def refine(
     points: DataFrame, starts: Sequence[np.ndarray], tolerance: float = 1e-4, max_steps: int = 300
 ) -> list[Clustering]:
@@ -81,21 +125,44 @@ def refine(
     return _lloyd(sums_of, starts, tolerance, max_steps)
 
 
+def refine_stored(
+    points: DataFrame, centroids: DataFrame, size: int, tolerance: float = 1e-4, max_steps: int = 300
+) -> DataFrame:
+    """``refine`` for one start, given and returned as a stored table of any number of ``(label, centroid)`` rows."""
+    if blocks_needed(centroids, "centroid") == 1:
+        [block] = table_blocks(centroids, ["label"], "centroid")
+        [run] = refine(points, [as_numpy(block["centroid"])], tolerance, max_steps)
+        refined = zip(block["label"].to_pylist(), run.centroids)
+        return local_frame(points.sparkSession, refined, "label int, centroid array<double>")
+    for _ in range(max_steps):
+        means = cluster_means(assign_nearest_stored(points.select("point"), centroids, "label"), ["label"], size)
+        moved = centroids.selectExpr("label", "centroid AS earlier").join(means, "label", "left")
+        centroids = materialize(derive(moved, {"centroid": "coalesce(centroid, earlier)"}))
+        if centroids.where(f"sqrt({squared_distance('centroid', 'earlier', size)}) > {tolerance}").isEmpty():
+            break
+    return centroids
+
+
 def kmeans(
     points: DataFrame, key: str, ks: Sequence[int], starts: int = 10, tolerance: float = 1e-3, seed: int = DEFAULT_SEED
 ) -> dict[int, dict[int, np.ndarray]]:
     """For each k, the centroids of the best of ``starts`` runs, numbered from the largest cluster down.
 
-    Starts are chosen by k-means++ and settled on a small random draw of the points, which saves most scans.
+    Each start is seeded on its own from all points, by scalable k-means++ (Bahmani et al. 2012): a few scans draw
+    its candidates, one more weighs them by the points nearest to each, and the weighted candidates are clustered.
     Every start is then run to convergence, and measured, on all points.
     """
-    drawn = _seeding_points(points, key, max(ks), seed)
-    if not len(drawn):
+    pools = _seeding_candidates(points, key, starts, max(_CANDIDATES_PER_ROUND, 2 * max(ks)), seed)
+    if not pools:
         return {k: {} for k in ks}
+    weighed = refine(points, pools, tolerance=np.inf)
     random = np.random.default_rng(seed)
-    seeded = [_spread_seeds(drawn, k, random) for k in ks for _ in range(starts)]
-    settled = _lloyd(lambda candidates: cluster_sums(drawn, candidates), seeded, tolerance, max_steps=100)
-    runs = refine(points, [run.centroids for run in settled], tolerance)
+
+    def seeded(pool: Clustering, k: int) -> np.ndarray:
+        seeds = _spread_seeds(pool.centroids.round(10), pool.sizes, k, random)
+        return _lloyd(partial(cluster_sums, pool.centroids, weights=pool.sizes), [seeds], tolerance, 300)[0].centroids
+
+    runs = refine(points, [seeded(pool, k) for k in ks for pool in weighed], tolerance)
 
     best = {}
     for place, k in enumerate(ks):
@@ -106,6 +173,30 @@ def kmeans(
     return best
 
 
+class KMeansClusterer(Stage, Estimator):
+    """Clusters the rows by their ``features`` array."""
+
+    k = setting("k", "the number of clusters")
+    keyCol = setting("keyCol", "the column that tells the rows apart")
+    outputCol = setting("outputCol", "the column for the number of the nearest cluster")
+
+    def _fit(self, dataset: DataFrame) -> "CentroidModel":
+        points = materialize(dataset.selectExpr(self["keyCol"], "features AS point"))
+        [found] = kmeans(points, self["keyCol"], [self["k"]]).values()
+        return CentroidModel(centroids=[centroid.tolist() for centroid in found.values()], outputCol=self["outputCol"])
+
+
+class CentroidModel(Stage, Model):
+    """Appends the nearest cluster and the ``distance`` to its centroid."""
+
+    centroids = setting("centroids", "the coordinates of each cluster, from the largest down")
+    outputCol = setting("outputCol", "the column for the number of the nearest cluster")
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        points = derive(dataset, {"point": "features"})
+        return assign_nearest(points, dict(enumerate(self["centroids"])), self["outputCol"]).drop("point")
+
+
 def _lloyd(
     sums_of: Callable[[list[np.ndarray]], np.ndarray], starts: Sequence[np.ndarray], tolerance: float, max_steps: int
 ) -> list[Clustering]:
@@ -117,6 +208,8 @@ def _lloyd(
         candidates = [run.centroids for run in moving]
         per_run = np.split(sums_of(candidates), np.cumsum([len(centroids) for centroids in candidates]))
         moving = [run for run, sums in zip(moving, per_run) if _move(run, sums) > tolerance]
+    if moving:
+        log.warning("%d of %d k-means runs still move after %d steps", len(moving), len(runs), max_steps)
     return runs
 
 
@@ -129,32 +222,48 @@ def _move(run: Clustering, sums: np.ndarray) -> float:
     return np.linalg.norm(run.centroids - previous, axis=1).max()
 
 
-def _seeding_points(points: DataFrame, key: str, distinct_needed: int, seed: int) -> np.ndarray:
-    n = points.count()
-    if not n:
-        return np.empty((0, 0))
-    drawn = _lowest_draws(points, key, seed, share=SEEDING_POINTS / n, most=2 * SEEDING_POINTS)
-    if len(np.unique(drawn, axis=0)) >= distinct_needed:
-        return drawn
-    rare = _lowest_draws(points.select("point").distinct(), "point", seed, share=1.0, most=distinct_needed**2)
-    return np.vstack([drawn, rare])
+def _seeding_candidates(points: DataFrame, key: str, starts: int, per_round: int, seed: int) -> list[np.ndarray]:
+    """For each start, distinct points drawn in rounds, in proportion to their squared distance from its earlier ones.
+
+    Every point sets a clock to an exponential time divided by that weight, and the first to ring are drawn.
+    """
+    pools: list[np.ndarray] = []
+    for turn in range(_SEEDING_ROUNDS):
+        draws = array(uniform_draw([key], seed, f"seeding {turn} {start}") for start in range(starts))
+        ringing = points.selectExpr("point", f"{draws} AS draws").mapInArrow(
+            partial(_first_clocks, pools=pools, count=per_round), "start bigint, clock double, point array<double>"
+        )
+        drawn = top_per_group(ringing, ["start"], "clock", per_round).toArrow()
+        if not len(drawn):
+            break
+        owners, found = as_numpy(drawn["start"]), as_numpy(drawn["point"])
+        pools = [np.unique(np.vstack([*pools[n : n + 1], found[owners == n]]), axis=0) for n in range(starts)]
+    return pools
 
 
-def _lowest_draws(points: DataFrame, key: str, seed: int, share: float, most: int) -> np.ndarray:
-    draws = points.selectExpr("point", f"{uniform_draw([key], seed, 'seeding')} AS draw")
-    return as_numpy(draws.where(f"draw < {literal(share)}").orderBy("draw").limit(most).toArrow()["point"])
+def _first_clocks(batches: Iterator[pa.RecordBatch], pools: list[np.ndarray], count: int) -> Iterator[pa.RecordBatch]:
+    for batch in filter(len, batches):
+        points, draws = map(as_numpy, batch.columns)
+        for start, times in enumerate(-np.log1p(-draws.T)):
+            weights = np.ones(len(points))
+            if pools:
+                weights = np.sum((points - pools[start][nearest_places(points, pools[start])]) ** 2, axis=1)
+            apart = np.flatnonzero(weights > _SAME_PLACE)
+            first = apart[np.argsort(times[apart] / weights[apart])[:count]]
+            columns = np.full(len(first), start), times[first] / weights[first], as_arrays(points[first])
+            yield pa.record_batch(dict(zip(["start", "clock", "point"], columns)))
 
 
-def _spread_seeds(points: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
+def _spread_seeds(points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
     """Greedy k-means++ (Arthur and Vassilvitskii 2007): of a few far-off candidates, take the most useful."""
     norms = np.sum(points**2, axis=1)
-    seeds = [random.integers(len(points))]
+    seeds = [random.choice(len(points), p=weights / weights.sum())]
     squared = np.sum((points - points[seeds[0]]) ** 2, axis=1)
-    while len(seeds) < k and squared.sum() > 0:
-        candidates = random.choice(len(points), size=2 + int(np.log(k)), p=squared / squared.sum())
+    while len(seeds) < k and squared @ weights > 0:
+        candidates = random.choice(len(points), size=2 + int(np.log(k)), p=squared * weights / (squared @ weights))
         distances = (norms + norms[candidates, None] - 2 * points[candidates] @ points.T).round(12)
         outcomes = np.clip(distances, 0, squared)
-        choice = outcomes.sum(axis=1).argmin()
+        choice = (outcomes @ weights).argmin()
         seeds.append(candidates[choice])
         squared = outcomes[choice]
     return points[seeds]

@@ -1,20 +1,32 @@
 """The lead jobs, from input locations to output folders. Inputs are Parquet or headed delimited files."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallycast.operators.bounded import local_frame
-from tallycast.operators.evaluation import gain_and_lift, roc_curve
+from tallycast.operators.evaluation import gain_and_lift, roc_auc, roc_curve
 from tallycast.operators.importance import by_falling_importance
-from tallycast.operators.splitting import exact_holdout
+from tallycast.operators.splitting import exact_holdout, exact_split
+from tallycast.operators.stages import with_prediction
 from tallycast.plans.leads import scoring, segmentation, selection, tuning
 from tallycast.plans.leads.dashboard import dashboard
-from tallycast.plans.leads.preparation import BOUGHT, contactable, datamart, encode_contactable, predictors_of
-from tallycast.plans.leads.segmentation import Points
+from tallycast.plans.leads.preparation import (
+    BOUGHT,
+    CATEGORIES,
+    NUMBERS,
+    contactable,
+    datamart,
+    encode_contactable,
+    predictors_of,
+    source_columns,
+)
+from tallycast.plans.leads.scoring import ClassifierSettings
+from tallycast.plans.leads.segmentation import SEGMENT_VARIABLES, SEGMENTS, Points
 from tallycast.session import concurrently
 from tallycast.sources.delimited import write_delimited
-from tallycast.sources.models import has_model, save_recipe, train_from_recipe
+from tallycast.sources.models import has_model, load_model, save_recipe, train_from_recipe, train_from_recipes
 from tallycast.sources.schemas import LEAD_SEGMENTS, LEADS
 from tallycast.sources.storage import is_complete, materialize, saved_stage, write_table
 from tallycast.sources.tables import read_input
@@ -23,9 +35,16 @@ log = logging.getLogger(__name__)
 
 # Later splits of the working leads use the default seed, and must not depend on the reservation.
 _RESERVE_SEED = 7
+_MODEL_INPUTS = ["id", *CATEGORIES, *NUMBERS, "compra"]
 
 
-def prepare(spark: SparkSession, leads_path: str, run_dir: str) -> DataFrame:
+def prepare(
+    spark: SparkSession,
+    leads_path: str,
+    run_dir: str,
+    top: int = selection.TOP_VARIABLES,
+    exclude: Sequence[str] = selection.REDUNDANT,
+) -> DataFrame:
     """Reserve 30% of the leads, encode the others, and select the variables that predict a purchase.
 
     Writes the ``validation`` files, the ``datamart``, the ``selected`` table, ``selected_variables`` and the
@@ -47,7 +66,7 @@ def prepare(spark: SparkSession, leads_path: str, run_dir: str) -> DataFrame:
     table = saved_stage(spark, f"{run_dir}/datamart", reserve_and_encode)
     n_reserved = spark.read.parquet(f"{run_dir}/reservation").first().n_reserved
     auc, importances = selection.variable_importance(table)
-    chosen, columns = selection.choose_variables(importances), predictors_of(table)
+    chosen, columns = selection.choose_variables(importances, top, exclude), predictors_of(table)
     selected = table.selectExpr("id", *(columns[name] for name in chosen), "compra")
     manifest = local_frame(spark, enumerate(chosen), "position int, variable string")
     ranking = local_frame(
@@ -90,31 +109,74 @@ def write_tuning(outcome: tuning.Tuning, output_dir: str) -> DataFrame:
     )[0]
 
 
-def segment(spark: SparkSession, leads_path: str, output_dir: str, k: int = segmentation.SEGMENTS) -> DataFrame:
-    """Cluster the leads, and write their ``segments``, the ``profiles`` and the validation ``matrix``."""
-    return _segment(datamart(read_input(spark, leads_path, LEADS), segmentation.SOURCE_COLUMNS), output_dir, k)
+def segment(
+    spark: SparkSession,
+    leads_path: str,
+    output_dir: str,
+    k: int = SEGMENTS,
+    keep: Sequence[str] = SEGMENT_VARIABLES,
+    exclude: Sequence[str] = (),
+) -> DataFrame:
+    """Cluster the leads, and write their ``segments``, the ``profiles`` and the validation ``matrix``.
+
+    ``keep`` and ``exclude`` name datamart variables. A name that ends in ``*`` is a prefix; absent ones are ignored.
+    """
+    table = datamart(read_input(spark, leads_path, LEADS), source_columns(keep))
+    return _segment(Points.of(table, keep, exclude), output_dir, k)
 
 
-def _segment(table: DataFrame, output_dir: str, k: int = segmentation.SEGMENTS) -> DataFrame:
-    found = segmentation.find_segments(Points.of(table), k).stored()
+def _segment(points: Points, output_dir: str, k: int = SEGMENTS) -> DataFrame:
+    found = segmentation.find_segments(points, k).stored()
     profiles = write_table(segmentation.profile(found, by=["split"]), f"{output_dir}/profiles")
     write_table(segmentation.matrix(profiles.where("split = 'validation'"), "S", k), f"{output_dir}/matrix")
     return write_table(found.rows.select("id", "split", "segmento", "distance"), f"{output_dir}/segments")
 
 
-def train(spark: SparkSession, leads_path: str, model_dir: str, penalty: str = "l1", c: float = 1.0) -> DataFrame:
+def train(
+    spark: SparkSession, leads_path: str, model_dir: str, settings: ClassifierSettings = ClassifierSettings()
+) -> DataFrame:
     """Train the lead model, save its ``recipe`` and the fitted ``model``, and score its leads with the latter."""
-    save_recipe(spark, scoring.recipe(penalty, c), model_dir)
+    save_recipe(spark, scoring.recipe(settings), model_dir)
     return retrain(spark, leads_path, model_dir)
 
 
 def retrain(spark: SparkSession, leads_path: str, model_dir: str) -> DataFrame:
     """Fit the recipe that is saved in the model folder on new leads, and score them with the saved result."""
-    leads = materialize(contactable(read_input(spark, leads_path, LEADS)).select("id", *scoring.PREDICTORS, "compra"))
+    leads = materialize(contactable(read_input(spark, leads_path, LEADS)).select(*_MODEL_INPUTS))
     train_from_recipe(leads, model_dir)
     return scoring.load_scorer(spark, model_dir)(leads).select("id", "compra", "scoring")
 
 
+def evaluate(
+    spark: SparkSession,
+    leads_path: str,
+    output_dir: str,
+    classifier_keep: Sequence[str] = ("*",),
+    classifier_exclude: Sequence[str] = selection.REDUNDANT,
+    segment_keep: Sequence[str] = SEGMENT_VARIABLES,
+    segment_exclude: Sequence[str] = (),
+    k: int = SEGMENTS,
+    settings: ClassifierSettings = ClassifierSettings(),
+) -> DataFrame:
+    """Fit cleaning, classifier and segments on 70% of the leads, and apply them as saved to all raw leads.
+
+    Each model takes the datamart variables named for it. A name that ends in ``*`` is a prefix; absent ones are
+    ignored. Writes the ``classifier``, the ``clustering``, the ``predictions`` and, for the other 30%, ``metrics``.
+    """
+    leads = materialize(contactable(read_input(spark, leads_path, LEADS)).select(*_MODEL_INPUTS))
+    split = exact_split(leads, ["id"], rounding=round)
+    classifier, clustering = f"{output_dir}/classifier", f"{output_dir}/clustering"
+    save_recipe(spark, scoring.recipe(settings, CATEGORIES + NUMBERS, classifier_keep, classifier_exclude), classifier)
+    save_recipe(spark, segmentation.recipe(k, segment_keep, segment_exclude), clustering)
+    train_from_recipes(split.where("split = 'train'"), {classifier: "true", clustering: "true"})
+
+    scored = scoring.load_scorer(spark, classifier)(split)
+    judged = with_prediction(scored, load_model(spark, clustering).transform, "segmento", "distance")
+    rows = write_table(judged.drop(*CATEGORIES, *NUMBERS), f"{output_dir}/predictions")
+    write_table(roc_auc(rows.where("split = 'validation'"), "scoring", BOUGHT, ["split"]), f"{output_dir}/metrics")
+    return rows
+
+
 def scored_leads(spark: SparkSession, leads_path: str, model_path: str) -> DataFrame:
     """The contactable leads with their ``scoring``, from a trained model or a table of scorecard terms."""
     return scoring.load_scorer(spark, model_path)(contactable(read_input(spark, leads_path, LEADS)))
@@ -149,7 +211,7 @@ def refresh(spark: SparkSession, leads_path: str, run_dir: str) -> DataFrame:
 
     def segment_once() -> None:
         if not is_complete(spark, f"{run_dir}/segments"):
-            _segment(saved_stage(spark, f"{run_dir}/datamart", lambda: encode_contactable(leads)), run_dir)
+            _segment(Points.of(saved_stage(spark, f"{run_dir}/datamart", lambda: encode_contactable(leads))), run_dir)
 
     concurrently(spark, train_once, segment_once)
     return _publish(scoring.load_scorer(spark, run_dir)(leads), f"{run_dir}/segments", run_dir)

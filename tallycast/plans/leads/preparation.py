@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from tallycast.functions.sql import fingerprint, literal
 from tallycast.operators.cleaning import Cleaner
-from tallycast.operators.encoding import Encoder, feature_array, variables_of
+from tallycast.operators.encoding import Encoder, feature_array, is_chosen, variables_of
 from tallycast.operators.relational import drop_copies, join_skewed, summarize
 from tallycast.sources.schemas import LEADS
 from tallycast.sources.storage import materialize
@@ -76,11 +76,19 @@ def cleaner(columns: list[str] = TEXT + NUMBERS, labelled: list[str] = TEXT) ->
     )
 
 
-def encoder(columns: list[str]) -> Encoder:
-    """One-hot encoding for the text among the columns, and min-max scaling for the numbers."""
-    return Encoder(
-        oneHot=[name for name in columns if name in TEXT], scaled=[name for name in columns if name in NUMBERS]
-    )
+def encoder(columns: list[str], keep: Sequence[str] = ("*",), exclude: Sequence[str] = ()) -> Encoder:
+    """One-hot encoding for the text among the columns and min-max scaling for the numbers, of the chosen variables."""
+    text, numbers = ([name for name in columns if name in kind] for kind in (TEXT, NUMBERS))
+    return Encoder(oneHot=text, scaled=numbers, keep=list(keep), exclude=list(exclude))
+
+
+def source_columns(variables: Sequence[str]) -> list[str]:
+    """The datamart's raw columns from which any of the named variables may come."""
+    return [
+        column
+        for column in CATEGORIES + NUMBERS
+        if is_chosen(column, variables) or any(name.startswith(f"{column}_") for name in variables)
+    ]
 
 
 def clean_leads(leads: DataFrame) -> DataFrame:

@@ -33,7 +33,8 @@ def _tiered(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _points(spark: SparkSession, data_dir: str) -> Points:
-    return Points.of(preparation.datamart(read_table(spark, data_dir, LEADS), segmentation.SOURCE_COLUMNS))
+    columns = preparation.source_columns(segmentation.SEGMENT_VARIABLES)
+    return Points.of(preparation.datamart(read_table(spark, data_dir, LEADS), columns))
 
 
 def _segmented(spark: SparkSession, data_dir: str) -> Points:
@@ -110,6 +111,11 @@ def lead_train(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.train(spark, table_path(data_dir, LEADS), scratch_path(spark, "lead-model"))
 
 
+def lead_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every contactable lead's score and segment, from cleaning and models that saw only 70% of the leads."""
+    return jobs.evaluate(spark, table_path(data_dir, LEADS), scratch_path(spark, "lead-evaluation"))
+
+
 def lead_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """The coefficients of a newly trained lead model, largest first."""
     leads = materialize(_contactable(spark, data_dir).select(*scoring.PREDICTORS, "compra"))

@@ -1,6 +1,7 @@
 """The lead model: its training recipe, scoring with a trained or a hand-set one, and how well it ranks."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from dataclasses import asdict, dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -25,10 +26,24 @@ PREDICTORS = [name for name in CATEGORIES + NUMBERS if name != "paginas_vistas_v
 Scorer = Callable[[DataFrame], DataFrame]
 
 
-def recipe(penalty: str = "l1", c: float = 1.0) -> Pipeline:
+@dataclass(frozen=True)
+class ClassifierSettings:
+    """The ``penalty`` (l1, l2, elasticnet or none), the weight ``c`` of the loss against it, and the ``solver``."""
+
+    penalty: str = "l1"
+    c: float = 1.0
+    solver: str = "newton"
+
+
+def recipe(
+    settings: ClassifierSettings = ClassifierSettings(),
+    columns: list[str] = PREDICTORS,
+    keep: Sequence[str] = ("*",),
+    exclude: Sequence[str] = (),
+) -> Pipeline:
     """Cleaning, encoding and a sparse logistic regression, all still to be fitted on contactable leads."""
-    classifier = LogisticClassifier(labelCol="compra", outputCol="scoring", penalty=penalty, c=c)
-    return Pipeline(stages=[cleaner(PREDICTORS), encoder(PREDICTORS), classifier])
+    classifier = LogisticClassifier(labelCol="compra", outputCol="scoring", **asdict(settings))
+    return Pipeline(stages=[cleaner(columns), encoder(columns, keep, exclude), classifier])
 
 
 def trained_scorer(model: PipelineModel) -> Scorer:

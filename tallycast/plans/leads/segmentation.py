@@ -3,16 +3,17 @@
 from collections.abc import Sequence
 from dataclasses import astuple, dataclass, replace
 
-import numpy as np
+from pyspark.ml import Pipeline
 from pyspark.sql import DataFrame
 
-from tallycast.operators import cluster_quality
+from tallycast.functions.sql import literal
+from tallycast.operators import cluster_quality, clustering
 from tallycast.operators.bounded import local_frame
-from tallycast.operators.clustering import assign_nearest, kmeans, nearest_centroid, refine
-from tallycast.operators.encoding import feature_array
+from tallycast.operators.clustering import KMeansClusterer, assign_nearest, kmeans, nearest_centroid
+from tallycast.operators.encoding import feature_array, is_chosen
 from tallycast.operators.relational import long_form, summarize
 from tallycast.operators.splitting import exact_split
-from tallycast.plans.leads.preparation import NUMBERS, predictors_of
+from tallycast.plans.leads.preparation import CATEGORIES, NUMBERS, cleaner, encoder, predictors_of
 from tallycast.session import concurrently
 from tallycast.sources.storage import materialize
 
@@ -20,15 +21,15 @@ SEGMENTS = 6
 
 # Segments are told apart by these levels, by occupation, and by all numbers but the activity mark. Whether a
 # lead bought is left out, so that the conversion of a segment is a finding and not an input.
-SEGMENT_LEVELS = (
+SEGMENT_VARIABLES = (
     "origen_Landing Page Submission",
     "origen_Lead Add Form",
     "ult_actividad_Chat Conversation",
     "ult_actividad_Email Opened",
     "ult_actividad_SMS Sent",
+    "ocupacion_*",
+    *(f"{name}_mms" for name in NUMBERS if name != "score_actividad"),
 )
-SEGMENT_NUMBERS = [name for name in NUMBERS if name != "score_actividad"]
-SOURCE_COLUMNS = ["origen", "ult_actividad", "ocupacion", *SEGMENT_NUMBERS]
 
 
 @dataclass(frozen=True)
@@ -39,13 +40,10 @@ class Points:
     variables: list[str]
 
     @classmethod
-    def of(cls, datamart: DataFrame) -> "Points":
-        wanted = {*SEGMENT_LEVELS, *(f"{name}_mms" for name in SEGMENT_NUMBERS)}
-        chosen = {
-            name: sql
-            for name, sql in predictors_of(datamart).items()
-            if name in wanted or name.startswith("ocupacion_")
-        }
+    def of(cls, datamart: DataFrame, keep: Sequence[str] = SEGMENT_VARIABLES, exclude: Sequence[str] = ()) -> "Points":
+        chosen = {name: sql for name, sql in predictors_of(datamart).items() if is_chosen(name, keep, exclude)}
+        if not chosen:
+            raise ValueError("none of the chosen variables exists")
         return cls(datamart.selectExpr("id", "compra", f"{feature_array(chosen.values())} AS point"), list(chosen))
 
     def stored(self) -> "Points":
@@ -68,6 +66,12 @@ class Points:
         return replace(self, rows=exact_split(self.rows, ["id"]))
 
 
+def recipe(k: int = SEGMENTS, keep: Sequence[str] = SEGMENT_VARIABLES, exclude: Sequence[str] = ()) -> Pipeline:
+    """Cleaning, encoding of the chosen variables and k-means, all still to be fitted on contactable leads."""
+    columns, clusterer = CATEGORIES + NUMBERS, KMeansClusterer(k=k, keyCol="id", outputCol="segmento")
+    return Pipeline(stages=[cleaner(columns), encoder(columns, keep, exclude), clusterer])
+
+
 def find_segments(points: Points, k: int = SEGMENTS) -> Points:
     """Cluster the training leads, and give every lead its ``split``, ``segmento`` and ``distance``."""
     split = points.stored().with_split()
@@ -85,12 +89,9 @@ def sweep(points: Points, ks: Sequence[int] = (3, 4, 5, 6)) -> DataFrame:
     indices, silhouettes = concurrently(
         spark,
         lambda: cluster_quality.cluster_indices(members, len(points.variables)),
-        lambda: cluster_quality.silhouettes(members, "id"),
+        lambda: cluster_quality.overall_silhouettes(cluster_quality.silhouettes(members, "id")),
     )
-    rows = [
-        (k, found.n, found.inertia, cluster_quality.overall_silhouette(silhouettes[k]), found.calinski, found.davies)
-        for k, found in indices.items()
-    ]
+    rows = [(k, found.n, found.inertia, silhouettes[k], found.calinski, found.davies) for k, found in indices.items()]
     return local_frame(spark, rows, "k int, n bigint, elbow double, silhouette double, calinski double, davies double")
 
 
@@ -134,30 +135,26 @@ def quality(members: Points) -> DataFrame:
 
 def silhouette(members: Points) -> DataFrame:
     """How well each given segment stands apart from its nearest neighbour, and all of them together."""
-    segments = cluster_quality.silhouettes(_as_clustering(members), "id").get(0, {})
-    overall = cluster_quality.overall_silhouette(segments)
-    rows = [(segment, n, value, overall) for segment, (n, value) in segments.items()]
-    return local_frame(members.rows.sparkSession, rows, "segmento int, n bigint, silhouette double, overall double")
+    segments = cluster_quality.silhouettes(_as_clustering(members), "id")
+    overall = literal(cluster_quality.overall_silhouettes(segments).get(0))
+    return segments.selectExpr("label AS segmento", "n", "silhouette", f"double({overall}) AS overall")
 
 
 def nearest_segments(points: Points) -> DataFrame:
     """Every lead's given segment, if any, beside the segment whose centre is ``nearest``."""
-    assigned = assign_nearest(points.rows, _centres(points), "nearest")
+    assigned = clustering.assign_nearest_stored(points.rows, _centres(points), "nearest")
     return assigned.select("id", "segmento", "nearest", "distance")
 
 
 def refine_segments(points: Points) -> DataFrame:
     """Run k-means on all leads from the given segments' centres, so that the numbers keep their meaning."""
-    centres = _centres(points)
-    if centres:
-        [refined] = refine(points.rows, [np.array(list(centres.values()))])
-        centres = dict(zip(centres, refined.centroids))
-    return assign_nearest(points.rows.select("id", "point"), centres, "segmento").drop("point")
+    centres = clustering.refine_stored(points.rows, _centres(points), len(points.variables))
+    return clustering.assign_nearest_stored(points.rows.select("id", "point"), centres, "segmento").drop("point")
 
 
-def _centres(points: Points) -> dict[int, list[float]]:
-    means = cluster_quality.cluster_means(points.members().rows, ["segmento"], len(points.variables))
-    return {row.segmento: row.centroid for row in means}
+def _centres(points: Points) -> DataFrame:
+    members = points.members().rows.withColumnRenamed("segmento", "label")
+    return materialize(clustering.cluster_means(members, ["label"], len(points.variables)))
 
 
 def _as_clustering(members: Points) -> DataFrame:

@@ -1,15 +1,18 @@
 """Boosted trees on the datamart: as a challenger to the linear model, and to find the variables that matter."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from tallycast.operators.boosting import boosted_log_odds, fit_boosted_classifier, with_boosted_probability
+from tallycast.operators.encoding import is_chosen
 from tallycast.operators.importance import by_falling_importance, permutation_importance
 from tallycast.operators.splitting import exact_split
 from tallycast.plans.leads.preparation import BOUGHT, examples_of, predictors_of
 
 TOP_VARIABLES = 21
 
-# Variables that are never selected, because each is strongly correlated with one that is kept.
+# Variables that are left out by default, because each is strongly correlated with one that is kept.
 REDUNDANT = (
     "origen_API",
     "origen_Landing Page Submission",
@@ -36,6 +39,8 @@ def variable_importance(datamart: DataFrame) -> tuple[float | None, dict[str, fl
     return auc, dict.fromkeys(names, 0.0) | falls
 
 
-def choose_variables(importances: dict[str, float | None], top: int = TOP_VARIABLES) -> list[str]:
-    """The most important variables, less the redundant ones among them."""
-    return [name for name in by_falling_importance(importances)[:top] if name not in REDUNDANT]
+def choose_variables(
+    importances: dict[str, float | None], top: int = TOP_VARIABLES, exclude: Sequence[str] = REDUNDANT
+) -> list[str]:
+    """The most important variables, less the excluded ones among them."""
+    return [name for name in by_falling_importance(importances)[:top] if is_chosen(name, ["*"], exclude)]

@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tallycast.operators import cluster_quality, clustering
+from tallycast.operators import cluster_quality, clustering, logistic
 from tallycast.operators.blocks import as_arrays
 from tallycast.operators.boosting import boosted_log_odds, fit_boosted_classifier, with_boosted_probability
 from tallycast.operators.bounded import local_frame
@@ -14,7 +14,7 @@ from tallycast.operators.importance import permutation_importance
 from tallycast.operators.information import binned_information, neighbour_information
 from tallycast.operators.logistic import Penalty, fit_logistic
 from tallycast.operators.scorecard import Scorecards
-from tallycast.operators.small_trees import TreeSettings, fit_on_prefixes
+from tallycast.operators.small_trees import TreeSettings, fit_trees
 from tallycast.operators.splitting import stratified_folds
 from tallycast.sources.schemas import LEADS, MODEL_TERMS
 from tallycast.sources.tables import read_table
@@ -50,13 +50,20 @@ def test_every_penalty_reaches_its_optimum_in_shared_scans(planted):
         assert brute_force.logistic_scores(x, model) == pytest.approx(brute_force.logistic_scores(x, best), abs=1e-4)
 
 
-def test_wide_inputs_get_the_same_model_from_mllib(planted):
+def test_both_solvers_give_the_same_model(planted):
     x, _, rows = planted
     fits = [(Penalty("elasticnet", 0.1), "true")]
-    [newton], [mllib] = fit_logistic(rows, "y = 1", fits), fit_logistic(rows.coalesce(2), "y = 1", fits, max_newton=2)
+    [newton], [mllib] = fit_logistic(rows, "y = 1", fits), fit_logistic(rows.coalesce(2), "y = 1", fits, "lbfgs")
     assert brute_force.logistic_scores(x, mllib) == pytest.approx(brute_force.logistic_scores(x, newton), abs=1e-3)
 
 
+@pytest.mark.parametrize("solver", ["newton", "lbfgs"])
+def test_a_fit_that_runs_out_of_passes_says_so(planted, monkeypatch, solver):
+    monkeypatch.setitem(logistic.MAX_PASSES, solver, 2)
+    with pytest.warns(logistic.ConvergenceWarning, match=f"{solver} solver did not converge in 2 passes"):
+        fit_logistic(planted[2], "y = 1", [(Penalty("l2", 1.0), "true")], solver)
+
+
 @pytest.mark.parametrize("positive", ["features[3] > 0.5", "false"])
 def test_separable_labels_give_finite_coefficients(planted, positive):
     x, _, rows = planted
@@ -143,6 +150,13 @@ def test_kmeans_finds_rare_points_and_needs_no_more_clusters_than_points(spark):
     assert [centroid.item() for centroid in found.values()] == [0, 1, 2]
 
 
+def test_a_single_start_finds_a_handful_of_far_points_among_very_many(spark):
+    spread = "IF(id < 3, 1000D, xxhash64(id) / 9e18)"
+    points = spark.range(200_000).selectExpr("id", f"array({spread}, xxhash64(id, 1) / 9e18) AS point")
+    found = clustering.kmeans(points, "id", [3], starts=1, tolerance=0.02)[3]
+    assert found[2][0] == 1000
+
+
 def test_ties_go_to_the_lowest_label_and_empty_clusters_stay_put(spark):
     points = members_of(spark, [[0], [1], [2]], [0, 0, 0])
     assigned = clustering.assign_nearest(points, {7: [0.0], 3: [2.0]}, "nearest")
@@ -154,10 +168,10 @@ def test_ties_go_to_the_lowest_label_and_empty_clusters_stay_put(spark):
 def test_degenerate_clusterings_have_no_indices(spark):
     alone = members_of(spark, [[0.0], [2.0]], [4, 4])
     assert cluster_quality.cluster_indices(alone, 1) == {0: cluster_quality.Indices(2, 1, 2.0, None, None)}
-    assert cluster_quality.silhouettes(alone, "id") == {0: {4: (2, None)}}
+    assert tuples(cluster_quality.silhouettes(alone, "id")) == [(0, 4, 2, None)]
     same_spot = members_of(spark, [[0.1]] * 10, [0] * 3 + [1] * 7)
     assert cluster_quality.cluster_indices(same_spot, 1) == {0: cluster_quality.Indices(10, 2, 0.0, None, 0.0)}
-    assert cluster_quality.silhouettes(same_spot, "id") == {0: {0: (3, 0.0), 1: (7, 0.0)}}
+    assert tuples(cluster_quality.silhouettes(same_spot, "id")) == [(0, 0, 3, 0.0), (0, 1, 7, 0.0)]
 
 
 def test_information_estimates_approach_known_values():
@@ -193,16 +207,33 @@ def test_small_trees_learn_an_interaction_from_usable_columns_only():
     flags = random.integers(2, size=(400, 3)).astype(float)
     target = 3 + 10 * flags[:, 0] + 6 * flags.prod(axis=1)
     settings = TreeSettings(learning_rate=0.5, depth=3)
-    fit = fit_on_prefixes(np.column_stack([flags, target]), np.arange(3), target, [300, 400], settings)
-    assert fit.predictions == pytest.approx(np.array([target, target]), abs=1e-3)
-    assert all(3 not in tree["inputs"] for tree in fit.trees)
+    for rows in (300, 400):
+        fit = fit_trees(np.column_stack([flags, target]), np.arange(3), target[:rows], settings)
+        assert fit.predictions == pytest.approx(target, abs=1e-3)
+        assert all(3 not in tree["inputs"] for tree in fit.trees)
 
 
-def test_each_fold_is_fitted_on_its_own_rows_alone():
+def test_rows_without_a_target_have_no_say_in_the_trees():
     random = np.random.default_rng(6)
-    features, target = random.random((200, 4)), random.poisson(5, 200).astype(float)
-    later_changed = np.where(np.arange(200) < 120, target, 1000)
-    alone = fit_on_prefixes(features, np.arange(4), target, [120], TreeSettings())
-    together = fit_on_prefixes(features, np.arange(4), later_changed, [1, 120, 200], TreeSettings())
-    assert together.predictions[1] == pytest.approx(alone.predictions[0])
-    assert (together.predictions[0] == target[0]).all()
+    features, target = random.random((200, 4)), random.poisson(5, 120).astype(float)
+    coarse = TreeSettings(max_bins=16)
+    alone, together = (fit_trees(features[:rows], np.arange(4), target, coarse) for rows in (130, 200))
+    assert (together.predictions[:130] == alone.predictions).all()
+    assert (fit_trees(features, np.arange(4), target[:1], TreeSettings()).predictions == target[0]).all()
+
+
+def test_a_small_tree_takes_the_best_of_all_splits_at_every_node():
+    random = np.random.default_rng(7)
+    features = np.column_stack([random.random(200), random.integers(5, size=200), np.ones(200)])
+    target = random.normal(size=200) + 9 * (features[:, 0] > 0.94)
+
+    def grown(rows: np.ndarray, depth: int) -> np.ndarray:
+        sides = [(rows & (column <= cut), rows & (column > cut)) for column in features.T for cut in set(column[rows])]
+        allowed = [pair for pair in sides if min(side.sum() for side in pair) >= 5]
+        if not depth or not allowed:
+            return rows * target[rows].mean()
+        best = min(allowed, key=lambda pair: sum(target[side].var() * side.sum() for side in pair))
+        return sum(grown(side, depth - 1) for side in best)
+
+    fit = fit_trees(features, np.arange(3), target, TreeSettings(learning_rate=1, n_trees=1, depth=4, min_leaf=5))
+    assert fit.predictions == pytest.approx(grown(np.ones(200, bool), 4))
