@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from tallycast.functions import credit
 from tallycast.functions.numeric import clamp
 from tallycast.functions.sql import aliased
-from tallycast.operators.cleaning import clamp_columns, fill_missing, recode
+from tallycast.operators.cleaning import clamp_columns, fill_missing, recode, without_non_finite
 from tallycast.operators.encoding import Encoder, EncoderModel
 from tallycast.operators.relational import derive, drop_copies, join_skewed, summarize
 from tallycast.sources.schemas import LOAN_OUTCOMES, LOAN_PREDICTORS, LOANS
@@ -53,14 +53,15 @@ NULL_LEVEL = "nan"
 def capped_clients(loans: DataFrame, cap: float = INCOME_CAP) -> DataFrame:
     """The clients who keep a loan with an income above the cap, each with ``client_max_income``.
 
-    Copies of a loan state the same income, so only the few rows above the cap need to be de-duplicated.
+    Copies of a loan state the same income, so only the few rows above the cap need to be de-duplicated. Given the
+    raw numbers of a stored table, the cap is tested in the scan.
     """
-    above = drop_copies(loans.where(f"ingresos > {cap}"), "id_cliente")
-    return summarize(above, ["id_cliente"], client_max_income="max(ingresos)")
+    above = without_non_finite(loans.where(f"ingresos > {cap} AND ingresos < double('inf')"))
+    return summarize(drop_copies(above, "id_cliente"), ["id_cliente"], client_max_income="max(ingresos)")
 
 
 def _against_cap(loans: DataFrame, cap: float, how: str) -> DataFrame:
-    distinct = drop_copies(loans, "id_cliente")
+    distinct = drop_copies(without_non_finite(loans), "id_cliente")
     return join_skewed(distinct, capped_clients(loans, cap), "id_cliente", how, spread_by=["id_prestamo"])
 
 
@@ -100,13 +101,14 @@ def with_targets(clean: DataFrame, when_repaid: float = 0.0, clamped: bool = Tru
     return derive(clean, {"target_pd": credit.defaulted("estado"), "pendiente": owed} | shares)
 
 
-def encoder(columns: Sequence[str] = LOAN_PREDICTORS, scale_ranks: bool = False) -> Encoder:
+def encoder(columns: Sequence[str] = LOAN_PREDICTORS, scale_ranks: bool = False, min_rows: int = 1) -> Encoder:
     """How the given predictors become numbers. ``scale_ranks`` also scales the two ordinal ones."""
     ordinal = {name: levels for name, levels in ORDERED_LEVELS.items() if name in columns}
     ranks = [f"{name}_oe" for name in ordinal] if scale_ranks else []
     return Encoder(
         oneHot=[name for name in CATEGORIES if name in columns],
         nullLevel=NULL_LEVEL,
+        minRows=min_rows,
         ordinal=ordinal,
         unknownRank=UNKNOWN_RANK,
         binary={"num_derogatorios": 0} if "num_derogatorios" in columns else {},

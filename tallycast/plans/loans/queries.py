@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallycast.operators import profiling
-from tallycast.operators.encoding import EncoderModel
+from tallycast.operators.encoding import SparseEncoder
 from tallycast.plans.loans import exploration, jobs, losses, preparation
 from tallycast.plans.loans.models import default_coefficients, load_predictor
 from tallycast.plans.loans.preparation import LOAN_KEY, MODELS, TARGETS
@@ -15,7 +15,7 @@ from tallycast.sources.tables import read_table, table_path
 
 
 def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    return preparation.clean_loans(read_table(spark, data_dir, LOANS))
+    return preparation.clean_loans(read_table(spark, data_dir, LOANS, raw=True))
 
 
 def _predicted(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +43,7 @@ def loan_clean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def loan_income_cap_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loans that the income cap removes."""
-    return preparation.income_cap_rejects(read_table(spark, data_dir, LOANS))
+    return preparation.income_cap_rejects(read_table(spark, data_dir, LOANS, raw=True))
 
 
 def loan_targets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,10 +60,9 @@ def risk_datamarts(spark: SparkSession, data_dir: str) -> DataFrame:
 def application_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """The applications, encoded with saved encoders that were fitted on the loan book."""
     path = scratch_path(spark, "loan-encoders")
-    preparation.encoder(FORM_FIELDS).fit(_clean(spark, data_dir)).save(path)
+    preparation.encoder(FORM_FIELDS).fit_sparse(_clean(spark, data_dir)).save(path)
     applications = read_table(spark, data_dir, LOAN_APPLICATIONS).drop("submitted_at").distinct()
-    cleaned = preparation.fill_and_merge(applications)
-    encoded = preparation.encoded_sparsely(cleaned, EncoderModel.load(path), ["application_id"])
+    encoded = SparseEncoder.load(spark, path).transform(preparation.fill_and_merge(applications))
     return encoded.select("application_id", "hot_levels", "principal_mms", "ingresos_mms")
 
 
@@ -82,6 +81,17 @@ def risk_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.evaluate(spark, table_path(data_dir, LOANS), scratch_path(spark, "risk-evaluation"))
 
 
+def risk_tune(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The errors of six sizes of the exposure model and six of the loss model, and which ones were saved."""
+    return jobs.tune(spark, table_path(data_dir, LOANS), scratch_path(spark, "risk-tuning"))
+
+
+def risk_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every application's predictions and quote, after evaluating and retraining the three models."""
+    paths = table_path(data_dir, LOANS), table_path(data_dir, LOAN_APPLICATIONS)
+    return jobs.refresh(spark, *paths, scratch_path(spark, "risk-refresh"))
+
+
 def risk_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every loan's expected loss, from the stored scorecards."""
     paths = table_path(data_dir, LOANS), table_path(data_dir, MODEL_TERMS)
@@ -105,7 +115,8 @@ def portfolio_expected_loss(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def loan_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quote for every application, from the stored scorecards."""
-    return jobs.quoted_applications(spark, table_path(data_dir, LOAN_APPLICATIONS), table_path(data_dir, MODEL_TERMS))
+    paths = table_path(data_dir, LOAN_APPLICATIONS), table_path(data_dir, MODEL_TERMS)
+    return jobs.quoted_applications(spark, *paths).drop(*MODELS)
 
 
 def loan_overview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,17 +146,17 @@ def loan_describe(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def loan_repayment_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
     """What shares of the principal were repaid and recovered."""
-    return exploration.repayment_ratios(read_table(spark, data_dir, LOANS))
+    return exploration.repayment_ratios(read_table(spark, data_dir, LOANS, raw=True))
 
 
 def loan_recovery_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean recovered amount for each loan status."""
-    return exploration.recovery_by_status(read_table(spark, data_dir, LOANS))
+    return exploration.recovery_by_status(read_table(spark, data_dir, LOANS, raw=True))
 
 
 def loan_default_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The book's default rate, and its mean exposure and loss."""
-    return exploration.default_rate(read_table(spark, data_dir, LOANS))
+    return exploration.default_rate(read_table(spark, data_dir, LOANS, raw=True))
 
 
 def loan_density_curves(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,12 +171,12 @@ def loan_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def loan_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loans with an amount or ratio more than four standard deviations from its mean."""
-    return exploration.outlying_loans(read_table(spark, data_dir, LOANS))
+    return exploration.outlying_loans(read_table(spark, data_dir, LOANS, raw=True))
 
 
 def loan_outlier_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each outlying value occurs, which exposes placeholders."""
-    return exploration.outlying_values(read_table(spark, data_dir, LOANS))
+    return exploration.outlying_values(read_table(spark, data_dir, LOANS, raw=True))
 
 
 def loan_quartiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -62,3 +62,18 @@ def test_only_the_needed_columns_are_read(spark, tiny_dir, settings):
 
 def test_the_call_list_is_cut_before_the_shuffle(spark, small_dir):
     assert re.search(r"WindowGroupLimit .*100, Partial", final_plan(leads.lead_call_list(spark, small_dir)))
+
+
+@pytest.mark.parametrize(
+    ("query", "pushed"),
+    [
+        (loans.loan_clean, "GreaterThan(ingresos,300000.0)"),
+        (loans.loan_income_cap_rejects, "GreaterThan(ingresos,300000.0)"),
+        (loans.loan_default_rate, "GreaterThan(ingresos,300000.0)"),
+        (loans.loan_outliers, "GreaterThan(dti,"),
+        (loans.loan_outlier_counts, "LessThan(principal,"),
+    ],
+)
+def test_limits_on_amounts_reach_the_scan(spark, tiny_dir, settings, query, pushed):
+    settings(AT_SCALE)
+    assert pushed in " ".join(re.findall(r"PushedFilters: \[.*?\]", final_plan(query(spark, tiny_dir))))
