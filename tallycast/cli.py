@@ -4,14 +4,17 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import asdict, is_dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallycast.operators.relational import first_rows
 from tallycast.plans.leads import jobs as leads
 from tallycast.plans.loans import jobs as loans
 from tallycast.plans.sales import jobs as sales
 from tallycast.session import build_session
 from tallycast.sources import ingest
+from tallycast.sources.delimited import MISSING_SETTING
 from tallycast.streaming.leads import score_arriving_leads
 from tallycast.streaming.quotes import quote_arriving_applications, total_arriving_applications
 from tallycast.streaming.sales import merge_arriving_corrections, track_stock_outs
@@ -23,6 +26,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "leads-tune": leads.tune,
     "leads-train": leads.train,
     "leads-retrain": leads.retrain,
+    "leads-evaluate": leads.evaluate,
     "leads-score": leads.score,
     "leads-dashboard": leads.publish_dashboard,
     "leads-refresh": leads.refresh,
@@ -43,11 +47,13 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "loans-profile": loans.profile,
     "loans-hold-out": loans.hold_out,
     "loans-datamarts": loans.build_datamarts,
+    "loans-tune": loans.tune,
     "loans-train": loans.train,
     "loans-retrain": loans.retrain,
     "loans-evaluate": loans.evaluate,
     "loans-score": loans.score,
     "loans-quote": loans.quote,
+    "loans-refresh": loans.refresh,
     "loans-stream-quotes": quote_arriving_applications,
     "loans-stream-totals": total_arriving_applications,
 }
@@ -60,34 +66,55 @@ def build_parser() -> argparse.ArgumentParser:
     for name, job in JOBS.items():
         doc = inspect.getdoc(job)
         command = commands.add_parser(name, help=doc.splitlines()[0].replace("%", "%%"), description=doc)
-        command.add_argument("--show", type=int, default=0, metavar="ROWS", help="print this many rows of the result")
-        for parameter in list(inspect.signature(job).parameters.values())[1:]:
-            _add_argument(command, parameter)
+        command.add_argument("--show", type=int, default=0, metavar="ROWS", help="print the result's first rows")
+        command.add_argument("--missing", metavar="TEXTS", help="comma-separated texts that mean missing in .csv input")
+        for parameter, default in _defaults(job).items():
+            if is_dataclass(default):
+                group = command.add_argument_group(parameter, inspect.getdoc(default))
+                for setting in asdict(default).items():
+                    _add_argument(group.add_argument, *setting)
+            else:
+                _add_argument(command.add_argument, parameter, default)
     return parser
 
 
-def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
-    option, default = f"--{parameter.name.replace('_', '-')}", parameter.default
+def _defaults(job: Callable[..., DataFrame]) -> dict[str, object]:
+    return {name: parameter.default for name, parameter in list(inspect.signature(job).parameters.items())[1:]}
+
+
+def _add_argument(add: Callable[..., object], name: str, default: object) -> None:
+    option, shown = f"--{name.replace('_', '-')}", {"default": default, "help": "default: %(default)s"}
     if default is inspect.Parameter.empty:
-        command.add_argument(parameter.name)
+        add(name)
     elif isinstance(default, bool):
-        command.add_argument(option, action="store_true")
+        add(option, action=argparse.BooleanOptionalAction, **shown)
     elif isinstance(default, tuple):
-        command.add_argument(option, nargs="+", type=type(default[0]), default=default, help="default: %(default)s")
+        add(option, nargs="*", type=type(default[0]) if default else str, **shown)
     else:
-        command.add_argument(option, type=type(default), default=default, help="default: %(default)s")
+        add(option, type=str if default is None else type(default), **shown)
+
+
+def job_arguments(job: Callable[..., DataFrame], parsed: argparse.Namespace) -> dict[str, object]:
+    """The job's keyword arguments, with the options of each group of settings put back together."""
+    given = vars(parsed)
+    return {
+        name: replace(default, **{key: given[key] for key in asdict(default)}) if is_dataclass(default) else given[name]
+        for name, default in _defaults(job).items()
+    }
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run the job that the command line names."""
     parser = build_parser()
-    arguments = vars(parser.parse_args(argv))
-    name, shown = arguments.pop("job"), arguments.pop("show")
+    parsed = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tallycast").setLevel(logging.INFO)
+    spark, job = spark or build_session(f"tallycast {parsed.job}"), JOBS[parsed.job]
+    if parsed.missing is not None:
+        spark.conf.set(MISSING_SETTING, parsed.missing)
     try:
-        result = JOBS[name](spark or build_session(f"tallycast {name}"), **arguments)
+        result = job(spark, **job_arguments(job, parsed))
     except (FileNotFoundError, ValueError) as problem:
-        parser.exit(2, f"tallycast {name}: {problem}\n")
-    if shown:
-        result.show(shown)
+        parser.exit(2, f"tallycast {parsed.job}: {problem}\n")
+    if parsed.show:
+        first_rows(result, parsed.show).show(parsed.show)

@@ -4,6 +4,8 @@ import pytest
 
 from tallycast import cli
 from tallycast.plans.loans.exploration import REPORTS
+from tallycast.plans.loans.models import CreditSettings
+from tallycast.plans.sales.training import ModelSearch
 from tallycast.sources.schemas import FORECAST_INPUT, LEADS, LOANS, SERIES_TERMS
 from tallycast.sources.storage import list_folder
 from tallycast.sources.tables import table_path
@@ -21,10 +23,26 @@ def test_options_take_the_type_of_their_default():
     assert (parsed.history_path, parsed.model_dir, parsed.learning_rates) == ("in", "out", [0.1, 0.3])
 
 
+@pytest.mark.parametrize("name", ["sales-train", "sales-evaluate", "sales-evaluate-horizon"])
+def test_forecast_jobs_take_the_same_search(name):
+    parsed = cli.build_parser().parse_args([name, "in", "out", "--depths", "2", "4", "--rounds", "50", "--draws", "2"])
+    assert cli.job_arguments(cli.JOBS[name], parsed)["search"] == ModelSearch(depths=[2, 4], rounds=[50], draws=2)
+
+
+@pytest.mark.parametrize("name", ["loans-train", "loans-evaluate"])
+def test_credit_jobs_take_the_same_settings(name):
+    options = ["--lgd-depth", "7", "--no-stop-early", "--recipes-dir", "x"]
+    parsed = cli.build_parser().parse_args([name, "in", "out", *options])
+    arguments = cli.job_arguments(cli.JOBS[name], parsed)
+    assert (arguments["settings"], arguments["recipes_dir"]) == (CreditSettings(lgd_depth=7, stop_early=False), "x")
+
+
 def test_a_forecast_from_the_command_line(spark, tiny_dir, tmp_path, capsys):
     paths = [table_path(tiny_dir, FORECAST_INPUT), table_path(tiny_dir, SERIES_TERMS), str(tmp_path)]
     cli.main(["sales-forecast", *paths, "--show", "3"], spark)
-    assert "prediction" in capsys.readouterr().out and not spark.read.parquet(f"{tmp_path}/forecast").isEmpty()
+    shown = [line.replace(" ", "").split("|")[1:4] for line in capsys.readouterr().out.splitlines() if "|" in line]
+    written = sorted(spark.read.parquet(f"{tmp_path}/forecast").collect())
+    assert shown[1:] == [list(map(str, row[:3])) for row in written[:3]]
 
 
 def test_profiling_writes_every_report(spark, tiny_dir, tmp_path):
