@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 
 from tallycast.functions.sql import literal
 from tallycast.llm import bloom
-from tallycast.llm.joins import join_counted, join_smaller
+from tallycast.llm.joins import join_counted
 from tallycast.llm.texts import column, per_text, plain_words, running_hashes, word_hashes
 from tallycast.llm.tiling import BARRIER, greedy_tiles
-from tallycast.operators.relational import summarize
+from tallycast.operators.relational import join_smaller, summarize
 from tallycast.sources.storage import materialize
 
 MAX_FILTER_WORDS = 4 << 20
@@ -83,7 +83,8 @@ def contamination_report(docs: DataFrame, overlaps: DataFrame, id_col: str = "do
     """
     key = F.struct(column(id_col).alias("id")).alias("key")
     best = "min(struct(-coverage AS negated, item_id, tiles))"
-    found = materialize(summarize(overlaps.select(key, "item_id", "coverage", "tiles"), ["key"], n="count(*)", best=best))
+    keyed = overlaps.select(key, "item_id", "coverage", "tiles")
+    found = materialize(summarize(keyed, ["key"], n="count(*)", best=best))
     return join_smaller(docs.select(key), found, "key", "left").select(
         F.col("key.id").alias(id_col),
         F.expr("n IS NOT NULL AS contaminated"),

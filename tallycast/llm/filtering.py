@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallycast.llm.joins import join_smaller
 from tallycast.llm.texts import column
+from tallycast.operators.relational import join_smaller
 from tallycast.sources.storage import materialize
 
 

@@ -1,14 +1,10 @@
-"""Joins that stay even when one key holds a large share of the rows."""
+"""A join that stays even when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallycast.functions.sql import quoted
-from tallycast.operators.relational import join_skewed
-
-MAX_BROADCAST_BYTES = 64 << 20
 _CROWDED_KEYS = 10_000
 _CROWD = 100
 
@@ -22,19 +18,3 @@ def join_counted(rows: DataFrame, per_key: DataFrame, on: Sequence[str], count:
     keys = list(on)
     crowded = F.broadcast(per_key.where(F.col(count) > _CROWD).orderBy(F.desc(count), *keys).limit(_CROWDED_KEYS))
     return rows.join(crowded, keys).unionByName(rows.join(crowded, keys, "left_anti").join(per_key, keys, how))
-
-
-def join_smaller(rows: DataFrame, side: DataFrame, on: str, how: str = "inner") -> DataFrame:
-    """A join with a stored table that is usually small: broadcast if it is measured to be so, and else salted."""
-    if _size_in_bytes(side) <= MAX_BROADCAST_BYTES:
-        return rows.join(F.broadcast(side), on, how)
-    return join_skewed(rows, side, on, how, spread_by=rows.columns)
-
-
-def _size_in_bytes(rows: DataFrame) -> int:
-    def of_value(name: str, kind: str) -> str:
-        if kind in ("string", "binary"):
-            return f"16 + coalesce(octet_length({quoted(name)}), 0)"
-        return f"16 + coalesce(octet_length(to_json({quoted(name)})), 0)" if "<" in kind else "8"
-
-    return rows.selectExpr(f"sum({' + '.join(of_value(*field) for field in rows.dtypes)})").first()[0] or 0

@@ -134,7 +134,8 @@ def _document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
                 coded = terms.dictionary_encode()
                 pairs = np.sort(coded.indices.to_numpy().astype(np.int64) * len(block) + rows)
                 docs = np.bincount(pairs[np.diff(pairs, prepend=-1) > 0] // len(block))
-                yield pa.record_batch({"term": coded.dictionary, "toxic": docs * toxic, "unlabelled": docs * (not toxic)})
+                columns = [coded.dictionary, docs * toxic, docs * (not toxic)]
+                yield pa.record_batch(columns, ["term", "toxic", "unlabelled"])
 
 
 def _terms(texts: list[bytes]) -> tuple[np.ndarray, pa.Array, np.ndarray]:

@@ -296,7 +296,8 @@ def _visible_files(path: str) -> dict[str, int]:
     """The size of every file at or under the path, but for those hidden by a leading underscore or dot."""
     files, root = _file_system(path)
     if (single := files.get_file_info(root)).is_file:
-        return {entry.path: entry.size for entry in (single, files.get_file_info(root + _INDEX_SUFFIX)) if entry.is_file}
+        index = files.get_file_info(root + _INDEX_SUFFIX)
+        return {entry.path: entry.size for entry in (single, index) if entry.is_file}
     listed = files.get_file_info(fs.FileSelector(root, recursive=True))
     return {
         entry.path: entry.size for entry in listed if entry.is_file and not re.search("/[_.]", entry.path[len(root) :])

@@ -3,10 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallycast.llm.joins import join_smaller
 from tallycast.llm.texts import column, utf8
 from tallycast.llm.warc_source import read_warc, write_warc
-from tallycast.operators.relational import KeyFilter, summarize
+from tallycast.operators.relational import KeyFilter, join_smaller, summarize
 from tallycast.sources.storage import materialize
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"

@@ -85,7 +85,8 @@ def test_the_usual_filter_stays_close_and_prefers_fluent_text(spark, training, m
     found = by_id(model.score(documents(spark, texts)))
     for number, *_, expected in plain_scores(training, texts, model.settings):
         assert found[number].score == pytest.approx(expected, rel=0.02)
-    assert found[0].score > found[0].base_score == pytest.approx(found[1].base_score) and found[1].score < found[1].base_score
+    assert found[0].base_score == pytest.approx(found[1].base_score)
+    assert found[0].score > found[0].base_score > found[1].score
 
 
 def test_a_model_too_large_to_broadcast_gives_the_same_scores(spark, training):

@@ -1,7 +1,6 @@
 import math
 
 import numpy as np
-import pytest
 
 from tallycast.llm.embedding_dedup import near_duplicate_vectors
 from tallycast.operators.bounded import local_frame
@@ -34,8 +33,9 @@ def test_a_crowded_cell_in_small_blocks_counts_every_link_once(spark):
 def test_recall_of_pairs_just_above_the_threshold(spark):
     chance = np.random.default_rng(1)
     originals = chance.normal(size=(1500, 64))
-    vectors, labels = np.vstack([originals, originals + 0.37 * chance.normal(size=originals.shape)]), np.zeros(3000, int)
-    found, expected = (np.array(rows)[:, 1] for rows in (deduplicated(spark, vectors, labels), brute_force(vectors, labels)))
+    vectors = np.vstack([originals, originals + 0.37 * chance.normal(size=originals.shape)])
+    labels = np.zeros(len(vectors), int)
+    found, expected = np.array([deduplicated(spark, vectors, labels), brute_force(vectors, labels)])[:, :, 1]
     assert (found <= expected).all() and found.sum() >= 0.98 * expected.sum() > 1000
 
 

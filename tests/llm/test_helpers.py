@@ -9,6 +9,7 @@ from tallycast.llm.components import connected_components
 from tallycast.llm.filtering import keep_representatives, without_ids
 from tallycast.llm.sampling import bounded_sample
 from tallycast.llm.texts import plain_words, running_hashes, spaced_words, text_blocks
+from tallycast.operators import relational
 from tallycast.operators.bounded import local_frame
 from tests.llm.support import smallest_reachable, with_columns_named
 from tests.support import final_plan, tuples
@@ -55,9 +56,9 @@ def test_skew_safe_joins_equal_the_plain_join(spark, monkeypatch, how):
     side = rows.where("key < 40").groupBy("key").count()
     expected = tuples(rows.join(side, "key", how))
     assert tuples(joins.join_counted(rows, side, ["key"], "count", how)) == expected
-    assert tuples(joins.join_smaller(rows, side, "key", how)) == expected
-    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
-    salted = joins.join_smaller(rows, side, "key", how)
+    assert tuples(relational.join_smaller(rows, side, "key", how)) == expected
+    monkeypatch.setattr(relational, "MAX_BROADCAST_BYTES", 0)
+    salted = relational.join_smaller(rows, side, "key", how)
     assert tuples(salted) == expected and "_salt" in final_plan(salted)
 
 
@@ -69,9 +70,9 @@ def test_a_sample_is_bounded_balanced_and_alike_in_any_layout(spark):
     assert bounded_sample(rows, "id", 5000, seed=0).count() == 4001
 
 
-@pytest.mark.parametrize("limit", [joins.MAX_BROADCAST_BYTES, 0])
+@pytest.mark.parametrize("limit", [relational.MAX_BROADCAST_BYTES, 0])
 def test_decisions_on_ids_keep_all_columns_and_merge_repeats(spark, monkeypatch, limit):
-    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", limit)
+    monkeypatch.setattr(relational, "MAX_BROADCAST_BYTES", limit)
     groups = local_frame(
         spark, [(1, True), (1, True), (2, False), (3, True), (None, False)], "doc_id bigint, kept boolean"
     )

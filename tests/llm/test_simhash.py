@@ -28,7 +28,8 @@ def signed(bits: int) -> int:
 
 def brute_force(prints: list[int], distance: int) -> list[tuple]:
     pairs = combinations(range(len(prints)), 2)
-    roots = smallest_reachable(range(len(prints)), [(a, b) for a, b in pairs if (prints[a] ^ prints[b]).bit_count() <= distance])
+    close = [(one, other) for one, other in pairs if (prints[one] ^ prints[other]).bit_count() <= distance]
+    roots = smallest_reachable(range(len(prints)), close)
     return [(node, signed(bits), roots[node], roots[node] == node) for node, bits in enumerate(prints)]
 
 
@@ -39,7 +40,8 @@ def flipped(chance: random.Random, bits: int, count: int, among: int = 64) -> in
 def test_texts_match_the_plain_definition(spark):
     chance = random.Random(0)
     long = prose(chance, 2000)
-    texts = [*ODD_TEXTS, long, long.upper(), f"{long} one more", "a b c d", "spam and eggs " * 25_000, prose(chance, 30)]
+    texts = [*ODD_TEXTS, long, long.upper(), f"{long} one more", "a b c d"]
+    texts += ["spam and eggs " * 25_000, prose(chance, 30)]
     found = near_duplicate_texts(documents(spark, texts, ["id", "fingerprint", "component_id", "root"]))
     assert tuples(found) == brute_force(list(map(plain_fingerprint, texts)), 3)
 
