@@ -3,6 +3,9 @@
 Exact copies are merged first. Every distinct vector then joins its few nearest cells, so that a pair on either
 side of a border still meets. A cell of any size is cut into blocks, each pair of blocks is one matrix product
 in some task, and what comes back is a count and a spanning forest, never the pairs.
+
+The vectors within half the linking angle of a centre are its core. They all link with each other, so they are
+counted and not compared, and a huge group of near copies costs no more than as many unrelated vectors.
 """
 
 import math
@@ -17,15 +20,17 @@ from tallycast.llm.components import Forest, connected_components
 from tallycast.llm.joins import join_counted
 from tallycast.llm.sampling import bounded_sample
 from tallycast.llm.texts import column
-from tallycast.operators.blocks import as_arrays, as_numpy, sum_over_blocks
+from tallycast.operators.blocks import as_arrays, as_numpy, strips, sum_over_blocks
 from tallycast.operators.relational import summarize, tasks_for
 from tallycast.sources.storage import materialize
 
 MAX_CENTRE_NUMBERS = 8_000_000
 _SAMPLE_PER_CELL = 32
-_KMEANS_STEPS = 5
-_PRODUCTS_AT_ONCE = 1 << 20
+_KMEANS_STEPS, _THINNING_STEP = 5, 3
+_NO_CORE = -1
+_ROUNDING = 1e-12
 _CELL = ["label", "dimension", "cell"]
+_CORE = ["label", "dimension", "core"]
 _COMPARABLE = (
     "label IS NOT NULL AND id IS NOT NULL AND exists(vector, part -> part <> 0)"
     " AND forall(vector, part -> coalesce(abs(part) < double('inf'), false))"
@@ -66,7 +71,8 @@ def near_duplicate_vectors(
         summarize(comparable, ["content", "label", "dimension", "vector"], node="bigint(min(id))", copies="count(*)")
     )
 
-    compared = materialize(_compare_within_cells(distinct, fit_cells(distinct, seed), threshold, probes, block_size))
+    indexed = materialize(_with_cells(distinct, fit_cells(distinct, threshold, seed), threshold, probes))
+    compared = materialize(_compare_within_cells(indexed, threshold, block_size).union(_links_within_cores(indexed)))
     degrees = summarize(compared, ["node"], links="sum(links)")
     linked = distinct.join(degrees, "node", "left").join(connected_components(compared), "node", "left")
     answers = materialize(linked.selectExpr("content", "copies", "links", "coalesce(root, node) AS root"))
@@ -78,8 +84,11 @@ def near_duplicate_vectors(
     return result.withColumnRenamed("id", id_col)
 
 
-def fit_cells(distinct: DataFrame, seed: int = 0) -> np.ndarray:
-    """Unit centres from spherical k-means on a sample of the stored ``(node, dimension, vector)`` rows."""
+def fit_cells(distinct: DataFrame, threshold: float, seed: int = 0) -> np.ndarray:
+    """Unit centres from spherical k-means on a sample of the stored ``(node, dimension, vector)`` rows.
+
+    Centres close enough to link are merged on the way, since they would divide one group of copies among cells.
+    """
     count, dimension = distinct.selectExpr("count(*)", "mode(dimension, true)").first()
     if not count:
         return np.ones((1, 1))
@@ -88,12 +97,21 @@ def fit_cells(distinct: DataFrame, seed: int = 0) -> np.ndarray:
     points = distinct.select("node", _with_dimension("vector", dimension).alias("vector"))
     sample = materialize(bounded_sample(points, "node", cells * _SAMPLE_PER_CELL, seed).repartition(tasks))
     centres = _unit(as_numpy(sample.orderBy(F.xxhash64("node")).limit(cells).toArrow()["vector"]))
-    for _ in range(_KMEANS_STEPS):
+    for step in range(_KMEANS_STEPS):
+        centres = _thinned(centres, threshold) if step == _THINNING_STEP else centres
         sums = sum_over_blocks(sample.select("vector"), partial(_cell_sums, centres=centres), centres.shape, tasks)
         centres = np.where(sums.any(axis=1, keepdims=True), _unit(sums), centres)
     return centres
 
 
+def _thinned(centres: np.ndarray, threshold: float) -> np.ndarray:
+    kept = np.ones(len(centres), bool)
+    for numbers in strips(np.arange(len(centres)), len(centres)):
+        for number, is_close in zip(numbers, centres[numbers] @ centres.T >= threshold):
+            kept[number] = not (is_close & kept)[:number].any()
+    return centres[kept]
+
+
 def _with_dimension(vector: str, dimension: int) -> Column:
     """The vector cut or padded to the centres' length. This only picks its cells; cosines use it as it is."""
     padded = f"slice(concat({vector}, array_repeat(0F, {dimension})), 1, {dimension})"
@@ -108,9 +126,10 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
 
 
 def _nearest_cells(units: np.ndarray, centres: np.ndarray, count: int) -> np.ndarray:
+    """The numbers of each vector's nearest centres, with the very nearest last."""
     count = min(count, len(centres))
-    strips = np.array_split(units, len(units) * len(centres) // _PRODUCTS_AT_ONCE + 1)
-    return np.vstack([np.argpartition(strip @ centres.T, -count)[:, -count:].astype(np.int32) for strip in strips])
+    ranked = (np.argpartition(part @ centres.T, [-count, -1]) for part in strips(units, len(centres)))
+    return np.vstack([order[:, -count:].astype(np.int32) for order in ranked])
 
 
 def _cell_sums(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -119,24 +138,52 @@ def _cell_sums(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return sums
 
 
-def _compare_within_cells(
-    distinct: DataFrame, centres: np.ndarray, threshold: float, probes: int, block_size: int
-) -> DataFrame:
-    """A ``(node, links, root)`` row for each vector and pair of blocks in which it has links."""
+def _with_cells(distinct: DataFrame, centres: np.ndarray, threshold: float, probes: int) -> DataFrame:
+    """Append each vector's nearest ``cells``, and the ``core`` in which it lies, if any."""
     shared = distinct.sparkSession.sparkContext.broadcast(centres)
+    half_angle_cosine = math.sqrt((1 + threshold) / 2) + _ROUNDING
+
+    @F.arrow_udf("cells array<int>, core int")
+    def locate(vectors: pa.Array, dimensions: pa.Array) -> pa.Array:
+        units = _unit(as_numpy(vectors))
+        cells = _nearest_cells(units, shared.value, probes)
+        is_central = np.sum(units * shared.value[cells[:, -1]], axis=1) >= half_angle_cosine
+        core = np.where(is_central & (as_numpy(dimensions) <= units.shape[1]), cells[:, -1], _NO_CORE)
+        return pa.StructArray.from_arrays([as_arrays(cells), core], ["cells", "core"])
 
-    @F.arrow_udf("array<int>")
-    def cells_of(vectors: pa.Array) -> pa.Array:
-        return as_arrays(_nearest_cells(_unit(as_numpy(vectors)), shared.value, probes))
+    located = distinct.withColumn("place", locate(_with_dimension("vector", centres.shape[1]), "dimension"))
+    return located.selectExpr("* EXCEPT (content, place)", "place.*")
 
-    indexed = distinct.drop("content").withColumn("cells", cells_of(_with_dimension("vector", centres.shape[1])))
-    placed = materialize(indexed).withColumn("cell", F.explode("cells"))
-    sizes = materialize(summarize(placed, _CELL, members="count(*)").where("members > 1"))
-    blocks = f"ceil(members / {block_size})"
+
+def _links_within_cores(indexed: DataFrame) -> DataFrame:
+    """A ``(node, links, root)`` row for each vector that shares a core."""
+    central = indexed.where(F.col("core") != _NO_CORE)
+    cores = materialize(summarize(central, _CORE, members="count(*)", total="sum(copies)", root="min(node)"))
+    return join_counted(central, cores, _CORE, "members").selectExpr("node", "total - copies AS links", "root")
+
+
+def _compare_within_cells(indexed: DataFrame, threshold: float, block_size: int) -> DataFrame:
+    """A ``(node, links, root)`` row for each vector and pair of blocks in which it has links outside its core.
+
+    If one core crowds a cell, it gets the last blocks to itself, and those are only paired with the others.
+    """
+    placed = indexed.withColumn("cell", F.explode("cells"))
+    sizes = summarize(
+        summarize(placed, [*_CELL, "core"], n="count(*)"),
+        _CELL,
+        members="sum(n)",
+        crowd=f"max(IF(core <> {_NO_CORE} AND n > {block_size}, struct(n, core), NULL))",
+    ).selectExpr(
+        "*",
+        f"ceil((members - coalesce(crowd.n, 0)) / {block_size}) AS others",
+        f"ceil(coalesce(crowd.n, 0) / {block_size}) AS crowded",
+    )
+    block = "IF(core <=> crowd.core, others + pmod(xxhash64(node), crowded), pmod(xxhash64(node), others)) AS block"
+    partners = "explode(sequence(0, others + IF(core <=> crowd.core, 0, crowded) - 1)) AS partner"
     tiled = (
-        join_counted(placed, sizes, _CELL, "members")
-        .selectExpr("*", f"pmod(xxhash64(node), {blocks}) AS block", f"explode(sequence(0, {blocks} - 1)) AS partner")
-        .selectExpr("* EXCEPT (members, partner)", "least(block, partner) AS low", "greatest(block, partner) AS high")
+        join_counted(placed, materialize(sizes.where("members > 1 AND others > 0")), _CELL, "members")
+        .selectExpr(*placed.columns, block, partners)
+        .selectExpr("* EXCEPT (partner)", "least(block, partner) AS low", "greatest(block, partner) AS high")
     )
 
     def compare(tile: pa.Table) -> pa.Table:
@@ -147,18 +194,19 @@ def _compare_within_cells(
 
 def _compare_blocks(tile: pa.Table, threshold: float) -> pa.Table:
     """The links between two blocks of a cell, or within one. A pair counts in the lowest cell that it shares."""
-    nodes, copies, cells, block = (as_numpy(tile[name]) for name in ("node", "copies", "cells", "block"))
+    nodes, copies, cells, core, block = (as_numpy(tile[name]) for name in ("node", "copies", "cells", "core", "block"))
     cell, low, high = (tile[name][0].as_py() for name in ("cell", "low", "high"))
     units = _unit(as_numpy(tile["vector"]))
     lower, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
     right_units, earlier_cells = units[right].T, np.where(cells[right] < cell, cells[right], -1).T
     links, forest = np.zeros(len(nodes), np.int64), Forest(len(nodes))
-    for left in np.array_split(lower, len(lower) * len(right) // _PRODUCTS_AT_ONCE + 1):
+    for left in strips(lower, 2 * len(right)):
         close = units[left] @ right_units >= threshold
         if low == high:
             close &= left[:, None] < right
         if not close.any():
             continue
+        close &= (core[left, None] != core[right]) | (core[right] == _NO_CORE)
         for own in cells[left].T:
             close &= (own[:, None, None] != earlier_cells).all(axis=1)
         links[left] += close @ copies[right]

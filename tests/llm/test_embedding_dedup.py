@@ -1,6 +1,7 @@
 import math
 
 import numpy as np
+import pytest
 
 from tallycast.llm.embedding_dedup import near_duplicate_vectors
 from tallycast.operators.bounded import local_frame
@@ -30,6 +31,20 @@ def test_a_crowded_cell_in_small_blocks_counts_every_link_once(spark):
     assert deduplicated(spark, vectors, labels, probes=12, block_size=40) == brute_force(vectors, labels)
 
 
+@pytest.mark.parametrize("noise", [0.05, 0.19, 0.28])
+def test_a_group_of_near_copies_with_most_of_the_rows_keeps_all_its_links(spark, noise):
+    chance = np.random.default_rng(2)
+    crowd = chance.normal(size=32) + noise * chance.normal(size=(700, 32))
+    vectors, labels = np.vstack([chance.normal(size=(300, 32)), crowd, crowd[:20]]), np.zeros(1020, int)
+    assert deduplicated(spark, vectors, labels, block_size=100) == brute_force(vectors, labels)
+
+
+def test_a_tight_group_is_counted_without_comparing_its_ten_billion_pairs(spark):
+    parts = "transform(sequence(1, 4), axis -> IF(id < 50, 0, 30) + xxhash64(id, axis) / 9e18)"
+    found = near_duplicate_vectors(spark.range(150_050).selectExpr("id AS vec_id", f"{parts} AS embedding"))
+    assert found.where("vec_id >= 50 AND n_links BETWEEN 149999 AND 150049 AND component_id <= 50").count() == 150_000
+
+
 def test_recall_of_pairs_just_above_the_threshold(spark):
     chance = np.random.default_rng(1)
     originals = chance.normal(size=(1500, 64))
