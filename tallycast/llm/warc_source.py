@@ -26,7 +26,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallycast.llm.warc_records import Record, encode_record, gzip_member, walk_records
-from tallycast.sources.storage import publish
+from tallycast.sources.storage import full_uri, publish
 
 COLUMNS = {
     "record_type": "string",
@@ -79,7 +79,7 @@ def read_warc(
     register(spark)
     schema = ", ".join(f"`{name}` {COLUMNS.get(name, 'string')}" for name in columns)
     options = {"min_partitions": spark.sparkContext.defaultParallelism} | options
-    records = spark.read.format("warc").schema(schema).options(**options).load(path).where(where)
+    records = spark.read.format("warc").schema(schema).options(**options).load(full_uri(spark, path)).where(where)
     # Always true, but the optimiser moves no predicate past one that it takes for nondeterministic.
     return records.where("spark_partition_id() >= 0")
 
@@ -90,12 +90,14 @@ def write_warc(records: DataFrame, path: str, **options) -> None:
     A null header is left out and a null payload is empty. A record without a type, id or date gets the type
     ``resource``, a random id and the time of writing.
     """
-    register(records.sparkSession)
-    publish(records.sparkSession, path, records.write.format("warc").options(**options).mode("append").save)
+    spark = records.sparkSession
+    register(spark)
+    publish(spark, full_uri(spark, path), records.write.format("warc").options(**options).mode("append").save)
 
 
 def register(spark: SparkSession) -> None:
-    """Make ``format("warc")`` available in the session."""
+    """Make ``format("warc")`` available in the session. Spark looks it up in the calling thread's active session."""
+    spark._jvm.org.apache.spark.sql.SparkSession.setActiveSession(spark._jsparkSession)
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     spark.dataSource.register(WarcDataSource)
 
