@@ -7,6 +7,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from tallycast.operators.boosting import learned_share
 from tallycast.operators.encoding import features_as_vector
 from tallycast.plans.loans.models import CreditSettings, recipe, training_table
 from tallycast.session import concurrently
@@ -53,11 +54,17 @@ def try_candidates(train: DataFrame, validation: DataFrame, candidates: TreeCand
 
     def measure(model: str, depth: int) -> list[Trial]:
         rounds = sorted(set(getattr(candidates, f"{model}_rounds")))
-        known, held_out = (side.where(f"target_{model} IS NOT NULL") for side in sides)
-        fitted = recipe(model, _with_trees(model, depth, rounds[-1])).getStages()[-1].fit(known)
-        own = fitted.evaluateEachIteration(known, "absolute")
-        other = [None] * len(own) if held_out.isEmpty() else fitted.evaluateEachIteration(held_out, "absolute")
-        return [Trial(model, depth, count, own[count - 1], other[count - 1]) for count in rounds]
+        target, settings = f"target_{model}", _with_trees(model, depth, rounds[-1])
+        known, held_out = (side.where(f"{target} IS NOT NULL") for side in sides)
+        trees, shrinkage = (stage.fit(known) for stage in recipe(model, settings).getStages()[-2:])
+
+        def error(rows: DataFrame, count: int) -> float | None:
+            # Shrinking the predictions toward the mean is the same as stretching the targets away from it.
+            share, mean = learned_share(settings.learning_rate, count), shrinkage["mean"]
+            stretched = rows.withColumn(target, mean + (rows[target] - mean) / share)
+            return None if rows.isEmpty() else share * trees.evaluateEachIteration(stretched, "absolute")[count - 1]
+
+        return [Trial(model, depth, count, error(known, count), error(held_out, count)) for count in rounds]
 
     fits = [(model, depth) for model in TUNED_MODELS for depth in sorted(set(getattr(candidates, f"{model}_depths")))]
     return sum(concurrently(train.sparkSession, *(partial(measure, *fit) for fit in fits)), [])
