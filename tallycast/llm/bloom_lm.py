@@ -17,7 +17,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallycast.llm import bloom
@@ -27,7 +27,8 @@ from tallycast.sources.storage import materialize
 MAX_BROADCAST_BYTES = 512 << 20
 PSEUDO_COUNT = 0.1
 
-_COUNTING_BLOCK_BYTES = 10 << 20
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 6 << 20
+_COUNTING_BLOCK_BYTES = 8 << 20
 _BYTES_PER_WORD = 6
 _END = word_hashes([b" "])
 _SHARD_PARTS = ("bits", "words", "word_counts")
@@ -100,6 +101,7 @@ def fit_bloom_model(
 
     Tasks add up their own counts first, so the most frequent word travels once per block of texts.
     """
+    _send_small_batches(docs.sparkSession)
     texts = docs.select(utf8(text_col).alias("text"))
     expected_keys = (texts.selectExpr("sum(length(text))").first()[0] or 0) / _BYTES_PER_WORD * settings.order
     n_shards = max(math.ceil(expected_keys / settings.shard_keys), 8)
@@ -121,6 +123,12 @@ def fit_bloom_model(
     return BloomLanguageModel(shards, n_shards, *(total or 0 for total in totals), settings)
 
 
+def _send_small_batches(spark: SparkSession) -> None:
+    """Every Python worker holds the model, so the texts in flight are kept few unless the session says otherwise."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
 def _token_stream(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of all words, with an end mark after each text; and the tokens per text."""
     words = [word_hashes(spaced_words(text)) for text in texts]
@@ -144,8 +152,13 @@ def _by_shard(n_shards: int, **columns: np.ndarray) -> pa.RecordBatch:
     """A row per shard with its slice of each array as bytes. Shards are ranges of the sorted ``keys``."""
     shard = ((columns["keys"] >> 32) * n_shards >> 32).view(np.int64)
     starts = np.flatnonzero(np.diff(shard, prepend=-1))
-    slices = {name: [part.tobytes() for part in np.split(values, starts[1:])] for name, values in columns.items()}
-    return pa.record_batch({"shard": shard[starts], **slices})
+    bounds = np.append(starts, len(shard)).astype(np.int32)
+
+    def sliced(values: np.ndarray) -> pa.Array:
+        buffers = [None, pa.py_buffer(bounds * values.itemsize), pa.py_buffer(values)]
+        return pa.Array.from_buffers(pa.binary(), len(starts), buffers)
+
+    return pa.record_batch({"shard": shard[starts]} | {name: sliced(values) for name, values in columns.items()})
 
 
 def _numbers(parts: Iterable[pa.BinaryScalar], dtype: type) -> np.ndarray:
@@ -162,7 +175,7 @@ def _build_shard(batches: Iterator[pa.RecordBatch], settings: NgramSettings) ->
         keys, counts = keys[starts], np.add.reduceat(counts, starts)
 
     is_word = keys & 1 == 1
-    words, word_counts = keys[is_word], counts[is_word]
+    words, word_counts = keys[is_word], counts[is_word].astype(np.min_scalar_type(counts.max()))
     levels = np.searchsorted(settings.level_floors, counts, "right")
     bits = np.zeros(math.ceil(levels.sum() * settings.bits_per_entry / 64), np.uint64)
     for level in range(1, levels.max() + 1):
@@ -191,7 +204,7 @@ class _Scorer:
         keys = np.frombuffer(asked, np.uint64)
         answers = np.zeros((len(keys), 2))
         if shard:
-            bits, words, word_counts = (np.frombuffer(part, np.uint64) for part in shard)
+            bits, words = (np.frombuffer(part, np.uint64) for part in shard[:2])
             present = np.arange(len(keys))
             for level, count in enumerate(self.settings.level_counts[1:], 1):
                 present = present[bloom.contains(bits, keys[present] + level)]
@@ -199,6 +212,7 @@ class _Scorer:
                     break
                 answers[present, 0] = count
             if len(words):
+                word_counts = np.frombuffer(shard[2], f"u{len(shard[2]) // len(words)}")
                 single = np.flatnonzero(keys & 1)
                 places = np.minimum(np.searchsorted(words, keys[single]), len(words) - 1)
                 answers[single, 1] = word_counts[places] * (words[places] == keys[single])
@@ -241,7 +255,7 @@ def _score_by_broadcast(texts: DataFrame, shards: DataFrame, scorer: _Scorer) ->
 
 
 def _score_by_shuffle(texts: DataFrame, shards: DataFrame, scorer: _Scorer) -> DataFrame:
-    """Store the texts as blocks of tokens, send each block's distinct keys to the shards, and bring the answers back."""
+    """Store the texts as blocks of tokens, send each block's distinct keys to the shards, and gather the answers."""
 
     def to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
