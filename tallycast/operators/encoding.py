@@ -7,7 +7,8 @@ from dataclasses import dataclass
 from urllib.parse import unquote
 
 from pyspark.ml import Estimator, Model
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from tallycast.functions.numeric import rescale, sigmoid
@@ -50,9 +51,19 @@ def is_chosen(variable: str, keep: Sequence[str], exclude: Sequence[str] = ()) -
     return is_listed(keep) and not is_listed(exclude)
 
 
+def has_vectors(rows: DataFrame) -> bool:
+    """Whether ``features`` holds MLlib's vectors and not arrays."""
+    return dict(rows.dtypes)["features"] == "vector"
+
+
 def features_as_vector(rows: DataFrame) -> DataFrame:
-    """Turn the ``features`` array into the vector that MLlib's learners take."""
-    return rows.withColumn("features", array_to_vector(rows["features"]))
+    """Make ``features`` the vector that MLlib's learners take."""
+    return rows if has_vectors(rows) else rows.withColumn("features", array_to_vector(rows["features"]))
+
+
+def features_as_array(rows: DataFrame) -> DataFrame:
+    """Make ``features`` a dense array."""
+    return rows.withColumn("features", vector_to_array(rows["features"])) if has_vectors(rows) else rows
 
 
 class _EncoderSettings(Stage):
@@ -62,6 +73,7 @@ class _EncoderSettings(Stage):
     unknownRank = setting("unknownRank", "the rank of null and of any value outside the ordered levels")
     binary = setting("binary", "number columns, each with the threshold to exceed; gives <column>_bin")
     scaled = setting("scaled", "number columns or ordinal variables to min-max scale; gives <name>_mms")
+    sparse = setting("sparse", "whether features is a sparse vector, whose cost does not grow with the levels")
     minRows = setting("minRows", "how many rows a level needs to get a variable")
     keep = setting("keep", "the variables to produce; a name that ends in * is a prefix")
     exclude = setting("exclude", "the variables not to produce, named in the same way")
@@ -72,6 +84,7 @@ class _EncoderSettings(Stage):
         "unknownRank": -1,
         "binary": {},
         "scaled": [],
+        "sparse": False,
         "minRows": 1,
         "keep": ["*"],
         "exclude": [],
@@ -98,11 +111,11 @@ class Encoder(_EncoderSettings, Estimator):
     def _fit(self, dataset: DataFrame) -> "EncoderModel":
         return self._model(self._seen(dataset).collect())
 
-    def fit_sparse(self, dataset: DataFrame) -> "SparseEncoder":
+    def fit_to_table(self, dataset: DataFrame) -> "TableEncoder":
         """Learn as ``fit`` does, but leave the levels in a table, for output that needs no place per level."""
         seen = materialize(self._seen(dataset))
         levels = seen.where("level IS NOT NULL").select("name", "level")
-        return SparseEncoder(self._model(seen.where("level IS NULL").collect()), levels)
+        return TableEncoder(self._model(seen.where("level IS NULL").collect()), levels)
 
     def _seen(self, dataset: DataFrame) -> DataFrame:
         """A row per column and level, and one with the extremes of each amount."""
@@ -140,7 +153,7 @@ class Encoder(_EncoderSettings, Estimator):
 class EncoderModel(_EncoderSettings, Model):
     """Encodes with learned state: unseen levels set no variable, and scaled values may leave 0 to 1.
 
-    As a stage it appends ``features``, an array of the variables in the order of ``variables()``.
+    As a stage it appends ``features``, an array or sparse vector of the variables in the order of ``variables()``.
     """
 
     levels = setting("levels", "the sorted levels of each one-hot column")
@@ -187,13 +200,30 @@ class EncoderModel(_EncoderSettings, Model):
     def _transform(self, dataset: DataFrame) -> DataFrame:
         if not self.variables():
             raise ValueError("none of the chosen variables exists")
+        if self["sparse"]:
+            return self._with_sparse_features(dataset)
         blocks = [_one_hot_array(label, self._chosen_levels(name)) for name, label in self._labels().items()]
         blocks.append(feature_array(self.numeric_variables().values()))
         return derive(dataset, {"features": f"concat({', '.join(blocks)})"})
 
+    def _with_sparse_features(self, dataset: DataFrame) -> DataFrame:
+        labels = {name: label for name, label in self._labels().items() if self._chosen_levels(name)}
+        texts, places, hots = ([f"_{step}_{n}" for n in range(len(labels))] for step in ("text", "place", "hot"))
+        numbers = {f"_number_{n}": sql for n, sql in enumerate(self.numeric_variables().values())}
+        rows = derive(dataset.drop("features"), dict(zip(texts, labels.values())) | numbers)
+        if labels:
+            levels = [self._chosen_levels(name) for name in labels]
+            rows = StringIndexerModel.from_arrays_of_labels(levels, texts, places, "keep").transform(rows)
+            # Unseen levels take the last place, which gets no indicator. Names are dropped, as none may be empty.
+            for place, own in zip(places, levels):
+                rows = rows.withMetadata(place, {"ml_attr": {"type": "nominal", "num_vals": len(own) + 1}})
+            rows = OneHotEncoder(inputCols=places, outputCols=hots).fit(rows).transform(rows)
+        assembled = VectorAssembler(inputCols=[*hots, *numbers], outputCol="features").transform(rows)
+        return assembled.drop(*texts, *places, *hots, *numbers)
+
 
 @dataclass(frozen=True)
-class SparseEncoder:
+class TableEncoder:
     """Fitted encoders for any number of levels, which stay in a stored table of ``(name, level)`` rows."""
 
     numbers: EncoderModel
@@ -207,7 +237,7 @@ class SparseEncoder:
         publish(self.levels.sparkSession, path, write)
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "SparseEncoder":
+    def load(cls, spark: SparkSession, path: str) -> "TableEncoder":
         levels = spark.read.schema("name string, level string").parquet(f"{path}/levels")
         return cls(EncoderModel.load(f"{path}/numbers"), levels)
 

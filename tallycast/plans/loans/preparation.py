@@ -101,18 +101,18 @@ def with_targets(clean: DataFrame, when_repaid: float = 0.0, clamped: bool = Tru
     return derive(clean, {"target_pd": credit.defaulted("estado"), "pendiente": owed} | shares)
 
 
-def encoder(columns: Sequence[str] = LOAN_PREDICTORS, scale_ranks: bool = False, min_rows: int = 1) -> Encoder:
+def encoder(columns: Sequence[str] = LOAN_PREDICTORS, scale_ranks: bool = False, **settings) -> Encoder:
     """How the given predictors become numbers. ``scale_ranks`` also scales the two ordinal ones."""
     ordinal = {name: levels for name, levels in ORDERED_LEVELS.items() if name in columns}
     ranks = [f"{name}_oe" for name in ordinal] if scale_ranks else []
     return Encoder(
         oneHot=[name for name in CATEGORIES if name in columns],
         nullLevel=NULL_LEVEL,
-        minRows=min_rows,
         ordinal=ordinal,
         unknownRank=UNKNOWN_RANK,
         binary={"num_derogatorios": 0} if "num_derogatorios" in columns else {},
         scaled=ranks + [name for name in AMOUNTS if name in columns],
+        **settings,
     )
 
 

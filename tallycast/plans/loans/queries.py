@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallycast.operators import profiling
-from tallycast.operators.encoding import SparseEncoder
+from tallycast.operators.encoding import TableEncoder
 from tallycast.plans.loans import exploration, jobs, losses, preparation
 from tallycast.plans.loans.models import default_coefficients, load_predictor
 from tallycast.plans.loans.preparation import LOAN_KEY, MODELS, TARGETS
@@ -60,9 +60,9 @@ def risk_datamarts(spark: SparkSession, data_dir: str) -> DataFrame:
 def application_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """The applications, encoded with saved encoders that were fitted on the loan book."""
     path = scratch_path(spark, "loan-encoders")
-    preparation.encoder(FORM_FIELDS).fit_sparse(_clean(spark, data_dir)).save(path)
+    preparation.encoder(FORM_FIELDS).fit_to_table(_clean(spark, data_dir)).save(path)
     applications = read_table(spark, data_dir, LOAN_APPLICATIONS).drop("submitted_at").distinct()
-    encoded = SparseEncoder.load(spark, path).transform(preparation.fill_and_merge(applications))
+    encoded = TableEncoder.load(spark, path).transform(preparation.fill_and_merge(applications))
     return encoded.select("application_id", "hot_levels", "principal_mms", "ingresos_mms")
 
 

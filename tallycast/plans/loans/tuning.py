@@ -8,7 +8,6 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from tallycast.operators.boosting import learned_share
-from tallycast.operators.encoding import features_as_vector
 from tallycast.plans.loans.models import CreditSettings, recipe, training_table
 from tallycast.session import concurrently
 
@@ -50,7 +49,7 @@ def try_candidates(train: DataFrame, validation: DataFrame, candidates: TreeCand
     """
     table = training_table(train)
     encoding = recipe("ead").getStages()[0].fit(table)
-    sides = [features_as_vector(encoding.transform(side)) for side in (table, validation)]
+    sides = [encoding.transform(side) for side in (table, validation)]
 
     def measure(model: str, depth: int) -> list[Trial]:
         rounds = sorted(set(getattr(candidates, f"{model}_rounds")))
