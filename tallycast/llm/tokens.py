@@ -31,15 +31,22 @@ def token_ids(spark: SparkSession, tokenizer_file: str, text_col: str = "text")
     The file is read where the job is submitted and broadcast, so executors do not need it.
     """
     source = Path(tokenizer_file).read_text(encoding="utf-8")
-    definition = json.loads(source)
+    definition, tokenizer = json.loads(source), Tokenizer.from_str(source)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    general = spark.sparkContext.broadcast(tokenizer)
     if not _is_plain_byte_bpe(definition):
-        tokenizer = Tokenizer.from_str(source)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        general = spark.sparkContext.broadcast(tokenizer)
         return per_text(text_col, lambda texts: _encode_each(general.value, texts), "binary")
     quick = spark.sparkContext.broadcast(_word_encoder(definition))
-    return per_text(text_col, lambda texts: _encode_distinct_words(*quick.value, texts), "binary", _QUICK_BLOCK_BYTES)
+
+    def encode(texts: list[bytes]) -> pa.Array:
+        try:
+            return _encode_distinct_words(*quick.value, texts)
+        except ValueError:
+            # The pattern engine of tiktoken gives up on a run of a million spaces.
+            return _encode_each(general.value, texts)
+
+    return per_text(text_col, encode, "binary", _QUICK_BLOCK_BYTES)
 
 
 def _encode_each(tokenizer: Tokenizer, texts: list[bytes]) -> pa.Array:
