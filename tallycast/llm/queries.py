@@ -54,8 +54,12 @@ def embedding_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
-    """A classifier from the documents that ``labels`` marks as toxic. Its other rows only give the toxic share."""
-    prior = labels.selectExpr("avg(int(toxic = 1))").first()[0] or 0.0
+    """A classifier from the documents that ``labels`` marks as toxic. Its other rows only give the toxic share.
+
+    If it has no other rows, the confirmed share of the documents stands in, which errs on the low side.
+    """
+    toxic, labelled = labels.selectExpr("count_if(toxic = 1)", "count(toxic)").first()
+    prior = toxic / (labelled if toxic < labelled else max(docs.count(), toxic, 1))
     return fit_toxicity_model(docs, labels.where("toxic = 1"), prior)
 
 
