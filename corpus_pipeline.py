@@ -5,6 +5,8 @@ the ``labels`` and ``benchmark`` tables. All but the last return the columns tha
 turns an empty table into an empty table.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallycast.llm.decontamination import benchmark_overlaps
@@ -13,6 +15,7 @@ from tallycast.llm.language_id import fit_language_model
 from tallycast.llm.packing import pack_pieces
 from tallycast.llm.queries import SEQUENCE_CAPACITY, TOXIC_SCORE, document_pieces, read_corpus_table, toxicity_model
 from tallycast.llm.simhash import near_duplicate_texts
+from tallycast.session import build_session
 from tallycast.sources.storage import saved_stage, scratch_path
 
 MIN_LANGUAGE_SCORE = 0.4
@@ -69,3 +72,11 @@ def run(spark: SparkSession, sf_dir: str, run_dir: str | None = None) -> DataFra
     for name, stage in STAGES:
         docs = saved_stage(spark, f"{folder}/{name}", lambda: stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="the folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("run_dir", help="the folder for one table per stage")
+    locations = parser.parse_args()
+    run(build_session("corpus pipeline"), locations.data_dir, locations.run_dir)
