@@ -2,6 +2,7 @@
 
 import math
 from functools import cache
+from pathlib import Path
 from unittest.mock import Mock
 
 import duckdb
@@ -10,15 +11,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tallycast.definitions import definition
-from tallycast.sources.schemas import TABLES
-from tallycast.sources.tables import table_path
 
 
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for table in TABLES:
-            connection.read_parquet(table_path(data_dir, table)).create_view(table.name)
+        for table in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(table)).create_view(table.stem)
         return connection.sql(statement).to_arrow_table()
 
 
