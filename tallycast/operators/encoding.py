@@ -211,12 +211,11 @@ class EncoderModel(_EncoderSettings, Model):
         texts, places, hots = ([f"_{step}_{n}" for n in range(len(labels))] for step in ("text", "place", "hot"))
         numbers = {f"_number_{n}": sql for n, sql in enumerate(self.numeric_variables().values())}
         rows = derive(dataset.drop("features"), dict(zip(texts, labels.values())) | numbers)
-        if labels:
-            levels = [self._chosen_levels(name) for name in labels]
-            rows = StringIndexerModel.from_arrays_of_labels(levels, texts, places, "keep").transform(rows)
+        for levels, text, place in zip(map(self._chosen_levels, labels), texts, places):
+            rows = StringIndexerModel.from_labels(levels, text, place, "keep").transform(rows)
             # Unseen levels take the last place, which gets no indicator. Names are dropped, as none may be empty.
-            for place, own in zip(places, levels):
-                rows = rows.withMetadata(place, {"ml_attr": {"type": "nominal", "num_vals": len(own) + 1}})
+            rows = rows.withMetadata(place, {"ml_attr": {"type": "nominal", "num_vals": len(levels) + 1}})
+        if labels:
             rows = OneHotEncoder(inputCols=places, outputCols=hots).fit(rows).transform(rows)
         assembled = VectorAssembler(inputCols=[*hots, *numbers], outputCol="features").transform(rows)
         return assembled.drop(*texts, *places, *hots, *numbers)
