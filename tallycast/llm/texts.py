@@ -8,13 +8,16 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from tallycast.functions.sql import quoted
 
+BATCH_BYTES = 4 << 20
 BLOCK_BYTES = 2 << 20
+WHOLE_BATCH = 2 * BATCH_BYTES
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _ASCII_SIGNS_TO_SPACES = bytes(byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256))
 _OTHER_SIGNS = re.compile(r"[^\x00-\x7f\w]")
 _BASE = 0x9E3779B97F4A7C15
@@ -31,6 +34,16 @@ def utf8(text_col: str) -> Column:
     return F.coalesce(column(text_col).cast("binary"), F.lit(b""))
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have Spark send 4 MB at a time to Python, unless the session has chosen a size.
+
+    Its usual batch of 10,000 rows is tens of megabytes of documents, and what is computed from them several times
+    that, in every worker.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+
+
 def text_blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[list[bytes]]:
     """Consecutive lists of about ``block_bytes`` of text. No text is divided."""
     block = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // block_bytes
@@ -42,6 +55,7 @@ def per_text(
     text_col: str, compute: Callable[[list[bytes]], pa.Array], returns: str, block_bytes: int = BLOCK_BYTES
 ) -> Column:
     """A column with one computed value per text. The row's other columns never leave the JVM."""
+    use_small_batches(SparkSession.active())
 
     def in_blocks(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([compute(block) for block in text_blocks(texts, block_bytes)])

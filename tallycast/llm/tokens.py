@@ -14,7 +14,7 @@ import tiktoken
 from pyspark.sql import Column, SparkSession
 from tokenizers import Tokenizer
 
-from tallycast.llm.texts import per_text
+from tallycast.llm.texts import WHOLE_BATCH, per_text
 
 ID_BYTES = 4
 
@@ -22,7 +22,6 @@ ID_BYTES = 4
 _SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # In UTF-8, all white space outside ASCII starts with one of these bytes.
 _WIDE_SPACE_STARTS = b"\xc2\xe1\xe2\xe3"
-_QUICK_BLOCK_BYTES = 12 << 20
 
 
 def token_ids(spark: SparkSession, tokenizer_file: str, text_col: str = "text") -> Column:
@@ -46,7 +45,7 @@ def token_ids(spark: SparkSession, tokenizer_file: str, text_col: str = "text")
             # The pattern engine of tiktoken gives up on a run of a million spaces.
             return _encode_each(general.value, texts)
 
-    return per_text(text_col, encode, "binary", _QUICK_BLOCK_BYTES)
+    return per_text(text_col, encode, "binary", WHOLE_BATCH)
 
 
 def _encode_each(tokenizer: Tokenizer, texts: list[bytes]) -> pa.Array:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tallycast.functions.sql import literal
 from tallycast.llm.adam import Adam
 from tallycast.llm.sampling import bounded_sample
-from tallycast.llm.texts import column, per_text, plain_words, text_blocks, utf8
+from tallycast.llm.texts import column, per_text, plain_words, text_blocks, use_small_batches, utf8
 from tallycast.operators.blocks import expit
 from tallycast.operators.relational import summarize
 from tallycast.sources.storage import materialize
@@ -69,6 +69,7 @@ def fit_toxicity_model(
     """
     if not 0 <= prior <= 1:
         raise ValueError(f"the prior must lie between 0 and 1, not {prior}")
+    use_small_batches(docs.sparkSession)
     texts = docs.select(column(id_col).alias("id"), utf8(text_col).alias("text"))
     chosen = bounded_sample(confirmed.select(column(id_col).alias("id")), "id", max_confirmed, seed)
     positive = texts.join(F.broadcast(chosen), "id", "left_semi").dropDuplicates(["id"])
