@@ -15,7 +15,7 @@ def scramble(keys: np.ndarray) -> np.ndarray:
 def locate(keys: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
     """For each key, its word in a filter of that many words, and its bits in that word."""
     mixed = scramble(keys)
-    bits = np.zeros(len(keys), np.uint64)
+    bits = np.zeros_like(keys)
     for number in range(_BITS_PER_KEY):
         bits |= np.uint64(1) << ((mixed >> (6 * number)) & 63)
     return ((mixed >> 32) * words >> 32).view(np.int64), bits

@@ -17,19 +17,28 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallycast.llm import bloom
-from tallycast.llm.texts import column, per_text, running_hashes, spaced_words, text_blocks, utf8, word_hashes
+from tallycast.llm.texts import (
+    WHOLE_BATCH,
+    column,
+    running_hashes,
+    spaced_words,
+    text_blocks,
+    use_small_batches,
+    utf8,
+    word_hashes,
+)
 from tallycast.sources.storage import materialize
 
 MAX_BROADCAST_BYTES = 512 << 20
 PSEUDO_COUNT = 0.1
 
-_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 6 << 20
-_COUNTING_BLOCK_BYTES = 8 << 20
+_SCORING_BLOCK_BYTES = 1 << 20
 _BYTES_PER_WORD = 6
+_TOP_LEVEL = 1000
 _END = word_hashes([b" "])
 _SHARD_PARTS = ("bits", "words", "word_counts")
 _SCORES = "n_tokens bigint, n_known bigint, base_score double, score double"
@@ -101,14 +110,14 @@ def fit_bloom_model(
 
     Tasks add up their own counts first, so the most frequent word travels once per block of texts.
     """
-    _send_small_batches(docs.sparkSession)
+    use_small_batches(docs.sparkSession)
     texts = docs.select(utf8(text_col).alias("text"))
     expected_keys = (texts.selectExpr("sum(length(text))").first()[0] or 0) / _BYTES_PER_WORD * settings.order
     n_shards = max(math.ceil(expected_keys / settings.shard_keys), 8)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in text_blocks(batch["text"], _COUNTING_BLOCK_BYTES):
+            for block in text_blocks(batch["text"], WHOLE_BATCH):
                 keys, is_whole = _ngrams(*_token_stream(block), settings.order)
                 keys, counts = np.unique(keys[is_whole], return_counts=True)
                 yield _by_shard(n_shards, keys=keys, counts=counts.astype(np.uint32))
@@ -123,12 +132,6 @@ def fit_bloom_model(
     return BloomLanguageModel(shards, n_shards, *(total or 0 for total in totals), settings)
 
 
-def _send_small_batches(spark: SparkSession) -> None:
-    """Every Python worker holds the model, so the texts in flight are kept few unless the session says otherwise."""
-    if spark.conf.get(_BATCH_SETTING, None) is None:
-        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
-
-
 def _token_stream(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of all words, with an end mark after each text; and the tokens per text."""
     words = [word_hashes(spaced_words(text)) for text in texts]
@@ -185,6 +188,17 @@ def _build_shard(batches: Iterator[pa.RecordBatch], settings: NgramSettings) ->
     return parts | {"bytes": sum(map(len, parts.values())), "tokens": int(word_counts.sum()), "types": len(words)}
 
 
+def _stored_levels(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """For each key, how many levels in a row the filter holds. The fewer keys are left, the more are probed at once."""
+    levels, present, reached = np.zeros(len(keys), np.intp), np.arange(len(keys)), 0
+    while len(present) and reached < _TOP_LEVEL:
+        tried = reached + 1 + np.arange(reached**2 or 1, dtype=np.uint64)[:, None]
+        unbroken = np.logical_and.accumulate(bloom.contains(bits, keys[present] + tried))
+        levels[present] += unbroken.sum(axis=0)
+        present, reached = present[unbroken[-1]], reached + len(tried)
+    return levels
+
+
 @dataclass(frozen=True)
 class _Scorer:
     """The steps of scoring a block of texts, which are the same wherever the shards are."""
@@ -199,18 +213,13 @@ class _Scorer:
         distinct, numbers = np.unique(keys, return_inverse=True)
         return _by_shard(self.n_shards, keys=distinct), numbers.reshape(keys.shape), is_whole
 
-    def answer(self, shard: tuple[bytes, ...] | None, asked: bytes) -> bytes:
+    def answer(self, shard: tuple[bytes, ...] | None, asked: pa.Buffer) -> bytes:
         """Two doubles per key: its count according to the filter, and its exact count if it is a known word."""
         keys = np.frombuffer(asked, np.uint64)
         answers = np.zeros((len(keys), 2))
         if shard:
             bits, words = (np.frombuffer(part, np.uint64) for part in shard[:2])
-            present = np.arange(len(keys))
-            for level, count in enumerate(self.settings.level_counts[1:], 1):
-                present = present[bloom.contains(bits, keys[present] + level)]
-                if not len(present):
-                    break
-                answers[present, 0] = count
+            answers[:, 0] = self.settings.level_counts.take(_stored_levels(bits, keys), mode="clip")
             if len(words):
                 word_counts = np.frombuffer(shard[2], f"u{len(shard[2]) // len(words)}")
                 single = np.flatnonzero(keys & 1)
@@ -218,7 +227,9 @@ class _Scorer:
                 answers[single, 1] = word_counts[places] * (words[places] == keys[single])
         return answers.tobytes()
 
-    def scores(self, answers: list[bytes], numbers: np.ndarray, is_whole: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    def scores(
+        self, answers: list[bytes], numbers: np.ndarray, is_whole: np.ndarray, lengths: np.ndarray
+    ) -> pa.RecordBatch:
         estimates, exact = np.frombuffer(b"".join(answers)).reshape(-1, 2).T
         counts, exact = estimates[numbers[0]], exact[numbers[0]]
         probability = np.minimum((counts + PSEUDO_COUNT) / self.word_mass, 1)
@@ -235,35 +246,41 @@ class _Scorer:
             "score": np.log10(probability),
         }
         sums = [np.add.reduceat(values, np.cumsum(lengths) - lengths) for values in per_token.values()]
-        return pa.StructArray.from_arrays([lengths, *sums], ["n_tokens", *per_token])
+        return pa.record_batch([lengths, *sums], ["n_tokens", *per_token])
+
+
+def _token_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
+    """The ids, the token stream and the tokens per text of each block of texts."""
+    for batch in batches:
+        ids = batch["id"]
+        for block in text_blocks(batch["text"], _SCORING_BLOCK_BYTES):
+            yield ids[: len(block)], *_token_stream(block)
+            ids = ids[len(block) :]
 
 
 def _score_by_broadcast(texts: DataFrame, shards: DataFrame, scorer: _Scorer) -> DataFrame:
     send = texts.sparkSession.sparkContext.broadcast
     sent = {row.shard: send(row[1:]) for row in shards.select("shard", *_SHARD_PARTS).toLocalIterator()}
 
-    def score(block: list[bytes]) -> pa.Array:
-        tokens, lengths = _token_stream(block)
-        asked, numbers, is_whole = scorer.questions(tokens, lengths)
-        answers = [
-            scorer.answer(sent[shard].value if shard in sent else None, keys)
-            for shard, keys in zip(*asked.to_pydict().values())
-        ]
-        return scorer.scores(answers, numbers, is_whole, lengths)
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for ids, tokens, lengths in _token_blocks(batches):
+            asked, numbers, is_whole = scorer.questions(tokens, lengths)
+            answers = [
+                scorer.answer(sent[shard].value if shard in sent else None, keys.as_buffer())
+                for shard, keys in zip(asked["shard"].to_pylist(), asked["keys"])
+            ]
+            yield scorer.scores(answers, numbers, is_whole, lengths).add_column(0, "id", ids)
 
-    return texts.select("id", per_text("text", score, _SCORES).alias("scores")).select("id", "scores.*")
+    return texts.mapInArrow(score, f"id {dict(texts.dtypes)['id']}, {_SCORES}")
 
 
 def _score_by_shuffle(texts: DataFrame, shards: DataFrame, scorer: _Scorer) -> DataFrame:
     """Store the texts as blocks of tokens, send each block's distinct keys to the shards, and gather the answers."""
 
     def to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = batch["id"]
-            for block in text_blocks(batch["text"]):
-                tokens, lengths = _token_stream(block)
-                own, ids = pa.ListArray.from_arrays([0, len(block)], ids[: len(block)]), ids[len(block) :]
-                yield pa.record_batch({"ids": own, "tokens": [tokens.tobytes()], "lengths": [lengths.tobytes()]})
+        for ids, tokens, lengths in _token_blocks(batches):
+            listed = pa.ListArray.from_arrays([0, len(ids)], ids)
+            yield pa.record_batch({"ids": listed, "tokens": [tokens.tobytes()], "lengths": [lengths.tobytes()]})
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -273,14 +290,14 @@ def _score_by_shuffle(texts: DataFrame, shards: DataFrame, scorer: _Scorer) -> D
 
     def answer(asked: pa.Table, stored: pa.Table) -> pa.Table:
         shard = tuple(stored[name][0].as_py() for name in _SHARD_PARTS) if len(stored) else None
-        answers = pa.array([scorer.answer(shard, keys.as_py()) for keys in asked["keys"]], pa.binary())
+        answers = pa.array([scorer.answer(shard, keys.as_buffer()) for keys in asked["keys"]], pa.binary())
         return asked.select(["block", "shard"]).append_column("answers", answers)
 
     def score(block: pa.Table, answered: pa.Table) -> pa.Table:
         lengths = _numbers(block["lengths"], np.int64)
         _, numbers, is_whole = scorer.questions(_numbers(block["tokens"], np.uint64), lengths)
         scores = scorer.scores(answered.sort_by("shard")["answers"].to_pylist(), numbers, is_whole, lengths)
-        return pa.Table.from_struct_array(scores).add_column(0, "id", block["ids"][0].values)
+        return pa.table(scores).add_column(0, "id", block["ids"][0].values)
 
     id_type = dict(texts.dtypes)["id"]
     blocks = texts.mapInArrow(to_blocks, f"ids array<{id_type}>, tokens binary, lengths binary")
