@@ -26,6 +26,7 @@ STEM_BYTES = 5
 _ENRICHMENT = 2.0
 _MIN_EVIDENCE = 5.0
 _TYPICAL_WORDS = 100
+_HIGHEST_BIAS = -1.0
 _RIDGE = 0.003
 _LEARNING_RATE = 0.3
 _STEPS = 400
@@ -34,7 +35,7 @@ _STEPS = 400
 @dataclass(frozen=True)
 class ToxicityModel:
     """A linear classifier over words and stems (written with a final ``*``). Its weights are never negative,
-    so harmless words cannot cancel toxic ones."""
+    so harmless words cannot cancel toxic ones, and its bias is, so a text without a known term is never toxic."""
 
     terms: pa.Array
     weights: np.ndarray
@@ -113,6 +114,7 @@ def minimise_pu_risk(
         shrinkage = _RIDGE * prior / positive.sum() * weights
         optimiser.descend([np.bincount(terms, values * errors[rows], n_terms) + shrinkage, errors.sum()])
         np.maximum(weights, 0, out=weights)
+        np.minimum(bias, _HIGHEST_BIAS, out=bias)
     return weights, bias.item()
 
 

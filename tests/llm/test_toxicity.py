@@ -66,7 +66,8 @@ def test_without_confirmed_examples_nothing_is_toxic(spark, docs):
         fit_toxicity_model(docs, docs, prior=1.5)
 
 
-def test_examples_without_telling_terms_give_a_constant_score(spark):
+@pytest.mark.parametrize("prior", [0.1, 0.9])
+def test_examples_without_telling_terms_give_a_constant_low_score(spark, prior):
     same = documents(spark, ["all alike"] * 20 + [None])
-    found = scores(spark, fit_toxicity_model(same, same.where("doc_id < 2"), prior=0.1), ["all alike", "other", ""])
+    found = scores(spark, fit_toxicity_model(same, same.where("doc_id < 2"), prior), ["all alike", "other", ""])
     assert len(set(found)) == 1 and found[0] < 0.5
