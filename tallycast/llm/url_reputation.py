@@ -93,7 +93,8 @@ def host_reputation(
 
     Evidence is passed up and priors are passed down. The pages of one host are not independent evidence about its
     domain, so they are discounted to about the strength of the prior at most, and one huge host cannot condemn its
-    neighbours. A member's own evidence is taken out of the prior that it gets back.
+    neighbours. A member's own evidence is taken out of the prior that it gets back, and that prior is weakened by
+    whatever doubt about the parent's rate remains.
     """
     counts = summarize(outcomes, ["site"], pages="count(*)", n="double(count(is_bad))", k="double(count_if(is_bad))")
     level = counts.withColumns(_ancestors(suffixes))
@@ -107,8 +108,10 @@ def host_reputation(
     level = level.withColumns(_posterior(F.lit(_CRAWL_RATE), _CRAWL_STRENGTH))
     for table, strength, parent in reversed(list(zip(tables, strengths, _LEVELS[1:]))):
         parents = level.selectExpr(parent, "members AS siblings", "alpha AS all_bad", "alpha + beta AS all_seen")
-        rate = F.expr("greatest(least((all_bad - k * discount) / (all_seen - n * discount), 1 - 1e-9), 1e-9)")
-        level = join_counted(table, materialize(parents), [parent], "siblings").withColumns(_posterior(rate, strength))
+        others = F.expr("all_seen - n * discount")
+        rate = F.greatest(F.least(F.expr("all_bad - k * discount") / others, F.lit(1 - 1e-9)), F.lit(1e-9))
+        posterior = _posterior(rate, strength * others / (strength + others + 1))
+        level = join_counted(table, materialize(parents), [parent], "siblings").withColumns(posterior)
     return level.select(
         *_LEVELS[:-1],
         "pages",
@@ -135,7 +138,7 @@ def _ancestors(suffixes: Collection[str]) -> dict[str, Column]:
     }
 
 
-def _posterior(prior_rate: Column, strength: float) -> dict[str, Column]:
+def _posterior(prior_rate: Column, strength: Column | float) -> dict[str, Column]:
     return {"alpha": prior_rate * strength + F.col("k"), "beta": (1 - prior_rate) * strength + F.expr("n - k")}
 
 
