@@ -27,7 +27,7 @@ from tallycast.sources.storage import materialize
 MAX_CENTRE_NUMBERS = 8_000_000
 _SAMPLE_PER_CELL = 32
 _KMEANS_STEPS, _THINNING_STEP = 5, 3
-_NO_CORE = -1
+_NO_CORE, _CROWDED_CORE = -1, 200
 _ROUNDING = 1e-12
 _CELL = ["label", "dimension", "cell"]
 _CORE = ["label", "dimension", "core"]
@@ -165,18 +165,19 @@ def _links_within_cores(indexed: DataFrame) -> DataFrame:
 def _compare_within_cells(indexed: DataFrame, threshold: float, block_size: int) -> DataFrame:
     """A ``(node, links, root)`` row for each vector and pair of blocks in which it has links outside its core.
 
-    If one core crowds a cell, it gets the last blocks to itself, and those are only paired with the others.
+    If one core crowds a cell, it gets the last blocks to itself, and those are only paired with the others. They
+    need be no larger than what they are paired with.
     """
     placed = indexed.withColumn("cell", F.explode("cells"))
     sizes = summarize(
         summarize(placed, [*_CELL, "core"], n="count(*)"),
         _CELL,
         members="sum(n)",
-        crowd=f"max(IF(core <> {_NO_CORE} AND n > {block_size}, struct(n, core), NULL))",
+        crowd=f"max(IF(core <> {_NO_CORE} AND n > {min(block_size, _CROWDED_CORE)}, struct(n, core), NULL))",
     ).selectExpr(
         "*",
         f"ceil((members - coalesce(crowd.n, 0)) / {block_size}) AS others",
-        f"ceil(coalesce(crowd.n, 0) / {block_size}) AS crowded",
+        f"ceil(coalesce(crowd.n, 0) / least(greatest(members - crowd.n, {_CROWDED_CORE}), {block_size})) AS crowded",
     )
     block = "IF(core <=> crowd.core, others + pmod(xxhash64(node), crowded), pmod(xxhash64(node), others)) AS block"
     partners = "explode(sequence(0, others + IF(core <=> crowd.core, 0, crowded) - 1)) AS partner"
