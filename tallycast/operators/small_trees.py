@@ -43,7 +43,7 @@ def fit_trees(features: np.ndarray, usable: np.ndarray, target: np.ndarray, sett
     The rows after those are only predicted, and have no say in the thresholds either.
     """
     n = len(target)
-    bins = _Bins(features[:n], usable, settings.max_bins)
+    bins = _Bins(features[:n], usable, settings)
     every_row, predictions = np.arange(len(features)), np.full(len(features), target.mean())
     trees = []
     for _ in range(settings.n_trees):
@@ -53,7 +53,7 @@ def fit_trees(features: np.ndarray, usable: np.ndarray, target: np.ndarray, sett
         for level in range(settings.depth):
             if level:
                 right = bins.at_children(right, node[:n], residuals)
-            best = _best_splits(right, settings.min_leaf)
+            best = _best_splits(*right, settings.min_leaf)
             node = 2 * node + (features[every_row, bins.inputs[best][node]] > bins.thresholds[best][node])
             chosen.extend(best)
         rows, sums = (np.bincount(node[:n], weights, 2**settings.depth) for weights in (None, residuals))
@@ -66,48 +66,58 @@ def fit_trees(features: np.ndarray, usable: np.ndarray, target: np.ndarray, sett
 class _Bins:
     """The bins of all columns on one axis. Each stands for the split at its lower edge.
 
-    A column gets a bin per value, or else per quantile. Its first bin has no edge and sends every row right.
+    A column gets a bin per value, or else per quantile, but for edges that would leave too small a leaf. Its first
+    bin has no edge and sends every row right.
     """
 
-    def __init__(self, features: np.ndarray, usable: np.ndarray, max_bins: int):
-        order = np.argsort(features[:, usable].T)
-        ascending = features[order, usable[:, None]]
-        steps_up = np.diff(ascending, prepend=-np.inf) > 0
-        quantile = np.maximum.accumulate(steps_up * np.arange(len(features)), axis=1) * max_bins // len(features)
-        opens = np.where(steps_up.sum(axis=1, keepdims=True) <= max_bins, steps_up, np.diff(quantile, prepend=-1) > 0)
+    def __init__(self, features: np.ndarray, usable: np.ndarray, settings: TreeSettings):
+        columns, n = np.ascontiguousarray(features[:, usable].T), len(features)
+        self._order = np.argsort(columns, kind="stable")
+        ascending = np.take_along_axis(columns, self._order, axis=1)
+        opens = np.diff(ascending, prepend=-np.inf) > 0
+        many = opens.sum(axis=1) > settings.max_bins
+        quantile = np.maximum.accumulate(opens[many] * np.arange(n), axis=1) * settings.max_bins // n
+        opens[many] = np.diff(quantile, prepend=-1) > 0
+        opens[:, 1:] &= np.minimum(np.arange(1, n), n - np.arange(1, n)) >= settings.min_leaf
+
         column, place = opens.nonzero()
         below, above = ascending[column, place - 1], ascending[column, place]
         self.inputs = usable[column].astype(np.int32)
         self.thresholds = np.where(place > 0, np.minimum(below / 2 + above / 2, np.nextafter(above, below)), -np.inf)
-        self._of_rows = np.empty(order.T.shape, np.intp)
-        np.put_along_axis(self._of_rows, order.T, opens.cumsum().reshape(opens.shape).T - 1, axis=0)
+        self._of_rows = np.empty((n, len(usable)), np.intp)
+        np.put_along_axis(self._of_rows.T, self._order, opens.cumsum().reshape(opens.shape) - 1, axis=1)
+        self._starts, self._root_rows = column * n + place, (n - place)[None].astype(float)
         self._column_ends = np.searchsorted(column, column, "right") - 1
-        self._root_rows = self._to_the_right(self._of_rows, None, 1)
 
-    def at_root(self, residuals: np.ndarray) -> np.ndarray:
-        """The rows and the summed residuals to the right of each split, as ``(2, node, split)``."""
-        return np.stack([self._root_rows, self._to_the_right(self._of_rows, residuals, 1)])
+    def at_root(self, residuals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The rows and the summed residuals to the right of each split, with a row per node."""
+        in_bin = np.add.reduceat(residuals.take(self._order, mode="clip").ravel(), self._starts)
+        return self._root_rows, self._to_the_right(in_bin[None])
 
-    def at_children(self, parents: np.ndarray, node: np.ndarray, residuals: np.ndarray) -> np.ndarray:
+    def at_children(self, parents: tuple[np.ndarray, ...], node: np.ndarray, residuals: np.ndarray) -> tuple:
         """The same one level down. The smaller child is counted, and the larger one is what remains."""
-        pairs = np.arange(parents.shape[1])
-        smaller = np.bincount(node, minlength=2 * len(pairs)).reshape(-1, 2).argmin(axis=1)
-        rows = np.flatnonzero(node % 2 == smaller[node // 2])
-        slots = self._of_rows[rows] + (node[rows] // 2 * len(self.inputs))[:, None]
-        counted = np.stack([self._to_the_right(slots, weights, len(pairs)) for weights in (None, residuals[rows])])
-        children = np.empty((2, 2 * len(pairs), len(self.inputs)))
-        children[:, 2 * pairs + smaller], children[:, 2 * pairs + 1 - smaller] = counted, parents - counted
-        return children
-
-    def _to_the_right(self, slots: np.ndarray, weights: np.ndarray | None, nodes: int) -> np.ndarray:
-        per_slot = None if weights is None else weights.repeat(slots.shape[1])
-        in_bin = np.bincount(slots.ravel(), per_slot, nodes * len(self.inputs)).reshape(nodes, -1)
+        pairs, splits = parents[0].shape
+        smaller = np.bincount(node, minlength=2 * pairs).reshape(-1, 2).argmin(axis=1)
+        rows = np.flatnonzero(node & 1 == smaller[node >> 1])
+        slots = self._of_rows.take(rows, axis=0)
+        if pairs > 1:
+            slots += splits * (node[rows, None] >> 1)
+        children = np.empty((2, pairs, 2, splits))
+        for found, parent, weights in zip(children, parents, (None, residuals[rows].repeat(slots.shape[1]))):
+            counted = self._to_the_right(np.bincount(slots.ravel(), weights, parent.size).reshape(parent.shape))
+            for pair, side in enumerate(smaller):
+                found[pair, side] = counted[pair]
+                np.subtract(parent[pair], found[pair, side], out=found[pair, 1 - side])
+        return tuple(children.reshape(2, -1, splits))
+
+    def _to_the_right(self, in_bin: np.ndarray) -> np.ndarray:
         running = in_bin.cumsum(axis=1)
-        return running.take(self._column_ends, axis=1) - running + in_bin
+        return running.take(self._column_ends, axis=1, mode="clip") - running + in_bin
 
 
-def _best_splits(right: np.ndarray, min_leaf: int) -> np.ndarray:
+def _best_splits(rows: np.ndarray, sums: np.ndarray, min_leaf: int) -> np.ndarray:
     """Per node, the split that lowers the squared error most; the first one if none is allowed."""
-    left = right[..., :1] - right
-    gain = right[1] ** 2 / np.maximum(right[0], 1) + left[1] ** 2 / np.maximum(left[0], 1)
-    return (gain * (np.minimum(right[0], left[0]) >= min_leaf)).argmax(axis=-1)
+    size = rows[:, :1]
+    excess, balance = sums * size - rows * sums[:, :1], rows * (size - rows)
+    allowed = balance >= min_leaf * np.maximum(size - min_leaf, min_leaf)
+    return (excess * excess / np.where(allowed, balance, np.inf)).argmax(axis=1)
