@@ -5,8 +5,8 @@ own. It is read back by probing level after level until a probe fails, so it may
 low. The filter takes about two bytes per n-gram, whatever the words are.
 
 N-grams are known by 64-bit hashes and divided into shards of a bounded size, each built by one task. A model within
-the broadcast limit is sent to the workers and scoring needs no shuffle. For a larger one the probes travel to the
-shards instead, with the same scores.
+the broadcast limit is sent to the executors, whose workers share one copy, and scoring needs no shuffle. For a
+larger one the probes travel to the shards instead, with the same scores.
 """
 
 import math
@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallycast.llm import bloom
+from tallycast.llm.shared_bytes import SharedBytes
 from tallycast.llm.texts import (
     WHOLE_BATCH,
     column,
@@ -213,7 +214,7 @@ class _Scorer:
         distinct, numbers = np.unique(keys, return_inverse=True)
         return _by_shard(self.n_shards, keys=distinct), numbers.reshape(keys.shape), is_whole
 
-    def answer(self, shard: tuple[bytes, ...] | None, asked: pa.Buffer) -> bytes:
+    def answer(self, shard: tuple[pa.Buffer, ...] | None, asked: pa.Buffer) -> bytes:
         """Two doubles per key: its count according to the filter, and its exact count if it is a known word."""
         keys = np.frombuffer(asked, np.uint64)
         answers = np.zeros((len(keys), 2))
@@ -259,14 +260,14 @@ def _token_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array,
 
 
 def _score_by_broadcast(texts: DataFrame, shards: DataFrame, scorer: _Scorer) -> DataFrame:
-    send = texts.sparkSession.sparkContext.broadcast
-    sent = {row.shard: send(row[1:]) for row in shards.select("shard", *_SHARD_PARTS).toLocalIterator()}
+    stored = shards.select("shard", *_SHARD_PARTS).toLocalIterator()
+    sent = {shard: SharedBytes(texts.sparkSession, parts) for shard, *parts in stored}
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, tokens, lengths in _token_blocks(batches):
             asked, numbers, is_whole = scorer.questions(tokens, lengths)
             answers = [
-                scorer.answer(sent[shard].value if shard in sent else None, keys.as_buffer())
+                scorer.answer(sent[shard].parts if shard in sent else None, keys.as_buffer())
                 for shard, keys in zip(asked["shard"].to_pylist(), asked["keys"])
             ]
             yield scorer.scores(answers, numbers, is_whole, lengths).add_column(0, "id", ids)
@@ -289,7 +290,7 @@ def _score_by_shuffle(texts: DataFrame, shards: DataFrame, scorer: _Scorer) -> D
                 yield asked.append_column("block", pa.repeat(block, len(asked)))
 
     def answer(asked: pa.Table, stored: pa.Table) -> pa.Table:
-        shard = tuple(stored[name][0].as_py() for name in _SHARD_PARTS) if len(stored) else None
+        shard = tuple(stored[name][0].as_buffer() for name in _SHARD_PARTS) if len(stored) else None
         answers = pa.array([scorer.answer(shard, keys.as_buffer()) for keys in asked["keys"]], pa.binary())
         return asked.select(["block", "shard"]).append_column("answers", answers)
 
