@@ -3,7 +3,9 @@
 MLlib spreads one model over the cluster; a forecast needs millions of models of a thousand rows each.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cache, partial
 
 import numpy as np
 
@@ -42,25 +44,52 @@ def fit_trees(features: np.ndarray, usable: np.ndarray, target: np.ndarray, sett
 
     The rows after those are only predicted, and have no say in the thresholds either.
     """
-    n = len(target)
+    n, baseline = len(target), float(target.mean())
     bins = _Bins(features[:n], usable, settings)
-    every_row, predictions = np.arange(len(features)), np.full(len(features), target.mean())
-    trees = []
+    # About every other tree opens with a split that an earlier one has made.
+    below_root = cache(partial(bins.children, bins.root))
+    residuals, trees = target - baseline, []
     for _ in range(settings.n_trees):
-        residuals = target - predictions[:n]
-        node, chosen = np.zeros(len(features), int), []
-        right = bins.at_root(residuals)
-        for level in range(settings.depth):
-            if level:
-                right = bins.at_children(right, node[:n], residuals)
-            best = _best_splits(*right, settings.min_leaf)
-            node = 2 * node + (features[every_row, bins.inputs[best][node]] > bins.thresholds[best][node])
-            chosen.extend(best)
-        rows, sums = (np.bincount(node[:n], weights, 2**settings.depth) for weights in (None, residuals))
-        leaves = settings.learning_rate * sums / np.maximum(rows, 1)
-        predictions += leaves[node]
-        trees.append({"inputs": bins.inputs[chosen], "thresholds": bins.thresholds[chosen], "leaves": leaves})
-    return Fit(predictions, float(target.mean()), trees)
+        inner, chosen, leaves = [(bins.root, bins.sums_at_root(residuals))], [], []
+        for node, sums in inner:
+            chosen.append(split := node.best_split(sums))
+            if len(inner) < 2**settings.depth - 1:
+                children = below_root(split) if node is bins.root else bins.children(node, split)
+                inner += zip(children, bins.divided(sums, [child.rows for child in children], residuals))
+                continue
+            for rows in bins.sides(node.rows, split):
+                leaves.append(settings.learning_rate * residuals[rows].sum() / max(len(rows), 1))
+                residuals[rows] -= leaves[-1]
+        trees.append({"inputs": bins.inputs[chosen], "thresholds": bins.thresholds[chosen], "leaves": np.array(leaves)})
+    return Fit(np.append(target - residuals, baseline + _summed_leaves(trees, features[n:], settings)), baseline, trees)
+
+
+def _summed_leaves(trees: list[dict], features: np.ndarray, settings: TreeSettings) -> np.ndarray:
+    """What all trees add up to for each row."""
+    inputs, thresholds, leaves = (np.array([tree[part] for tree in trees]) for part in trees[0])
+    tree, row = np.indices((len(trees), len(features)))
+    node = np.zeros_like(row)
+    for _ in range(settings.depth):
+        node = 2 * node + 1 + (features[row, inputs[tree, node]] > thresholds[tree, node])
+    return leaves[tree, node - inputs.shape[1]].sum(axis=0)
+
+
+class _Node:
+    """The ``rows`` that reach a node, and the ``counts`` of those that lie to the right of each split."""
+
+    def __init__(self, rows: np.ndarray, counts: np.ndarray, min_leaf: int):
+        self.rows, self.counts = rows, counts
+        balance = counts * (len(rows) - counts)
+        allowed = balance >= min_leaf * max(len(rows) - min_leaf, min_leaf)
+        self._shares, self._weights = counts / max(len(rows), 1), allowed / np.maximum(balance, 1)
+
+    def best_split(self, sums: np.ndarray) -> int:
+        """From the residuals to the right of each split, the one that lowers the squared error most.
+
+        It is the first one if none is allowed.
+        """
+        excess = sums - self._shares * sums[0]
+        return int((excess * excess * self._weights).argmax())
 
 
 class _Bins:
@@ -72,8 +101,8 @@ class _Bins:
 
     def __init__(self, features: np.ndarray, usable: np.ndarray, settings: TreeSettings):
         columns, n = np.ascontiguousarray(features[:, usable].T), len(features)
-        self._order = np.argsort(columns, kind="stable")
-        ascending = np.take_along_axis(columns, self._order, axis=1)
+        order = np.argsort(columns, kind="stable")
+        ascending = np.take_along_axis(columns, order, axis=1)
         opens = np.diff(ascending, prepend=-np.inf) > 0
         many = opens.sum(axis=1) > settings.max_bins
         quantile = np.maximum.accumulate(opens[many] * np.arange(n), axis=1) * settings.max_bins // n
@@ -84,40 +113,40 @@ class _Bins:
         below, above = ascending[column, place - 1], ascending[column, place]
         self.inputs = usable[column].astype(np.int32)
         self.thresholds = np.where(place > 0, np.minimum(below / 2 + above / 2, np.nextafter(above, below)), -np.inf)
-        self._of_rows = np.empty((n, len(usable)), np.intp)
-        np.put_along_axis(self._of_rows.T, self._order, opens.cumsum().reshape(opens.shape) - 1, axis=1)
-        self._starts, self._root_rows = column * n + place, (n - place)[None].astype(float)
+        self.root = _Node(np.arange(n), (n - place).astype(float), settings.min_leaf)
+        self._values, self._column, self._min_leaf = columns, column, settings.min_leaf
         self._column_ends = np.searchsorted(column, column, "right") - 1
 
-    def at_root(self, residuals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The rows and the summed residuals to the right of each split, with a row per node."""
-        in_bin = np.add.reduceat(residuals.take(self._order, mode="clip").ravel(), self._starts)
-        return self._root_rows, self._to_the_right(in_bin[None])
-
-    def at_children(self, parents: tuple[np.ndarray, ...], node: np.ndarray, residuals: np.ndarray) -> tuple:
-        """The same one level down. The smaller child is counted, and the larger one is what remains."""
-        pairs, splits = parents[0].shape
-        smaller = np.bincount(node, minlength=2 * pairs).reshape(-1, 2).argmin(axis=1)
-        rows = np.flatnonzero(node & 1 == smaller[node >> 1])
+        numbers = opens.cumsum().reshape(opens.shape) - 1
+        self._of_rows = np.empty((n, len(usable)), np.intp)
+        np.put_along_axis(self._of_rows.T, order, numbers, axis=1)
+        # A column's first bin, which often holds most rows, is to the right of no real split. One row stands for it.
+        summed = opens | (numbers > numbers[:, :1])
+        self._summed_rows, self._starts = order[summed], np.flatnonzero(opens[summed])
+
+    def sums_at_root(self, residuals: np.ndarray) -> np.ndarray:
+        """The summed residuals to the right of each split. The first entry is the total."""
+        sums = self._to_the_right(np.add.reduceat(residuals.take(self._summed_rows, mode="clip"), self._starts))
+        sums[0] = residuals.sum()
+        return sums
+
+    def sides(self, rows: np.ndarray, split: int) -> tuple[np.ndarray, np.ndarray]:
+        """The rows that the split sends left, and those that it sends right."""
+        goes_right = self._values[self._column[split]][rows] > self.thresholds[split]
+        return rows[~goes_right], rows[goes_right]
+
+    def children(self, node: _Node, split: int) -> list[_Node]:
+        sides = self.sides(node.rows, split)
+        return [_Node(rows, counts, self._min_leaf) for rows, counts in zip(sides, self.divided(node.counts, sides))]
+
+    def divided(self, totals: np.ndarray, sides: Sequence[np.ndarray], residuals: np.ndarray | None = None) -> tuple:
+        """A node's counts or sums for each side. The smaller side is added up, and the larger one is what remains."""
+        rows = min(sides, key=len)
         slots = self._of_rows.take(rows, axis=0)
-        if pairs > 1:
-            slots += splits * (node[rows, None] >> 1)
-        children = np.empty((2, pairs, 2, splits))
-        for found, parent, weights in zip(children, parents, (None, residuals[rows].repeat(slots.shape[1]))):
-            counted = self._to_the_right(np.bincount(slots.ravel(), weights, parent.size).reshape(parent.shape))
-            for pair, side in enumerate(smaller):
-                found[pair, side] = counted[pair]
-                np.subtract(parent[pair], found[pair, side], out=found[pair, 1 - side])
-        return tuple(children.reshape(2, -1, splits))
+        weights = None if residuals is None else residuals[rows].repeat(slots.shape[1])
+        part = self._to_the_right(np.bincount(slots.ravel(), weights, len(totals))).astype(float, copy=False)
+        return (part, totals - part) if rows is sides[0] else (totals - part, part)
 
     def _to_the_right(self, in_bin: np.ndarray) -> np.ndarray:
-        running = in_bin.cumsum(axis=1)
-        return running.take(self._column_ends, axis=1, mode="clip") - running + in_bin
-
-
-def _best_splits(rows: np.ndarray, sums: np.ndarray, min_leaf: int) -> np.ndarray:
-    """Per node, the split that lowers the squared error most; the first one if none is allowed."""
-    size = rows[:, :1]
-    excess, balance = sums * size - rows * sums[:, :1], rows * (size - rows)
-    allowed = balance >= min_leaf * np.maximum(size - min_leaf, min_leaf)
-    return (excess * excess / np.where(allowed, balance, np.inf)).argmax(axis=1)
+        running = in_bin.cumsum()
+        return running.take(self._column_ends, mode="clip") - running + in_bin
