@@ -12,6 +12,8 @@ from tallycast.session import parallelism
 
 MAX_BROADCAST_KEYS = 5_000_000
 MAX_BROADCAST_BYTES = 64 << 20
+MAX_TASK_BYTES = 4 << 30
+_MOST_PARTITIONS = 2**31 - 1
 _SALTS = 16
 
 
@@ -168,10 +170,17 @@ def tasks_for(n_rows: int) -> int:
     return math.ceil(max(2, math.sqrt(n_rows) / 48, n_rows / 1_000_000))
 
 
-def in_few_tasks(rows: DataFrame) -> DataFrame:
+def in_few_tasks(rows: DataFrame, max_task_bytes: int = MAX_TASK_BYTES) -> DataFrame:
     """Merge partitions, without a shuffle, ahead of an aggregate whose partial results are large.
 
-    Every task then builds one sketch over many files, and the number of sketches that one task has to merge
-    follows the size of the cluster and not that of the table.
+    Every task then builds one sketch over many files, and there are far fewer sketches to merge. A task's share of
+    the input stays within about ``max_task_bytes``, which is all that is done again when it is lost.
     """
-    return rows.coalesce(2 * parallelism(rows.sparkSession))
+    tasks = max(2 * parallelism(rows.sparkSession), math.ceil(_input_bytes(rows) / max_task_bytes))
+    return rows.coalesce(min(tasks, _MOST_PARTITIONS))
+
+
+def _input_bytes(rows: DataFrame) -> int:
+    """The size of all sources of the rows as the planner knows it, without a job. An unknown size counts as huge."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(sources.apply(place).stats().sizeInBytes()) for place in range(sources.size()))

@@ -16,6 +16,7 @@ from tallycast.operators.bounded import collect_bounded, local_frame
 from tallycast.operators.correlation import correlation_matrix
 from tallycast.operators.ordering import running_totals
 from tallycast.operators.quantiles import Found, exact_quantiles, order_statistics
+from tallycast.session import parallelism
 from tests.support import final_plan, frame, tuples
 
 PANEL = timeseries.Panel(("series",), "day")
@@ -209,3 +210,10 @@ def test_a_crowded_series_is_thinned_before_its_window(spark, monkeypatch, max_l
     assert tuples(days) == [(series, day) for series in ("calm", "crowded") for day in range(50)]
     assert "HashAggregate" in final_plan(days)
     assert "HashAggregate" not in final_plan(timeseries.without_copies(rows.where("series = 'calm'"), PANEL))
+
+
+def test_merged_tasks_take_a_bounded_share_of_the_input(spark):
+    rows, joined = spark.range(10_000, numPartitions=1000), F.broadcast(spark.range(100))
+    assert relational.in_few_tasks(rows).rdd.getNumPartitions() == 2 * parallelism(spark)
+    # The two sources hold 10,100 rows of 8 bytes.
+    assert relational.in_few_tasks(rows.join(joined, "id"), max_task_bytes=160).rdd.getNumPartitions() == 505
