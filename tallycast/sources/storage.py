@@ -3,8 +3,9 @@
 import logging
 import time
 import uuid
-from collections.abc import Callable
-from contextlib import closing
+from collections.abc import Callable, Iterator
+from contextlib import closing, contextmanager
+from contextvars import ContextVar
 from functools import cache
 from tempfile import mkdtemp
 
@@ -17,6 +18,8 @@ log = logging.getLogger(__name__)
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 REPLACED_FOLDER = "_replaced"
 
+_temporary_paths: ContextVar[list[str]] = ContextVar("temporary_paths")
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -141,13 +144,31 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once for several later passes.
 
     A table on shared storage survives the loss of any executor, lets each pass read only its own columns,
-    and tells the planner its true size.
+    and tells the planner its true size. It lives as long as the application, or the enclosing ``temporary_tables``.
     """
     path = scratch_path(rows.sparkSession, "table")
+    _temporary_paths.get([]).append(path)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove, on leaving, the tables that this thread materialized inside. Whatever reads them must be done by then."""
+    made: list[str] = []
+    enclosing = _temporary_paths.set(made)
+    try:
+        yield
+    finally:
+        _temporary_paths.reset(enclosing)
+        for path in made:
+            files, location = _locate(spark, path)
+            files.delete(location, True)
+
+
 def saved_stage(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> DataFrame:
-    """The table at ``path``, built only if no earlier attempt completed it."""
-    return spark.read.parquet(path) if is_complete(spark, path) else write_table(build(), path)
+    """The table at ``path``, built only if no earlier attempt completed it. Its intermediate tables are not kept."""
+    if is_complete(spark, path):
+        return spark.read.parquet(path)
+    with temporary_tables(spark):
+        return write_table(build(), path)

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tallycast.operators.cleaning import without_non_finite
 from tallycast.session import SHUFFLE_PARTITIONS, parallelism
 from tallycast.sources.schemas import Table
-from tallycast.sources.storage import scratch_path
+from tallycast.sources.storage import scratch_path, temporary_tables
 from tallycast.sources.tables import table_path
 
 FILES_PER_BATCH = 1000
@@ -50,10 +50,14 @@ def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
 
 
 def for_each_batch(stream: DataFrame, apply: Callable[[DataFrame], object], mode: str = "append") -> DataStreamWriter:
-    """A sink that hands every batch to ``apply``. It may get a batch twice, so it must be idempotent."""
+    """A sink that hands every batch to ``apply``. It may get a batch twice, so it must be idempotent.
+
+    What it materializes goes with the batch, so a stream that never ends does not fill the scratch space.
+    """
 
     def sink(batch: DataFrame, _batch_id: int) -> None:
-        apply(batch)
+        with temporary_tables(batch.sparkSession):
+            apply(batch)
 
     return stream.writeStream.outputMode(mode).foreachBatch(sink)
 

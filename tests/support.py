@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tallycast.definitions import definition
+from tallycast.sources.storage import exists
 
 
 def run_sql(data_dir: str, statement: str) -> pa.Table:
@@ -45,6 +46,11 @@ def tuples(rows: DataFrame) -> list[tuple]:
     return sorted((tuple(row) for row in rows.collect()), key=_sort_key)
 
 
+def is_stored(table: DataFrame) -> bool:
+    """Whether the files of a table that was read are still there."""
+    return all(exists(table.sparkSession, file) for file in table.inputFiles())
+
+
 def forbid(monkeypatch, module, *names: str) -> None:
     """Fail the test if any of the module's named functions is called."""
     for name in names:

@@ -5,12 +5,13 @@ from pyspark.errors import StreamingQueryException
 
 from tallycast.sources.keyed_table import KeyedTable
 from tallycast.sources.schemas import DAILY_SALES, LEADS, LOAN_APPLICATIONS, MODEL_TERMS, SALES_RESTATEMENTS
+from tallycast.sources.storage import materialize
 from tallycast.sources.tables import table_path
-from tallycast.streaming.arrivals import first_arrivals
+from tallycast.streaming.arrivals import first_arrivals, for_each_batch, run
 from tallycast.streaming.leads import score_arriving_leads
 from tallycast.streaming.quotes import quote_arriving_applications, total_arriving_applications
 from tallycast.streaming.sales import merge_arriving_corrections, track_stock_outs
-from tests.support import assert_same_rows, defined_table
+from tests.support import assert_same_rows, defined_table, is_stored
 
 
 class Arrivals:
@@ -97,3 +98,16 @@ def test_each_application_is_quoted_or_quarantined_once_across_restarts(spark, a
     )
     assert sorted(handled.collect()) == sorted(forms.rows.select("application_id").distinct().collect())
     assert not spark.streams.active and spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
+def test_a_batch_leaves_no_intermediate_table_behind(spark, tmp_path):
+    spark.range(6, numPartitions=3).write.parquet(f"{tmp_path}/in")
+    stream = spark.readStream.schema("id bigint").option("maxFilesPerTrigger", 1).parquet(f"{tmp_path}/in")
+    tables, stored_at_once = [], []
+
+    def store(batch):
+        tables.append(materialize(batch))
+        stored_at_once.append(sum(map(is_stored, tables)))
+
+    run(spark, {"stored": for_each_batch(stream, store)}, f"{tmp_path}/out", keep_running=False)
+    assert stored_at_once == [1, 1, 1] and not any(map(is_stored, tables))
