@@ -7,10 +7,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallycast.llm.bloom_lm import fit_bloom_model
+from tallycast.llm.collocations import mine_collocations
 from tallycast.llm.decontamination import benchmark_overlaps, contamination_report
 from tallycast.llm.embedding_dedup import near_duplicate_vectors
 from tallycast.llm.language_id import fit_language_model
 from tallycast.llm.licenses import scan_licenses
+from tallycast.llm.line_index import LineIndex, LineRules
 from tallycast.llm.packing import Capacity, cut_pieces, pack_pieces
 from tallycast.llm.simhash import near_duplicate_texts
 from tallycast.llm.toxicity import ToxicityModel, fit_toxicity_model
@@ -127,3 +129,23 @@ def document_likelihoods(spark: SparkSession, sf_dir: str) -> DataFrame:
 def document_licenses(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The licence notices in every document, and the one that restricts its use most."""
     return scan_licenses(read_corpus_table(spark, sf_dir, "documents"))
+
+
+def phrase_collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each language's 2,000 strongest phrases of two to five words among those that occur 100 times.
+
+    ``a`` counts the phrase, ``l`` and ``r`` the two parts at its weakest cut, and ``n`` the language's words.
+    """
+    docs = read_corpus_table(spark, sf_dir, "documents")
+    found = mine_collocations(docs, group_col="lang", min_count=100, max_words=5, absorbed_at_percent=100, top=2000)
+    counts = "occurrences AS a", "left_count AS l", "right_count AS r", "group_words AS n"
+    return found.selectExpr("group AS lang", "bigint(rank) AS rank", "phrase", *counts, "score")
+
+
+def deduplicated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many lines each document loses because three or more share them, and the SHA-256 of what is left."""
+    docs = read_corpus_table(spark, sf_dir, "documents").select("doc_id", "text")
+    index = LineIndex(spark, scratch_path(spark, "line-index"), LineRules(min_length=20, min_documents=3))
+    index.insert(docs)
+    kept = "sha2(coalesce(text, ''), 256) AS kept_sha256"
+    return index.deduplicate(docs).selectExpr("doc_id", "n_lines", "n_dropped", kept)
