@@ -47,6 +47,11 @@ def array(items: Iterable[str]) -> str:
     return f"array({', '.join(items)})"
 
 
+def doubles(values: Iterable[float]) -> str:
+    """A constant array of at least one double. One string parses much faster than that many numbers."""
+    return f"CAST(split('{' '.join(map(repr, map(float, values)))}', ' ') AS array<double>)"
+
+
 def aliased(expressions: Mapping[str, str]) -> list[str]:
     """A select list from a mapping of output name to expression."""
     return [

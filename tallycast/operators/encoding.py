@@ -3,20 +3,16 @@
 import re
 from collections import Counter
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
 from urllib.parse import unquote
 
 from pyspark.ml import Estimator, Model
-from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row
 
 from tallycast.functions.numeric import rescale, sigmoid
 from tallycast.functions.sql import aliased, array, literal, lookup, name_list, one_of, quoted
 from tallycast.operators.cleaning import CleanerModel
-from tallycast.operators.relational import derive, join_smaller, long_form, summarize
+from tallycast.operators.relational import derive, long_form, summarize
 from tallycast.operators.stages import Stage, setting
-from tallycast.sources.storage import materialize, publish
 
 HALF_WEIGHT_AT = 100
 SMOOTHING = 10.0
@@ -51,32 +47,16 @@ def is_chosen(variable: str, keep: Sequence[str], exclude: Sequence[str] = ()) -
     return is_listed(keep) and not is_listed(exclude)
 
 
-def has_vectors(rows: DataFrame) -> bool:
-    """Whether ``features`` holds MLlib's vectors and not arrays."""
-    return dict(rows.dtypes)["features"] == "vector"
+class EncoderSettings(Stage):
+    """Which columns get which encoding."""
 
-
-def features_as_vector(rows: DataFrame) -> DataFrame:
-    """Make ``features`` the vector that MLlib's learners take."""
-    return rows if has_vectors(rows) else rows.withColumn("features", array_to_vector(rows["features"]))
-
-
-def features_as_array(rows: DataFrame) -> DataFrame:
-    """Make ``features`` a dense array."""
-    return rows.withColumn("features", vector_to_array(rows["features"])) if has_vectors(rows) else rows
-
-
-class _EncoderSettings(Stage):
     oneHot = setting("oneHot", "text columns that get one 0/1 variable per level, named <column>_<level>")
     nullLevel = setting("nullLevel", "the level that null counts as; without one, null sets no variable")
     ordinal = setting("ordinal", "text columns, each with its levels in order; gives <column>_oe")
     unknownRank = setting("unknownRank", "the rank of null and of any value outside the ordered levels")
     binary = setting("binary", "number columns, each with the threshold to exceed; gives <column>_bin")
     scaled = setting("scaled", "number columns or ordinal variables to min-max scale; gives <name>_mms")
-    sparse = setting("sparse", "whether features is a sparse vector, whose cost does not grow with the levels")
     minRows = setting("minRows", "how many rows a level needs to get a variable")
-    keep = setting("keep", "the variables to produce; a name that ends in * is a prefix")
-    exclude = setting("exclude", "the variables not to produce, named in the same way")
     defaults = {
         "oneHot": [],
         "nullLevel": None,
@@ -84,10 +64,7 @@ class _EncoderSettings(Stage):
         "unknownRank": -1,
         "binary": {},
         "scaled": [],
-        "sparse": False,
         "minRows": 1,
-        "keep": ["*"],
-        "exclude": [],
     }
 
     def _ranks(self) -> dict[str, str]:
@@ -104,38 +81,54 @@ class _EncoderSettings(Stage):
     def _labels(self) -> dict[str, str]:
         return {name: f"coalesce({quoted(name)}, {literal(self['nullLevel'])})" for name in self["oneHot"]}
 
-
-class Encoder(_EncoderSettings, Estimator):
-    """Routes columns to their encodings, and learns all levels and bounds in one aggregate."""
-
-    def _fit(self, dataset: DataFrame) -> "EncoderModel":
-        return self._model(self._seen(dataset).collect())
-
-    def fit_to_table(self, dataset: DataFrame) -> "TableEncoder":
-        """Learn as ``fit`` does, but leave the levels in a table, for output that needs no place per level."""
-        seen = materialize(self._seen(dataset))
-        levels = seen.where("level IS NOT NULL").select("name", "level")
-        return TableEncoder(self._model(seen.where("level IS NULL").collect()), levels)
-
     def _seen(self, dataset: DataFrame) -> DataFrame:
-        """A row per column and level, and one with the extremes of each amount."""
+        """A row per column and level with its ``n`` rows, and one with the extremes of each amount."""
         cells = [f"{literal(name)}, {label}, double(NULL)" for name, label in self._labels().items()]
         cells += [f"{literal(name)}, string(NULL), {amount}" for name, amount in self._amounts().items()]
         cells = cells or ["'', string(NULL), double(NULL)"]
         values = dataset.selectExpr(f"stack({len(cells)}, {', '.join(cells)}) AS (name, level, amount)")
-        seen = summarize(values, ["name", "level"], n="count(*)", low="min(amount)", high="max(amount)")
-        return seen.where(f"level IS NULL OR n >= {self['minRows']}")
-
-    def _model(self, seen: Iterable[Row]) -> "EncoderModel":
-        levels = {name: [] for name in self["oneHot"]}
-        bounds = {name: [0.0, 0.0] for name in self["scaled"]}
-        for row in seen:
-            if row.level is not None:
-                levels[row.name].append(row.level)
-            elif row.low is not None:
-                bounds[row.name] = [row.low, row.high]
-        levels = {name: sorted(found) for name, found in levels.items()}
-        return self._copyValues(EncoderModel(levels=levels, bounds=bounds))
+        return summarize(values, ["name", "level"], n="count(*)", low="min(amount)", high="max(amount)")
+
+    def _bounds(self, seen: Iterable[Row]) -> dict[str, list[float]]:
+        found = {row.name: [row.low, row.high] for row in seen if row.low is not None}
+        return {name: found.get(name, [0.0, 0.0]) for name in self["scaled"]}
+
+
+class FittedNumbers(EncoderSettings):
+    """The part of a fitted encoding that has no levels."""
+
+    bounds = setting("bounds", "the minimum and maximum of each scaled column")
+
+    def numeric_variables(self) -> dict[str, str]:
+        """The name and SQL of the ordinal, binary and scaled variables. A null amount scales to 0."""
+        flags = {
+            f"{name}_bin": f"IF({quoted(name)} > {literal(limit)}, 1, 0)" for name, limit in self["binary"].items()
+        }
+        scaled = {
+            f"{name}_mms": f"coalesce({rescale(amount, *self['bounds'][name])}, 0D)"
+            for name, amount in self._amounts().items()
+        }
+        return self._ranks() | flags | scaled
+
+
+class _ChosenVariables(EncoderSettings):
+    keep = setting("keep", "the variables to produce; a name that ends in * is a prefix")
+    exclude = setting("exclude", "the variables not to produce, named in the same way")
+    defaults = EncoderSettings.defaults | {"keep": ["*"], "exclude": []}
+
+
+class Encoder(_ChosenVariables, Estimator):
+    """Routes columns to their encodings, and learns all levels and bounds in one aggregate.
+
+    Every level becomes a column, so this is for few of them, as after grouping the rare ones. For any number there
+    is ``dictionary.DictionaryEncoder``.
+    """
+
+    def _fit(self, dataset: DataFrame) -> "EncoderModel":
+        seen = self._seen(dataset).where(f"level IS NULL OR n >= {self['minRows']}").collect()
+        found = sorted((row.name, row.level) for row in seen if row.level is not None)
+        levels = {name: [level for column, level in found if column == name] for name in self["oneHot"]}
+        return self._copyValues(EncoderModel(levels=levels, bounds=self._bounds(seen)))
 
     def follows_from(self, cleaning: CleanerModel) -> bool:
         """Whether the cleaner has learned all that ``fit_after`` needs."""
@@ -150,14 +143,13 @@ class Encoder(_EncoderSettings, Estimator):
         return self._copyValues(EncoderModel(levels=levels, bounds=bounds))
 
 
-class EncoderModel(_EncoderSettings, Model):
+class EncoderModel(_ChosenVariables, FittedNumbers, Model):
     """Encodes with learned state: unseen levels set no variable, and scaled values may leave 0 to 1.
 
-    As a stage it appends ``features``, an array or sparse vector of the variables in the order of ``variables()``.
+    As a stage it appends ``features``, an array of the variables in the order of ``variables()``.
     """
 
     levels = setting("levels", "the sorted levels of each one-hot column")
-    bounds = setting("bounds", "the minimum and maximum of each scaled column")
 
     def variables(self) -> dict[str, str]:
         """The name and SQL of every encoded variable."""
@@ -172,15 +164,7 @@ class EncoderModel(_EncoderSettings, Model):
         return [level for level in self["levels"][name] if is_chosen(f"{name}_{level}", self["keep"], self["exclude"])]
 
     def numeric_variables(self) -> dict[str, str]:
-        """The ordinal, binary and scaled variables. A null amount scales to 0."""
-        flags = {
-            f"{name}_bin": f"IF({quoted(name)} > {literal(limit)}, 1, 0)" for name, limit in self["binary"].items()
-        }
-        scaled = {
-            f"{name}_mms": f"coalesce({rescale(amount, *self['bounds'][name])}, 0D)"
-            for name, amount in self._amounts().items()
-        }
-        every = self._ranks() | flags | scaled
+        every = super().numeric_variables()
         return {name: sql for name, sql in every.items() if is_chosen(name, self["keep"], self["exclude"])}
 
     def hot_levels(self) -> str:
@@ -200,57 +184,10 @@ class EncoderModel(_EncoderSettings, Model):
     def _transform(self, dataset: DataFrame) -> DataFrame:
         if not self.variables():
             raise ValueError("none of the chosen variables exists")
-        if self["sparse"]:
-            return self._with_sparse_features(dataset)
         blocks = [_one_hot_array(label, self._chosen_levels(name)) for name, label in self._labels().items()]
         blocks.append(feature_array(self.numeric_variables().values()))
         return derive(dataset, {"features": f"concat({', '.join(blocks)})"})
 
-    def _with_sparse_features(self, dataset: DataFrame) -> DataFrame:
-        labels = {name: label for name, label in self._labels().items() if self._chosen_levels(name)}
-        texts, places, hots = ([f"_{step}_{n}" for n in range(len(labels))] for step in ("text", "place", "hot"))
-        numbers = {f"_number_{n}": sql for n, sql in enumerate(self.numeric_variables().values())}
-        rows = derive(dataset.drop("features"), dict(zip(texts, labels.values())) | numbers)
-        for levels, text, place in zip(map(self._chosen_levels, labels), texts, places):
-            rows = StringIndexerModel.from_labels(levels, text, place, "keep").transform(rows)
-            # Unseen levels take the last place, which gets no indicator. Names are dropped, as none may be empty.
-            rows = rows.withMetadata(place, {"ml_attr": {"type": "nominal", "num_vals": len(levels) + 1}})
-        if labels:
-            rows = OneHotEncoder(inputCols=places, outputCols=hots).fit(rows).transform(rows)
-        assembled = VectorAssembler(inputCols=[*hots, *numbers], outputCol="features").transform(rows)
-        return assembled.drop(*texts, *places, *hots, *numbers)
-
-
-@dataclass(frozen=True)
-class TableEncoder:
-    """Fitted encoders for any number of levels, which stay in a stored table of ``(name, level)`` rows."""
-
-    numbers: EncoderModel
-    levels: DataFrame
-
-    def save(self, path: str) -> None:
-        def write(folder: str) -> None:
-            self.numbers.save(f"{folder}/numbers")
-            self.levels.write.parquet(f"{folder}/levels")
-
-        publish(self.levels.sparkSession, path, write)
-
-    @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "TableEncoder":
-        levels = spark.read.schema("name string, level string").parquet(f"{path}/levels")
-        return cls(EncoderModel.load(f"{path}/numbers"), levels)
-
-    def transform(self, rows: DataFrame) -> DataFrame:
-        """Append ``hot_levels``, the names of the one-hot variables that are 1, and the numeric variables."""
-        rows = derive(rows, {"hot_levels": "CAST(array() AS array<string>)"})
-        for name in self.numbers["oneHot"]:
-            own = self.levels.where(f"name = {literal(name)}")
-            known = own.selectExpr("level AS _level", "array(concat(name, '_', level)) AS _hot")
-            labelled = derive(rows, {"_level": f"coalesce({quoted(name)}, {literal(self.numbers['nullLevel'])})"})
-            joined = join_smaller(labelled, known, "_level", "left")
-            rows = derive(joined, {"hot_levels": "concat(hot_levels, coalesce(_hot, array()))"}).drop("_level", "_hot")
-        return derive(rows, self.numbers.numeric_variables())
-
 
 def _one_hot_array(label: str, levels: Sequence[str]) -> str:
     """All indicators of a column with one lookup: a window that slides over zeros with a single 1 among them."""

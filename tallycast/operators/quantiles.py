@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from tallycast.functions.sql import array, literal, total
+from tallycast.functions.sql import array, doubles, literal, total
 from tallycast.operators.relational import in_few_tasks, summarize
 
 _GRID = 1000
@@ -121,8 +121,8 @@ def quantile_band(rows: DataFrame, value: str, shares: Sequence[Fraction]) -> st
 
 
 def even_shares(steps: int) -> str:
-    """SQL for a constant array from 0 to 1 in equal steps. One string parses faster than that many numbers."""
-    return f"CAST(split('{' '.join(str(step / steps) for step in range(steps + 1))}', ' ') AS array<double>)"
+    """SQL for a constant array from 0 to 1 in equal steps."""
+    return doubles(step / steps for step in range(steps + 1))
 
 
 @dataclass(frozen=True)

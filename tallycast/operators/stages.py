@@ -30,10 +30,10 @@ class Stage(Params, DefaultParamsReadable, DefaultParamsWritable):
         return self.getOrDefault(name)
 
     def write(self) -> DefaultParamsWriter:
-        return _ParamsWriter(self)
+        return ParamsWriter(self)
 
 
-class _ParamsWriter(DefaultParamsWriter):
+class ParamsWriter(DefaultParamsWriter):
     """Writes MLlib's usual metadata file from a literal, which needs no Python worker."""
 
     def saveImpl(self, path: str) -> None:

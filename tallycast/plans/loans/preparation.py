@@ -101,25 +101,24 @@ def with_targets(clean: DataFrame, when_repaid: float = 0.0, clamped: bool = Tru
     return derive(clean, {"target_pd": credit.defaulted("estado"), "pendiente": owed} | shares)
 
 
-def encoder(columns: Sequence[str] = LOAN_PREDICTORS, scale_ranks: bool = False, **settings) -> Encoder:
-    """How the given predictors become numbers. ``scale_ranks`` also scales the two ordinal ones."""
+def encodings(columns: Sequence[str] = LOAN_PREDICTORS, scale_ranks: bool = False) -> dict[str, object]:
+    """The settings by which an encoder turns the predictors into numbers. ``scale_ranks`` also scales the ordinals."""
     ordinal = {name: levels for name, levels in ORDERED_LEVELS.items() if name in columns}
     ranks = [f"{name}_oe" for name in ordinal] if scale_ranks else []
-    return Encoder(
-        oneHot=[name for name in CATEGORIES if name in columns],
-        nullLevel=NULL_LEVEL,
-        ordinal=ordinal,
-        unknownRank=UNKNOWN_RANK,
-        binary={"num_derogatorios": 0} if "num_derogatorios" in columns else {},
-        scaled=ranks + [name for name in AMOUNTS if name in columns],
-        **settings,
-    )
+    return {
+        "oneHot": [name for name in CATEGORIES if name in columns],
+        "nullLevel": NULL_LEVEL,
+        "ordinal": ordinal,
+        "unknownRank": UNKNOWN_RANK,
+        "binary": {"num_derogatorios": 0} if "num_derogatorios" in columns else {},
+        "scaled": ranks + [name for name in AMOUNTS if name in columns],
+    }
 
 
 def datamart_inputs(clean: DataFrame) -> tuple[DataFrame, EncoderModel]:
     """The loans with targets and with percentages held to 0-100, and encoders fitted on them."""
     rows = with_targets(clamp_columns(clean, PERCENTAGE_LIMITS))
-    return rows, encoder(scale_ranks=True).fit(rows)
+    return rows, Encoder(**encodings(scale_ranks=True)).fit(rows)
 
 
 def encoded_sparsely(

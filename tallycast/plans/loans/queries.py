@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallycast.operators import profiling
-from tallycast.operators.encoding import TableEncoder
+from tallycast.operators.dictionary import DictionaryEncoder, DictionaryModel
 from tallycast.plans.loans import exploration, jobs, losses, preparation
 from tallycast.plans.loans.models import default_coefficients, load_predictor
 from tallycast.plans.loans.preparation import LOAN_KEY, MODELS, TARGETS
@@ -60,9 +60,9 @@ def risk_datamarts(spark: SparkSession, data_dir: str) -> DataFrame:
 def application_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """The applications, encoded with saved encoders that were fitted on the loan book."""
     path = scratch_path(spark, "loan-encoders")
-    preparation.encoder(FORM_FIELDS).fit_to_table(_clean(spark, data_dir)).save(path)
+    DictionaryEncoder(**preparation.encodings(FORM_FIELDS)).fit(_clean(spark, data_dir)).save(path)
     applications = read_table(spark, data_dir, LOAN_APPLICATIONS).drop("submitted_at").distinct()
-    encoded = TableEncoder.load(spark, path).transform(preparation.fill_and_merge(applications))
+    encoded = DictionaryModel.load(path).with_named_variables(preparation.fill_and_merge(applications))
     return encoded.select("application_id", "hot_levels", "principal_mms", "ingresos_mms")
 
 
@@ -86,6 +86,17 @@ def risk_tune(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.tune(spark, table_path(data_dir, LOANS), scratch_path(spark, "risk-tuning"))
 
 
+def risk_early_stopping(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exposure and loss predictions from boosting that their relative error ended, for held-out loans by round."""
+    return jobs.train_until_stalled(spark, table_path(data_dir, LOANS), scratch_path(spark, "risk-models"))
+
+
+def application_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each day's applications depart from the loans that the models learned from."""
+    paths = table_path(data_dir, LOANS), table_path(data_dir, LOAN_APPLICATIONS)
+    return jobs.measure_drift(spark, *paths, scratch_path(spark, "application-drift"))
+
+
 def risk_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every application's predictions and quote, after evaluating and retraining the three models."""
     paths = table_path(data_dir, LOANS), table_path(data_dir, LOAN_APPLICATIONS)

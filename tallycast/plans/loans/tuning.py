@@ -5,9 +5,10 @@ from dataclasses import dataclass, replace
 from functools import partial
 from typing import NamedTuple
 
+from pyspark.ml import Pipeline
 from pyspark.sql import DataFrame
 
-from tallycast.operators.boosting import learned_share
+from tallycast.operators.evaluation import absolute_error
 from tallycast.plans.loans.models import CreditSettings, recipe, training_table
 from tallycast.session import concurrently
 
@@ -55,15 +56,10 @@ def try_candidates(train: DataFrame, validation: DataFrame, candidates: TreeCand
         rounds = sorted(set(getattr(candidates, f"{model}_rounds")))
         target, settings = f"target_{model}", _with_trees(model, depth, rounds[-1])
         known, held_out = (side.where(f"{target} IS NOT NULL") for side in sides)
-        trees, shrinkage = (stage.fit(known) for stage in recipe(model, settings).getStages()[-2:])
-
-        def error(rows: DataFrame, count: int) -> float | None:
-            # Shrinking the predictions toward the mean is the same as stretching the targets away from it.
-            share, mean = learned_share(settings.learning_rate, count), shrinkage["mean"]
-            stretched = rows.withColumn(target, mean + (rows[target] - mean) / share)
-            return None if rows.isEmpty() else share * trees.evaluateEachIteration(stretched, "absolute")[count - 1]
-
-        return [Trial(model, depth, count, error(known, count), error(held_out, count)) for count in rounds]
+        cut, trees = Pipeline(stages=recipe(model, settings).getStages()[1:]).fit(known).stages
+        errors = [f"avg({absolute_error(target, f'by_round[{count}]')})" for count in rounds]
+        measured = (trees.with_rounds(cut.transform(side), "by_round").selectExpr(*errors) for side in (known, held_out))
+        return [Trial(model, depth, *figures) for figures in zip(rounds, *(side.first() for side in measured))]
 
     fits = [(model, depth) for model in TUNED_MODELS for depth in sorted(set(getattr(candidates, f"{model}_depths")))]
     return sum(concurrently(train.sparkSession, *(partial(measure, *fit) for fit in fits)), [])

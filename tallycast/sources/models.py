@@ -35,6 +35,16 @@ def load_model(spark: SparkSession, model_dir: str) -> PipelineModel:
     return PipelineModel.load(f"{model_dir}/model")
 
 
+def save_model(spark: SparkSession, model: PipelineModel, model_dir: str) -> None:
+    """Publish the fitted stages in place of the folder's earlier model."""
+
+    def save(path: str) -> None:
+        model.save(path)
+        mark_complete(spark, path)
+
+    publish(spark, f"{model_dir}/model", save)
+
+
 def save_recipe(spark: SparkSession, recipe: Pipeline, model_dir: str) -> None:
     """Save the unfitted stages, so that later runs retrain with the very same settings."""
     publish(spark, f"{model_dir}/recipe", recipe.save)
@@ -63,13 +73,8 @@ def train_from_recipes(rows: DataFrame, learns_from: Mapping[str, str]) -> None:
     shared = _fit_stages([], recipes[0][:common], rows)
 
     def train(model_dir: str, stages: Sequence[Estimator | Transformer]) -> None:
-        model = PipelineModel(_fit_stages(shared, stages[common:], rows.where(learns_from[model_dir])))
-
-        def save(path: str) -> None:
-            model.save(path)
-            mark_complete(spark, path)
-
-        publish(spark, f"{model_dir}/model", save)
+        own = _fit_stages(shared, stages[common:], rows.where(learns_from[model_dir]))
+        save_model(spark, PipelineModel(own), model_dir)
 
     concurrently(spark, *(partial(train, *recipe) for recipe in zip(learns_from, recipes)))
 

@@ -161,9 +161,30 @@ def temporary_tables(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         _temporary_paths.reset(enclosing)
-        for path in made:
-            files, location = _locate(spark, path)
-            files.delete(location, True)
+        _free_scratch(spark, made)
+
+
+@contextmanager
+def rolling_table(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A ``materialize`` for loops, whose every table is removed once the next is written, and the last on leaving."""
+    made: list[str] = []
+
+    def store(rows: DataFrame) -> DataFrame:
+        made.append(scratch_path(spark, "table"))
+        rows.write.parquet(made[-1])
+        _free_scratch(spark, made[-2:-1])
+        return spark.read.schema(rows.schema).parquet(made[-1])
+
+    try:
+        yield store
+    finally:
+        _free_scratch(spark, made[-2:])
+
+
+def _free_scratch(spark: SparkSession, made: list[str]) -> None:
+    for path in made:
+        files, location = _locate(spark, path)
+        files.delete(location, True)
 
 
 def saved_stage(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> DataFrame:
