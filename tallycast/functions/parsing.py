@@ -12,6 +12,10 @@ MISSING_TOKENS = (
     "NaN", "nan", "-NaN", "-nan", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
 )
 
+# From the narrowest to the widest.
+INFERRED_TYPES = ("bigint", "double", "string")
+
+_OPEN_QUOTE = '"[^"]*+(?:""[^"]*+)*+'
 _DECIMAL = literal(r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z")
 _DIGITS = literal(r"\A[+-]?[0-9]++\z")
 _ZERO = literal(r"\A[+-]?[0.]++(?:[eE]|\z)")
@@ -25,7 +29,7 @@ def split_fields(record: str, separator: str) -> str:
     the length of the record.
     """
     mark = re.escape(separator)
-    field = f'"[^"]*+(?:""[^"]*+)*+"|(?!")[^{mark}]*+'
+    field = f'{_OPEN_QUOTE}"|(?!")[^{mark}]*+'
     terminated = f"concat({record}, {literal(separator)})"
     well_formed = literal(rf"\A(?:(?:{field}){mark})++\z")
     fields = f"regexp_extract_all({terminated}, {literal(f'({field}){mark}')}, 1)"
@@ -34,6 +38,20 @@ def split_fields(record: str, separator: str) -> str:
         WHEN {terminated} RLIKE {well_formed} THEN transform({fields}, f -> {unquoted}) END"""
 
 
+def ends_in_quotes(line: str, separator: str, starts_in_quotes: bool) -> str:
+    """Whether a quoted field is still open at the end of a line. Text behind a closing quote opens none."""
+    mark = re.escape(separator)
+    still_open = literal(rf'\A(?:(?:{_OPEN_QUOTE}"|(?!"))[^{mark}]*+{mark})*+{_OPEN_QUOTE}\z')
+    resumed = f"""concat('"', {line})""" if starts_in_quotes else line
+    return f"""IF(contains({line}, '"'), {resumed} RLIKE {still_open}, {starts_in_quotes})"""
+
+
+def narrowest_type(text: str) -> str:
+    """The place in ``INFERRED_TYPES`` of the first that can hold the text as it is written; null for null."""
+    return f"""CASE WHEN {text} RLIKE {_DIGITS} AND try_cast({text} AS bigint) IS NOT NULL THEN 0
+        WHEN {typed(text, "double")} IS NOT NULL THEN 1 WHEN {text} IS NOT NULL THEN 2 END"""
+
+
 def without_missing(text: str, tokens: Sequence[str] = MISSING_TOKENS) -> str:
     """The text, or null if it spells a missing value."""
     return f"IF({text} IN ({', '.join(map(literal, tokens))}), NULL, {text})" if tokens else text

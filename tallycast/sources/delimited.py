@@ -5,10 +5,12 @@ import unicodedata
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tallycast.functions.parsing import MISSING_TOKENS, typed, without_missing
+from tallycast.functions.parsing import MISSING_TOKENS, split_fields, typed, without_missing
 from tallycast.functions.sql import aliased, literal, quoted
+from tallycast.sources.records import read_records
 from tallycast.sources.schemas import Table
 from tallycast.sources.storage import exists, publish, write_note
 
@@ -21,6 +23,7 @@ _INSTANT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 # With a null marker that no text equals, an empty field reads as null and a quoted one as empty text.
 _NO_SUCH_TEXT = "\ufffe"
+_STRICT = {"nullValue": _NO_SUCH_TEXT, "mode": "FAILFAST"}
 
 
 def read_delimited(spark: SparkSession, path: str, table: Table, line_breaks: bool | None = None) -> DataFrame:
@@ -30,8 +33,9 @@ def read_delimited(spark: SparkSession, path: str, table: Table, line_breaks: bo
     ignored, as are undeclared columns such as a leading row number. Unreadable records stop the job; use
     ``sources.ingest`` to set them aside.
 
-    Large files are split among tasks unless a field holds ``line_breaks``, which by default a parallel look at
-    the raw lines finds out. NaN and infinity are missing, and so are the texts of ``missing_tokens``.
+    Large files are always split among tasks. Where fields hold ``line_breaks``, which by default a parallel look at
+    the raw lines finds out, ``read_records`` first finds where the records end. NaN and infinity are missing, and
+    so are the texts of ``missing_tokens``.
     """
     lines = spark.read.text(path)
     first_line = lines.first()
@@ -45,18 +49,11 @@ def read_delimited(spark: SparkSession, path: str, table: Table, line_breaks: bo
         line_breaks = not lines.where("""contains(value, '"') AND regexp_count(value, '"') % 2 = 1""").isEmpty()
     missing = missing_tokens(spark, path)
 
-    # Spark checks every file's header against the schema, and reads an empty name like any other empty field.
-    unnamed = "" if '""' in first_line.value else _NO_SUCH_TEXT
-    fields = spark.read.csv(
-        path,
-        StructType([StructField(name or unnamed, StringType()) for name in written]),
-        sep=separator,
-        multiLine=line_breaks,
-        nullValue=_NO_SUCH_TEXT,
-        mode="FAILFAST",
-        enforceSchema=False,
-        **_DIALECT,
-    ).toDF(*(f"field_{place}" for place in range(len(header))))
+    if line_breaks:
+        fields = _fields_of_records(spark, path, separator, written)
+    else:
+        fields = _fields_of_lines(spark, path, separator, first_line.value, written)
+    fields = fields.toDF(*(f"field_{place}" for place in range(len(header))))
     texts = {
         name: without_missing(f"field_{header.index(name)}", missing) if name in header else "string(NULL)"
         for name in table.columns
@@ -65,6 +62,23 @@ def read_delimited(spark: SparkSession, path: str, table: Table, line_breaks: bo
     return fields.selectExpr(*aliased(texts)).selectExpr(*aliased(values))
 
 
+def _fields_of_lines(spark: SparkSession, path: str, separator: str, line: str, names: list[str]) -> DataFrame:
+    # Spark checks every file's header against the schema, and reads an empty name like any other empty field.
+    unnamed = "" if '""' in line else _NO_SUCH_TEXT
+    schema = StructType([StructField(name or unnamed, StringType()) for name in names])
+    return spark.read.csv(path, schema, sep=separator, enforceSchema=False, **_DIALECT, **_STRICT)
+
+
+def _fields_of_records(spark: SparkSession, path: str, separator: str, names: list[str]) -> DataFrame:
+    conforms = f"{split_fields('body', separator)} <=> {literal(names)}"
+    failure = "raise_error(concat('CSV header does not conform to that of the first file: ', file_name))"
+    records = read_records(spark, path, separator).where("body <> ''")
+    schema = ", ".join(f"field_{place} string" for place in range(len(names)))
+    fields = F.from_csv("body", schema, {"sep": separator} | _DIALECT | _STRICT)
+    data = records.where(f"CASE WHEN record_no > 0 THEN true WHEN {conforms} THEN false ELSE {failure} END")
+    return data.select(fields.alias("fields")).select("fields.*")
+
+
 def missing_tokens(spark: SparkSession, path: str) -> Sequence[str]:
     """The texts that mean missing, besides an empty field.
 
