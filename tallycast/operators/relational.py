@@ -88,7 +88,9 @@ def first_per_group(rows: DataFrame, by: Sequence[str], order: str) -> DataFrame
     return top_per_group(rows, by, order, 1, "_place").drop("_place")
 
 
-def join_skewed(rows: DataFrame, per_key: DataFrame, on: str, how: str, spread_by: Sequence[str]) -> DataFrame:
+def join_skewed(
+    rows: DataFrame, per_key: DataFrame, on: str | list[str], how: str, spread_by: Sequence[str]
+) -> DataFrame:
     """Join rows that may crowd on one key with a much smaller table that has one row per key.
 
     A salt from the ``spread_by`` columns divides every key 16 ways. Adaptive execution splits further whatever
@@ -96,10 +98,10 @@ def join_skewed(rows: DataFrame, per_key: DataFrame, on: str, how: str, spread_b
     """
     salted = rows.selectExpr("*", f"pmod(hash({name_list(spread_by)}), {_SALTS}) AS _salt")
     repeated = per_key.selectExpr("*", f"explode(sequence(0, {_SALTS - 1})) AS _salt")
-    return salted.join(repeated, [on, "_salt"], how).drop("_salt")
+    return salted.join(repeated, [*([on] if isinstance(on, str) else on), "_salt"], how).drop("_salt")
 
 
-def join_smaller(rows: DataFrame, side: DataFrame, on: str, how: str = "inner") -> DataFrame:
+def join_smaller(rows: DataFrame, side: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
     """A join with a stored table that is usually small: broadcast if it is measured to be so, and else salted."""
     if _size_in_bytes(side) <= MAX_BROADCAST_BYTES:
         return rows.join(F.broadcast(side), on, how)

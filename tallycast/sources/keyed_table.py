@@ -6,11 +6,13 @@ import re
 from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
-from tallycast.operators.relational import MAX_BROADCAST_KEYS, KeyFilter, first_per_group
+from tallycast.functions.sql import quoted
+from tallycast.operators.relational import MAX_BROADCAST_KEYS, KeyFilter, first_per_group, join_smaller
+from tallycast.operators.skipping import covering_predicate, page_options
 from tallycast.sources.storage import exists, is_complete, list_folder, mark_complete, read_note, write_note
 
 log = logging.getLogger(__name__)
@@ -28,7 +30,8 @@ class KeyedTable:
     An upsert writes only its own rows, so it costs the same however large the table is. Folders are never
     rewritten and count only once complete, so a stop midway leaves the previous state readable. After
     ``max_changes`` upserts they are folded into a new snapshot, which holds only the partitions that they touched
-    and points to the others where they lie. ``partition`` is SQL for an integer that follows from the key.
+    and points to the others where they lie. ``partition`` is SQL for an integer that follows from the key. Within a
+    partition the rows are sorted by the key columns in ``sort_by``, so that a lookup of those skips most of the data.
 
     ``resolve`` reduces the stored versions of the changed keys to one row each; by default the one written
     last wins. A key has at most one version per folder, so a window over the key is small.
@@ -43,6 +46,7 @@ class KeyedTable:
         partition: str | None = None,
         max_changes: int = 16,
         max_broadcast: int = MAX_BROADCAST_KEYS,
+        sort_by: Sequence[str] = (),
     ):
         self.spark = spark
         self.path = path
@@ -51,6 +55,8 @@ class KeyedTable:
         self._partition = partition
         self._max_changes = max_changes
         self._max_broadcast = max_broadcast
+        self._sort_by = list(sort_by)
+        self._pages: dict[str, int] = {}
 
     def exists(self) -> bool:
         """Whether a complete snapshot has been written."""
@@ -61,19 +67,31 @@ class KeyedTable:
         return _latest_number(self._live())
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those of the stored ``keys``, from the partitions that hold them.
+        """The current rows, or only those that match the stored ``keys``, which have all or some of the key columns.
 
-        The snapshot is shuffled only if more than ``max_broadcast`` rows came after it.
+        Without keys, the snapshot is shuffled only if more than ``max_broadcast`` rows came after it. With them, only
+        the partitions and the pages that can hold them are read.
         """
         schema, parts = self._contents()
         if keys is None:
             return self._current(schema, parts.values())
-        needed = [parts[part] for part in self._parts_of(keys) if part in parts]
-        found = self._current(schema, needed, KeyFilter(keys, self._max_broadcast).touched)
-        return found.join(keys, self.keys, "left_semi").select(*found.columns)
+        if self._partition and set(self.keys) <= set(keys.columns):
+            parts = {part: parts[part] for part in self._parts_of(keys) if part in parts}
+        layers = self._layers(schema, parts.values())
+        in_range = covering_predicate(keys, [name for name in self._sort_by if name in keys.columns])
+        stored = reduce(DataFrame.unionByName, layers).where(in_range)
+        found = join_smaller(stored, keys, keys.columns, "left_semi")
+        current = self._resolve(found).where(f"{REMOVED} IS NOT TRUE") if len(layers) > 1 else found
+        return current.select(*map(quoted, schema.names))
+
+    def read_versions(self) -> DataFrame:
+        """The current rows and the replaced ones that are still stored. A filter on them reaches the files."""
+        schema, parts = self._contents()
+        return reduce(DataFrame.unionByName, self._layers(schema, parts.values())).drop(VERSION, REMOVED)
 
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Make the rows the whole table, and return them as written."""
+    def replace(self, rows: DataFrame, about: int | None = None) -> DataFrame:
+        """Make the rows the whole table, and return them as written. Their number, ``about``, sizes the pages."""
+        self._pages = {} if about is None else page_options(about)
         self._write_snapshot(rows, untouched={})
         return self.read()
 
@@ -85,12 +103,12 @@ class KeyedTable:
         live = self._live()
         if not live:
             return self.replace(rows.where(f"NOT {REMOVED}").drop(REMOVED) if REMOVED in rows.columns else rows)
+        schema, parts = self._contents()
         if len(live) > self._max_changes:
-            schema, parts = self._contents()
             touched = [parts.pop(part) for part in self._parts_of(self._scan(schema, live[1:])) if part in parts]
             self._write_snapshot(self._current(schema, touched), untouched=parts)
         folder = f"{self.path}/{self._next_name('changes')}"
-        rows.write.parquet(folder)
+        self._sorted_writer(rows).parquet(folder)
         return self.spark.read.schema(rows.schema).parquet(folder)
 
     def obsolete_folders(self) -> list[str]:
@@ -99,14 +117,16 @@ class KeyedTable:
         needed = {part.partition("/")[0] for part in self._contents()[1].values()} if live else set()
         return [f"{self.path}/{name}" for name in self._names() if live and name < live[0] and name not in needed]
 
-    def _current(
-        self, schema: StructType, parts: Iterable[str], narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows
-    ) -> DataFrame:
-        layers = [parts, *([name] for name in self._live()[1:])]
-        base, *later = [self._scan(schema, layer).withColumn(VERSION, F.lit(n)) for n, layer in enumerate(layers)]
+    def _layers(self, schema: StructType, parts: Iterable[str]) -> list[DataFrame]:
+        """The given partitions of the snapshot, and then each later upsert, all with their version."""
+        folders = [parts, *([name] for name in self._live()[1:])]
+        return [self._scan(schema, layer).withColumn(VERSION, F.lit(n)) for n, layer in enumerate(folders)]
+
+    def _current(self, schema: StructType, parts: Iterable[str]) -> DataFrame:
+        base, *later = self._layers(schema, parts)
         if not later:
-            return narrow(base).drop(VERSION, REMOVED)
-        base, changes = narrow(base), narrow(reduce(DataFrame.unionByName, later))
+            return base.drop(VERSION, REMOVED)
+        changes = reduce(DataFrame.unionByName, later)
         changed = KeyFilter(changes.select(*self.keys), self._max_broadcast)
         versions = (changed.touched(base) if changed.is_broadcast else base).unionByName(changes)
         current = self._resolve(versions).where(f"{REMOVED} IS NOT TRUE")
@@ -126,19 +146,23 @@ class KeyedTable:
         if not live or not exists(self.spark, note := f"{self.path}/{live[0]}/{_CONTENTS}"):
             raise FileNotFoundError(f"no table at {self.path}")
         contents = json.loads(read_note(self.spark, note))
-        self._partition = contents["partition"]
+        self._partition, self._pages = contents["partition"], contents.get("pages", {})
         return StructType.fromJson(contents["schema"]), contents["parts"]
 
     def _write_snapshot(self, rows: DataFrame, untouched: dict[str, str]) -> None:
         name = self._next_name("snapshot")
         folder, parted = f"{self.path}/{name}", rows.selectExpr("*", f"{self._partition or 0} AS part")
         gathered = parted.hint("rebalance", "part") if self._partition else parted
-        gathered.write.parquet(f"{folder}/rows", partitionBy="part")
+        self._sorted_writer(gathered, "part").parquet(f"{folder}/rows", partitionBy="part")
         written = {part: f"{name}/rows/{part}" for part in list_folder(self.spark, f"{folder}/rows") if "=" in part}
         contents = {"schema": rows.schema.jsonValue(), "partition": self._partition, "parts": untouched | written}
-        write_note(self.spark, f"{folder}/{_CONTENTS}", json.dumps(contents))
+        write_note(self.spark, f"{folder}/{_CONTENTS}", json.dumps(contents | {"pages": self._pages}))
         mark_complete(self.spark, folder)
 
+    def _sorted_writer(self, rows: DataFrame, *leading: str) -> DataFrameWriter:
+        ordered = rows.sortWithinPartitions(*leading, *self._sort_by) if self._sort_by else rows
+        return ordered.write.options(**self._pages)
+
     def _names(self) -> list[str]:
         return [name for name in list_folder(self.spark, self.path) if _FOLDER.fullmatch(name)]
 
