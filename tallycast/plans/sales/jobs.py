@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallycast.functions.sql import literal
 from tallycast.operators.evaluation import absolute_error
 from tallycast.operators.relational import summarize
-from tallycast.plans.sales import forecasting
+from tallycast.plans.sales import demand, forecasting
 from tallycast.plans.sales.corrections import FeatureStore, SalesHistory
 from tallycast.plans.sales.forecasting import HORIZON, SeriesModels
 from tallycast.plans.sales.history import (
@@ -150,6 +150,19 @@ def _train_without_last_days(
     return first, summary
 
 
+def fit_demand_curves(spark: SparkSession, history_path: str, output_dir: str) -> DataFrame:
+    """Write ``demand_curves``: each item's sales by price, on ordinary days and on each holiday."""
+    return write_table(demand.demand_curves(read_input(spark, history_path, DAILY_SALES)), f"{output_dir}/demand_curves")
+
+
+def smooth_demand(
+    spark: SparkSession, history_path: str, output_dir: str, alpha: float = demand.SMOOTHING_ALPHA
+) -> DataFrame:
+    """Write ``smoothed_demand``: every series' exponentially smoothed sales, where the latest day weighs ``alpha``."""
+    smoothed = demand.smoothed_demand(read_input(spark, history_path, DAILY_SALES), alpha)
+    return write_table(smoothed, f"{output_dir}/smoothed_demand")
+
+
 def merge_corrections(spark: SparkSession, history_path: str, restatements_path: str, store_dir: str) -> DataFrame:
     """Merge restatements into the stored ``sales_history``, which the first run copies from ``history_path``."""
     stored = stored_history(spark, history_path, store_dir)

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallycast.operators.information import neighbour_information
 from tallycast.operators.timeseries import from_numpy, median, rolling
-from tallycast.plans.sales import encoders, forecasting, history, jobs, training
+from tallycast.plans.sales import demand, encoders, forecasting, history, jobs, training
 from tallycast.plans.sales.history import DAY_KEY, PANEL, SERIES
 from tallycast.sources.ingest import ingest_sales
 from tallycast.sources.schemas import CSV_RECORDS, DAILY_SALES, FORECAST_INPUT, SALES_RESTATEMENTS, SERIES_TERMS
@@ -73,6 +73,16 @@ def sales_rolling_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     return rolling(days, PANEL, "sales", from_numpy(np.std), [7, 14]).drop("sales")
 
 
+def sales_demand_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each item's mean sales at every price, and their falling fit, on ordinary days and on each holiday."""
+    return demand.demand_curves(read_table(spark, data_dir, DAILY_SALES))
+
+
+def sales_smoothed_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every day's sales beside their exponential smoothing over the series so far."""
+    return demand.smoothed_demand(read_table(spark, data_dir, DAILY_SALES))
+
+
 def sales_time_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five expanding validation folds of every long enough series."""
     return training.FOLDS.table(_features(spark, data_dir), PANEL)
