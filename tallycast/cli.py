@@ -13,15 +13,18 @@ from tallycast.plans.leads import jobs as leads
 from tallycast.plans.loans import jobs as loans
 from tallycast.plans.sales import jobs as sales
 from tallycast.session import build_session
-from tallycast.sources import ingest
+from tallycast.sources import inference, ingest
 from tallycast.sources.delimited import MISSING_SETTING
 from tallycast.streaming.leads import score_arriving_leads
 from tallycast.streaming.quotes import quote_arriving_applications, total_arriving_applications
 from tallycast.streaming.sales import merge_arriving_corrections, track_stock_outs
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
+    "files-ingest": inference.ingest_undeclared_files,
+    "records-ingest": inference.ingest_undeclared_records,
     "leads-ingest": ingest.ingest_leads,
     "leads-prepare": leads.prepare,
+    "leads-feature-blocks": leads.build_feature_blocks,
     "leads-segment": leads.segment,
     "leads-tune": leads.tune,
     "leads-train": leads.train,
@@ -34,6 +37,8 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "sales-ingest": ingest.ingest_sales,
     "sales-correct": sales.merge_corrections,
     "sales-refresh-features": sales.refresh_features,
+    "sales-demand-curves": sales.fit_demand_curves,
+    "sales-smooth": sales.smooth_demand,
     "sales-train": sales.train,
     "sales-evaluate": sales.evaluate,
     "sales-evaluate-horizon": sales.evaluate_horizon,
@@ -49,10 +54,12 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "loans-datamarts": loans.build_datamarts,
     "loans-tune": loans.tune,
     "loans-train": loans.train,
+    "loans-train-until-stalled": loans.train_until_stalled,
     "loans-retrain": loans.retrain,
     "loans-evaluate": loans.evaluate,
     "loans-score": loans.score,
     "loans-quote": loans.quote,
+    "loans-drift": loans.measure_drift,
     "loans-refresh": loans.refresh,
     "loans-stream-quotes": quote_arriving_applications,
     "loans-stream-totals": total_arriving_applications,

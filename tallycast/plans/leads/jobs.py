@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,6 +20,7 @@ from tallycast.plans.leads.preparation import (
     contactable,
     datamart,
     encode_contactable,
+    encoded_blocks,
     predictors_of,
     source_columns,
 )
@@ -26,6 +28,7 @@ from tallycast.plans.leads.scoring import ClassifierSettings
 from tallycast.plans.leads.segmentation import SEGMENT_VARIABLES, SEGMENTS, Points
 from tallycast.session import concurrently
 from tallycast.sources.delimited import write_delimited
+from tallycast.sources.feature_blocks import FeatureBlocks, buckets_for
 from tallycast.sources.models import has_model, load_model, save_recipe, train_from_recipe, train_from_recipes
 from tallycast.sources.schemas import LEAD_SEGMENTS, LEADS
 from tallycast.sources.storage import is_complete, materialize, saved_stage, write_table
@@ -37,6 +40,29 @@ log = logging.getLogger(__name__)
 _RESERVE_SEED = 7
 _MODEL_INPUTS = ["id", *CATEGORIES, *NUMBERS, "compra"]
 
+FEATURE_BLOCKS = ("label", "levels", "numbers", "segment")
+
+
+def build_feature_blocks(
+    spark: SparkSession, leads_path: str, segments_path: str, blocks_dir: str, rebuild: Sequence[str] = ()
+) -> DataFrame:
+    """Store the leads' label, levels, numbers and segment as four tables, and return them joined by id.
+
+    Only the blocks that the folder lacks are built, and those named in ``rebuild``. ``missing_blocks`` lists the
+    blocks that do not have a lead.
+    """
+    if unknown := [name for name in rebuild if name not in FEATURE_BLOCKS]:
+        raise ValueError(f"there is no block {', '.join(unknown)}")
+    leads, segments = read_input(spark, leads_path, LEADS), read_input(spark, segments_path, LEAD_SEGMENTS)
+    blocks = FeatureBlocks(spark, blocks_dir, ["id"], buckets_for(spark, leads.count()))
+    due = [name for name in FEATURE_BLOCKS if name in rebuild or not blocks.has(name)]
+    tables = {"label": leads.select("id", "compra").distinct(), "segment": segments.distinct()}
+    if not set(due) <= set(tables):
+        tables |= encoded_blocks(leads)
+    if due:
+        concurrently(spark, *(partial(blocks.store, name, tables[name]) for name in due))
+    return blocks.join(FEATURE_BLOCKS)
+
 
 def prepare(
     spark: SparkSession,

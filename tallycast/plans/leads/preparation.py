@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from tallycast.functions.sql import fingerprint, literal
+from tallycast.functions.sql import aliased, fingerprint, literal
 from tallycast.operators.cleaning import Cleaner
 from tallycast.operators.encoding import Encoder, feature_array, is_chosen, variables_of
 from tallycast.operators.relational import drop_copies, join_skewed, summarize
@@ -109,6 +109,18 @@ def encode_contactable(stored: DataFrame, columns: list[str] = CATEGORIES + NUMB
     return encoder(columns).fit_after(cleaning).wide_table(clean, keep=["id", "compra"])
 
 
+def encoded_blocks(leads: DataFrame) -> dict[str, DataFrame]:
+    """The datamart as two narrow tables: ``levels`` lists the indicators that are 1, and ``numbers`` has the rest."""
+    columns = CATEGORIES + NUMBERS
+    stored = materialize(contactable(leads).select("id", *columns))
+    cleaning = cleaner(columns).fit(stored)
+    clean, encoding = cleaning.transform(stored), encoder(columns).fit_after(cleaning)
+    return {
+        "levels": clean.selectExpr("id", f"sort_array({encoding.hot_levels()}) AS hot_levels"),
+        "numbers": clean.selectExpr("id", *aliased(encoding.numeric_variables())),
+    }
+
+
 def predictors_of(table: DataFrame) -> dict[str, str]:
     """The variables of a datamart without its label, each with the SQL that reads it."""
     return variables_of(table, exclude=["id", "compra"])

@@ -69,6 +69,12 @@ def lead_datamart(spark: SparkSession, data_dir: str) -> DataFrame:
     return long_form(table, {name: f"double({sql})" for name, sql in variables_of(table, ["id"]).items()}, ["id"])
 
 
+def lead_feature_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every lead's label, encoded variables and segment, joined from separately stored blocks, and those it lacks."""
+    paths = table_path(data_dir, LEADS), table_path(data_dir, LEAD_SEGMENTS)
+    return jobs.build_feature_blocks(spark, *paths, scratch_path(spark, "lead-blocks"))
+
+
 def lead_train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """A 70/30 split of the lead ids in which no lead ever changes sides."""
     return stable_split(read_table(spark, data_dir, LEADS).select("id", "compra").distinct(), ["id"])
