@@ -1,18 +1,16 @@
 """Collocations: phrases that occur far more often than their parts would meet by chance."""
 
-import math
-
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallycast.llm.frequent_phrases import frequent_phrases
 from tallycast.llm.joins import join_counted
-from tallycast.operators.relational import summarize, top_per_group
+from tallycast.operators.ordering import number_rows
+from tallycast.operators.relational import summarize
 from tallycast.sources.storage import materialize
 
 SCORE_SCALE = 1000
 
-_BEST_FIRST = "score DESC, occurrences DESC, phrase"
-
 
 def mine_collocations(
     docs: DataFrame,
@@ -30,11 +28,8 @@ def mine_collocations(
     """
     counts = frequent_phrases(docs, min_count, max_words, text_col, group_col).table
     scored = materialize(score_phrases(counts, absorbed_at_percent))
-    # Heats of random phrases come before each group's final, and both are about equally large.
-    heats = math.ceil(math.sqrt((scored.count() + 1) / top))
-    drawn = scored.selectExpr("*", f"pmod(xxhash64(phrase), {heats}) AS heat")
-    finalists = top_per_group(drawn, ["group", "heat"], _BEST_FIRST, top).drop("heat", "place")
-    return top_per_group(finalists, ["group"], _BEST_FIRST, top, "rank")
+    best_first = [F.desc("score"), F.desc("occurrences"), F.col("phrase")]
+    return number_rows(scored, best_first, "rank", by=["group"]).where(f"rank <= {top}")
 
 
 def score_phrases(counts: DataFrame, absorbed_at_percent: int = 100) -> DataFrame:

@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallycast.llm.texts import column, text_blocks, use_small_batches, utf8, word_hashes
+from tallycast.llm.texts import WHOLE_BATCH, column, text_blocks, use_small_batches, utf8, word_hashes
 from tallycast.session import parallelism
 from tallycast.sources.storage import materialize
 
@@ -31,13 +31,13 @@ WORD_ENDS = b" \t"
 NO_GROUP = "und"
 MAX_SET_BYTES = 32 << 20
 
-_SHARD_BYTES = 4 << 20
-_SHARDS_PER_TASK = 8
+_MIN_SHARDS = 64
+_TEXT_BYTES_PER_TASK = 24 << 20
 _SAFETY_DEVIATIONS = 2.0
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _IN_WORD, _WORD_END, _PIECE_END = range(3)
-_KINDS = bytes(_PIECE_END if byte in PIECE_ENDS else _WORD_END if byte in WORD_ENDS else _IN_WORD for byte in range(256))
-_PARTIAL_COUNTS = "shard bigint, group binary, on_border boolean, phrases binary, counts array<int>"
+_KINDS = bytes(_PIECE_END if n in PIECE_ENDS else _WORD_END if n in WORD_ENDS else _IN_WORD for n in range(256))
+_PARTIAL_COUNTS = "shard bigint, group binary, on_border boolean, n int, size int, packed binary"
 _COUNTS = "group binary, phrase binary, n_words int, occurrences bigint, on_border boolean, hash bigint"
 
 
@@ -57,6 +57,7 @@ def frequent_phrases(
     text_col: str = "text",
     group_col: str | None = None,
     sample_share: float = 0.1,
+    look_ahead: int | None = None,
     seed: int = 0,
 ) -> FrequentPhrases:
     """Within each group, the phrases of up to ``max_words`` words that occur at least ``min_count`` times.
@@ -64,6 +65,9 @@ def frequent_phrases(
     A-Z are lower-cased, and a phrase is consecutive words of one piece, joined by spaces. Overlapping occurrences
     and repeated rows all count. A null text is empty, a null group is ``und``, other columns are ignored, and an
     empty table gives no phrases.
+
+    An expansion pass counts up to ``look_ahead`` words past each failure. Failures are rare phrases, so by default it
+    goes all the way, which closes the border in one pass; less counts fewer phrases in more passes.
     """
     if min_count < 1 or max_words < 1 or not 0 <= sample_share <= 1:
         raise ValueError("min_count and max_words must be positive, and sample_share between 0 and 1")
@@ -81,7 +85,7 @@ def frequent_phrases(
     )
     # With nothing proposed, each pass over the sample finds the phrases of one more word.
     proposed, _ = sample.mine(proposed=None, reach=1)
-    found, failures = corpus.mine(proposed, reach=2)
+    found, failures = corpus.mine(proposed, reach=look_ahead or max_words)
     table = found.selectExpr("string(group) AS group", "string(phrase) AS phrase", "n_words", "occurrences")
     return FrequentPhrases(table, failures)
 
@@ -112,12 +116,15 @@ class _Corpus:
     def _count(
         self, known: "PhraseSet", failed: "PhraseSet | None", reach: int, counted: DataFrame | None = None
     ) -> DataFrame:
-        """One pass. Each block of text sends one row of partial counts to a shard, and phrases choose their shard by
-        hash, so that neither a common phrase nor a large group crowds a task."""
-        tasks = max(parallelism(self.texts.sparkSession), math.ceil(self.size / _SHARD_BYTES / _SHARDS_PER_TASK))
-        scan = partial(_partial_counts, _Border(known, failed, reach, self.max_words), tasks * _SHARDS_PER_TASK)
-        shards = self.texts.mapInArrow(scan, _PARTIAL_COUNTS).repartition(tasks, "shard").groupBy("shard")
-        min_count = self.min_count
+        """One pass. Each block of text sends its counts to each shard as one compressed row.
+
+        Phrases choose their shard by hash, so that neither a common phrase nor a large group crowds a task.
+        """
+        tasks = max(parallelism(self.texts.sparkSession), math.ceil(self.size / _TEXT_BYTES_PER_TASK))
+        per_task, min_count = math.ceil(_MIN_SHARDS / tasks), self.min_count
+        scan = partial(_partial_counts, _Border(known, failed, reach, self.max_words), tasks * per_task)
+        dealt = self.texts.mapInArrow(scan, _PARTIAL_COUNTS).selectExpr("*", f"int(shard % {tasks}) AS task")
+        shards = dealt.repartitionById(tasks, "task").groupBy("task", "shard")
         frequent = shards.applyInArrow(lambda shard: _frequent_in_shard(shard, min_count), _COUNTS)
         if counted is not None:
             frequent = frequent.join(counted, ["group", "phrase"], "left_anti")
@@ -180,7 +187,8 @@ class _Words:
         self.continues[np.searchsorted(starts, np.flatnonzero(kinds == _PIECE_END))] = False
 
     def phrase_hashes(self, starts: np.ndarray, length: int) -> np.ndarray:
-        return reduce(lambda so_far, word: so_far * _MULTIPLIER + word, (self.hashes[starts + n] for n in range(length)))
+        words = (self.hashes[starts + n] for n in range(length))
+        return reduce(lambda so_far, word: so_far * _MULTIPLIER + word, words)
 
     def phrases(self, starts: np.ndarray, length: int) -> pa.Array:
         words = [self.spellings.take(self.codes[starts + n]) for n in range(length)]
@@ -208,21 +216,24 @@ class _Border:
         for length in range(1, self.max_words + 1):
             hashes = words.phrase_hashes(starts, length)
             beyond = np.where(self.known.may_hold(hashes), 0, np.where(is_counted, beyond + 1, self.reach))
-            chosen = np.flatnonzero(is_counted)
             if is_first_pass:
-                _, chosen, numbers, counts = np.unique(numbers, True, True, True)
+                numbers = pa.array(numbers).dictionary_encode().indices.to_numpy().astype(np.int64)
+                counts = np.bincount(numbers)
+                chosen = np.empty_like(counts)
+                chosen[numbers] = np.arange(len(numbers))
             else:
-                counts = np.ones(len(chosen), np.int64)
+                chosen = np.flatnonzero(is_counted)
+                counts = np.ones_like(chosen)
             table = pa.table(
                 {
                     "group": words.groups[starts[chosen]],
                     "phrase": words.phrases(starts[chosen], length),
                     "hash": hashes[chosen],
                     "on_border": beyond[chosen] == self.reach,
-                    "count_sum": counts,
+                    "count": counts,
                 }
             )
-            yield table if is_first_pass else _summed(table.rename_columns({"count_sum": "count"}))
+            yield table if is_first_pass else _summed(table)
 
             has_failure = is_counted if is_first_pass else is_counted | self.failed.may_hold(hashes)
             worst = np.maximum(beyond[:-1], beyond[1:])
@@ -236,7 +247,7 @@ class _Border:
 def _partial_counts(border: _Border, shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         done = 0
-        for block in text_blocks(batch["text"]):
+        for block in text_blocks(batch["text"], WHOLE_BATCH):
             words = _Words(block, batch["group"][done : done + len(block)])
             done += len(block)
             totals = [_word_totals(words)] if border.failed is None else []
@@ -253,38 +264,44 @@ def _word_totals(words: _Words) -> pa.Table:
             "phrase": pa.repeat(b"", size),
             "hash": _hashes(words.group_names),
             "on_border": np.zeros(size, bool),
-            "count_sum": np.bincount(words.groups, minlength=size),
+            "count": np.bincount(words.groups, minlength=size),
         }
     )
 
 
 def _by_shard(counts: pa.Table, group_names: pa.Array, shards: int) -> pa.RecordBatch:
-    """A row per shard, group and side of the border, with its phrases one to a line."""
+    """A row per shard, group and side of the border. It packs its ``n`` counts, and then its phrases one to a line."""
     shard = (counts["hash"].to_numpy() >> 20).astype(np.int64) % shards
     row = (shard * len(group_names) + counts["group"].to_numpy()) * 2 + counts["on_border"].to_numpy()
-    order = np.argsort(row)
-    firsts = np.flatnonzero(np.diff(row[order], prepend=-1))
-    offsets = np.append(firsts, len(order)).astype(np.int32)
-    phrases, numbers = (counts[name].combine_chunks().take(order) for name in ("phrase", "count_sum"))
-    heads = counts.select(["group", "on_border"]).take(order[firsts]).combine_chunks().to_batches()[0]
+    order = np.argsort(row.astype(np.min_scalar_type(row.max())), kind="stable")
+    offsets = np.flatnonzero(np.diff(row[order], prepend=-1, append=-1)).astype(np.int32)
+    lines = pc.binary_join(pa.ListArray.from_arrays(offsets, counts["phrase"].combine_chunks().take(order)), b"\n")
+    numbers = np.split(counts["count"].to_numpy().astype("<i4")[order], offsets[1:-1])
+    plain = [own.tobytes() + phrases for own, phrases in zip(numbers, lines.to_pylist())]
+    firsts, codec = order[offsets[:-1]], pa.Codec("zstd")
     return pa.record_batch(
         {
-            "shard": shard[order[firsts]],
-            "group": group_names.take(heads["group"]),
-            "on_border": heads["on_border"],
-            "phrases": pc.binary_join(pa.ListArray.from_arrays(offsets, phrases), pa.scalar(b"\n")),
-            "counts": pa.ListArray.from_arrays(offsets, numbers.cast(pa.int32())),
+            "shard": shard[firsts],
+            "group": group_names.take(counts["group"].to_numpy()[firsts]),
+            "on_border": counts["on_border"].to_numpy()[firsts],
+            "n": np.diff(offsets),
+            "size": pa.array(map(len, plain), pa.int32()),
+            "packed": [codec.compress(own, asbytes=True) for own in plain],
         }
     )
 
 
 def _frequent_in_shard(shard: pa.Table, min_count: int) -> pa.Table:
-    [rows] = shard.combine_chunks().to_batches()
-    lines, named = pc.split_pattern(rows["phrases"], b"\n"), rows["group"].dictionary_encode()
+    [rows], codec, numbers, texts = shard.combine_chunks().to_batches(), pa.Codec("zstd"), [], []
+    for n, size, packed in zip(*(rows[name].to_pylist() for name in ("n", "size", "packed"))):
+        plain = codec.decompress(packed, size, asbytes=True)
+        numbers.append(np.frombuffer(plain, "<i4", n))
+        texts.append(plain[numbers[-1].nbytes :])
+    lines, named = pc.split_pattern(pa.array(texts), b"\n"), rows["group"].dictionary_encode()
     owners = lines.value_parent_indices()
     partial_counts = {"group": named.indices.take(owners), "on_border": rows["on_border"].take(owners)}
-    counts = _summed(pa.table(partial_counts | {"phrase": lines.flatten(), "count": rows["counts"].flatten()}))
-    counts = counts.filter(pc.field("count_sum") >= min_count)
+    counts = _summed(pa.table(partial_counts | {"phrase": lines.flatten(), "count": np.concatenate(numbers)}))
+    counts = counts.filter(pc.greater_equal(counts["count"], min_count))
 
     groups, phrases = named.dictionary.take(counts["group"].combine_chunks()), counts["phrase"].combine_chunks()
     words = _Words(phrases.to_pylist(), groups)
@@ -292,15 +309,15 @@ def _frequent_in_shard(shard: pa.Table, min_count: int) -> pa.Table:
     starts, hashes = np.cumsum(lengths) - lengths, np.zeros(len(phrases), np.uint64)
     for length in np.unique(lengths[lengths > 0]):
         hashes[lengths == length] = words.phrase_hashes(starts[lengths == length], length)
-    columns = [groups, phrases, lengths.astype(np.int32), counts["count_sum"], counts["on_border"], hashes.view("i8")]
+    columns = [groups, phrases, lengths.astype(np.int32), counts["count"], counts["on_border"], hashes.view("i8")]
     return pa.table(columns, ["group", "phrase", "n_words", "occurrences", "on_border", "hash"])
 
 
 def _summed(counts: pa.Table) -> pa.Table:
-    """The sum of ``count``, as ``count_sum``, over the rows that are equal in all other columns."""
-    keys = [name for name in counts.column_names if name != "count"]
-    return counts.group_by(keys, use_threads=False).aggregate([("count", "sum")])
+    """The sum of the last column, ``count``, over the rows that are equal in all others."""
+    summed = counts.group_by(counts.column_names[:-1], use_threads=False).aggregate([("count", "sum")])
+    return summed.rename_columns(counts.column_names)
 
 
 def _hashes(values: pa.Array) -> np.ndarray:
-    return word_hashes(values.to_pylist())
+    return word_hashes(values.to_numpy(zero_copy_only=False))
