@@ -91,11 +91,11 @@ def transform_per_group(
     [made] = StructType.fromDDL(returns)
     kept = [field for field in rows.schema if field.name.lower() != made.name.lower()]
     result = StructType([*kept, made])
-    kind, columns = to_arrow_schema(result)[-1].type, list(inputs)
+    kind, columns, names = to_arrow_schema(result)[-1].type, list(inputs), [*rows.columns, "_group"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         group = state = None
-        for batch in filter(len, batches):
+        for batch in (batch.rename_columns(names) for batch in batches if len(batch)):
             labels, frame, parts = batch["_group"].dictionary_encode(), batch.select(columns).to_pandas(), []
             cuts = np.flatnonzero(np.diff(labels.indices.to_numpy())) + 1
             for start, end in pairwise([0, *cuts.tolist(), len(batch)]):
@@ -110,7 +110,9 @@ def transform_per_group(
     keys = [F.col(quoted(name)) for name in by]
     order = [F.col(quoted(name)).asc_nulls_last() for name in order_by]
     ordered = rows.repartition(*keys).sortWithinPartitions(*keys, *order)
-    return ordered.selectExpr("*", _group_label(rows, by)).mapInArrow(run, result)
+    # Spark would misread names with dots on the way to Python.
+    labelled = ordered.selectExpr("*", _group_label(rows, by)).toDF(*(f"column_{n}" for n in range(len(names))))
+    return labelled.mapInArrow(run, result)
 
 
 def exponential_smoothing(alpha: float) -> RunningFunction[float]:

@@ -11,18 +11,19 @@ import uuid
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallycast.functions.sql import array, literal, name_list, quoted
 from tallycast.session import parallelism
-from tallycast.sources.storage import exists, full_uri, is_complete, publish, read_note, write_note
+from tallycast.sources.storage import exists, full_uri, publish, read_note, scratch_path, write_note
 
 ROWS_PER_BUCKET = 4_000_000
 
 _NAME = re.compile(r"[A-Za-z0-9][\w-]*")
 _LAYOUT = "_layout.json"
+_COLUMNS = "_columns.sql"
 
 
 def buckets_for(spark: SparkSession, n_keys: int) -> int:
@@ -46,7 +47,7 @@ class FeatureBlocks:
 
     def has(self, name: str) -> bool:
         """Whether the block has been stored completely."""
-        return is_complete(self._spark, self._folder(name))
+        return exists(self._spark, f"{self._folder(name)}/{_COLUMNS}")
 
     def store(self, name: str, rows: DataFrame) -> None:
         """Publish one block, in place of its earlier version and leaving all others alone.
@@ -59,32 +60,19 @@ class FeatureBlocks:
         laid_out = rows.repartition(self.buckets, *map(quoted, self.keys))
         counted = laid_out.selectExpr("*", f"row_number() OVER (PARTITION BY {keys} ORDER BY {keys}) AS _copy")
         checked = counted.where(f"IF(_copy = 1 AND {present}, true, {failure})").drop("_copy")
-
-        def write(folder: str) -> None:
-            with self._catalog_entry() as table:
-                writer = checked.write.format("parquet").option("path", full_uri(self._spark, folder))
-                writer.bucketBy(self.buckets, *self.keys).sortBy(*self.keys).saveAsTable(table)
-
-        publish(self._spark, self._folder(name), write)
+        publish(self._spark, self._folder(name), partial(self._write, checked))
 
     def read(self, name: str) -> DataFrame:
         """One block, with its buckets known to the planner."""
         if not self.has(name):
             raise FileNotFoundError(f"no block {name} at {self._path}")
-        folder, keys = full_uri(self._spark, self._folder(name)), name_list(self.keys)
-        location = folder.replace("\\", "\\\\").replace("'", "\\'")
-        with self._catalog_entry() as table:
-            self._spark.sql(
-                f"CREATE TABLE {table} ({self._spark.read.parquet(folder).schema.toDDL()}) USING parquet "
-                f"CLUSTERED BY ({keys}) SORTED BY ({keys}) INTO {self.buckets} BUCKETS LOCATION '{location}'"
-            )
-            return self._spark.table(table)
+        return self._read(self._folder(name))
 
     def join(self, names: Sequence[str]) -> DataFrame:
         """One row per key of any named block, with the columns of all, and ``missing_blocks``: those that lack it.
 
-        A chain of full joins would lose the buckets after the first. So the keys of all blocks are gathered, bucket
-        by bucket, and each block is joined to those.
+        A chain of full joins would lose the buckets after the first. So the keys that each block adds to those
+        before it are written down, bucket by bucket, and every block is joined to them.
         """
         blocks = {name: self.read(name) for name in names}
         columns = [column for block in blocks.values() for column in block.columns if column not in self.keys]
@@ -93,12 +81,31 @@ class FeatureBlocks:
             raise ValueError(f"several blocks have the columns {shared}" if blocks else "name at least one block")
 
         keys = list(map(quoted, self.keys))
-        rows = reduce(DataFrame.union, (block.select(*keys).distinct() for block in blocks.values())).distinct()
+        held = [block.select(*keys).hint("merge") for block in blocks.values()]
+        without = partial(DataFrame.join, on=self.keys, how="left_anti")
+        added = (reduce(without, held[:number], own) for number, own in enumerate(held))
+        self._write(reduce(DataFrame.union, added), all_keys := scratch_path(self._spark, "block-keys"))
+        rows = self._read(all_keys)
         for number, block in enumerate(blocks.values()):
             rows = rows.join(block.selectExpr("*", f"true AS _in_{number}").hint("merge"), self.keys, "left")
         missing = array(f"IF(_in_{number}, NULL, {literal(name)})" for number, name in enumerate(blocks))
         return rows.selectExpr(*keys, *map(quoted, columns), f"array_compact({missing}) AS missing_blocks")
 
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        with self._catalog_entry() as table:
+            writer = rows.write.format("parquet").option("path", full_uri(self._spark, folder))
+            writer.bucketBy(self.buckets, *self.keys).sortBy(*self.keys).saveAsTable(table)
+        write_note(self._spark, f"{folder}/{_COLUMNS}", rows.schema.toNullable().toDDL())
+
+    def _read(self, folder: str) -> DataFrame:
+        keys, location = name_list(self.keys), full_uri(self._spark, folder).replace("\\", "\\\\").replace("'", "\\'")
+        with self._catalog_entry() as table:
+            self._spark.sql(
+                f"CREATE TABLE {table} ({read_note(self._spark, f'{folder}/{_COLUMNS}')}) USING parquet "
+                f"CLUSTERED BY ({keys}) SORTED BY ({keys}) INTO {self.buckets} BUCKETS LOCATION '{location}'"
+            )
+            return self._spark.table(table)
+
     def _folder(self, name: str) -> str:
         if not _NAME.fullmatch(name):
             raise ValueError(f"a block's name must be letters, digits, _ and -, not {name!r}")

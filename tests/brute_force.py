@@ -83,3 +83,36 @@ def tiers(scores) -> np.ndarray:
     return np.select(
         [scores <= ascending[7 * last // 10], scores <= ascending[8 * last // 10]], ["Cold", "Medium"], "Hot"
     )
+
+
+def stalled_round(scores, patience=10, tolerance=1e-7) -> int | None:
+    for last in range(patience, len(scores)):
+        if all(scores[last - patience] - scores[last - back] <= tolerance for back in range(patience)):
+            return last
+    return None
+
+
+def leaf_wise_rounds(x, y, others, rounds, leaves=31, min_leaf=100) -> np.ndarray:
+    """The other rows' predictions after each round from 0, by trees that always split their most promising leaf."""
+    every = np.vstack([x, others])
+    bins = np.column_stack([np.searchsorted(np.quantile(own, np.arange(1, 256) / 256), both) for own, both in zip(x.T, every.T)])
+    predictions = [np.full(len(every), y.mean())]
+
+    def with_best_split(rows) -> tuple:
+        own = rows[rows < len(y)]
+        residuals = (y - predictions[-1][: len(y)])[own]
+        left_n, left_sum = (np.cumsum([np.bincount(b, w, 256) for b in bins[own].T], axis=1) for w in (None, residuals))
+        balance = np.where(np.minimum(left_n, len(own) - left_n) >= min_leaf, left_n * (len(own) - left_n), np.inf)
+        gains = (left_sum - left_n * residuals.mean()) ** 2 * len(own) / balance
+        feature, cut = divmod(gains.argmax(), 256)
+        return gains.max(), bins[rows, feature] <= cut, rows, residuals.mean()
+
+    for _ in range(rounds):
+        tree, step = [with_best_split(np.arange(len(every)))], np.zeros(len(every))
+        while len(tree) < leaves and tree[-1][0] > 0:
+            _, goes_left, rows, _ = tree.pop()
+            tree = sorted([*tree, *map(with_best_split, (rows[goes_left], rows[~goes_left]))], key=lambda leaf: leaf[0])
+        for _, _, rows, value in tree:
+            step[rows] = 0.1 * value
+        predictions.append(predictions[-1] + step)
+    return np.array(predictions)[:, len(y) :]

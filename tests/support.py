@@ -63,6 +63,16 @@ def final_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def rows_scanned(rows: DataFrame, folder: str) -> int:
+    """How many rows the readers deliver from files under the folder. Adaptive execution must be off."""
+    (fresh := rows.select("*")).collect()
+    leaves = fresh._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = [leaf for leaf in map(leaves.apply, range(leaves.size())) if leaf.nodeName().startswith("Scan parquet")]
+    own = [scan for scan in scans if folder in scan.relation().location().rootPaths().toString()]
+    assert own
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in own)
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: pa.Table, tolerance: float = 1e-9) -> None:
     """The same columns, types and rows in any order. Doubles may differ in their last digits."""
     found = actual.toArrow() if isinstance(actual, DataFrame) else actual

@@ -6,16 +6,19 @@ from functools import reduce
 from pathlib import Path
 from unittest.mock import Mock
 
+import pytest
 from pyspark.sql import DataFrame
 
 from tallycast.operators.relational import derive
+from tallycast.operators.skipping import covering_predicate
 from tallycast.plans.sales import corrections, jobs
 from tallycast.plans.sales.corrections import FeatureStore, SalesHistory
 from tallycast.plans.sales.history import clean_sales, feature_rows
+from tallycast.sources.keyed_table import KeyedTable
 from tallycast.sources.schemas import DAILY_SALES, FORECAST_INPUT, SALES_RESTATEMENTS, SERIES_TERMS
 from tallycast.sources.tables import read_table, table_path
 from tallycast.streaming.sales import merge_arriving_corrections
-from tests.support import assert_same_rows, defined_table, tuples
+from tests.support import assert_same_rows, defined_table, rows_scanned, tuples
 
 
 def test_restatements_merge_in_any_order_and_any_number_of_times(spark, awkward_dir, tmp_path):
@@ -85,6 +88,36 @@ def test_one_corrected_day_has_only_itself_and_the_next_fifteen_derived_again(sp
     assert months_read == {"part=202106", "part=202107"}
 
 
+def test_correcting_one_series_reads_under_a_tenth_of_the_history_and_equals_a_rebuild(
+    spark, small_dir, tmp_path, monkeypatch, settings
+):
+    sales = read_table(spark, small_dir, DAILY_SALES)
+    history, features = SalesHistory(spark, f"{tmp_path}/history"), FeatureStore(spark, str(tmp_path))
+    history.start_from(sales)
+    features.build(history)
+    day = sales.where("date = '2022-06-25'").orderBy("sales", "item_id", "store_id").limit(1)
+    history.merge(derive(day, {"sales": "5000L", "restatement_id": "1L", "received_at": "timestamp(1)"}))
+
+    reads = []
+    for owner, name in ((KeyedTable, "read"), (SalesHistory, "restated_since")):
+        read = getattr(owner, name)
+        monkeypatch.setattr(owner, name, lambda *given, read=read: reads.append(rows := read(*given)) or rows)
+    assert not features.refresh(history).isEmpty()
+    settings({"spark.sql.adaptive.enabled": "false"})
+    assert len(reads) == 4 and sum(rows_scanned(rows, str(tmp_path)) for rows in reads) < sales.count() / 10
+    stored, anew = features.read(), feature_rows(clean_sales(history.read()))
+    assert_same_rows(stored, anew.toArrow(), tolerance=0)
+
+
+@pytest.mark.parametrize(("wanted", "extra"), [("false", 0), ("id % 500 = 7", 0), ("id DIV 300 IN (2, 9)", 2100)])
+def test_a_covering_predicate_keeps_every_key_and_few_others(spark, wanted, extra):
+    table = spark.range(6000).selectExpr("id", "format_string('it\\'em %04d', id DIV 3) AS item", "nullif(id % 3, 2) AS store")
+    keys = table.where(wanted)
+    covered = {row.id for row in table.where(covering_predicate(keys, ["item", "store"], max_ranges=16)).collect()}
+    needed = {row.id for row in keys.where("store IS NOT NULL").collect()}
+    assert needed <= covered and len(covered - needed) <= extra
+
+
 def test_forty_batches_never_rewrite_a_month_that_they_do_not_touch(spark, tmp_path):
     days = two_steady_years(spark)
     days.write.parquet(f"{tmp_path}/history")

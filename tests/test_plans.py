@@ -16,6 +16,7 @@ AT_SCALE = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.maxMetadataSt
     "query",
     [
         leads.lead_exclusions,
+        leads.lead_feature_blocks,
         leads.lead_roc_auc,
         leads.lead_gain_lift,
         leads.lead_call_list,
