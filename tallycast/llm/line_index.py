@@ -13,7 +13,7 @@ from dataclasses import asdict, dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallycast.functions.sql import quoted
@@ -146,21 +146,21 @@ class LineIndex:
     def _probe(self, lines: DataFrame) -> DataFrame:
         """The lines that their shard's filter may hold. Filters too large to broadcast meet their lines in a
         shuffle, where the lines of a shard are dealt into as many groups as its size needs."""
-        filters, result = self._latest(self._read("filters"), "shard"), lines.drop("shard")
+        filters, result = self._latest(self._read("filters"), "shard"), lines.drop("shard").schema.toNullable()
         if (filters.selectExpr("sum(length(buckets))").first()[0] or 0) <= MAX_BROADCAST_BYTES:
             shared = self._spark.sparkContext.broadcast(_as_filters(filters.toArrow()))
 
             def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 return (_passing(batch, shared.value) for batch in batches)
 
-            return lines.mapInArrow(probe, result.schema)
+            return lines.mapInArrow(probe, result)
 
         lines = materialize(lines)
         sizes = materialize(summarize(lines, ["shard"], groups=f"ceil(count(*) / {LINES_PER_PROBE})"))
         dealt = derive(join_smaller(lines, sizes, "shard"), {"groups": "pmod(xxhash64(row, line), groups)"})
         copies = derive(join_smaller(filters, sizes, "shard"), {"groups": "explode(sequence(0L, groups - 1))"})
         pairs = dealt.groupBy("shard", "groups").cogroup(copies.groupBy("shard", "groups"))
-        return pairs.applyInArrow(lambda own, stored: _passing(own, _as_filters(stored)), result.schema)
+        return pairs.applyInArrow(lambda own, stored: _passing(own, _as_filters(stored)), result)
 
     def _commit(self, counts: DataFrame, version: str) -> None:
         """Store the new counts, and add or remove in the filters the lines that crossed the threshold.
@@ -230,13 +230,13 @@ class LineIndex:
         return f"{self._path}/{max(taken, default=0) + 1:09d}"
 
 
-def _row_key(id_col: str, text_col: str):
+def _row_key(id_col: str, text_col: str) -> Column:
     """What tells rows apart, also those that share an id but not their text."""
     return F.struct(column(id_col).cast("bigint").alias("id"), F.xxhash64(column(text_col)).alias("text")).alias("row")
 
 
 def _as_pairs(keys: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    return np.frombuffer(b"".join(keys.to_pylist()), "<u8").reshape(-1, 2)
+    return np.frombuffer(b"".join(keys.to_numpy(zero_copy_only=False)), "<u8").reshape(-1, 2)
 
 
 def _as_filters(stored: pa.Table) -> dict[int, CuckooFilter]:

@@ -68,7 +68,8 @@ def counts():
 
 
 def assert_exact(found: mining.FrequentPhrases, counts: dict) -> None:
-    assert tuples(found.table) == sorted((group, " ".join(words), len(words), n) for (group, words), n in counts.items())
+    expected = sorted((group, " ".join(words), len(words), n) for (group, words), n in counts.items())
+    assert tuples(found.table) == expected
 
 
 def test_a_poor_sample_costs_more_passes_and_loses_nothing(docs, counts):
