@@ -6,9 +6,9 @@ words and version numbers with single spaces between them. A pattern's group, if
 
 from typing import NamedTuple
 
-# From the most to the least restrictive.
-CATEGORIES = ("proprietary", "non-commercial", "no-derivatives", "copyleft", "permissive", "public-domain")
-PROPRIETARY, NON_COMMERCIAL, NO_DERIVATIVES, COPYLEFT, PERMISSIVE, PUBLIC_DOMAIN = CATEGORIES
+# From the most to the least restrictive. A licence that is granted but not known may forbid anything.
+CATEGORIES = ("proprietary", "unknown", "non-commercial", "no-derivatives", "copyleft", "permissive", "public-domain")
+PROPRIETARY, UNKNOWN, NON_COMMERCIAL, NO_DERIVATIVES, COPYLEFT, PERMISSIVE, PUBLIC_DOMAIN = CATEGORIES
 
 
 class LicenseRule(NamedTuple):
@@ -20,17 +20,24 @@ class LicenseRule(NamedTuple):
 
 
 class RuleBook(NamedTuple):
-    """``sentences`` maps identifiers to patterns. Each such sentence holds one of the lower-case ``cues``."""
+    """``sentences`` maps identifiers to patterns, each of which holds one of the ``cues`` in whatever it matches.
+
+    ``signs`` are patterns and replacements that put punctuation into words before it is removed. ``rewrites`` then
+    apply to the normalised sentence, and may divide it into clauses with a semicolon.
+    """
 
     cues: tuple[str, ...]
     sentences: dict[str, str]
     rules: tuple[LicenseRule, ...]
+    signs: tuple[tuple[str, str], ...] = ()
+    rewrites: tuple[tuple[str, str], ...] = ()
 
 
-_GRANT = (
-    r"(?:(?<!not )(?<!never )(?<!no longer )(?:licensed|released|distributed|published|available|modify it) under"
-    r"(?: the terms of)?(?: the| an?)?|spdx license identifier)"
-)
+_DENIALS = ("not", "not be", "not been", "not yet", "not dual", "never", "no longer", "neither", "nor")
+_UNDENIED = "".join(f"(?<!{denial} )" for denial in _DENIALS)
+_VERB = f"{_UNDENIED}(?:licensed|released|distributed|published|available|modify it) under"
+_ARTICLE = "(?: either| both)?+(?: of)?+(?: the terms of)?+(?: (?:the|an?)(?= ))?+"
+_GRANT = _VERB + _ARTICLE
 _VERSION = r" ?(?:version|v)? ?(\d(?:\.\d)?)"
 _GNU_VERSION = rf"(?: as published by the free software foundation)?(?: either)?{_VERSION}(?: of the license)?"
 
@@ -50,39 +57,71 @@ _COMMONS = {
     "CC-BY": ("", PERMISSIVE),
 }
 
+# How a grant names each licence.
+_NAMES = {
+    "MIT": "mit",
+    "ISC": "isc",
+    "BSD-3": "(?:bsd 3 clause|3 clause bsd|new bsd)",
+    "BSD-2": "(?:bsd 2 clause|2 clause bsd|simplified bsd)",
+    "BSD": "bsd(?! [23] clause)",
+    "APACHE": f"apache(?: software)?(?: license)?(?:{_VERSION})?",
+    "MPL": f"(?:mozilla public license|mpl)(?:{_VERSION})?",
+    "EPL": f"(?:eclipse public license|epl)(?:{_VERSION})?",
+    **{name: f"(?:gnu )?{spelled}(?:{_GNU_VERSION})?" for name, spelled in _GNU.items()},
+    **{
+        name: rf"(?:cc by|creative commons attribution){terms}(?!(?:{_NC}|{_ND}|{_SA})\b)(?:{_VERSION})?"
+        for name, (terms, _) in _COMMONS.items()
+    },
+    "CC0": "(?:cc0|creative commons (?:zero|cc0))",
+    "UNLICENSE": "unlicense",
+}
+_ANY_NAME = f"(?:{'|'.join(_NAMES.values())})".replace(r"(\d", r"(?:\d")
+
 _SENTENCES = {
     "COPYRIGHT": r"copyright (?:c |copyright )?\d{4}",
     "ALL-RIGHTS": "all rights reserved",
     "AS-IS": "(?:software|program) is provided (?:by (?:\\w+ ){1,8})?as is",
     "NO-WARRANTY": "distributed in the hope that it will be useful but without any warranty",
-    "MIT": f"{_GRANT} mit",
     "MIT-PERMISSION": "permission is hereby granted free of charge to any person obtaining a copy of this software",
     "MIT-NOTICE": "the above copyright notice and this permission notice shall be included in all copies",
-    "ISC": f"{_GRANT} isc",
     "ISC-PERMISSION": "permission to use copy modify and(?: or)? distribute this software for any purpose with or",
-    "BSD-3": f"{_GRANT} (?:bsd 3 clause|3 clause bsd|new bsd)",
-    "BSD-2": f"{_GRANT} (?:bsd 2 clause|2 clause bsd|simplified bsd)",
     "BSD-PERMISSION": "redistribution and use in source and binary forms with or without modification are permitted",
     "BSD-SOURCE": "redistributions of source code must retain the above copyright notice",
     "BSD-BINARY": "redistributions in binary form must reproduce the above copyright notice",
     "BSD-ADVERTISING": "all advertising materials mentioning features or use of this software must display",
     "BSD-ENDORSEMENT": "be used to endorse or promote products derived from this software",
-    "APACHE": f"{_GRANT} apache(?: software)?(?: license)?(?:{_VERSION})?",
     "APACHE-COMPLIANCE": "you may not use this file except in compliance with the license",
     "APACHE-COPY": "you may obtain a copy of the license at",
-    "MPL": f"(?:{_GRANT}|subject to the terms of the) (?:mozilla public license|mpl){_VERSION}",
-    "EPL": f"{_GRANT} (?:eclipse public license|epl){_VERSION}",
-    **{name: f"{_GRANT}(?: gnu)? {spelled}(?:{_GNU_VERSION})?" for name, spelled in _GNU.items()},
-    "OR-LATER": r"(?:v?\d(?:\.\d)?|license|[al]?gplv\d) or (?:at your option )?(?:any )?later",
-    **{
-        name: rf"{_GRANT} (?:cc by|creative commons attribution){terms}(?!(?:{_NC}|{_ND}|{_SA})\b)(?:{_VERSION})?"
-        for name, (terms, _) in _COMMONS.items()
-    },
-    "CC0": f"{_GRANT} (?:cc0|creative commons (?:zero|cc0))",
-    "UNLICENSE": f"(?:{_GRANT} unlicense|this is free and unencumbered software)",
-    "PUBLIC-DOMAIN": "(?<!not )(?:released|placed|dedicated) (?:into|in|to) the public domain",
+    "UNENCUMBERED": "this is free and unencumbered software",
+    "PUBLIC-DOMAIN": f"{_UNDENIED}(?:released|placed|dedicated) (?:into|in|to) the public domain",
+    **{name: f"{_GRANT} {spelled}" for name, spelled in _NAMES.items()},
+    "OR-LATER": r"(?:v?\d(?:\.\d)?|license|[al]?gplv?\d) or (?:at your option )?(?:any )?later",
+    # "Under the licence" and "under one or more agreements" point elsewhere, and grant nothing by themselves.
+    "OTHER": (
+        rf"(?:{_UNDENIED}licensed under|{_VERB}(?={_ARTICLE}(?<!under)(?: \S+){{1,4}} license\b)){_ARTICLE}"
+        rf" (?!(?:{_ANY_NAME}|license|one or more)\b)\S+"
+    ),
 }
 
+_INITIALS = r"(?:mit|isc|bsd|apache|[me]pl|[al]?gpl(?:v?\d)?|gnu|cc0?|creative)\b"
+_SIGNS = (
+    ("n['’]t", " not"),
+    (r"(?<=\d)\+", " or later "),
+    (rf'spdx\Wlicense\Widentifier|licenses?"?\s{{0,3}}[:=](?=\W{{0,4}}{_INITIALS})', " licensed under "),
+    (rf"(?<!gnu)[,/](?=\s{{0,3}}(?:the )?{_INITIALS})", " or "),
+)
+
+# A version may come before its licence, and a grant of several licences is one clause for each.
+_REWRITES = (
+    ("subject to the terms of (?=the (?:mozilla|mpl))", "licensed under "),
+    (r"(version \d(?:\.\d)?(?: or (?:any )?later)?) of ((?:the )?" + _ANY_NAME + ")", "$2 $1"),
+    (
+        rf"((?:\b{_VERB}|\G(?!\A)).{{0,120}}?) (?:and or|and|or)(?: under)?"
+        rf"(?={_ARTICLE} {_ANY_NAME}(?:\z| (?:licenses?|only|and|or|at|with)\b|(?<=\d|license)\b))",
+        "$1;licensed under",
+    ),
+)
+
 # The first rule that fits takes its sentences, so a notice comes before the shorter ones that it contains.
 _RULES = (
     LicenseRule("BSD-4-Clause", PERMISSIVE, "BSD-PERMISSION BSD-SOURCE BSD-BINARY BSD-ADVERTISING BSD-ENDORSEMENT"),
@@ -90,6 +129,7 @@ _RULES = (
     LicenseRule("BSD-2-Clause", PERMISSIVE, "BSD-PERMISSION BSD-SOURCE BSD-BINARY AS-IS?"),
     LicenseRule("BSD-3-Clause", PERMISSIVE, "BSD-3"),
     LicenseRule("BSD-2-Clause", PERMISSIVE, "BSD-2"),
+    LicenseRule("BSD", PERMISSIVE, "BSD"),
     LicenseRule("MIT", PERMISSIVE, "MIT-PERMISSION MIT-NOTICE AS-IS?"),
     LicenseRule("MIT", PERMISSIVE, "MIT"),
     LicenseRule("ISC", PERMISSIVE, "ISC-PERMISSION AS-IS"),
@@ -100,18 +140,20 @@ _RULES = (
     LicenseRule("EPL-{}", COPYLEFT, "EPL:*"),
     *(LicenseRule(f"{name}-{{}}-or-later", COPYLEFT, f"{name}:* OR-LATER NO-WARRANTY?") for name in _GNU),
     *(LicenseRule(f"{name}-{{}}-only", COPYLEFT, f"{name}:* NO-WARRANTY?") for name in _GNU),
-    *(LicenseRule(name, COPYLEFT, name) for name in _GNU),
+    *(LicenseRule(name, COPYLEFT, name) for name in (*_GNU, "MPL", "EPL")),
     *(LicenseRule(f"{name}-{{}}", category, f"{name}:*") for name, (_, category) in _COMMONS.items()),
     *(LicenseRule(name, category, name) for name, (_, category) in _COMMONS.items()),
     LicenseRule("CC0-1.0", PUBLIC_DOMAIN, "CC0"),
+    LicenseRule("Unlicense", PUBLIC_DOMAIN, "UNENCUMBERED PUBLIC-DOMAIN?"),
     LicenseRule("Unlicense", PUBLIC_DOMAIN, "UNLICENSE PUBLIC-DOMAIN?"),
     LicenseRule("LicenseRef-Public-Domain", PUBLIC_DOMAIN, "PUBLIC-DOMAIN"),
+    LicenseRule("LicenseRef-Unknown", UNKNOWN, "OTHER"),
     LicenseRule("LicenseRef-All-Rights-Reserved", PROPRIETARY, "ALL-RIGHTS"),
 )
 
 _CUES = (
-    "licen", "copyright", "©", "reserved", "permission", "warrant", "redistribut", "advertising", "endorse",
-    "domain", "commons", "apache", "gpl", "bsd", "cc by", "cc-by", "cc0",
+    "licen", "under", "terms", "later", "copyright", "©", "reserved", "provided", "warrant", "permission",
+    "redistribut", "advertising", "endorse", "unencumbered", "domain",
 )
 
-COMMON_LICENSES = RuleBook(_CUES, _SENTENCES, _RULES)
+COMMON_LICENSES = RuleBook(_CUES, _SENTENCES, _RULES, _SIGNS, _REWRITES)

@@ -20,6 +20,8 @@ MAX_GAP = 2
 
 # A stop before white space, unless it closes a common abbreviation; or a line with only comment signs on it.
 _SENTENCE_END = r"[.!?](?<!\b(?:v|inc|ltd|no)\.)\s|\n[ \t\r#*/;>-]*+\n"
+# All punctuation but the point within a version number.
+_PUNCTUATION = ((r"(?<!\d)\.|\.(?!\d)", " "), ("[^a-z0-9.]+", " "), (r"\A | \z", ""))
 # The opening of a notice, which belongs to the licence that follows it.
 _PREAMBLE = "COPYRIGHT? ALL-RIGHTS?"
 
@@ -32,15 +34,17 @@ def scan_licenses(
     Licences have SPDX names where they exist, and are listed once each in their order in the text. The most
     restrictive governs, and of equally restrictive ones the first. Up to two unknown sentences may stand between
     those of a rule. A mere mention of a licence is no notice, and "All rights reserved" right before a grant is
-    part of that grant. A text that is null or has no notice gets nulls and empty lists. Repeated rows are
-    scanned each time.
+    part of that grant. A grant of several licences gives each, whether it says "and" or "or", and one
+    of a licence that no rule names gives ``LicenseRef-Unknown``. A text that is null or has no notice gets nulls and
+    empty lists. Repeated rows are scanned each time, other columns are ignored, and an empty table gives no rows.
     """
     lowered = docs.select(column(id_col).alias("id"), F.lower(column(text_col)).alias("text"))
     text, unknown = F.col("text"), F.lit(f"{UNKNOWN_SENTENCE} ")
     sentences = F.transform(
-        F.split(text, _SENTENCE_END), lambda sentence: F.when(_has_cue(sentence, book), _normalised(sentence))
+        F.split(text, _SENTENCE_END),
+        lambda sentence: F.when(_has_cue(sentence, book), _clauses(sentence, book)).otherwise(F.array(F.lit(None))),
     )
-    identified = F.transform(sentences, lambda sentence: F.coalesce(_identifiers(sentence, book), unknown))
+    identified = F.transform(F.flatten(sentences), lambda clause: F.coalesce(_identifiers(clause, book), unknown))
     sequence = F.when(_has_cue(text, book), F.array_join(identified, "")).otherwise("")
     sequences = lowered.select("id", sequence.alias("sequence"))
 
@@ -61,9 +65,9 @@ def _has_cue(text: Column, book: RuleBook) -> Column:
     return reduce(operator.or_, (text.contains(cue) for cue in book.cues))
 
 
-def _normalised(sentence: Column) -> Column:
-    spelled = F.replace(F.replace(sentence, F.lit("licenc"), F.lit("licens")), F.lit("©"), F.lit(" copyright "))
-    return F.trim(F.regexp_replace(F.regexp_replace(spelled, r"(?<!\d)\.|\.(?!\d)", " "), "[^a-z0-9.]+", " "))
+def _clauses(sentence: Column, book: RuleBook) -> Column:
+    steps = [("licenc", "licens"), ("©", " copyright "), *book.signs, *_PUNCTUATION, *book.rewrites]
+    return F.split(reduce(lambda text, step: F.regexp_replace(text, *step), steps, sentence), ";")
 
 
 def _identifiers(sentence: Column, book: RuleBook) -> Column:

@@ -1,8 +1,12 @@
 """The holders named in these notices are made up for the test."""
 
+import random
+
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
-from tallycast.llm.license_rules import PERMISSIVE, LicenseRule, RuleBook
+from tallycast.llm.license_rules import COMMON_LICENSES, PERMISSIVE, LicenseRule, RuleBook
 from tallycast.llm.licenses import scan_licenses
 from tests.llm.support import ODD_TEXTS, by_id, documents
 from tests.support import final_plan
@@ -50,6 +54,19 @@ NOTICES = {
     "Released under mitigating circumstances, without a driving license.": [],
     "Filler words. " * 50_000 + "Released under the MIT License. " * 3: ["MIT"],
     "license " * 50_000: [],
+    "Released under the MPL 2.0.": ["MPL-2.0"],
+    "Distributed under the EPL 2.0.": ["EPL-2.0"],
+    "Released under MIT.": ["MIT"],
+    "SPDX-License-Identifier: GPL-2.0+": ["GPL-2.0-or-later"],
+    "SPDX-License-Identifier: (GPL-2.0-only OR GPL-3.0+) AND MIT": ["GPL-2.0-only", "GPL-3.0-or-later", "MIT"],
+    "Licensed under version 3 of the GNU General Public License.": ["GPL-3.0-only"],
+    "License: CC BY-NC 4.0": ["CC-BY-NC-4.0"],
+    "Licensed under the BSD license.": ["BSD"],
+    "Released under the Example Widgets Community License.": ["LicenseRef-Unknown"],
+    "SPDX-License-Identifier: Example-1.0 OR MIT": ["LicenseRef-Unknown", "MIT"],
+    "Unlike the MIT and GPL licenses, it is released under CC0 and the GPL does not apply.": ["CC0-1.0"],
+    "This file isn't licensed under the MIT License or the GPL.": [],
+    "Software distributed under the License is distributed on an as is basis.": [],
     **{text: [] for text in ODD_TEXTS},
 }
 
@@ -71,6 +88,48 @@ def test_the_most_restrictive_licence_governs_and_then_the_first(spark):
     assert row[1:] == ("MPL-2.0", "copyleft", ["MIT", "MPL-2.0", "CC-BY-SA-4.0"], ["MIT", "MPL:2.0", "CC-BY-SA:4.0"])
 
 
+@pytest.mark.parametrize(
+    ("text", "strictest"),
+    [
+        ("SPDX-License-Identifier: MIT AND GPL-3.0-only", "GPL-3.0-only"),
+        ("Dual licensed under the MIT and GPL licenses.", "GPL"),
+    ],
+)
+def test_the_stricter_of_two_licences_in_one_grant_governs(spark, text, strictest):
+    assert scan_licenses(documents(spark, [text])).first()[1:4] == (strictest, "copyleft", ["MIT", strictest])
+
+
+@pytest.mark.parametrize("name", sorted(set(COMMON_LICENSES.sentences) - {"OTHER"}))
+@settings(deadline=None, max_examples=15)
+@given(st.data())
+def test_whatever_a_pattern_matches_holds_a_cue(name, data):
+    plain = COMMON_LICENSES.sentences[name].replace(")?+", ")?").replace("(?= )", "")
+    sentence = data.draw(st.from_regex(plain, fullmatch=True))
+    assert any(cue in sentence for cue in COMMON_LICENSES.cues)
+
+
+def test_generated_notices_give_what_was_put_in_with_and_without_cues(spark):
+    spellings = {
+        "MIT": ["MIT", "the MIT Licence"],
+        "BSD-3-Clause": ["BSD-3-Clause", "the New BSD License"],
+        "Apache-2.0": ["Apache-2.0", "the Apache License, Version 2.0", "version 2 of the Apache License"],
+        "MPL-2.0": ["MPL 2.0", "the Mozilla Public License v2"],
+        "LGPL-2.1-or-later": ["LGPL-2.1+", "the GNU Lesser General Public License, version 2.1 or later"],
+        "GPL-3.0-only": ["GPLv3", "GPL-3.0-only"],
+        "CC-BY-SA-4.0": ["CC BY-SA 4.0", "a Creative Commons Attribution-ShareAlike 4.0 license"],
+    }
+    grants = ["Released under", "IT IS AVAILABLE\n * UNDER", "Licenced under the terms of", "SPDX-License-Identifier:"]
+    chance, texts, expected = random.Random(0), [], []
+    for _ in range(300):
+        names, is_denied = chance.sample(list(spellings), chance.randint(1, 3)), chance.random() < 0.2
+        listed = chance.choice([" and ", " OR ", " and/or "]).join(chance.choice(spellings[name]) for name in names)
+        texts.append(f"Words. {"It wasn't released under" if is_denied else chance.choice(grants)} {listed}. More.")
+        expected.append([] if is_denied else names)
+    for book in (COMMON_LICENSES, COMMON_LICENSES._replace(cues=("",))):
+        found = by_id(scan_licenses(documents(spark, texts), book=book))
+        assert {text: found[number].licenses for number, text in enumerate(texts)} == dict(zip(texts, expected))
+
+
 def test_a_rule_book_of_the_callers_own(spark):
     sentences = {"TAKE": r"take this cake at table (\d\.\d)", "THANK": "thank the baker"}
     book = RuleBook(("cake", "baker"), sentences, (LicenseRule("Cake-{}", PERMISSIVE, "TAKE:* THANK"),))
