@@ -40,6 +40,8 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "sales-demand-curves": sales.fit_demand_curves,
     "sales-smooth": sales.smooth_demand,
     "sales-train": sales.train,
+    "sales-review": sales.review_models,
+    "sales-train-listed": sales.train_listed,
     "sales-evaluate": sales.evaluate,
     "sales-evaluate-horizon": sales.evaluate_horizon,
     "sales-next-day": sales.forecast_next_day,

@@ -16,9 +16,9 @@ def series_name(store: str, item: str) -> str:
     return f"concat({store}, '_', {item})"
 
 
-def split_series_name(name: str, store_width: int = 4) -> dict[str, str]:
-    """Store and item from a series label. Both hold underscores, so the store's width must be known."""
-    return {"store_id": f"left({name}, {store_width})", "item_id": f"substr({name}, {store_width + 2})"}
+def split_series_name(name: str, store_width: int | str = 4) -> dict[str, str]:
+    """Store and item from a series label. Both hold underscores, so it takes the store's width, or SQL for it."""
+    return {"store_id": f"left({name}, {store_width})", "item_id": f"substr({name}, {store_width} + 2)"}
 
 
 def whole_units(forecast: str) -> str:

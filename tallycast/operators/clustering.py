@@ -140,6 +140,8 @@ def refine_stored(
         centroids = materialize(derive(moved, {"centroid": "coalesce(centroid, earlier)"}))
         if centroids.where(f"sqrt({squared_distance('centroid', 'earlier', size)}) > {tolerance}").isEmpty():
             break
+    else:
+        log.warning("k-means still moves after %d steps", max_steps)
     return centroids
 
 

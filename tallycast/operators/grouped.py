@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tallycast.functions.sql import literal, quoted
+from tallycast.functions.sql import quoted
 from tallycast.operators.relational import summarize
 
 _MICROSECONDS = "yyyy-MM-dd HH:mm:ss.SSSSSS"
@@ -135,5 +135,5 @@ def _group_label(rows: DataFrame, by: Sequence[str]) -> str:
     """The keys as one text, which Python can compare as Spark does: NaN equals itself, and so do both zeros."""
     kinds = dict(rows.dtypes)
     keys = (f"{quoted(name)} + 0D" if kinds[name] in ("float", "double") else quoted(name) for name in by)
-    formats = f"map('timestampFormat', {literal(_MICROSECONDS + 'XXX')}, 'timestampNTZFormat', {literal(_MICROSECONDS)})"
+    formats = f"map('timestampFormat', '{_MICROSECONDS}XXX', 'timestampNTZFormat', '{_MICROSECONDS}')"
     return f"to_json(struct({', '.join(keys)}), {formats}) AS _group"

@@ -77,10 +77,13 @@ def top_per_group(rows: DataFrame, by: Sequence[str], order: str, count: int, pl
     return rows.selectExpr("*", numbered).where(f"{place} <= {count}")
 
 
-def first_rows(rows: DataFrame, count: int) -> DataFrame:
-    """The first ``count`` rows in the order of the plain columns from left to right, where the keys stand."""
-    plain = [F.col(quoted(name)).asc_nulls_last() for name, kind in rows.dtypes if "<" not in kind]
-    return rows.orderBy(*plain).limit(count)
+def first_rows(rows: DataFrame, count: int, descending: bool = False) -> DataFrame:
+    """The first ``count`` rows in the order of the plain columns from left to right, where the keys stand.
+
+    Nulls come last either way. Every task keeps only that many rows, so nothing is sorted as a whole.
+    """
+    direction = F.desc_nulls_last if descending else F.asc_nulls_last
+    return rows.orderBy(*(direction(quoted(name)) for name, kind in rows.dtypes if "<" not in kind)).limit(count)
 
 
 def first_per_group(rows: DataFrame, by: Sequence[str], order: str) -> DataFrame:

@@ -13,11 +13,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallycast.functions.sql import quoted
+from tallycast.operators.relational import join_smaller
 
 MAX_RANGES = 64
 _PAGE_ROWS = range(32, 20_001)
 
 
+def semi_join(rows: DataFrame, keys: DataFrame, sorted_by: Sequence[str] | None = None) -> DataFrame:
+    """The rows that match one of the stored keys in all of their columns, read with as little else as the files allow.
+
+    ``sorted_by`` names the columns by which the files are ordered, if those are not the keys' own.
+    """
+    ordered = [name for name in (keys.columns if sorted_by is None else sorted_by) if name in keys.columns]
+    matched = join_smaller(rows.where(covering_predicate(keys, ordered)), keys, keys.columns, "left_semi")
+    return matched.select(*map(quoted, rows.columns))
+
+
 def covering_predicate(keys: DataFrame, columns: Sequence[str], max_ranges: int = MAX_RANGES) -> Column:
     """A condition on the columns that holds for all of the stored keys, and for few others.
 

@@ -32,7 +32,7 @@ class ClassifierSettings:
 
     penalty: str = "l1"
     c: float = 1.0
-    solver: str = "newton"
+    solver: str = "auto"
 
 
 def recipe(

@@ -58,8 +58,9 @@ def try_candidates(train: DataFrame, validation: DataFrame, candidates: TreeCand
         known, held_out = (side.where(f"{target} IS NOT NULL") for side in sides)
         cut, trees = Pipeline(stages=recipe(model, settings).getStages()[1:]).fit(known).stages
         errors = [f"avg({absolute_error(target, f'by_round[{count}]')})" for count in rounds]
-        measured = (trees.with_rounds(cut.transform(side), "by_round").selectExpr(*errors) for side in (known, held_out))
-        return [Trial(model, depth, *figures) for figures in zip(rounds, *(side.first() for side in measured))]
+        predicted = [trees.with_rounds(cut.transform(side), "by_round") for side in (known, held_out)]
+        measured = [side.selectExpr(*errors).first() for side in predicted]
+        return [Trial(model, depth, *figures) for figures in zip(rounds, *measured)]
 
     fits = [(model, depth) for model in TUNED_MODELS for depth in sorted(set(getattr(candidates, f"{model}_depths")))]
     return sum(concurrently(train.sparkSession, *(partial(measure, *fit) for fit in fits)), [])

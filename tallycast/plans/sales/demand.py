@@ -22,12 +22,13 @@ def demand_curves(sales: DataFrame) -> DataFrame:
 
 
 def demand_curve(days: pd.DataFrame) -> pd.DataFrame:
-    """One group's curve, from rows in the order of ``sell_price`` with the ``days`` on which they had those ``sales``."""
+    """One group's curve, from rows by rising ``sell_price`` with the ``days`` on which it had those ``sales``."""
     known = days.dropna()
     prices, firsts = np.unique(known["sell_price"], return_index=True)
     n = np.add.reduceat(known["days"].to_numpy(), firsts)
     totals = np.add.reduceat(known["days"].to_numpy() * known["sales"].to_numpy(float), firsts)
-    return pd.DataFrame({"sell_price": prices, "n": n, "mean_sales": totals / n, "fitted_sales": falling_fit(totals, n)})
+    curve = {"sell_price": prices, "n": n, "mean_sales": totals / n, "fitted_sales": falling_fit(totals, n)}
+    return pd.DataFrame(curve)
 
 
 def falling_fit(totals: np.ndarray, weights: np.ndarray) -> np.ndarray:

@@ -3,7 +3,6 @@
 import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tallycast.functions.demand import (
     ORDINARY_DAY,
@@ -12,6 +11,7 @@ from tallycast.functions.demand import (
     STOCK_OUT_DAYS,
     demand_features,
     series_name,
+    split_series_name,
 )
 from tallycast.functions.sql import aliased, literal, name_list
 from tallycast.operators.cleaning import group_modes
@@ -44,8 +44,15 @@ def edge_dates(sales: DataFrame, count: int, latest: bool = True) -> list[dateti
     """The ``count`` latest, or else earliest, distinct dates in ascending order."""
     if count < 1:
         raise ValueError("the number of days must be at least 1")
-    dates = sales.select("date").distinct().orderBy(F.desc("date") if latest else F.asc_nulls_last("date"))
-    return sorted(row.date for row in dates.take(count) if row.date)
+    dates = first_rows(sales.select("date").distinct(), count, descending=latest)
+    return sorted(row.date for row in dates.collect() if row.date)
+
+
+def series_named(labels: DataFrame) -> DataFrame:
+    """Every store and item that a label in ``productf`` can stand for. A join with a table leaves the real ones."""
+    widths = "filter(sequence(0, length(productf)), width -> substr(productf, width + 1, 1) = '_')"
+    cuts = labels.selectExpr("productf", f"explode({widths}) AS width")
+    return cuts.selectExpr(*aliased(split_series_name("productf", "width"))).distinct()
 
 
 def price_summary(sales: DataFrame) -> DataFrame:

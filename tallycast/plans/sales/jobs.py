@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallycast.functions.sql import literal
 from tallycast.operators.evaluation import absolute_error
 from tallycast.operators.relational import summarize
+from tallycast.operators.skipping import semi_join
 from tallycast.plans.sales import demand, forecasting
 from tallycast.plans.sales.corrections import FeatureStore, SalesHistory
 from tallycast.plans.sales.forecasting import HORIZON, SeriesModels
@@ -18,12 +19,13 @@ from tallycast.plans.sales.history import (
     edge_dates,
     feature_rows,
     price_summary,
+    series_named,
 )
 from tallycast.plans.sales.training import ModelSearch, train_models
 from tallycast.session import concurrently
 from tallycast.sources.keyed_table import REMOVED, KeyedTable
 from tallycast.sources.models import read_terms
-from tallycast.sources.schemas import DAILY_SALES, FORECAST_INPUT, SALES_RESTATEMENTS, SERIES_TERMS
+from tallycast.sources.schemas import DAILY_SALES, FORECAST_INPUT, SALES_RESTATEMENTS, SERIES_LABELS, SERIES_TERMS
 from tallycast.sources.storage import exists, materialize, write_table
 from tallycast.sources.tables import read_input
 
@@ -54,6 +56,33 @@ def train(spark: SparkSession, history_path: str, model_dir: str, search: ModelS
     return trained
 
 
+def review_models(
+    spark: SparkSession,
+    history_path: str,
+    model_path: str,
+    output_dir: str,
+    max_ratio: float = forecasting.MAX_ERROR_RATIO,
+) -> DataFrame:
+    """Write ``weak_series``, the labels of those whose model is missing or hardly beats repeating the day before."""
+    features = feature_rows(clean_sales(read_input(spark, history_path, DAILY_SALES)))
+    weak = forecasting.weak_series(features, load_models(spark, model_path), max_ratio)
+    return write_table(weak, f"{output_dir}/weak_series")
+
+
+def train_listed(
+    spark: SparkSession, history_path: str, labels_path: str, model_dir: str, search: ModelSearch = ModelSearch()
+) -> DataFrame:
+    """Train and store models for just the series whose labels a table lists in ``productf``.
+
+    They are the models that training everything would give. Only the listed items are read, in all stores, because
+    a series borrows its item's usual price; in files that are sorted by item the rest is skipped.
+    """
+    series = materialize(series_named(read_input(spark, labels_path, SERIES_LABELS)))
+    history = semi_join(read_input(spark, history_path, DAILY_SALES), series.select("item_id"))
+    days = clean_sales(semi_join(history, series), materialize(price_summary(history)), spread=True)
+    return model_store(spark, model_dir).upsert(train_models(feature_rows(days), search))
+
+
 def forecast_next_day(spark: SparkSession, input_path: str, model_path: str, output_dir: str) -> DataFrame:
     """Forecast one day with stored models and write it as ``next_day``."""
     predicted = forecasting.next_day(read_input(spark, input_path, FORECAST_INPUT), load_models(spark, model_path))
@@ -152,7 +181,8 @@ def _train_without_last_days(
 
 def fit_demand_curves(spark: SparkSession, history_path: str, output_dir: str) -> DataFrame:
     """Write ``demand_curves``: each item's sales by price, on ordinary days and on each holiday."""
-    return write_table(demand.demand_curves(read_input(spark, history_path, DAILY_SALES)), f"{output_dir}/demand_curves")
+    curves = demand.demand_curves(read_input(spark, history_path, DAILY_SALES))
+    return write_table(curves, f"{output_dir}/demand_curves")
 
 
 def smooth_demand(

@@ -133,6 +133,14 @@ def forecast_train(spark: SparkSession, data_dir: str) -> DataFrame:
     return trained.select(*SERIES, "n_rows", "n_features", "cv_mae", "naive_mae", "train_mae")
 
 
+def forecast_retrain_weak(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The size and errors of new models for just the series whose stored rule is missing or weak."""
+    history_path, folder = table_path(data_dir, DAILY_SALES), scratch_path(spark, "forecast-review")
+    jobs.review_models(spark, history_path, table_path(data_dir, SERIES_TERMS), folder)
+    trained = jobs.train_listed(spark, history_path, f"{folder}/weak_series", folder)
+    return trained.select(*SERIES, "n_rows", "n_features", "cv_mae", "naive_mae", "train_mae")
+
+
 def forecast_model_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The validation error of two learning rates for every series, and which one was stored."""
     tried = _searched(spark, data_dir, training.ModelSearch(learning_rates=(0.1, 0.3)))

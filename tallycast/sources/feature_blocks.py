@@ -56,7 +56,8 @@ class FeatureBlocks:
         """
         keys = name_list(self.keys)
         present = " AND ".join(f"{quoted(key)} IS NOT NULL" for key in self.keys)
-        failure = f"raise_error(concat({literal(f'block {name} has a null or repeated key: ')}, to_json(struct({keys}))))"
+        message = literal(f"block {name} has a null or repeated key: ")
+        failure = f"raise_error(concat({message}, to_json(struct({keys}))))"
         laid_out = rows.repartition(self.buckets, *map(quoted, self.keys))
         counted = laid_out.selectExpr("*", f"row_number() OVER (PARTITION BY {keys} ORDER BY {keys}) AS _copy")
         checked = counted.where(f"IF(_copy = 1 AND {present}, true, {failure})").drop("_copy")

@@ -62,12 +62,13 @@ class Inference:
         wanted = literal([f"{column.repeat}:{column.variable}" for column in columns])
         places = summarize(fields, ["file"], named=entries)
         places = places.selectExpr("file", f"transform({wanted}, name -> try_element_at(named, name)) AS places")
-        readable = join_smaller(self.records.where(f"{own} AND status = 'ok'").selectExpr(_FILE, "fields"), places, "file")
+        readable = self.records.where(f"{own} AND status = 'ok'").selectExpr(_FILE, "fields")
+        names = _distinct_names([column.variable for column in columns])
         values = [f"CAST(get(fields, places[{n}]) AS {column.layout_type})" for n, column in enumerate(columns)]
-        return readable.selectExpr(*aliased(dict(zip(_distinct_names([c.variable for c in columns]), values))))
+        return join_smaller(readable, places, "file").selectExpr(*aliased(dict(zip(names, values))))
 
     def quarantine(self) -> DataFrame:
-        """The unreadable records with their ``status``: ``bad_shape``, or ``no_header`` if their file has no readable one."""
+        """The unreadable records with their ``status``: ``bad_shape``, or ``no_header`` for a whole file."""
         return self.records.where("status <> 'ok'").select("layout", "file_name", "record_no", "body", "status")
 
 

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
 from tallycast.functions.sql import quoted
-from tallycast.operators.relational import MAX_BROADCAST_KEYS, KeyFilter, first_per_group, join_smaller
-from tallycast.operators.skipping import covering_predicate, page_options
+from tallycast.operators.relational import MAX_BROADCAST_KEYS, KeyFilter, first_per_group
+from tallycast.operators.skipping import page_options, semi_join
 from tallycast.sources.storage import exists, is_complete, list_folder, mark_complete, read_note, write_note
 
 log = logging.getLogger(__name__)
@@ -78,9 +78,7 @@ class KeyedTable:
         if self._partition and set(self.keys) <= set(keys.columns):
             parts = {part: parts[part] for part in self._parts_of(keys) if part in parts}
         layers = self._layers(schema, parts.values())
-        in_range = covering_predicate(keys, [name for name in self._sort_by if name in keys.columns])
-        stored = reduce(DataFrame.unionByName, layers).where(in_range)
-        found = join_smaller(stored, keys, keys.columns, "left_semi")
+        found = semi_join(reduce(DataFrame.unionByName, layers), keys, self._sort_by)
         current = self._resolve(found).where(f"{REMOVED} IS NOT TRUE") if len(layers) > 1 else found
         return current.select(*map(quoted, schema.names))
 

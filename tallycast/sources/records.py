@@ -80,7 +80,7 @@ def _block_starts(lines: DataFrame) -> Iterator[tuple]:
 
 
 def _follow_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Number each block's lines, and for both possible starts its records, marking the lines that open and close one."""
+    """Number each block's lines, and for both possible starts its records, with their first and last lines."""
     block, done, reached = None, 0, {}
     for lines in _by_block(batches):
         if block != (block := (lines["file"][0], lines["offset"][0])):

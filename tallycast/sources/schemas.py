@@ -78,6 +78,8 @@ SALES_RESTATEMENTS = Table(
     columns={"restatement_id": "bigint", "received_at": "timestamp", **DAILY_SALES.columns},
 )
 
+SERIES_LABELS = Table("series_labels", key=("productf",), columns={"productf": "string"})
+
 SERIES_TERMS = Table(
     "series_terms",
     key=("term_id",),

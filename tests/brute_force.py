@@ -92,27 +92,32 @@ def stalled_round(scores, patience=10, tolerance=1e-7) -> int | None:
     return None
 
 
-def leaf_wise_rounds(x, y, others, rounds, leaves=31, min_leaf=100) -> np.ndarray:
+def leaf_wise_rounds(x, y, others, rounds, leaves=31, min_leaf=100, depth=20, rate=0.1) -> np.ndarray:
     """The other rows' predictions after each round from 0, by trees that always split their most promising leaf."""
-    every = np.vstack([x, others])
-    bins = np.column_stack([np.searchsorted(np.quantile(own, np.arange(1, 256) / 256), both) for own, both in zip(x.T, every.T)])
+    every, edges = np.vstack([x, others]), np.quantile(x, np.arange(1, 256) / 256, axis=0)
+    bins = np.column_stack(list(map(np.searchsorted, edges.T, every.T)))
     predictions = [np.full(len(every), y.mean())]
 
-    def with_best_split(rows) -> tuple:
+    def with_best_split(rows, level) -> tuple:
         own = rows[rows < len(y)]
-        residuals = (y - predictions[-1][: len(y)])[own]
-        left_n, left_sum = (np.cumsum([np.bincount(b, w, 256) for b in bins[own].T], axis=1) for w in (None, residuals))
-        balance = np.where(np.minimum(left_n, len(own) - left_n) >= min_leaf, left_n * (len(own) - left_n), np.inf)
+        residuals, cells = y[own] - predictions[-1][own], (bins[own] + 256 * np.arange(x.shape[1])).ravel()
+        left_n, left_sum = (
+            np.bincount(cells, weights, 256 * x.shape[1]).reshape(-1, 256).cumsum(axis=1)
+            for weights in (None, residuals.repeat(x.shape[1]))
+        )
+        is_allowed = (np.minimum(left_n, len(own) - left_n) >= min_leaf) & (level < depth)
+        balance = np.where(is_allowed, left_n * (len(own) - left_n), np.inf)
         gains = (left_sum - left_n * residuals.mean()) ** 2 * len(own) / balance
         feature, cut = divmod(gains.argmax(), 256)
-        return gains.max(), bins[rows, feature] <= cut, rows, residuals.mean()
+        return gains.max(), bins[rows, feature] <= cut, level, rows, residuals.mean()
 
     for _ in range(rounds):
-        tree, step = [with_best_split(np.arange(len(every)))], np.zeros(len(every))
+        tree, step = [with_best_split(np.arange(len(every)), 0)], np.zeros(len(every))
         while len(tree) < leaves and tree[-1][0] > 0:
-            _, goes_left, rows, _ = tree.pop()
-            tree = sorted([*tree, *map(with_best_split, (rows[goes_left], rows[~goes_left]))], key=lambda leaf: leaf[0])
-        for _, _, rows, value in tree:
-            step[rows] = 0.1 * value
+            _, goes_left, level, rows, _ = tree.pop()
+            tree += [with_best_split(side, level + 1) for side in (rows[goes_left], rows[~goes_left])]
+            tree.sort(key=lambda leaf: leaf[0])
+        for *_, rows, value in tree:
+            step[rows] = rate * value
         predictions.append(predictions[-1] + step)
     return np.array(predictions)[:, len(y) :]

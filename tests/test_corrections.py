@@ -111,7 +111,8 @@ def test_correcting_one_series_reads_under_a_tenth_of_the_history_and_equals_a_r
 
 @pytest.mark.parametrize(("wanted", "extra"), [("false", 0), ("id % 500 = 7", 0), ("id DIV 300 IN (2, 9)", 2100)])
 def test_a_covering_predicate_keeps_every_key_and_few_others(spark, wanted, extra):
-    table = spark.range(6000).selectExpr("id", "format_string('it\\'em %04d', id DIV 3) AS item", "nullif(id % 3, 2) AS store")
+    item = """format_string("item's %04d", id DIV 3) AS item"""
+    table = spark.range(6000).selectExpr("id", item, "nullif(id % 3, 2) AS store")
     keys = table.where(wanted)
     covered = {row.id for row in table.where(covering_predicate(keys, ["item", "store"], max_ranges=16)).collect()}
     needed = {row.id for row in keys.where("store IS NOT NULL").collect()}

@@ -7,14 +7,25 @@ import pandas as pd
 import pyarrow as pa
 import pytest
 
+from tallycast.operators.information import binned_information
 from tallycast.operators.relational import derive
 from tallycast.plans.sales import encoders, forecasting, jobs, queries, training
-from tallycast.plans.sales.history import DAY_KEY, SERIES, clean_recent_sales, clean_sales, edge_dates, feature_rows
+from tallycast.plans.sales.history import (
+    CALENDAR,
+    DAY_KEY,
+    DEMAND_FEATURES,
+    SERIES,
+    clean_recent_sales,
+    clean_sales,
+    edge_dates,
+    feature_rows,
+)
 from tallycast.plans.sales.training import ModelSearch
 from tallycast.sources.delimited import write_delimited
-from tallycast.sources.schemas import DAILY_SALES, FORECAST_INPUT
+from tallycast.sources.schemas import DAILY_SALES, FORECAST_INPUT, SERIES_TERMS
 from tallycast.sources.storage import materialize
 from tallycast.sources.tables import read_table, table_path
+from tests import brute_force
 from tests.support import defined, forbid, frame, tuples
 
 
@@ -137,6 +148,36 @@ def test_the_random_search_covers_every_series_and_reruns_agree(spark, awkward_d
     assert first.equals(second) and first.notna().all(axis=None)
 
 
+def test_the_random_search_beats_the_naive_forecast_and_fits_as_closely_as_plain_trees(spark, small_dir):
+    tried = frame(queries.forecast_random_search(spark, small_dir), [*SERIES, "draw"])
+    assert tried["cv_mae"][tried["is_best"]].sum() < 0.9 * tried["naive_mae"][tried["is_best"]].sum()
+
+    features, found, plain = defined(small_dir, "sales_features").sort_values("date").groupby(SERIES), 0, 0
+    for (*series, _), trial in tried.iloc[::16].iterrows():
+        days = features.get_group(tuple(series)).iloc[:-8]
+        calendar, y = days[CALENDAR].astype(str), days["sales"].to_numpy(float)
+        means = [days["sales"].groupby(calendar[name]).transform("mean") for name in CALENDAR]
+        x = np.column_stack([days[list(DEMAND_FEATURES)], *means, pd.get_dummies(calendar)]).astype(float)
+        x = x[:, np.argsort(-binned_information(x, y))[: trial["n_selected"]]]
+        settings = {"min_leaf": 20, "depth": trial["max_depth"], "rate": trial["learning_rate"]}
+        fitted = brute_force.leaf_wise_rounds(x, y, x, trial["n_rounds"], **settings)[-1]
+        found, plain = found + trial["train_mae"], plain + np.abs(y - fitted).mean()
+    assert found == pytest.approx(plain, rel=0.1)
+
+
+def test_only_the_weak_series_are_retrained_and_get_the_models_of_a_full_training(spark, small_dir, trained):
+    features = defined(small_dir, "sales_features")
+    rules = jobs.load_models(spark, table_path(small_dir, SERIES_TERMS))
+    predicted = frame(forecasting.one_day_ahead(queries.sales_features(spark, small_dir), rules))
+    misses = predicted[["prediction", "sales_lag_1"]].sub(predicted["sales"], axis=0).abs()
+    errors = misses.groupby([predicted[key] for key in SERIES]).mean()
+    sound = errors.index[errors["prediction"] <= 0.9 * errors["sales_lag_1"]]
+
+    retrained = frame(queries.forecast_retrain_weak(spark, small_dir), SERIES)
+    assert 0 < len(sound) < len(errors) < features.groupby(SERIES).ngroups
+    pd.testing.assert_frame_equal(retrained, trained[1].drop(sound, errors="ignore")[retrained.columns])
+
+
 def growing_features(spark, changed_from: int = 700):
     """Four made-up series whose mean grows from 5 to 200, with other sales, prices and events from one day on."""
     day = np.tile(np.arange(700), 4)

@@ -52,7 +52,8 @@ def test_a_crowded_group_arrives_as_its_distinct_rows(spark):
     def describe(group: pd.DataFrame) -> pd.DataFrame:
         return pd.DataFrame({"seen": [len(group)], "total": [group["n"].sum()]})
 
-    crowd = spark.range(2_000_000).selectExpr("IF(id < 9, double('nan'), IF(id % 2 = 0, 0D, -0D)) AS key", "id % 3 AS x")
+    key = "IF(id < 9, double('nan'), IF(id % 2 = 0, 0D, -0D)) AS key"
+    crowd = spark.range(2_000_000).selectExpr(key, "id % 3 AS x")
     found = apply_per_group(crowd, ["key"], describe, "seen int, total bigint", count_as="n")
     assert tuples(found.drop("key")) == [(3, 9), (3, 1_999_991)]
 

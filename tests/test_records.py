@@ -54,7 +54,7 @@ def test_one_loan_file_with_line_breaks_is_parsed_in_many_tasks_as_spark_parses_
     loans = read_table(spark, small_dir, LOANS)
     write_delimited(loans.selectExpr("7 AS ``", "*").coalesce(1), folder := f"{tmp_path}/loans")
     settings({"spark.sql.files.maxPartitionBytes": 100_000})
-    whole = spark.read.csv(folder, f"row int, {LOANS.ddl}", header=True, multiLine=True, escape='"', nullValue="￾")
+    whole = spark.read.csv(folder, f"row int, {LOANS.ddl}", header=True, multiLine=True, escape='"', nullValue="\ufffe")
     split = read_delimited(spark, folder, LOANS)
     assert not loans.where(r"contains(descripcion, '\n')").isEmpty()
     assert whole.rdd.getNumPartitions() == 1 and len(split.inputFiles()) > 10 < split.rdd.getNumPartitions()
@@ -98,12 +98,13 @@ def test_the_last_row_of_a_large_file_can_widen_a_column(spark, tmp_path, settin
 
 def test_files_are_matched_by_column_name_and_unreadable_records_are_set_aside(spark, tmp_path):
     (folder := tmp_path / "in").mkdir()
-    (folder / "a.csv").write_text('﻿,id,x,x\n0,1,2,3\n1,too few\n2,"a"b,4,5\n')
+    (folder / "a.csv").write_text('\ufeff,id,x,x\n0,1,2,3\n1,too few\n2,"a"b,4,5\n')
     (folder / "b.csv").write_text("x,X,id\n0.5, 7,8\n")
     (folder / "c.csv").write_text('"a"b\n1\n')
     profile = ingest_undeclared_files(spark, str(folder), str(tmp_path))
     table = spark.read.parquet(f"{tmp_path}/table_files")
-    assert table.dtypes == [("Unnamed: 0", "bigint"), ("x", "double"), ("X#2", "string"), ("id", "bigint"), ("x.1", "double")]
+    kinds = {"Unnamed: 0": "bigint", "x": "double", "X#2": "string", "id": "bigint", "x.1": "double"}
+    assert table.dtypes == list(kinds.items())
     assert tuples(table) == [(None, 0.5, " 7", 8, None), (0, 2.0, None, 1, 3.0)]
     assert tuples(profile.where("variable = 'x'").select("column_no", "file_type")) == [
         (1, "double"),
