@@ -1,11 +1,13 @@
 """Finding benchmark items in documents by greedy string tiling, even where their passages are reordered.
 
 A seed is the hash of ``min_match`` consecutive words, and every tile is made of shared seeds. One scan probes all
-seeds of all documents in a Bloom filter of the benchmark's, and keeps only the stretches that hit. Those are joined
-with the items on their seeds, and each pair that could reach the threshold is tiled. The texts are never shuffled,
-and no step before the tiling can lose a pair.
+seeds of all documents in a Bloom filter of the benchmark's, and keeps only the places that hit. Those are joined
+with the items on their seeds, and each pair that could reach the threshold is tiled, on the stretches that share its
+seeds alone. So a page that holds thousands of items costs what as many pages would, and in as many tasks. The texts
+are never shuffled, and no step before the tiling can lose a pair.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,12 +21,13 @@ from tallycast.llm.joins import join_counted
 from tallycast.llm.texts import column, per_text, plain_words, running_hashes, word_hashes
 from tallycast.llm.tiling import BARRIER, greedy_tiles
 from tallycast.operators.relational import join_smaller, summarize
+from tallycast.session import parallelism
 from tallycast.sources.storage import materialize
 
 MAX_FILTER_WORDS = 4 << 20
 _FILTER_WORDS_PER_SEED = 4
 _COMMON_SEED_USES = 16
-_EXCERPT = pa.struct({"tokens": pa.list_(pa.int64()), "places": pa.list_(pa.int64()), "seeds": pa.list_(pa.int64())})
+_HITS = pa.list_(pa.struct({"seed": pa.int64(), "places": pa.list_(pa.int64())}))
 _TILES = pa.list_(pa.struct({"item_start": pa.int64(), "doc_start": pa.int64(), "length": pa.int64()}))
 
 
@@ -44,31 +47,28 @@ def benchmark_overlaps(
     ``item_start``, a ``doc_start`` and a ``length``, all in words. Case and punctuation are ignored.
 
     Texts and items that are null or shorter than ``min_match`` words match nothing. Items with the same words
-    count once, under their smallest id, and so do repeated rows.
+    count once, under their smallest id, and so do repeated rows. Other columns are ignored, and if either
+    table is empty there are no pairs.
     """
     if min_match < 1 or not 0 < threshold <= 1:
         raise ValueError("min_match must be at least 1, and the threshold above 0 and at most 1")
     items = materialize(_distinct_items(benchmark, item_col, item_text_col, min_match, threshold))
     index = materialize(_seed_index(items, min_match))
-    excerpts = materialize(_excerpts(docs, id_col, text_col, _seed_filter(index), min_match))
+    hits = materialize(_hits(docs, id_col, text_col, _seed_filter(index), min_match))
 
-    probes = excerpts.selectExpr("excerpt", "explode(seeds) AS seed")
-    shared = join_smaller(probes, index.where("NOT waived").drop("waived"), "seed")
+    shared = join_smaller(hits.drop("places"), index.where("NOT waived").drop("waived"), "seed")
     pairs = summarize(shared, ["excerpt", "item", "lacking"], reach=f"count(*) * {min_match}").where("reach >= lacking")
-    pairs = pairs.select("excerpt", "item").join(excerpts.drop("seeds"), "excerpt")
+    wanted = join_smaller(pairs, items.select("item", "seeds"), "item")
+    wanted = wanted.selectExpr("excerpt", "item", "explode(array_distinct(seeds)) AS seed")
+    found = wanted.join(hits, ["excerpt", "seed"]).repartition(parallelism(docs.sparkSession), "excerpt", "item")
+    pairs = summarize(found, ["excerpt", "item", "id"], hits="collect_list(struct(seed, places))")
     pairs = join_smaller(pairs, items.drop("seeds"), "item")
 
     @F.arrow_udf("array<struct<item_start: bigint, doc_start: bigint, length: bigint>>")
-    def tile(patterns: pa.Array, texts: pa.Array, places: pa.Array) -> pa.Array:
-        found = []
-        for pattern, text, place in zip(patterns, texts, places):
-            tiles = greedy_tiles(_hashes(pattern), _hashes(text), min_match)
-            found.append([(at_item, place[at_text].as_py(), length) for at_item, at_text, length in tiles])
-        return pa.array(found, _TILES)
-
-    tiled = materialize(
-        pairs.select("id", "item_id", "words", "needed", tile("pattern", "tokens", "places").alias("tiles"))
-    )
+    def tile(patterns: pa.Array, shared: pa.Array) -> pa.Array:
+        return pa.array([_tiles(_hashes(own), hits.values, min_match) for own, hits in zip(patterns, shared)], _TILES)
+
+    tiled = materialize(pairs.select("id", "item_id", "words", "needed", tile("pattern", "hits").alias("tiles")))
     covered = F.expr("aggregate(tiles.length, 0L, (total, length) -> total + length)")
     return tiled.where(covered >= F.col("needed")).select(
         F.col("id").alias(id_col), "item_id", (covered / F.col("words")).alias("coverage"), "tiles"
@@ -156,32 +156,41 @@ def _seed_filter(index: DataFrame) -> np.ndarray:
     return seed_filter.view(np.uint64)
 
 
-def _excerpts(docs: DataFrame, id_col: str, text_col: str, seed_filter: np.ndarray, min_match: int) -> DataFrame:
-    """Of each document with a hit: the ``tokens`` under its hits, their ``places``, and the distinct ``seeds``."""
+def _hits(docs: DataFrame, id_col: str, text_col: str, seed_filter: np.ndarray, min_match: int) -> DataFrame:
+    """Each ``seed`` of a document that the filter may hold, with its ``places``. ``excerpt`` tells documents apart."""
     shared = docs.sparkSession.sparkContext.broadcast(seed_filter)
 
-    def excerpts_of(texts: list[bytes]) -> pa.Array:
+    def hits_of(texts: list[bytes]) -> pa.Array:
         words = [word_hashes(plain_words(text)) for text in texts]
         seeds = running_hashes(np.concatenate(words), min_match)
         hits = np.flatnonzero(bloom.contains(shared.value, seeds))
         found, start = [], 0
         for own in words:
             first, last = np.searchsorted(hits, [start, start + len(own) - min_match + 1])
-            inside = hits[first:last]
-            found.append(_excerpt(own, inside - start, seeds[inside], min_match) if len(inside) else None)
+            places = defaultdict(list)
+            for seed, place in zip(seeds.view(np.int64)[hits[first:last]].tolist(), hits[first:last].tolist()):
+                places[seed].append(place - start)
+            found.append(list(places.items()) or None)
             start += len(own)
-        return pa.array(found, _EXCERPT)
+        return pa.array(found, _HITS)
 
-    excerpt = per_text(text_col, excerpts_of, "tokens array<bigint>, places array<bigint>, seeds array<bigint>")
-    probed = materialize(docs.select(column(id_col).alias("id"), excerpt.alias("found")))
-    with_hits = probed.where("found IS NOT NULL").select("id", "found.*").distinct()
-    return with_hits.withColumn("excerpt", F.monotonically_increasing_id())
+    hits = per_text(text_col, hits_of, "array<struct<seed: bigint, places: array<bigint>>>")
+    probed = materialize(docs.select(column(id_col).alias("id"), hits.alias("found")))
+    numbered = probed.where("found IS NOT NULL").distinct().withColumn("excerpt", F.monotonically_increasing_id())
+    return numbered.selectExpr("id", "excerpt", "inline(found)")
 
 
-def _excerpt(words: np.ndarray, hits: np.ndarray, seeds: np.ndarray, min_match: int) -> tuple[np.ndarray, ...]:
-    """The word after each stretch becomes a barrier, so that no match runs on into the next stretch."""
-    covered = np.zeros(len(words) + 1, bool)
-    covered[hits[:, None] + np.arange(min_match)] = True
-    places = np.flatnonzero(covered | np.roll(covered, 1))
-    tokens = np.where(covered[places], words.take(places, mode="clip"), BARRIER)
-    return tokens.view(np.int64), places, np.unique(seeds).view(np.int64)
+def _tiles(pattern: np.ndarray, hits: pa.StructArray, min_match: int) -> list[tuple[int, int, int]]:
+    """Tile an item on the words of a document that lie under its seeds, which are so the item's own words.
+
+    The place after each stretch becomes a barrier, so that no match runs on into the next stretch.
+    """
+    seeds, places = hits.flatten()
+    own, firsts = np.unique(running_hashes(pattern, min_match).view(np.int64), return_index=True)
+    in_item = np.repeat(firsts[np.searchsorted(own, seeds)], places.value_lengths())[:, None] + np.arange(min_match)
+    in_doc = places.flatten().to_numpy()[:, None] + np.arange(min_match + 1)
+    stretches = np.unique(in_doc)
+    text = np.full(len(stretches), BARRIER, np.uint64)
+    text[np.searchsorted(stretches, in_doc[:, :-1])] = pattern[in_item]
+    tiles = greedy_tiles(pattern, text, min_match)
+    return [(at_item, int(stretches[at_text]), length) for at_item, at_text, length in tiles]
