@@ -18,7 +18,8 @@ from tallycast.llm.simhash import near_duplicate_texts
 from tallycast.llm.toxicity import ToxicityModel, fit_toxicity_model
 from tallycast.llm.url_reputation import ALLOW, BLOCK, is_symbol_spam, judge_urls
 from tallycast.llm.web_archive import archive_pages, restore_pages
-from tallycast.sources.storage import scratch_path
+from tallycast.operators.relational import summarize
+from tallycast.sources.storage import exists, scratch_path
 
 URL_RULES = {"net/": BLOCK, "example.net/en/": ALLOW, "example.com/de/": BLOCK, "org/fr/": ALLOW}
 TOXIC_SCORE = 0.5
@@ -38,8 +39,16 @@ def held_out(folds: int) -> Column:
 
 
 def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Allow or block every crawled URL by rule, or else by how often its host serves symbol spam."""
-    return judge_urls(read_corpus_table(spark, sf_dir, "pages"), is_symbol_spam(), URL_RULES)
+    """Allow or block every crawled URL by rule, or else by how often its host's pages turn out bad.
+
+    The outcomes are the folder's ``page_reviews`` (``page_id``, ``bad``). A folder without that table falls back on
+    whether each page's visible text is symbol spam.
+    """
+    pages = read_corpus_table(spark, sf_dir, "pages")
+    if not exists(spark, f"{sf_dir}/page_reviews.parquet"):
+        return judge_urls(pages, is_symbol_spam(), URL_RULES)
+    reviews = summarize(read_corpus_table(spark, sf_dir, "page_reviews"), ["page_id"], bad="max(boolean(bad))")
+    return judge_urls(pages.select("page_id", "url").join(reviews, "page_id", "left"), F.col("bad"), URL_RULES)
 
 
 def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -56,13 +65,8 @@ def embedding_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
-    """A classifier from the documents that ``labels`` marks as toxic. Its other rows only give the toxic share.
-
-    If it has no other rows, the confirmed share of the documents stands in, which errs on the low side.
-    """
-    toxic, labelled = labels.selectExpr("count_if(toxic = 1)", "count(toxic)").first()
-    prior = toxic / (labelled if toxic < labelled else max(docs.count(), toxic, 1))
-    return fit_toxicity_model(docs, labels.where("toxic = 1"), prior)
+    """A classifier from the documents that ``labels`` marks as toxic. All others count as unlabelled."""
+    return fit_toxicity_model(docs, labels.where("toxic = 1"))
 
 
 def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -139,7 +143,7 @@ def phrase_collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_corpus_table(spark, sf_dir, "documents")
     found = mine_collocations(docs, group_col="lang", min_count=100, max_words=5, absorbed_at_percent=100, top=2000)
     counts = "occurrences AS a", "left_count AS l", "right_count AS r", "group_words AS n"
-    return found.selectExpr("group AS lang", "bigint(rank) AS rank", "phrase", *counts, "score")
+    return found.selectExpr("group AS lang", "rank", "phrase", *counts, "score")
 
 
 def deduplicated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -1,12 +1,13 @@
 """Toxicity from confirmed toxic examples and unlabelled text, by non-negative PU learning (Kiryo et al., 2017).
 
-Moderators confirm toxic texts but seldom vouch for clean ones. The unlabelled texts are a mixture with a known
-toxic share, so the risk on clean texts is the unlabelled risk less that share of the confirmed examples' risk.
+Moderators confirm toxic texts but seldom vouch for clean ones. The unlabelled texts are a mixture whose toxic
+share can be estimated, so the risk on clean texts is the unlabelled risk less that share of the confirmed ones' risk.
 When that difference turns negative the model has begun to memorise its examples, and training steps back.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,26 @@ _HIGHEST_BIAS = -1.0
 _RIDGE = 0.003
 _LEARNING_RATE = 0.3
 _STEPS = 400
+_PRIOR_FOLDS = 5
+_PRIOR_STEPS = 100
+_PRIOR_DOUBT = 0.1
+
+
+class Examples(NamedTuple):
+    """A sparse matrix as ``rows``, ``terms`` and ``values``, and whether each row is ``positive`` or unlabelled."""
+
+    rows: np.ndarray
+    terms: np.ndarray
+    values: np.ndarray
+    n_terms: int
+    positive: np.ndarray
+
+    def scores(self, weights: np.ndarray, bias: float) -> np.ndarray:
+        return expit(np.bincount(self.rows, self.values * weights[self.terms], len(self.positive)) + bias)
+
+    def gradients(self, errors: np.ndarray) -> list[np.ndarray]:
+        """Those of the weights and of the bias, given that of each row's log odds."""
+        return [np.bincount(self.terms, self.values * errors[self.rows], self.n_terms).astype(float), errors.sum()]
 
 
 @dataclass(frozen=True)
@@ -40,6 +61,7 @@ class ToxicityModel:
     terms: pa.Array
     weights: np.ndarray
     bias: float
+    prior: float
 
     def score(self, text_col: str = "text") -> Column:
         """From 0 to 1 for the whole text, where 0.5 or more means toxic. Null and empty texts get the lowest score."""
@@ -53,22 +75,22 @@ class ToxicityModel:
 def fit_toxicity_model(
     docs: DataFrame,
     confirmed: DataFrame,
-    prior: float,
+    prior: float | None = None,
     id_col: str = "doc_id",
     text_col: str = "text",
     max_confirmed: int = 8192,
     max_unlabelled: int = 32768,
-    max_terms: int = 16384,
     seed: int = 0,
 ) -> ToxicityModel:
     """Train on the ``docs`` whose ids are in ``confirmed``, against all ``docs`` taken as unlabelled.
 
-    ``prior`` is the toxic share of all documents. The two sides are sampled down to ``max_confirmed`` and
-    ``max_unlabelled`` documents. Spark counts their terms and keeps up to ``max_terms`` that are clearly more
-    common among the confirmed ones; only those features are collected. A repeated id counts once and a null text
-    is empty. Without a confirmed document, or with a prior of 0, every score is 0.
+    ``prior`` is the toxic share of all documents. It is estimated from the same two sides unless it is given, as it
+    must be where it may be over about 0.4. The sides are sampled down to ``max_confirmed`` and ``max_unlabelled``
+    documents. Spark counts their terms and keeps all that are clearly more common among the confirmed ones; only
+    those features are collected. A repeated id counts once, a null text is empty, and other columns are ignored.
+    Without a confirmed document, as in an empty table, or with a prior of 0, every score is 0.
     """
-    if not 0 <= prior <= 1:
+    if prior is not None and not 0 <= prior <= 1:
         raise ValueError(f"the prior must lie between 0 and 1, not {prior}")
     use_small_batches(docs.sparkSession)
     texts = docs.select(column(id_col).alias("id"), utf8(text_col).alias("text"))
@@ -77,12 +99,12 @@ def fit_toxicity_model(
     unlabelled = bounded_sample(texts, "id", max_unlabelled, seed)
     sample = materialize(positive.selectExpr("*", "true AS toxic").union(unlabelled.selectExpr("*", "false")))
     n_positive, n_unlabelled = sample.selectExpr("count_if(toxic)", "count_if(NOT toxic)").first()
-    if not (n_positive and n_unlabelled and prior):
-        return ToxicityModel(pa.array([], pa.binary()), np.zeros(0), -np.inf)
+    if not (n_positive and n_unlabelled) or prior == 0:
+        return ToxicityModel(pa.array([], pa.binary()), np.zeros(0), -np.inf, 0.0)
 
     # No term can be more than 1 / prior times as common among toxic texts as among all.
-    ratio = min(_ENRICHMENT, prior**-0.5) * n_positive / n_unlabelled
-    terms = _telling_terms(sample, ratio, max_terms)
+    enrichment = _ENRICHMENT if prior is None else min(_ENRICHMENT, prior**-0.5)
+    terms = _telling_terms(sample, enrichment * n_positive / n_unlabelled)
 
     def features_of(block: list[bytes]) -> pa.Array:
         rows, numbers, values = _features(block, terms)
@@ -90,43 +112,80 @@ def fit_toxicity_model(
         return pa.ListArray.from_arrays(np.searchsorted(rows, np.arange(len(block) + 1)), entries)
 
     features = per_text("text", features_of, "array<struct<term: int, value: double>>").alias("features")
-    table = sample.select("toxic", "id", features).toArrow().sort_by([("toxic", "ascending"), ("id", "ascending")])
+    fold = F.pmod(F.xxhash64("id"), F.lit(_PRIOR_FOLDS)).alias("fold")
+    table = sample.select("toxic", "id", fold, features).toArrow()
+    table = table.sort_by([("toxic", "ascending"), ("id", "ascending")])
     lists = table["features"].combine_chunks()
     entries = (part.to_numpy() for part in (lists.value_parent_indices(), *lists.flatten().flatten()))
-    return ToxicityModel(terms, *minimise_pu_risk(*entries, len(terms), table["toxic"].to_numpy(), prior))
+    examples = Examples(*entries, len(terms), table["toxic"].to_numpy())
+    prior = estimate_prior(examples, table["fold"].to_numpy()) if prior is None else prior
+    return ToxicityModel(terms, *minimise_pu_risk(examples, prior), prior)
+
 
+def estimate_prior(examples: Examples, folds: np.ndarray) -> float:
+    """The toxic share of the unlabelled rows, by best-bin estimation (Garg et al., 2021).
+
+    Each fold is scored by a classifier that tells the other folds' two sides apart. Above a high enough score all
+    texts are toxic, so there the unlabelled side's share over the positive side's is the prior. The cut is the one
+    with the lowest upper confidence bound on that ratio.
+    """
+    scores = np.zeros(len(folds))
+    for fold in np.unique(folds):
+        scores[folds == fold] = _side_scores(examples, folds != fold)[folds == fold]
+    sides = np.sort(scores[examples.positive]), np.sort(scores[~examples.positive])
+    positive, unlabelled = (1 - np.searchsorted(side, sides[0]) / len(side) for side in sides)
+    doubt = sum(np.sqrt(np.log(4 / _PRIOR_DOUBT) / (2 * len(side))) for side in sides)
+    best = np.argmin((unlabelled + doubt) / positive)
+    return float(np.clip(unlabelled[best] / positive[best], 0.5 / len(sides[1]), 1))
+
+
+def _side_scores(examples: Examples, is_used: np.ndarray) -> np.ndarray:
+    """All rows' scores from a logistic regression of the side, fitted on the used rows with equally heavy sides."""
+    sides = [is_used & examples.positive, is_used & ~examples.positive]
+    shares = sum(side / max(side.sum(), 1) for side in sides)
+    weights, bias = np.zeros(examples.n_terms), np.zeros(1)
+    optimiser = Adam([weights, bias], _LEARNING_RATE, _PRIOR_STEPS)
+    for _ in range(_PRIOR_STEPS):
+        of_weights, of_bias = examples.gradients(shares * (examples.scores(weights, bias) - examples.positive))
+        optimiser.descend([of_weights + weights / max(sides[0].sum(), 1), of_bias])
+        np.maximum(weights, 0, out=weights)
+    return examples.scores(weights, bias)
 
-def minimise_pu_risk(
-    rows: np.ndarray, terms: np.ndarray, values: np.ndarray, n_terms: int, positive: np.ndarray, prior: float
-) -> tuple[np.ndarray, float]:
-    """Weights and bias for a sparse matrix whose rows are ``positive`` or unlabelled, under the sigmoid loss.
 
-    The risk is ``prior * R_P(+) + max(0, R_U(-) - prior * R_P(-))``.
+def pu_risk(scores: np.ndarray, positive: np.ndarray, prior: float) -> tuple[float, np.ndarray]:
+    """``prior * R_P(+) + max(0, R_U(-) - prior * R_P(-))`` under the sigmoid loss, and how to descend on each log odds.
+
+    That is the risk's gradient, except where the difference is negative: then it is the way that raises it again.
     """
     as_toxic = positive * prior / positive.sum()
     as_clean = ~positive / (~positive).sum() - as_toxic
-    weights, bias = np.zeros(n_terms), np.array([np.log(prior)])
+    on_clean = as_clean @ scores
+    pull = as_clean - as_toxic if on_clean >= 0 else -as_clean
+    return as_toxic @ (1 - scores) + max(on_clean, 0), pull * scores * (1 - scores)
+
+
+def minimise_pu_risk(examples: Examples, prior: float) -> tuple[np.ndarray, float]:
+    """The weights and the bias with the lowest ``pu_risk``."""
+    weights, bias = np.zeros(examples.n_terms), np.array([np.log(prior)])
     optimiser = Adam([weights, bias], _LEARNING_RATE, _STEPS)
     for _ in range(_STEPS):
-        scores = expit(np.bincount(rows, values * weights[terms], len(positive)) + bias)
-        pull = as_clean - as_toxic if as_clean @ scores >= 0 else -as_clean
-        errors = pull * scores * (1 - scores)
-        shrinkage = _RIDGE * prior / positive.sum() * weights
-        optimiser.descend([np.bincount(terms, values * errors[rows], n_terms) + shrinkage, errors.sum()])
+        _, errors = pu_risk(examples.scores(weights, bias), examples.positive, prior)
+        of_weights, of_bias = examples.gradients(errors)
+        optimiser.descend([of_weights + _RIDGE * prior / examples.positive.sum() * weights, of_bias])
         np.maximum(weights, 0, out=weights)
         np.minimum(bias, _HIGHEST_BIAS, out=bias)
     return weights, bias.item()
 
 
-def _telling_terms(sample: DataFrame, ratio: float, count: int) -> pa.Array:
-    """The terms that most clearly have over ``ratio`` confirmed documents per unlabelled one, by Poisson deviance."""
+def _telling_terms(sample: DataFrame, ratio: float) -> pa.Array:
+    """The terms that clearly have over ``ratio`` confirmed documents per unlabelled one, by Poisson deviance."""
     partial = sample.mapInArrow(_document_counts, "term binary, toxic bigint, unlabelled bigint")
     counts = summarize(partial, ["term"], seen="sum(toxic)", expected=f"(sum(unlabelled) + 0.5D) * {literal(ratio)}")
     ranked = counts.where("seen > expected").selectExpr(
         "term", "2 * (seen * ln(seen / expected) - seen + expected) AS evidence"
     )
-    best = ranked.where(f"evidence > {_MIN_EVIDENCE}").orderBy(F.desc("evidence"), "term").take(count)
-    return pa.array([row.term for row in best], pa.binary())
+    best = ranked.where(f"evidence > {_MIN_EVIDENCE}").select("term").toArrow()
+    return best["term"].combine_chunks().sort()
 
 
 def _document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -50,7 +50,8 @@ def judge_urls(
     page is blocked if its host's rate exceeds ``max_bad_rate`` with the given posterior ``confidence``.
 
     A URL that is null or has no ``://`` has an empty host and path, and all such URLs share one reputation.
-    A repeated row is judged, and counts as evidence, each time.
+    A repeated row is judged, and counts as evidence, each time. Other columns are ignored, whatever their
+    names, and an empty table gives no rows.
     """
     urls = pages.select(column(id_col).alias("id"), *url_parts(column(url_col)), is_bad.cast("boolean").alias("is_bad"))
     urls = urls.withColumn("site", F.regexp_replace("host", r"(?s)^.*@|\.?(:\d*)?\z", ""))

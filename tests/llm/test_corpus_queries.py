@@ -1,5 +1,7 @@
 """The queries and the pipeline on the supplied tables, on tables of odd rows, and on empty ones."""
 
+import hashlib
+import os
 import random
 import zlib
 from concurrent.futures import ThreadPoolExecutor
@@ -29,6 +31,20 @@ INPUTS = {
     queries.packing_plan: "documents",
     queries.document_likelihoods: "documents",
     queries.document_licenses: "documents",
+    queries.deduplicated_lines: "documents",
+}
+ANSWERS_FOR_NULL = {
+    queries.url_verdicts: {"host": "", "path": "", "rule": None, "verdict": "allow"},
+    queries.document_languages: {"lang_pred": "und", "score": 0},
+    queries.embedding_duplicates: {"n_links": 0, "component_id": 1, "kept": True},
+    queries.document_toxicity: {"predicted": 0},
+    queries.archived_pages: {"payload_bytes": 0, "payload_digest": hashlib.sha1().hexdigest(), "refers_to": None},
+    queries.document_contamination: {"contaminated": False, "coverage": 0},
+    queries.text_duplicates: {"fingerprint": "0" * 16, "component_id": 0},
+    queries.packing_plan: {"piece": 0, "length": 1, "ids_crc32": zlib.crc32(bytes(4))},
+    queries.document_likelihoods: {"n_tokens": 1, "n_known": 1},
+    queries.document_licenses: {"license": None, "licenses": []},
+    queries.deduplicated_lines: {"n_lines": 1, "n_dropped": 0, "kept_sha256": hashlib.sha256().hexdigest()},
 }
 
 
@@ -62,6 +78,23 @@ def test_archived_pages_match_their_sql(spark, small_dir):
     assert_same_rows(queries.archived_pages(spark, small_dir), defined(small_dir, "archived_payloads"))
 
 
+@pytest.mark.parametrize("name", ["phrase_collocations", "deduplicated_lines"])
+def test_phrases_and_lines_match_their_sql(spark, small_dir, name):
+    assert_same_rows(getattr(queries, name)(spark, small_dir), defined(small_dir, name))
+
+
+@pytest.mark.parametrize("is_reviewed", [False, True])
+def test_a_bad_host_is_blocked_by_its_reviews_or_else_by_its_symbols(spark, small_dir, tmp_path, is_reviewed):
+    # The hosts and their pages are made up for the test.
+    pages = [(n, f"http://host{n % 10}.example/{n}", "$$$ buy !!!" if n % 10 == 3 else "plain") for n in range(400)]
+    folder = write_tables(tmp_path, small_dir, pages=pages)
+    if is_reviewed:
+        reviews = pa.table({"page_id": range(200), "bad": [n % 10 == 7 for n in range(200)]})
+        pq.write_table(reviews, tmp_path / "page_reviews.parquet")
+    blocked = frame(queries.url_verdicts(spark, folder)).query("verdict == 'block'")
+    assert sorted(blocked.page_id) == list(range(7 if is_reviewed else 3, 400, 10))
+
+
 def test_the_language_model_beats_a_baseline_that_matches_its_sql(spark, small_dir):
     found = queries.document_likelihoods(spark, small_dir).toArrow()
     assert_same_rows(found.drop("score"), defined(small_dir, "unigram_baseline"))
@@ -81,6 +114,16 @@ def test_held_out_toxic_documents_are_told_from_clean_ones(spark, small_dir):
     assert flagged[0] <= 0.02 and flagged[1] >= 0.6
 
 
+def test_toxicity_needs_no_clean_labels_and_is_not_misled_by_a_few(spark):
+    folder = f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+    docs, labels = (queries.read_corpus_table(spark, folder, name) for name in ("documents", "labels"))
+    one_clean = labels.where(~queries.held_out(5)).where("toxic = 0").limit(1)
+    model = queries.toxicity_model(docs.where(~queries.held_out(5)), labels.where("toxic = 1").union(one_clean))
+    found = frame(docs.where(queries.held_out(5)).join(labels, "doc_id").select("toxic", model.score().alias("score")))
+    flagged = (found.score >= 0.5).groupby(found.toxic).mean()
+    assert flagged[0] <= 0.02 and flagged[1] >= 0.85 and model.prior == pytest.approx(found.toxic.mean(), abs=0.03)
+
+
 def test_the_packing_plan_is_tight_and_its_checksums_are_right(spark, small_dir):
     found = frame(queries.packing_plan(spark, small_dir)).merge(table(small_dir, "documents").to_pandas())
     library = Tokenizer.from_file(tokenizer_file())
@@ -102,9 +145,13 @@ def test_every_row_of_odd_or_empty_tables_gets_an_answer(spark, small_dir, tmp_p
     }
     folder = write_tables(tmp_path, small_dir, **{} if is_empty else odd)
     with ThreadPoolExecutor(4) as pool:
-        counts = pool.map(lambda query: len(query(spark, folder).toArrow()), [*INPUTS, corpus_pipeline.run])
-    *per_query, packed = counts
-    assert per_query == [len(table(folder, name)) for name in INPUTS.values()] and bool(packed) != is_empty
+        *results, packed = pool.map(lambda query: query(spark, folder).collect(), [*INPUTS, corpus_pipeline.run])
+    assert list(map(len, results)) == [len(table(folder, name)) for name in INPUTS.values()]
+    assert bool(packed) != is_empty
+    for query, rows in zip(INPUTS, results):
+        expected = ANSWERS_FOR_NULL[query]
+        of_null = [{name: row[name] for name in expected} for row in rows if row[0] == (INPUTS[query] == "embeddings")]
+        assert is_empty or of_null and all(answer == expected for answer in of_null)
 
 
 def test_each_stage_of_the_pipeline_drops_its_own_cases_and_a_rerun_resumes(spark, small_dir, tmp_path, monkeypatch):

@@ -3,7 +3,7 @@ import random
 import numpy as np
 import pytest
 
-from tallycast.llm.toxicity import fit_toxicity_model, minimise_pu_risk
+from tallycast.llm.toxicity import Examples, fit_toxicity_model, minimise_pu_risk, pu_risk
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose
 
 # Insults that are made up for the test.
@@ -41,6 +41,32 @@ def test_a_third_of_the_toxic_texts_and_no_clean_label_suffice(spark, model):
     assert ((scores(spark, model, corpus(1, 300)) >= 0.5) == (np.arange(300) % 5 == 0)).mean() >= 0.99
 
 
+@pytest.mark.parametrize("confirmed", ["doc_id % 5 = 0", "doc_id % 20 = 0"])
+def test_the_toxic_share_is_estimated_however_many_are_confirmed(spark, docs, confirmed):
+    model = fit_toxicity_model(docs, docs.where(f"{confirmed} AND doc_id < 1000"))
+    assert model.prior == pytest.approx(0.2, abs=0.03)
+    assert ((scores(spark, model, corpus(1, 300)) >= 0.5) == (np.arange(300) % 5 == 0)).mean() >= 0.99
+
+
+@pytest.mark.parametrize("lift", [0.0, 6.0])
+def test_the_risk_and_its_gradient_equal_the_plain_formula(lift):
+    chance, positive, prior = np.random.default_rng(0), np.arange(40) < 10, 0.6
+    matrix = np.column_stack([chance.random((40, 3)) * (chance.random((40, 3)) < 0.5), positive])
+    examples = Examples(*matrix.nonzero(), matrix[matrix.nonzero()], 4, positive)
+
+    def plain_risks(model: np.ndarray) -> np.ndarray:
+        as_clean = 1 / (1 + np.exp(-matrix @ model[:-1] - model[-1]))
+        on_clean = as_clean[~positive].mean() - prior * as_clean[positive].mean()
+        return np.array([prior * (1 - as_clean[positive]).mean(), on_clean])
+
+    model = np.array([0.3, -0.2, 0.5, lift, -0.5])
+    on_toxic, on_clean = plain_risks(model)
+    risk, errors = pu_risk(examples.scores(model[:-1], model[-1]), positive, prior)
+    assert (on_clean < 0) == bool(lift) and risk == pytest.approx(on_toxic + max(on_clean, 0))
+    slopes = np.array([plain_risks(model + step) - plain_risks(model - step) for step in 1e-6 * np.eye(5)]) / 2e-6
+    assert np.hstack(examples.gradients(errors)) == pytest.approx(slopes @ ([0, -1] if lift else [1, 1]), abs=1e-8)
+
+
 def test_the_end_of_a_long_text_and_inflected_words_count(spark, model):
     clean = prose(random.Random(2), 20_000)
     found = scores(spark, model, [clean, f"{clean} {' '.join(INSULTS * 10)}", "Grobnaks, krudgers and zarfled blörts"])
@@ -55,7 +81,7 @@ def test_odd_texts_get_the_lowest_score(spark, model):
 def test_the_risk_is_not_driven_below_zero_by_memorising():
     positive = np.arange(600) < 100
     rows = np.arange(100)
-    weights, bias = minimise_pu_risk(rows, rows, np.ones(100), 100, positive, prior=0.3)
+    weights, bias = minimise_pu_risk(Examples(rows, rows, np.ones(100), 100, positive), prior=0.3)
     memorised, others = (np.mean(1 / (1 + np.exp(-margin))) for margin in (weights + bias, bias))
     assert others - 0.3 * memorised > -0.01
 

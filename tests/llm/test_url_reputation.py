@@ -1,3 +1,5 @@
+from collections import defaultdict
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -66,6 +68,42 @@ def test_an_unseen_host_inherits_the_rate_of_its_domain_but_not_that_of_one_huge
     assert rates["user@new.example.co.uk.:8080"] > 0.7 and rates["user@new.fine2.test.:8080"] < 0.3
 
 
+def test_posteriors_equal_a_plain_walk_up_and_down_the_levels(spark):
+    outcomes = {host: counts for host, counts in OUTCOMES.items() if host[0].isalpha()}
+    outcomes |= {f"www.site{number}.co.uk": (3 * number, 20) for number in range(4)}
+
+    def lineage(host: str) -> tuple:
+        labels, size = host.split("."), 2 if host.endswith("co.uk") else 1
+        return "crawl", ".".join(labels[-size:]), ".".join(labels[-size - 1 :]), host
+
+    evidence, passed, strengths = defaultdict(float), {}, {}
+    evidence.update({lineage(host): np.array(counts, float) for host, counts in outcomes.items()})
+    for depth in (4, 3, 2):
+        members = {node: counts for node, counts in evidence.items() if len(node) == depth}
+        rows = [(node[-2], *counts.tolist()) for node, counts in members.items()]
+        strengths[depth] = prior_strength(local_frame(spark, rows, "parent string, k double, n double"), "parent")
+        for node, counts in members.items():
+            passed[node] = counts * (strengths[depth] + 1) / (strengths[depth] + counts[1])
+            evidence[node[:-1]] += passed[node]
+
+    def bad_and_seen(node: tuple) -> np.ndarray:
+        if len(node) == 1:
+            return evidence[node] + [0.1, 1]
+        others, strength = bad_and_seen(node[:-1]) - passed[node], strengths[len(node)]
+        return evidence[node] + others * strength / (strength + others[1] + 1)
+
+    pages = [(host, page < bad if n else None) for host, (bad, n) in outcomes.items() for page in range(n or 1)]
+    for host, row in by_id(host_reputation(local_frame(spark, pages, "site string, is_bad boolean"))).items():
+        assert [row.alpha, row.alpha + row.beta] == pytest.approx(bad_and_seen(lineage(host)))
+
+
+def test_of_equally_long_rules_the_longer_host_wins_however_long_the_page(spark):
+    row = 1, "http://" + "a." * 200_000 + "b.org/xy" + "z" * 10**6, "<p>" + "word " * 400_000
+    pages = local_frame(spark, [row], "page_id bigint, url string, html string")
+    judged = judge_urls(pages, is_symbol_spam(), {"org/xy": "allow", "b.org/": "block"}).first()
+    assert (judged.rule, judged.verdict, len(judged.path)) == ("b.org/", "block", 10**6 + 3)
+
+
 def test_domains_follow_the_suffix_list(spark):
     sites = [("a.b.example.co.uk", True), ("co.uk", None), ("localhost", False), ("192.0.2.7", False), ("", None)]
     found = by_id(host_reputation(local_frame(spark, sites, "site string, is_bad boolean")))
