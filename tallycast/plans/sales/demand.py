@@ -5,7 +5,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 
 from tallycast.operators.grouped import apply_per_group, exponential_smoothing, transform_per_group
-from tallycast.plans.sales.history import DAY_KEY, SERIES
+from tallycast.plans.sales.history import DAY_KEY, SERIES, daily_units
 
 SMOOTHING_ALPHA = 0.3
 
@@ -44,5 +44,5 @@ def falling_fit(totals: np.ndarray, weights: np.ndarray) -> np.ndarray:
 
 def smoothed_demand(sales: DataFrame, alpha: float = SMOOTHING_ALPHA) -> DataFrame:
     """Each date, store and item once, with its ``sales`` and their exponential smoothing over the series so far."""
-    days = sales.select(*DAY_KEY, "sales").distinct()
+    days = daily_units(sales)
     return transform_per_group(days, SERIES, ["date"], exponential_smoothing(alpha), ["sales"], "sales_smoothed double")

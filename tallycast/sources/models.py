@@ -1,6 +1,6 @@
 """Saving and loading training recipes, the models fitted from them, and hand-set terms."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.errors import AnalysisException
@@ -60,10 +60,13 @@ def train_from_recipe(rows: DataFrame, model_dir: str) -> None:
     train_from_recipes(rows, {model_dir: "true"})
 
 
-def train_from_recipes(rows: DataFrame, learns_from: Mapping[str, str]) -> None:
+def train_from_recipes(
+    rows: DataFrame, learns_from: Mapping[str, str], store: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> None:
     """Fit the saved recipes of several folders side by side, each given with the SQL condition for its rows.
 
     Leading stages that all recipes have in common are fitted once, on all rows. Every saved model carries them.
+    What they make of the rows goes through ``store`` once, before the other stages read it.
     """
     spark = rows.sparkSession
     recipes = [recipe.getStages() for recipe in concurrently(spark, *(partial(load_recipe, at) for at in learns_from))]
@@ -71,9 +74,10 @@ def train_from_recipes(rows: DataFrame, learns_from: Mapping[str, str]) -> None:
     while all(len(stages) > common + 1 and _are_alike(stages[common], recipes[0][common]) for stages in recipes):
         common += 1
     shared = _fit_stages([], recipes[0][:common], rows)
+    prepared = store(PipelineModel(shared).transform(rows))
 
     def train(model_dir: str, stages: Sequence[Estimator | Transformer]) -> None:
-        own = _fit_stages(shared, stages[common:], rows.where(learns_from[model_dir]))
+        own = _fit_stages(shared, stages[common:], prepared.where(learns_from[model_dir]))
         save_model(spark, PipelineModel(own), model_dir)
 
     concurrently(spark, *(partial(train, *recipe) for recipe in zip(learns_from, recipes)))
@@ -85,12 +89,13 @@ def _are_alike(one: Estimator | Transformer, other: Estimator | Transformer) ->
 
 
 def _fit_stages(fitted: list[Transformer], stages: Sequence[Estimator | Transformer], rows: DataFrame) -> list:
-    """Extend the fitted stages. An encoder right after a cleaner takes its state from it, and needs no scan."""
+    """Extend the fitted stages, given their output. An encoder right after a cleaner takes its state from that."""
+    done = len(fitted)
     for stage in stages:
         cleaning = fitted[-1] if fitted else None
         if isinstance(stage, Encoder) and isinstance(cleaning, CleanerModel) and stage.follows_from(cleaning):
             stage = stage.fit_after(cleaning)
         elif isinstance(stage, Estimator):
-            stage = stage.fit(PipelineModel(fitted).transform(rows))
+            stage = stage.fit(PipelineModel(fitted[done:]).transform(rows))
         fitted = [*fitted, stage]
     return fitted

@@ -34,7 +34,14 @@ def test_no_single_task_no_cross_join_and_no_python(spark, tiny_dir, settings, q
 
 
 @pytest.mark.parametrize(
-    "query", [sales.sales_features, sales.sales_target_encoding, sales.sales_time_folds, sales.sales_mutual_information]
+    "query",
+    [
+        sales.sales_features,
+        sales.sales_target_encoding,
+        sales.sales_time_folds,
+        sales.sales_mutual_information,
+        sales.sales_smoothed_demand,
+    ],
 )
 def test_the_history_is_shuffled_and_sorted_once(spark, tiny_dir, settings, query):
     settings(AT_SCALE)
