@@ -37,7 +37,7 @@ def apply_per_group(
     """The ``by`` columns of each group, beside any number of rows that the function makes of its other columns.
 
     ``returns`` declares the function's columns, which are matched by name. It gets the whole group in the given
-    order, nulls last, so a group must fit in a task. With ``count_as``, equal rows are merged before the shuffle and
+    order, nulls first, so a group must fit in a task. With ``count_as``, equal rows are merged before the shuffle and
     arrive once, with their number in that column: a group then only needs room for its distinct rows.
     """
     if not by:
@@ -68,7 +68,7 @@ def apply_per_group(
 
     table = rows.selectExpr("*", _group_label(rows, by)).asTable().partitionBy("_group")
     if order_by:
-        table = table.orderBy(*(F.col(quoted(name)).asc_nulls_last() for name in order_by))
+        table = table.orderBy(*(F.col(quoted(name)) for name in order_by))
     return PerGroup(table)
 
 
@@ -82,7 +82,7 @@ def transform_per_group(
 ) -> DataFrame:
     """Append the column that ``returns`` declares, with the value that the function gives for each row.
 
-    The function gets the ``inputs`` of a group in order, nulls last, in as many parts as the group takes Arrow
+    The function gets the ``inputs`` of a group in order, nulls first, in as many parts as the group takes Arrow
     batches, and hands its state from one part to the next. So memory does not grow with a group, and every earlier
     row can count. NaN in its result becomes null.
     """
@@ -108,7 +108,7 @@ def transform_per_group(
             yield pa.record_batch([*batch.select(result.names[:-1]).columns, pa.concat_arrays(parts)], result.names)
 
     keys = [F.col(quoted(name)) for name in by]
-    order = [F.col(quoted(name)).asc_nulls_last() for name in order_by]
+    order = [F.col(quoted(name)) for name in order_by]
     ordered = rows.repartition(*keys).sortWithinPartitions(*keys, *order)
     # Spark would misread names with dots on the way to Python.
     labelled = ordered.selectExpr("*", _group_label(rows, by)).toDF(*(f"column_{n}" for n in range(len(names))))

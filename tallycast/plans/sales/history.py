@@ -15,7 +15,7 @@ from tallycast.functions.demand import (
 )
 from tallycast.functions.sql import aliased, literal, name_list
 from tallycast.operators.cleaning import group_modes
-from tallycast.operators.relational import derive, join_skewed, summarize
+from tallycast.operators.relational import derive, first_rows, join_skewed, summarize
 from tallycast.operators.timeseries import Panel, all_present, without_copies, zero_run_flags, zero_runs
 from tallycast.session import concurrently
 from tallycast.sources.schemas import DAILY_SALES
