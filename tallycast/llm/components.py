@@ -9,10 +9,12 @@ from pyspark.sql import DataFrame
 
 from tallycast.llm.joins import join_counted
 from tallycast.operators.relational import summarize
+from tallycast.session import parallelism
 from tallycast.sources.storage import materialize
 
 LINKS = "node bigint, root bigint"
 LINKS_PER_TASK = 1_000_000
+_FEW_PARENTS = 16
 
 
 class Forest:
@@ -39,7 +41,7 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
 
     Each round points every node at its parent's smallest parent, then contracts each task's share of the links
     into stars. The links never grow in number, and the rounds grow with the logarithm of the longest chain.
-    Every round is written to shared storage.
+    A node with more parents than a task's share first hands them on. Every round is written to shared storage.
     """
     ordered = links.where("node <> root").selectExpr("greatest(node, root) AS node", "least(node, root) AS root")
     stars = materialize(ordered.distinct())
@@ -51,15 +53,23 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
         unsettled = materialize(roles.where("parents > 1 OR (parents = 1 AND children > 0)"))
         if unsettled.isEmpty():
             return stars
+        n_links = stars.count()
+        tasks = math.ceil(n_links / links_per_task)
+        hubs = unsettled.where(f"parents > {max(n_links / max(tasks, parallelism(links.sparkSession)), _FEW_PARENTS)}")
+        if not hubs.isEmpty():
+            stars = _handed_on(stars, hubs)
         inner = unsettled.where("children > 0").selectExpr("node AS root", "above", "children")
         lifted = join_counted(stars, inner, ["root"], "children", "left")
         lifted = lifted.selectExpr("node", "coalesce(above, root) AS root")
-        tasks = math.ceil(stars.count() / links_per_task)
-        if not unsettled.where(f"parents > {links_per_task}").isEmpty():
-            lifted = lifted.repartition(tasks, "node", "root").mapInArrow(_contract, LINKS)
         stars = materialize(lifted.repartition(tasks, "node").mapInArrow(_contract, LINKS))
 
 
+def _handed_on(links: DataFrame, hubs: DataFrame) -> DataFrame:
+    """Leave each hub the link to its smallest parent, and link its other parents to that one in its place."""
+    marked = join_counted(links, hubs.select("node", "above", "parents"), ["node"], "parents", "left")
+    return marked.selectExpr("IF(root > above, root, node) AS node", "coalesce(above, root) AS root").distinct()
+
+
 def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     if ends := [np.stack([batch["node"], batch["root"]]) for batch in batches]:
         names, numbers = np.unique(np.hstack(ends), return_inverse=True)

@@ -61,7 +61,8 @@ def near_duplicate_texts(
 ) -> DataFrame:
     """Per row: its integer id, ``fingerprint``, ``component_id`` and ``kept``. See :func:`group_fingerprints`.
 
-    Null and empty texts share the fingerprint zero and link like any others.
+    Null and empty texts share the fingerprint zero and link like any others. Other columns are ignored, whatever
+    their names, and an empty table gives no rows.
     """
     prints = docs.select(column(id_col).alias("id"), fingerprint(text_col, shingle_words).alias("fingerprint"))
     return group_fingerprints(prints, max_distance, bucket_size).withColumnRenamed("id", id_col)
