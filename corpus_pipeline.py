@@ -1,8 +1,9 @@
 """From raw documents to packed training sequences, in five stages.
 
 Every stage takes the session, the documents that the stage before it kept, and the data folder, which also holds
-the ``labels`` and ``benchmark`` tables. All but the last return the columns that they were given, and every stage
-turns an empty table into an empty table.
+the ``labels`` and ``benchmark`` tables. All but the last return the columns that they were given, whatever their
+names, and every stage turns an empty table into an empty table. Repeated rows are judged alike and all stay or go,
+until the near-duplicate stage keeps one of them.
 """
 
 import argparse
@@ -18,22 +19,21 @@ from tallycast.llm.simhash import near_duplicate_texts
 from tallycast.session import build_session
 from tallycast.sources.storage import saved_stage, scratch_path
 
-MIN_LANGUAGE_SCORE = 0.4
-
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the texts that are null, have no letter, or are not clearly in any language of the ``lang`` column.
 
-    A document needs no label of its own. If none has one, only the texts without a letter can be rejected.
+    The score that a text needs is calibrated on labelled documents that the model did not learn from. A document
+    needs no label of its own. If too few have one, only the texts without a letter are rejected.
     """
     model = fit_language_model(docs)
-    if not model.languages:
+    if not model.min_score:
         return docs.where(docs["text"].rlike(r"\p{L}"))
-    return docs.where(model.identify()["score"] >= MIN_LANGUAGE_SCORE)
+    return docs.where(model.identify()["score"] >= model.min_score)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that score as toxic. Without a confirmed toxic document, all stay."""
+    """Drop the documents that score as toxic. Null and empty texts stay, and all do if none is confirmed toxic."""
     return docs.where(toxicity_model(docs, read_corpus_table(spark, sf_dir, "labels")).score() < TOXIC_SCORE)
 
 
@@ -43,12 +43,18 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold at least half of a benchmark item, and any rows that share their ids."""
+    """Drop the documents that hold at least half of a benchmark item, and any rows that share their ids.
+
+    Null and empty texts hold none, and stay.
+    """
     return without_ids(docs, benchmark_overlaps(docs, read_corpus_table(spark, sf_dir, "benchmark")))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """A row per piece of a document, with its token ids, its sequence and its offset there."""
+    """A row per piece of a document, with its token ids, its sequence and its offset there.
+
+    A null or empty text is a piece of one token, the end of document. A repeated row is packed each time.
+    """
     return pack_pieces(document_pieces(docs), SEQUENCE_CAPACITY)
 
 

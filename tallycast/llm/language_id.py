@@ -1,14 +1,16 @@
 """Language identification with a recurrent network over bytes (Kocmi and Bojar, 2017).
 
-A text of any length is laid out in windows of 128 bytes, which the network reads in both directions. Every byte
+A text of any length is laid out in overlapping windows, which the network reads in both directions. Every byte
 gets a probability for each language, and the text's probabilities are their mean over the bytes of its words.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+import xxhash
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,26 +18,39 @@ from tallycast.llm.adam import Adam
 from tallycast.llm.byte_gru import PADDING, ByteGru
 from tallycast.llm.sampling import bounded_sample
 from tallycast.llm.texts import column, per_text, utf8
+from tallycast.sources.storage import materialize
 
 UNDETERMINED = "und"
-WINDOW = 128
-EXCERPT_BYTES = 1024
+WINDOW = 256
+OVERLAP = 32
 
-_WINDOWS_AT_ONCE = 1024
+_WINDOWS_AT_ONCE = 512
 _TRAINING_WINDOW = 48
 _TRAINING_BATCH = 96
+_WINDOWS_PER_TEXT = 16
+_VALIDATION_WINDOWS = 2048
+_HELD_BACK = 8
+_FIRST_UNITS = 8
+_STEPS_PER_UNIT = 40
+_SNAPSHOTS = 8
+_WORTHWHILE_GAIN = 0.1
+_REJECTED_SHARE = 0.005
 _LEARNING_RATE = 0.06
 _IN_WORD = np.array([128 <= symbol < PADDING or bytes([symbol % 256]).isalpha() for symbol in range(PADDING + 1)])
 _GUESS = pa.struct({"lang": pa.string(), "score": pa.float64()})
 _SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64(), "lang": pa.string()}))
 
+# For each label, for each of its texts, some windows.
+type Examples = list[list[list[bytes]]]
+
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A trained network and the language of each of its outputs."""
+    """A trained network, the language of each of its outputs, and the score that a text in one of them reaches."""
 
     languages: tuple[str, ...]
     network: ByteGru
+    min_score: float = 0.0
 
     def identify(self, text_col: str = "text") -> Column:
         """A struct of the likeliest ``lang`` of the whole text and its pooled probability as ``score``.
@@ -50,7 +65,7 @@ class LanguageModel:
         return per_text(text_col, self._spans, "array<struct<start: bigint, end: bigint, lang: string>>")
 
     def _identify(self, texts: list[bytes]) -> pa.Array:
-        windows, owners = _in_windows(self._readable(texts), WINDOW)
+        windows, owners = _in_windows(self._readable(texts), WINDOW, OVERLAP)
         pooled = np.zeros((len(texts), len(self.languages)))
         for part, symbols, probabilities in self._read(windows):
             probabilities *= _IN_WORD.take(symbols).astype(np.float32)
@@ -63,8 +78,8 @@ class LanguageModel:
 
     def _spans(self, texts: list[bytes]) -> pa.Array:
         texts = self._readable(texts)
-        windows, owners = _in_windows(texts, WINDOW)
-        labels = np.empty(windows.shape, np.int32)
+        windows, owners = _in_windows(texts, WINDOW, OVERLAP)
+        labels = np.empty((len(windows), WINDOW), np.int32)
         for part, _, probabilities in self._read(windows):
             labels[part] = probabilities.argmax(axis=0).T
         found = []
@@ -79,10 +94,11 @@ class LanguageModel:
         return [text if self.languages and _has_letter(text) else b"" for text in texts]
 
     def _read(self, windows: np.ndarray) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+        """The overlap only gives the state a run-up, so that the bytes at a window's edges have their context too."""
         for start in range(0, len(windows), _WINDOWS_AT_ONCE):
             part = slice(start, start + _WINDOWS_AT_ONCE)
             symbols = np.ascontiguousarray(windows[part].T, np.intp)
-            yield part, symbols, self.network.probabilities(symbols)
+            yield part, symbols[OVERLAP:-OVERLAP], self.network.probabilities(symbols)[:, OVERLAP:-OVERLAP]
 
 
 def fit_language_model(
@@ -91,54 +107,104 @@ def fit_language_model(
     text_col: str = "text",
     lang_col: str = "lang",
     sample_size: int = 8192,
-    units: int = 8,
-    steps: int = 300,
+    max_units: int = 64,
     seed: int = 0,
 ) -> LanguageModel:
-    """Train on one random excerpt of up to 1 KB from each of at most ``sample_size`` documents.
+    """Train on windows around letters from anywhere in the texts of at most ``sample_size`` documents.
+
+    Languages get equal shares of the sample and of each step. Every eighth sampled text of a language is held back.
+    The network and its training are doubled, up to ``max_units`` per direction, for as long as that clearly lowers
+    the loss on those, and ``min_score`` lies halfway between chance and the score that nearly all of them reach.
 
-    Languages get equal shares of the sample and of each step. Rows with a null language or no letter teach
-    nothing, and a repeated id counts once. ``units`` per direction and ``steps`` suit a handful of languages;
-    raise both for many.
+    Rows with a null language or no letter teach nothing, a repeated id counts once, and other columns are ignored.
+    An empty table gives a model without languages.
     """
     labelled = docs.select(
         column(id_col).alias("id"), column(lang_col).cast("string").alias("lang"), utf8(text_col).alias("text")
     ).where("lang IS NOT NULL")
-    start = f"int(pmod(xxhash64(id), greatest(length(text) - {EXCERPT_BYTES}, 1))) + 1"
-    excerpts = labelled.withColumn("text", F.expr(f"substring(text, {start}, {EXCERPT_BYTES})"))
-    sample = bounded_sample(excerpts, "id", sample_size, seed, evenly_by="lang").select("lang", "text").collect()
-
-    by_language: dict[str, list[bytes]] = {}
-    for lang, text in sorted(sample):
-        if _has_letter(text):
-            by_language.setdefault(lang, []).append(bytes(text))
-    return LanguageModel(tuple(by_language), train_network(list(by_language.values()), units, steps, seed))
-
-
-def train_network(examples: list[list[bytes]], units: int, steps: int, seed: int) -> ByteGru:
-    """Fit a network on short windows drawn afresh, at every step, from each label's example texts."""
-    random = np.random.default_rng(seed)
-    network = ByteGru.random(units, len(examples), random)
-    optimiser = Adam(network, _LEARNING_RATE, steps)
-    for _ in range(steps if len(examples) > 1 else 0):
-        labels = random.integers(len(examples), size=_TRAINING_BATCH)
-        drawn = []
-        for label, (which, where) in zip(labels, random.random((_TRAINING_BATCH, 2)).tolist()):
-            text = examples[label][int(which * len(examples[label]))]
-            start = int(where * max(len(text) - _TRAINING_WINDOW + 1, 1))
-            drawn.append(text[start : start + _TRAINING_WINDOW])
-        symbols = np.ascontiguousarray(_in_windows(drawn, _TRAINING_WINDOW)[0].T)
+    is_held = f"row_number() OVER (PARTITION BY lang ORDER BY xxhash64(id)) % {_HELD_BACK} = 0 AS is_held"
+    sample = materialize(bounded_sample(labelled, "id", sample_size, seed, evenly_by="lang"))
+    marks = F.broadcast(sample.selectExpr("id AS marked", is_held))
+    sample = sample.join(marks, F.expr("id <=> marked"))
+
+    # A small sample gives more windows per text, so that all samples offer about equally many.
+    per_row = _WINDOWS_PER_TEXT * sample_size // max(sample.count(), 1)
+    drawn = per_text("text", lambda texts: _lettered_windows(texts, per_row, seed), "array<binary>")
+    training, validation = {}, {}
+    for lang, held, windows in sorted(sample.select("lang", "is_held", drawn).collect()):
+        if windows:
+            (validation if held and lang in training else training).setdefault(lang, []).append(windows)
+    languages = tuple(training)
+    held_back = [validation.get(lang, training[lang]) for lang in languages]
+    model = LanguageModel(languages, grow_network(list(training.values()), held_back, max_units, seed))
+
+    guesses = sample.where("is_held").select("lang", model.identify("text").alias("guess")).collect()
+    if not (scores := [guess.score for lang, guess in guesses if guess.lang == lang and guess.score]):
+        return model
+    return replace(model, min_score=(1 / len(languages) + float(np.quantile(scores, _REJECTED_SHARE))) / 2)
+
+
+def grow_network(training: Examples, validation: Examples, max_units: int, seed: int) -> ByteGru:
+    """The smallest network, of 8, 16, 32 or more units, that the next does not clearly beat on the validation texts."""
+    random, units = np.random.default_rng(seed), min(_FIRST_UNITS, max_units)
+    if len(training) < 2:
+        return ByteGru.random(units, len(training), random)
+    held_back, best, lowest = _batch(validation, _VALIDATION_WINDOWS, random), None, np.inf
+    while units <= max_units and lowest > 2 * _WORTHWHILE_GAIN:
+        network, loss = train_network(training, held_back, units, random)
+        if loss > lowest - _WORTHWHILE_GAIN:
+            break
+        best, lowest, units = network, loss, 2 * units
+    return best
+
+
+def train_network(
+    examples: Examples, held_back: tuple[np.ndarray, np.ndarray], units: int, random: np.random.Generator
+) -> tuple[ByteGru, float]:
+    """Fit on windows drawn afresh at every step; return the weights with the lowest held-back loss, and that loss."""
+    network, steps, snapshots = ByteGru.random(units, len(examples), random), units * _STEPS_PER_UNIT, []
+    optimiser = Adam(network, _LEARNING_RATE * (_FIRST_UNITS / units) ** 0.5, steps)
+    for step in range(1, steps + 1):
+        symbols, labels = _batch(examples, _TRAINING_BATCH, random)
         optimiser.descend(network.gradients(symbols, labels, _IN_WORD[symbols] / np.float32(symbols.size)))
-    return network
+        if step % (steps // _SNAPSHOTS) == 0:
+            snapshots.append((ByteGru(*map(np.copy, network)), _loss(network, *held_back)))
+    return min(snapshots, key=lambda snapshot: snapshot[1])
+
+
+def _loss(network: ByteGru, symbols: np.ndarray, labels: np.ndarray) -> float:
+    right = network.probabilities(symbols)[labels, :, np.arange(len(labels))].T
+    return float(-np.log(right[_IN_WORD[symbols]] + 1e-9).mean())
+
+
+def _batch(examples: Examples, size: int, random: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
+    labels, drawn = random.integers(len(examples), size=size), []
+    for label, (which, where) in zip(labels, random.random((size, 2)).tolist()):
+        windows = examples[label][int(which * len(examples[label]))]
+        drawn.append(windows[int(where * len(windows))])
+    return np.ascontiguousarray(_in_windows(drawn, _TRAINING_WINDOW)[0].T), labels
+
+
+def _lettered_windows(texts: list[bytes], count: int, seed: int) -> pa.Array:
+    """For each text, short windows around up to ``count`` of the bytes of its words, drawn evenly from all of them."""
+    found = []
+    for text in texts:
+        letters = np.flatnonzero(_IN_WORD[np.frombuffer(text if _has_letter(text) else b"", np.uint8)])
+        random = np.random.default_rng(xxhash.xxh3_64_intdigest(text, seed))
+        centres = random.choice(letters, min(count, len(letters)), replace=False)
+        starts = np.clip(centres - _TRAINING_WINDOW // 2, 0, max(len(text) - _TRAINING_WINDOW, 0))
+        found.append([text[start : start + _TRAINING_WINDOW] for start in starts.tolist()])
+    return pa.array(found, pa.list_(pa.binary()))
 
 
-def _in_windows(texts: list[bytes], width: int) -> tuple[np.ndarray, np.ndarray]:
-    """All bytes, with A-Z in lower case, as rows of one width; and the number of each row's text."""
+def _in_windows(texts: list[bytes], width: int, overlap: int = 0) -> tuple[np.ndarray, np.ndarray]:
+    """All bytes, with A-Z in lower case, as rows of one width plus the overlap on both sides; and each row's text."""
     counts = np.array([-(-len(text) // width) for text in texts], np.int64)
-    symbols = np.full(counts.sum() * width, PADDING, np.int16)
-    for text, start in zip(texts, (np.cumsum(counts) - counts) * width):
+    starts, owners = np.cumsum(counts * width + overlap) - counts * width, np.repeat(np.arange(len(texts)), counts)
+    symbols = np.full((counts.sum() + 1) * width + (len(texts) + 2) * overlap, PADDING, np.int16)
+    for text, start in zip(texts, starts):
         symbols[start : start + len(text)] = np.frombuffer(text.lower(), np.uint8)
-    return symbols.reshape(-1, width), np.repeat(np.arange(len(texts)), counts)
+    return sliding_window_view(symbols, width + 2 * overlap)[np.arange(len(owners)) * width + owners * overlap], owners
 
 
 def _has_letter(text: bytes) -> bool:

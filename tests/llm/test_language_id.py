@@ -1,10 +1,12 @@
 import random
+import string
 
 import numpy as np
 import pytest
 
+from corpus_pipeline import keep_known_languages
 from tallycast.llm.byte_gru import PADDING, ByteGru
-from tallycast.llm.language_id import fit_language_model
+from tallycast.llm.language_id import LanguageModel, fit_language_model
 from tallycast.operators.bounded import local_frame
 from tests.llm.support import ODD_TEXTS, SYLLABLES, by_id, documents, prose
 
@@ -20,7 +22,7 @@ def training(spark):
 
 @pytest.fixture(scope="module")
 def model(training):
-    return fit_language_model(training, steps=80)
+    return fit_language_model(training)
 
 
 def identified(spark, model, texts):
@@ -28,6 +30,56 @@ def identified(spark, model, texts):
     return [tuple(found[number][1]) for number in range(len(texts))]
 
 
+def plain_scores(network: ByteGru, text: bytes) -> np.ndarray:
+    """One unbroken pass in each direction, a byte at a time, pooled over the bytes of words."""
+
+    def softsign(values: np.ndarray) -> np.ndarray:
+        return values / (1 + np.abs(values))
+
+    log_odds = np.tile(network.bias.astype(float), (len(text), 1))
+    for side, places in enumerate([range(len(text)), reversed(range(len(text)))]):
+        state = np.zeros(network.inputs.shape[-1])
+        for place in places:
+            seen, recalled = network.inputs[side, :, text[place]], state @ network.recurrent[side]
+            update, reset = (1 + softsign(seen[:2] + recalled[:2])) / 2
+            state = (1 - update) * state + update * softsign(seen[2] + reset * recalled[2])
+            log_odds[place] += network.outputs[side] @ state
+    odds = np.exp(log_odds[[byte > 127 or chr(byte).isalpha() for byte in text]])
+    return (odds / odds.sum(axis=1, keepdims=True)).mean(axis=0)
+
+
+def test_overlapping_windows_score_as_one_unbroken_pass_does(spark, model):
+    chance = random.Random(4)
+    texts = [" ".join(prose(chance, 7, lang) for lang in chance.choices([*SYLLABLES], k=k)) for k in (2, 10, 40, 90)]
+    for text, (lang, score) in zip(texts, identified(spark, model, texts)):
+        plain = plain_scores(model.network, text.encode())
+        assert lang == model.languages[plain.argmax()]
+        assert score == pytest.approx(plain.max(), abs=1e-5 if len(text.encode()) < 256 else 0.003)
+
+
+def test_equally_likely_languages_go_to_the_first(spark, model):
+    blind = model.network._replace(outputs=0 * model.network.outputs, bias=0 * model.network.bias)
+    assert identified(spark, LanguageModel(model.languages, blind), ["any"]) == [("de", pytest.approx(1 / 3))]
+
+
+def test_a_language_is_learned_wherever_its_letters_stand(spark):
+    chance = random.Random(5)
+    rows = [(number, prose(chance, 40), "en") for number in range(40)]
+    rows += [(100 + n, "1 " * 9000 * n + prose(chance, 30, "ru") + " 2" * 50_000, "ru") for n in range(10)]
+    model = fit_language_model(local_frame(spark, rows, LABELLED))
+    assert [lang for lang, _ in identified(spark, model, [prose(chance, 9, "ru"), prose(chance, 9)])] == ["ru", "en"]
+
+
+def test_the_language_stage_keeps_clean_documents_in_thirty_languages(spark):
+    # The languages are made up: each has twelve syllables of the same letters.
+    chance = random.Random(6)
+    syllables = [["".join(chance.choices(string.ascii_lowercase, k=2)) for _ in range(12)] for _ in range(30)]
+    texts = [" ".join("".join(chance.choices(syllables[n % 30], k=3)) for _ in range(40)) for n in range(1800)]
+    rows = [(n, text, f"l{n % 30}") for n, text in enumerate([*texts, None, "12 34", " ".join(texts[:30])])]
+    kept = [row.doc_id for row in keep_known_languages(spark, local_frame(spark, rows, LABELLED), "").collect()]
+    assert len(kept) >= 0.99 * 1800 and max(kept) < 1800
+
+
 def test_backpropagation_through_time_matches_finite_differences():
     chance = np.random.default_rng(0)
     network = ByteGru.random(3, 4, chance, np.float64)
@@ -80,7 +132,7 @@ def test_spans_show_where_the_language_changes(spark, model):
 
 
 def test_training_does_not_depend_on_the_layout(training, model):
-    again = fit_language_model(training.repartition(5), steps=80)
+    again = fit_language_model(training.repartition(5))
     assert all(map(np.array_equal, again.network, model.network))
 
 
