@@ -20,28 +20,33 @@ from tallycast.operators.relational import summarize
 from tallycast.sources.storage import materialize
 
 Rule = Literal["norm", "dot"]
-_SCARCITY_SHARPNESS = 40.0
 
 
 @dataclass(frozen=True)
 class Capacity:
-    """What one sequence may hold. ``attention`` is a share of the cost of one piece that fills the sequence."""
+    """What one sequence may hold. ``attention`` is a share of the cost of one piece that fills the sequence.
+
+    A capacity that is not given is the most that the pieces at hand can need within the tokens. It then has a say
+    in which sequence a piece joins, but never opens another.
+    """
 
     tokens: int = 2048
-    documents: int = 256
-    attention: float = 1.0
+    documents: int | None = None
+    attention: float | None = None
 
     def __post_init__(self):
-        if self.tokens < 1 or self.documents < 1 or self.attention <= 0:
+        if any(limit is not None and limit <= 0 for limit in (self.tokens, self.documents, self.attention)):
             raise ValueError(f"every capacity must be positive: {self}")
 
-    @property
-    def limits(self) -> np.ndarray:
-        return np.array([self.tokens, self.documents, math.ceil(self.attention * self.tokens**2)], np.float64)
+    def limits(self, lengths: np.ndarray) -> np.ndarray:
+        """The tokens, documents and attention cost that a sequence of such pieces may have."""
+        documents = self.documents or np.searchsorted(np.cumsum(np.sort(lengths)), self.tokens, "right")
+        attention = math.ceil(self.attention * self.tokens**2) if self.attention else self.tokens * lengths.max()
+        return np.maximum([self.tokens, documents, attention], 1.0)
 
     def demands(self, lengths: np.ndarray) -> np.ndarray:
         """A row per piece. One that exceeds the attention limit by itself takes all of it, and so stays alone."""
-        return np.minimum(np.stack([lengths, np.ones_like(lengths), lengths**2], axis=1), self.limits)
+        return np.minimum(np.stack([lengths, np.ones_like(lengths), lengths**2], axis=1), self.limits(lengths))
 
 
 def cut_pieces(
@@ -55,7 +60,8 @@ def cut_pieces(
     """Per piece: the document's id, ``piece`` (from 0), ``start``, ``length`` and ``token_ids`` (32-bit, binary).
 
     A document is its ids and then ``end_id``, so a null or empty text is a piece of one token. Only documents
-    over ``max_tokens`` are cut, and only their first piece may be shorter. A repeated row is cut each time.
+    over ``max_tokens`` are cut, and only their first piece may be shorter. A repeated row is cut each time,
+    other columns are ignored, and an empty table gives no pieces.
     """
     ids = F.concat(token_ids(docs.sparkSession, tokenizer_file, text_col), F.lit(end_id.to_bytes(ID_BYTES, "little")))
     encoded = docs.select(column(id_col).alias("id"), ids.alias("ids"))
@@ -74,7 +80,8 @@ def pack_pieces(
     """Give every row with a ``length`` its ``sequence_id``, and its ``offset`` there, gapless from 0.
 
     Other columns are carried along, and earlier ones of those two names are replaced. A piece that fills a
-    sequence is not shuffled. A length that is null, negative or over the capacity is an error.
+    sequence is not shuffled. A length that is null, negative or over the capacity is an error, and an empty table
+    gives no rows.
     """
     length = F.when(F.col("length").between(0, capacity.tokens), F.col("length").cast("bigint")).otherwise(
         F.raise_error(f"every piece must have a length of 0 to {capacity.tokens} tokens")
@@ -91,7 +98,9 @@ def pack_pieces(
         placed = {"sequence_id": numbers[first_pieces], "offset": offsets}
         return pa.table({name: placed.get(name, shard[name]) for name in shard.column_names})
 
-    packed = short.groupBy(F.pmod(F.xxhash64("sequence_id"), F.lit(shards))).applyInArrow(pack, numbered.schema)
+    # Until a piece is placed, its offset holds its shard.
+    dealt = short.withColumn("offset", F.pmod(F.xxhash64("sequence_id"), F.lit(shards)))
+    packed = dealt.repartition(shards, "offset").groupBy("offset").applyInArrow(pack, numbered.schema)
     return packed.union(numbered.where(F.col("length") == capacity.tokens))
 
 
@@ -100,13 +109,13 @@ def best_fit(lengths: np.ndarray, order: np.ndarray, capacity: Capacity, rule: R
 
     Of the sequences with room under every limit, ``norm`` takes the one left with the smallest weighted norm of
     residual capacities, and ``dot`` the one whose residuals have the smallest weighted product with the demand.
-    Weights fall exponentially as a capacity gets less scarce than the scarcest. A tie goes to the oldest sequence.
+    A capacity weighs as the square of all pieces' demand for it. A tie goes to the oldest sequence.
     """
     if rule not in ("norm", "dot"):
         raise ValueError(f"unknown packing rule {rule!r}")
-    demands, limits = capacity.demands(lengths), capacity.limits
+    demands, limits = capacity.demands(lengths), capacity.limits(lengths)
     load = demands.sum(axis=0) / limits
-    weights = np.exp(_SCARCITY_SHARPNESS * (load / load.max() - 1)) / limits**2
+    weights = (load / load.max() / limits) ** 2
     residuals = np.empty((len(limits), len(lengths)))
     openers: list[int] = []
     first_pieces, offsets = np.empty_like(order), np.empty_like(order)
