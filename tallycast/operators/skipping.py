@@ -13,20 +13,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallycast.functions.sql import quoted
-from tallycast.operators.relational import join_smaller
+from tallycast.operators.relational import MAX_BROADCAST_KEYS, KeyFilter
 
 MAX_RANGES = 64
 _PAGE_ROWS = range(32, 20_001)
 
 
-def semi_join(rows: DataFrame, keys: DataFrame, sorted_by: Sequence[str] | None = None) -> DataFrame:
+def semi_join(
+    rows: DataFrame, keys: DataFrame, sorted_by: Sequence[str] | None = None, max_broadcast: int = MAX_BROADCAST_KEYS
+) -> DataFrame:
     """The rows that match one of the stored keys in all of their columns, read with as little else as the files allow.
 
-    ``sorted_by`` names the columns by which the files are ordered, if those are not the keys' own.
+    ``sorted_by`` names the columns by which the files are ordered, if those are not the keys' own. Of what is read,
+    only the matches are shuffled, unless there are more than ``max_broadcast`` keys.
     """
+    keys = keys.select(*(F.col(quoted(name)).cast(rows.schema[name].dataType) for name in keys.columns))
     ordered = [name for name in (keys.columns if sorted_by is None else sorted_by) if name in keys.columns]
-    matched = join_smaller(rows.where(covering_predicate(keys, ordered)), keys, keys.columns, "left_semi")
-    return matched.select(*map(quoted, rows.columns))
+    candidates, hashed = rows.where(covering_predicate(keys, ordered)), KeyFilter(keys, max_broadcast)
+    if hashed.is_broadcast:
+        candidates = hashed.touched(candidates)
+    return candidates.join(keys, keys.columns, "left_semi").select(*map(quoted, rows.columns))
 
 
 def covering_predicate(keys: DataFrame, columns: Sequence[str], max_ranges: int = MAX_RANGES) -> Column:

@@ -78,7 +78,7 @@ class KeyedTable:
         if self._partition and set(self.keys) <= set(keys.columns):
             parts = {part: parts[part] for part in self._parts_of(keys) if part in parts}
         layers = self._layers(schema, parts.values())
-        found = semi_join(reduce(DataFrame.unionByName, layers), keys, self._sort_by)
+        found = semi_join(reduce(DataFrame.unionByName, layers), keys, self._sort_by, self._max_broadcast)
         current = self._resolve(found).where(f"{REMOVED} IS NOT TRUE") if len(layers) > 1 else found
         return current.select(*map(quoted, schema.names))
 
