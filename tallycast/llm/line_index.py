@@ -22,6 +22,7 @@ from tallycast.llm.joins import join_counted
 from tallycast.llm.texts import column, per_text
 from tallycast.operators.bounded import local_frame
 from tallycast.operators.relational import derive, join_smaller, summarize
+from tallycast.operators.skipping import semi_join
 from tallycast.sources.storage import is_complete, list_folder, mark_complete, materialize, read_note, write_note
 
 MAX_BROADCAST_BYTES = 64 << 20
@@ -86,10 +87,12 @@ class LineIndex:
         held = held.where("key IS NOT NULL AND id IS NOT NULL").distinct()
         if self._versions():
             held = materialize(held)
-            known = join_smaller(self._holdings(), materialize(held.select("id").distinct()), "id", "left_semi")
+            known = semi_join(self._holdings(), materialize(held.select("id").distinct()))
             held = held.join(known, ["key", "id"], "left_anti")
         version = self._next_version()
-        added = summarize(self._write(held, version, "holdings"), ["key"], added="count(*)", newest="max(id)")
+        # Sorted by id, so that later changes skip the files and pages of other documents.
+        stored = self._write(held.sortWithinPartitions("id"), version, "holdings")
+        added = summarize(stored, ["key"], added="count(*)", newest="max(id)")
         counts = self._beside_counts(added).selectExpr(
             "key", "refs + added AS refs", "greatest(keeper, newest) AS keeper", "refs AS refs_before"
         )
@@ -100,7 +103,7 @@ class LineIndex:
         version = self._next_version()
         ids = docs.select(column(id_col).cast("bigint").alias("id")).where("id IS NOT NULL").distinct()
         ids = self._write(ids, version, "deleted")
-        released = join_smaller(self._holdings(), ids, "id", "left_semi")
+        released = semi_join(self._holdings(), ids)
         touched = materialize(self._beside_counts(summarize(released, ["key"], lost="count(*)", newest="max(id)")))
 
         orphaned = materialize(touched.where("keeper = newest AND refs > lost").select("key"))
