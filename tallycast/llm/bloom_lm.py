@@ -109,7 +109,8 @@ def fit_bloom_model(
 ) -> BloomLanguageModel:
     """Count the n-grams of all texts, repeated ones included, and build the filter. Null counts as empty.
 
-    Tasks add up their own counts first, so the most frequent word travels once per block of texts.
+    Tasks add up their own counts first, so the most frequent word travels once per block of texts. Other columns are
+    ignored, and an empty table gives a model that knows no word.
     """
     use_small_batches(docs.sparkSession)
     texts = docs.select(utf8(text_col).alias("text"))
@@ -128,7 +129,7 @@ def fit_bloom_model(
 
     partial = texts.mapInArrow(count, "shard bigint, keys binary, counts binary")
     layout = "shard bigint, bits binary, words binary, word_counts binary, bytes bigint, tokens bigint, types bigint"
-    shards = materialize(partial.groupBy("shard").applyInArrow(build, layout))
+    shards = materialize(partial.repartition(n_shards, "shard").groupBy("shard").applyInArrow(build, layout))
     totals = shards.selectExpr("sum(bytes)", "sum(tokens)", "sum(types)").first()
     return BloomLanguageModel(shards, n_shards, *(total or 0 for total in totals), settings)
 

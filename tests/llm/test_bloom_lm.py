@@ -72,6 +72,12 @@ def test_a_roomy_filter_gives_the_scores_of_the_rounded_counts(spark, training,
     np.testing.assert_allclose(found, plain_scores(training, texts, settings), rtol=1e-9)
 
 
+def test_a_text_longer_than_any_block_is_learned_and_scored_whole(spark):
+    texts, settings = [f"{'x' * 99} " * 90_000 + "the very end", "the end"], NgramSettings(bits_per_entry=2000)
+    found = tuples(fit_bloom_model(documents(spark, texts), settings=settings).score(documents(spark, texts)))
+    np.testing.assert_allclose(found, plain_scores(texts, texts, settings), rtol=1e-9)
+
+
 def test_a_rounded_count_is_within_the_root_of_the_ratio():
     settings, counts = NgramSettings(), np.arange(1, 100_000)
     ratios = settings.level_counts[np.searchsorted(settings.level_floors, counts, "right")] / counts
