@@ -52,7 +52,8 @@ def near_duplicate_vectors(
     Rows link if they share one of their ``probes`` nearest cells, have equal labels and lengths, and their cosine
     in double precision is at least ``threshold``. A row links with nothing if its id, label or vector is null,
     or the vector is empty or zero or holds a null or non-finite part. Ids must tell different vectors apart;
-    a repeated row counts as a copy and gets the same answer each time.
+    a repeated row counts as a copy and gets the same answer each time. Other columns are ignored, whatever their
+    names, and an empty table gives no rows.
 
     There are about as many cells as the root of the number of distinct vectors, up to centres of 64 MB. They are
     fitted on a sample of 32 vectors per cell, and all rows are then assigned. ``block_size`` does not change

@@ -26,7 +26,8 @@ def archive_pages(
     Of the rows with equal payloads of at least ``min_revisit_bytes``, that with the largest id is a response and
     the others are revisits of it, without a payload. Repeats of that very row are responses too. Null html is an
     empty payload, and a null URL becomes ``about:blank``. Payloads are compared by their SHA-256 digests, so the
-    pages themselves are only shuffled if the repeated ones are too many to broadcast.
+    pages themselves are only shuffled if the repeated ones are too many to broadcast. Other columns are ignored, and
+    an empty table gives a folder without records.
     """
     rows = pages.select(
         column(id_col).cast("bigint").alias("id"), column(url_col).alias("url"), utf8(html_col).alias("body")

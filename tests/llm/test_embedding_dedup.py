@@ -67,3 +67,9 @@ def test_odd_vectors_link_with_nothing(spark):
         (30, 2, 30, True),
         *[(31, 2, 30, False)] * 2,
     ]
+
+
+@pytest.mark.parametrize(("threshold", "links"), [(0.5, 1), (math.nextafter(0.5, 1), 0)])
+def test_a_cosine_exactly_at_the_threshold_links(spark, threshold, links):
+    found = deduplicated(spark, np.array([[1.0, 0, 0, 0], [1, 1, 1, 1]]), np.zeros(2, int), threshold=threshold)
+    assert [row[1] for row in found] == [links, links]
