@@ -19,6 +19,7 @@ from tallycast.functions.sql import quoted
 from tallycast.operators.relational import summarize
 
 _MICROSECONDS = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+_FEW_ROWS = 1000
 
 type TableFunction = Callable[[pd.DataFrame], pd.DataFrame]
 
@@ -33,20 +34,28 @@ def apply_per_group(
     returns: str,
     order_by: Sequence[str] = (),
     count_as: str | None = None,
+    combine: TableFunction | None = None,
 ) -> DataFrame:
     """The ``by`` columns of each group, beside any number of rows that the function makes of its other columns.
 
     ``returns`` declares the function's columns, which are matched by name. It gets the whole group in the given
     order, nulls first, so a group must fit in a task. With ``count_as``, equal rows are merged before the shuffle and
     arrive once, with their number in that column: a group then only needs room for its distinct rows.
+
+    With ``combine`` a group may have any size. It turns any part of a group, in any order, into fewer rows of the same
+    columns that lead the function to the same result, such as their best few or their subtotals. It runs where the
+    rows lie and again after the shuffle, any number of times, and not at all on small groups.
     """
     if not by:
         raise ValueError("name at least one column to group by")
     if count_as:
         rows = summarize(rows, rows.columns, **{count_as: "count(*)"})
+    if combine:
+        rows = _combined(_combined(rows, by, combine).repartition(*map(quoted, by)), by, combine)
     made = StructType.fromDDL(returns)
     result = StructType([*(rows.schema[name] for name in by), *made]).toNullable()
     made_schema, keys = to_arrow_schema(made), list(by)
+    label = "_group".ljust(max(map(len, rows.columns)) + 1, "_")
 
     @F.arrow_udtf(returnType=result)
     class PerGroup:
@@ -59,14 +68,11 @@ def apply_per_group(
         def terminate(self) -> Iterator[pa.Table]:
             if not self._batches:
                 return
-            group = pa.Table.from_batches(self._batches)
-            output = function(group.drop_columns([*keys, "_group"]).to_pandas())
-            if len(output):
-                own = pa.Table.from_pandas(output, made_schema, preserve_index=False)
-                repeated = group.select(keys).take(np.zeros(len(own), int))
-                yield pa.table([*repeated.columns, *own.columns], result.names).combine_chunks()
-
-    table = rows.selectExpr("*", _group_label(rows, by)).asTable().partitionBy("_group")
+            group = pa.Table.from_batches(self._batches).drop_columns(label)
+            if len(output := _applied(function, group, keys, made_schema)):
+                yield output
+
+    table = rows.selectExpr("*", f"{_group_label(rows, by)} AS {label}").asTable().partitionBy(label)
     if order_by:
         table = table.orderBy(*(F.col(quoted(name)) for name in order_by))
     return PerGroup(table)
@@ -91,14 +97,13 @@ def transform_per_group(
     [made] = StructType.fromDDL(returns)
     kept = [field for field in rows.schema if field.name.lower() != made.name.lower()]
     result = StructType([*kept, made])
-    kind, columns, names = to_arrow_schema(result)[-1].type, list(inputs), [*rows.columns, "_group"]
+    kind, columns, names = to_arrow_schema(result)[-1].type, list(inputs), rows.columns
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         group = state = None
-        for batch in (batch.rename_columns(names) for batch in batches if len(batch)):
-            labels, frame, parts = batch["_group"].dictionary_encode(), batch.select(columns).to_pandas(), []
-            cuts = np.flatnonzero(np.diff(labels.indices.to_numpy())) + 1
-            for start, end in pairwise([0, *cuts.tolist(), len(batch)]):
+        for batch, labels, bounds in _runs(batches, names):
+            frame, parts = batch.select(columns).to_pandas(), []
+            for start, end in pairwise(bounds.tolist()):
                 if group != (group := labels[start].as_py()):
                     state = None
                 values, state = function(frame.iloc[start:end].reset_index(drop=True), state)
@@ -107,12 +112,7 @@ def transform_per_group(
                 parts.append(pa.array(values, kind, from_pandas=True))
             yield pa.record_batch([*batch.select(result.names[:-1]).columns, pa.concat_arrays(parts)], result.names)
 
-    keys = [F.col(quoted(name)) for name in by]
-    order = [F.col(quoted(name)) for name in order_by]
-    ordered = rows.repartition(*keys).sortWithinPartitions(*keys, *order)
-    # Spark would misread names with dots on the way to Python.
-    labelled = ordered.selectExpr("*", _group_label(rows, by)).toDF(*(f"column_{n}" for n in range(len(names))))
-    return labelled.mapInArrow(run, result)
+    return _in_runs(rows.repartition(*map(quoted, by)), by, order_by).mapInArrow(run, result)
 
 
 def exponential_smoothing(alpha: float) -> RunningFunction[float]:
@@ -131,9 +131,64 @@ def exponential_smoothing(alpha: float) -> RunningFunction[float]:
     return smooth
 
 
+def _applied(function: TableFunction, group: pa.Table, keys: list[str], made: pa.Schema) -> pa.Table:
+    """The group's keys beside what the function makes of its other columns."""
+    output = function(group.drop_columns(keys).to_pandas())
+    own = pa.Table.from_pandas(output, made, preserve_index=False) if len(output) else made.empty_table()
+    repeated = group.select(keys).take(np.zeros(len(own), int))
+    return pa.table([*repeated.columns, *own.columns], [*keys, *made.names]).combine_chunks()
+
+
+def _combined(rows: DataFrame, by: Sequence[str], combine: TableFunction) -> DataFrame:
+    """The rows with each task's share of a large group shrunk, a batch at a time.
+
+    What is held is combined again once it has doubled, so the work stays linear where it hardly shrinks.
+    """
+    names, keys, few = rows.columns, list(by), _FEW_ROWS
+
+    def shrunk(parts: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+        group = pa.Table.from_batches(parts)
+        fewer = _applied(combine, group, keys, group.drop_columns(keys).schema)
+        return fewer.select(names).cast(group.schema).to_batches()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        group, held, room = None, [], few
+        for batch, labels, bounds in _runs(batches, names):
+            is_small = np.diff(bounds) <= few
+            # The first and the last group may go on in other batches.
+            is_small[[0, -1]] = False
+            yield batch.filter(is_small.repeat(np.diff(bounds)))
+            for start, end in zip(bounds[:-1][~is_small], bounds[1:][~is_small]):
+                if group != (group := labels[start].as_py()):
+                    yield from held
+                    held, room = [], few
+                held.append(batch[start:end])
+                if sum(map(len, held)) > room:
+                    held = shrunk(held)
+                    room = max(few, 2 * sum(map(len, held)))
+        yield from held
+
+    return _in_runs(rows, by).mapInArrow(run, rows.schema.toNullable())
+
+
+def _in_runs(rows: DataFrame, by: Sequence[str], order_by: Sequence[str] = ()) -> DataFrame:
+    """Each task's rows sorted by group, with the group's label as a last column, for ``_runs`` to read."""
+    labelled = rows.sortWithinPartitions(*map(quoted, [*by, *order_by])).selectExpr("*", _group_label(rows, by))
+    # Spark would misread names with dots on the way to Python.
+    return labelled.toDF(*(f"column_{n}" for n in range(len(labelled.columns))))
+
+
+def _runs(batches: Iterator[pa.RecordBatch], names: list[str]) -> Iterator[tuple[pa.RecordBatch, pa.Array, np.ndarray]]:
+    """Each batch under its own column names, its labels, and the places where its groups start and end."""
+    for batch in filter(len, batches):
+        *columns, labels = batch.columns
+        numbers = labels.dictionary_encode().indices.to_numpy()
+        yield pa.record_batch(columns, names), labels, np.flatnonzero(np.diff(numbers, prepend=-1, append=-1))
+
+
 def _group_label(rows: DataFrame, by: Sequence[str]) -> str:
     """The keys as one text, which Python can compare as Spark does: NaN equals itself, and so do both zeros."""
     kinds = dict(rows.dtypes)
     keys = (f"{quoted(name)} + 0D" if kinds[name] in ("float", "double") else quoted(name) for name in by)
     formats = f"map('timestampFormat', '{_MICROSECONDS}XXX', 'timestampNTZFormat', '{_MICROSECONDS}')"
-    return f"to_json(struct({', '.join(keys)}), {formats}) AS _group"
+    return f"to_json(struct({', '.join(keys)}), {formats})"

@@ -2,6 +2,7 @@
 
 import math
 import random
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -9,8 +10,10 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from tallycast.operators import grouped
 from tallycast.operators.bounded import local_frame
 from tallycast.operators.grouped import apply_per_group, exponential_smoothing, transform_per_group
+from tallycast.operators.relational import top_per_group
 from tallycast.plans.sales.demand import falling_fit
 from tests.support import final_plan, frame, tuples
 
@@ -58,6 +61,36 @@ def test_a_crowded_group_arrives_as_its_distinct_rows(spark):
     assert tuples(found.drop("key")) == [(3, 9), (3, 1_999_991)]
 
 
+def test_a_group_with_a_third_of_all_rows_is_combined_before_it_is_gathered(spark):
+    def best(part: pd.DataFrame) -> pd.DataFrame:
+        assert len(part) <= 11_000
+        return part.nlargest(3, "amount")
+
+    crowd = spark.range(1_500_000).selectExpr("IF(id % 3 = 0, NULL, id % 400) AS key", "id", "xxhash64(id) AS amount")
+    found = apply_per_group(crowd, ["key"], best, "id bigint, amount bigint", combine=best)
+    assert tuples(found) == tuples(top_per_group(crowd, ["key"], "amount DESC", 3).drop("place"))
+
+
+@pytest.mark.parametrize(
+    "combine",
+    [lambda part: part.groupby("_group", as_index=False).sum(), lambda part: part.dropna(), lambda part: part[::-1]],
+    ids=["subtotals", "some rows", "all rows"],
+)
+def test_combining_changes_neither_the_result_nor_the_order_that_the_function_sees(
+    rows, settings, monkeypatch, combine
+):
+    def units_so_far(group: pd.DataFrame) -> pd.DataFrame:
+        assert group["_group"].is_monotonic_increasing
+        totals = group.groupby("_group")["units"].sum()
+        return totals[totals != 0].cumsum().reset_index()
+
+    settings(SMALL_BATCHES)
+    monkeypatch.setattr(grouped, "_FEW_ROWS", 4)
+    weekdays = rows.selectExpr("day % 7 AS _group", "`the.shop`", "units", "kind")
+    apply = partial(apply_per_group, weekdays, KEYS, units_so_far, "_group int, units bigint", ["_group"])
+    assert tuples(apply(combine=combine)) == tuples(apply())
+
+
 def test_smoothing_equals_a_plain_loop_over_groups_longer_than_a_batch(rows, settings):
     settings(SMALL_BATCHES)
     found = transform_per_group(rows, KEYS, ["day"], exponential_smoothing(0.3), ["units"], "level double")
