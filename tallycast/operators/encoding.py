@@ -10,12 +10,14 @@ from pyspark.sql import DataFrame, Row
 
 from tallycast.functions.numeric import rescale, sigmoid
 from tallycast.functions.sql import aliased, array, literal, lookup, name_list, one_of, quoted
+from tallycast.operators.bounded import collect_bounded
 from tallycast.operators.cleaning import CleanerModel
 from tallycast.operators.relational import derive, long_form, summarize
 from tallycast.operators.stages import Stage, setting
 
 HALF_WEIGHT_AT = 100
 SMOOTHING = 10.0
+MAX_VARIABLES = 100_000
 
 
 def column_names(variables: Iterable[str]) -> dict[str, str]:
@@ -120,12 +122,13 @@ class _ChosenVariables(EncoderSettings):
 class Encoder(_ChosenVariables, Estimator):
     """Routes columns to their encodings, and learns all levels and bounds in one aggregate.
 
-    Every level becomes a column, so this is for few of them, as after grouping the rare ones. For any number there
-    is ``dictionary.DictionaryEncoder``.
+    Every level becomes a column, so this is for few of them, as after grouping the rare ones, and more than 100,000
+    are an error. For any number there is ``dictionary.DictionaryEncoder``.
     """
 
     def _fit(self, dataset: DataFrame) -> "EncoderModel":
-        seen = self._seen(dataset).where(f"level IS NULL OR n >= {self['minRows']}").collect()
+        used = self._seen(dataset).where(f"level IS NULL OR n >= {self['minRows']}")
+        seen = collect_bounded(used, MAX_VARIABLES, "variables for a wide table; group the rare levels first")
         found = sorted((row.name, row.level) for row in seen if row.level is not None)
         levels = {name: [level for column, level in found if column == name] for name in self["oneHot"]}
         return self._copyValues(EncoderModel(levels=levels, bounds=self._bounds(seen)))
