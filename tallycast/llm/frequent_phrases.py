@@ -15,10 +15,11 @@ from functools import partial, reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tallycast.llm.texts import column, text_blocks, use_small_batches, utf8, word_hashes
+from tallycast.operators.relational import derive
 from tallycast.session import parallelism
 from tallycast.sources.storage import materialize
 
@@ -32,12 +33,13 @@ NO_GROUP = "und"
 MAX_SET_BYTES = 32 << 20
 
 _MIN_SHARDS = 64
+_MAX_FAN_OUT = 256
 _TEXT_BYTES_PER_TASK = 24 << 20
 _SAFETY_DEVIATIONS = 2.0
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _IN_WORD, _WORD_END, _PIECE_END = range(3)
 _KINDS = bytes(_PIECE_END if n in PIECE_ENDS else _WORD_END if n in WORD_ENDS else _IN_WORD for n in range(256))
-_PARTIAL_COUNTS = "shard bigint, group binary, on_border boolean, n int, size int, packed binary"
+_PARTIAL_COUNTS = "shard bigint, group binary, on_border boolean, n int, count_bytes int, size int, packed binary"
 _COUNTS = "group binary, phrase binary, n_words int, occurrences bigint, on_border boolean, hash bigint"
 
 
@@ -116,15 +118,11 @@ class _Corpus:
     def _count(
         self, known: "PhraseSet", failed: "PhraseSet | None", reach: int, counted: DataFrame | None = None
     ) -> DataFrame:
-        """One pass. Each block of text sends its counts to each shard as one compressed row.
-
-        Phrases choose their shard by hash, so that neither a common phrase nor a large group crowds a task.
-        """
+        """One pass. Phrases choose their shard by hash, so that no common phrase or large group crowds a task."""
         tasks = max(parallelism(self.texts.sparkSession), math.ceil(self.size / _TEXT_BYTES_PER_TASK))
-        per_task, min_count = math.ceil(_MIN_SHARDS / tasks), self.min_count
-        scan = partial(_partial_counts, _Border(known, failed, reach, self.max_words), tasks * per_task)
-        dealt = self.texts.mapInArrow(scan, _PARTIAL_COUNTS).selectExpr("*", f"int(shard % {tasks}) AS task")
-        shards = dealt.repartitionById(tasks, "task").groupBy("task", "shard")
+        route, min_count = _Route.to_fill(tasks), self.min_count
+        scan = partial(_partial_counts, _Border(known, failed, reach, self.max_words), route.fan_out)
+        shards = route.gathered(self.texts.mapInArrow(scan, _PARTIAL_COUNTS))
         frequent = shards.applyInArrow(lambda shard: _frequent_in_shard(shard, min_count), _COUNTS)
         if counted is not None:
             frequent = frequent.join(counted, ["group", "phrase"], "left_anti")
@@ -134,6 +132,41 @@ class _Corpus:
         return stored
 
 
+@dataclass(frozen=True)
+class _Route:
+    """How counts reach their shards, as compressed rows of many phrases each.
+
+    A block of text that wrote to every shard of a large corpus would send a row per phrase. So a shard's number has
+    ``steps`` digits in base ``fan_out``, and each shuffle settles one of them by the phrase. The digits that are not
+    settled yet tell where the counts came from, which keeps all shards on the way as small as the final ones.
+    """
+
+    fan_out: int
+    steps: int
+    tasks: int
+
+    @classmethod
+    def to_fill(cls, tasks: int) -> "_Route":
+        """The route with the fewest shuffles that has work for that many tasks."""
+        per_task = math.ceil(_MIN_SHARDS / tasks)
+        steps = math.ceil(math.log2(tasks * per_task) / math.log2(_MAX_FAN_OUT))
+        fan_out = math.ceil((tasks * per_task) ** (1 / steps))
+        return cls(fan_out, steps, math.ceil(fan_out**steps / per_task))
+
+    def gathered(self, counts: DataFrame) -> GroupedData:
+        """Rows whose ``shard`` is the first digit, in groups that each hold all counts of their phrases."""
+        origin = f"spark_partition_id() % {self.fan_out ** (self.steps - 1)}L"
+        counts = derive(counts, {"shard": f"shard + {self.fan_out} * ({origin})"})
+        return self._grouped(reduce(self._step, range(1, self.steps), counts))
+
+    def _step(self, counts: DataFrame, digit: int) -> DataFrame:
+        return self._grouped(counts).applyInArrow(lambda shard: _passed_on(shard, self.fan_out, digit), _PARTIAL_COUNTS)
+
+    def _grouped(self, counts: DataFrame) -> GroupedData:
+        dealt = counts.selectExpr("*", f"int(shard % {self.tasks}) AS task")
+        return dealt.repartitionById(self.tasks, "task").groupBy("task", "shard")
+
+
 class PhraseSet:
     """A broadcast Bloom filter of at most 32 MB over phrase hashes, with all bits of a phrase in one word.
 
@@ -253,7 +286,7 @@ def _partial_counts(border: _Border, shards: int, batches: Iterator[pa.RecordBat
             totals = [_word_totals(words)] if border.failed is None else []
             counts = pa.concat_tables([*border.counts(words), *totals])
             if len(counts):
-                yield _by_shard(counts, words.group_names, shards)
+                yield _by_shard(counts, words.group_names, (counts["hash"].to_numpy() >> 20).astype(np.int64) % shards)
 
 
 def _word_totals(words: _Words) -> pa.Table:
@@ -269,14 +302,14 @@ def _word_totals(words: _Words) -> pa.Table:
     )
 
 
-def _by_shard(counts: pa.Table, group_names: pa.Array, shards: int) -> pa.RecordBatch:
+def _by_shard(counts: pa.Table, group_names: pa.Array, shard: np.ndarray) -> pa.RecordBatch:
     """A row per shard, group and side of the border. It packs its ``n`` counts, and then its phrases one to a line."""
-    shard = (counts["hash"].to_numpy() >> 20).astype(np.int64) % shards
     row = (shard * len(group_names) + counts["group"].to_numpy()) * 2 + counts["on_border"].to_numpy()
     order = np.argsort(row.astype(np.min_scalar_type(row.max())), kind="stable")
     offsets = np.flatnonzero(np.diff(row[order], prepend=-1, append=-1)).astype(np.int32)
     lines = pc.binary_join(pa.ListArray.from_arrays(offsets, counts["phrase"].combine_chunks().take(order)), b"\n")
-    numbers = np.split(counts["count"].to_numpy().astype("<i4")[order], offsets[1:-1])
+    count_bytes = 4 if pc.max(counts["count"]).as_py() < 2**31 else 8
+    numbers = np.split(counts["count"].to_numpy().astype(f"<i{count_bytes}")[order], offsets[1:-1])
     plain = [own.tobytes() + phrases for own, phrases in zip(numbers, lines.to_pylist())]
     firsts, codec = order[offsets[:-1]], pa.Codec("zstd")
     return pa.record_batch(
@@ -285,25 +318,40 @@ def _by_shard(counts: pa.Table, group_names: pa.Array, shards: int) -> pa.Record
             "group": group_names.take(counts["group"].to_numpy()[firsts]),
             "on_border": counts["on_border"].to_numpy()[firsts],
             "n": np.diff(offsets),
+            "count_bytes": np.full(len(firsts), count_bytes, np.int32),
             "size": pa.array(map(len, plain), pa.int32()),
             "packed": [codec.compress(own, asbytes=True) for own in plain],
         }
     )
 
 
-def _frequent_in_shard(shard: pa.Table, min_count: int) -> pa.Table:
+def _merged(shard: pa.Table) -> tuple[pa.Table, pa.Array]:
+    """A shard's rows unpacked and added up, and the names of the groups that they number."""
     [rows], codec, numbers, texts = shard.combine_chunks().to_batches(), pa.Codec("zstd"), [], []
-    for n, size, packed in zip(*(rows[name].to_pylist() for name in ("n", "size", "packed"))):
+    for n, count_bytes, size, packed in zip(*rows.select(["n", "count_bytes", "size", "packed"]).to_pydict().values()):
         plain = codec.decompress(packed, size, asbytes=True)
-        numbers.append(np.frombuffer(plain, "<i4", n))
+        numbers.append(np.frombuffer(plain, f"<i{count_bytes}", n))
         texts.append(plain[numbers[-1].nbytes :])
     lines, named = pc.split_pattern(pa.array(texts), b"\n"), rows["group"].dictionary_encode()
     owners = lines.value_parent_indices()
     partial_counts = {"group": named.indices.take(owners), "on_border": rows["on_border"].take(owners)}
     counts = _summed(pa.table(partial_counts | {"phrase": lines.flatten(), "count": np.concatenate(numbers)}))
+    return counts, named.dictionary
+
+
+def _passed_on(shard: pa.Table, fan_out: int, digit: int) -> pa.Table:
+    """A shard's counts added up, as rows for the shards whose numbers differ from its own in that digit alone."""
+    counts, group_names = _merged(shard)
+    own, place = shard["shard"][0].as_py(), fan_out**digit
+    chosen = (_hashes(counts["phrase"].combine_chunks()) >> 24).astype(np.int64) // place % fan_out
+    return pa.Table.from_batches([_by_shard(counts, group_names, own + (chosen - own // place % fan_out) * place)])
+
+
+def _frequent_in_shard(shard: pa.Table, min_count: int) -> pa.Table:
+    counts, group_names = _merged(shard)
     counts = counts.filter(pc.greater_equal(counts["count"], min_count))
 
-    groups, phrases = named.dictionary.take(counts["group"].combine_chunks()), counts["phrase"].combine_chunks()
+    groups, phrases = group_names.take(counts["group"].combine_chunks()), counts["phrase"].combine_chunks()
     words = _Words(phrases.to_pylist(), groups)
     lengths = pc.count_substring(phrases, b" ").to_numpy() + (pc.binary_length(phrases).to_numpy() > 0)
     starts, hashes = np.cumsum(lengths) - lengths, np.zeros(len(phrases), np.uint64)

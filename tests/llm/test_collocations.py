@@ -3,6 +3,8 @@ import re
 import string
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from tallycast.llm import frequent_phrases as mining
@@ -89,6 +91,26 @@ def test_counts_stay_exact_when_the_proposals_overfill_their_filter(docs, counts
     assert_exact(frequent_phrases(docs, 8, 5, group_col="lang", sample_share=0, look_ahead=2), counts)
 
 
+def test_counts_stay_exact_when_they_reach_their_shards_in_several_steps(docs, counts, monkeypatch):
+    monkeypatch.setattr(mining, "_MIN_SHARDS", 20)
+    monkeypatch.setattr(mining, "_MAX_FAN_OUT", 3)
+    assert mining._Route.to_fill(8).steps == 3
+    assert_exact(frequent_phrases(docs.repartition(7), 8, 5, group_col="lang", sample_share=0), counts)
+
+
+@pytest.mark.parametrize(("tasks", "steps"), [(1, 1), (63, 1), (256, 1), (257, 2), (65_536, 2), (4_000_000, 3)])
+def test_a_block_writes_to_few_shards_however_large_the_corpus_is(tasks, steps):
+    route = mining._Route.to_fill(tasks)
+    assert route.steps == steps and route.fan_out <= 256 and tasks <= route.tasks <= 1.13 * tasks
+
+
+def test_counts_that_pass_32_bits_on_their_way_stay_exact():
+    counts = pa.table({"group": [0], "phrase": [b"the"], "on_border": [False], "count": [2**31 - 1]})
+    shard = pa.Table.from_batches([mining._by_shard(counts, pa.array([b"en"]), np.zeros(1, np.int64))] * 3)
+    found = mining._frequent_in_shard(pa.concat_tables([shard, mining._passed_on(shard, 16, 1)]), 1)
+    assert found["occurrences"].to_pylist() == [6 * (2**31 - 1)]
+
+
 def test_collocations_equal_scoring_every_phrase(docs, counts):
     found = mine_collocations(docs, group_col="lang", min_count=8, top=60)
     expected = plain_collocations(counts, 100, 60)
