@@ -32,6 +32,7 @@ _KEY_BYTES = 16
 _MIN_SHARDS = 256
 _LINES_PER_SHARD = 2_000_000
 _SETTINGS = "settings.json"
+_SNAPSHOT = "_SNAPSHOT"
 _TABLES = {
     "holdings": "key binary, id bigint",
     "deleted": "id bigint",
@@ -45,7 +46,8 @@ class LineRules:
     """A line is repeated if it has ``min_length`` code points and ``min_documents`` hold it.
 
     Lines are compared without the ASCII white space at their ends and with A-Z in lower case, by 128 bits of their
-    SHA-256. Without a number of ``shards``, the first insertion chooses one for its size.
+    SHA-256. Without a number of ``shards``, the first insertion chooses one for its size, and so does any later one
+    that takes the shards past four million lines each.
     """
 
     min_length: int = 20
@@ -56,6 +58,15 @@ class LineRules:
         """For each text, the key of every line, or null if the line is too short."""
         return pa.array([list(map(self._key, text.lower().split(b"\n"))) for text in texts], pa.list_(pa.binary()))
 
+    def with_shards(self, lines: DataFrame) -> DataFrame:
+        """Append the ``shard`` of each ``key``."""
+        return lines.selectExpr("*", f"pmod(hash(key, 'shard'), {self.shards or 1}) AS shard")
+
+    def crossings(self, counts: DataFrame) -> DataFrame:
+        """Each ``key`` whose count passed the threshold, with a ``change`` of 1 upwards and -1 downwards."""
+        change = f"int(refs >= {self.min_documents}) - int(refs_before >= {self.min_documents})"
+        return counts.selectExpr("key", f"{change} AS change").where("change <> 0")
+
     def _key(self, line: bytes) -> bytes | None:
         line = line.strip()
         if len(line) < 4 * self.min_length and len(line.decode(errors="replace")) < self.min_length:
@@ -68,14 +79,25 @@ class LineIndex:
 
     Every change adds a version, which holds only the documents, counts and shards that it touched, and which counts
     once it is complete. A change that stops midway therefore has no effect, and can simply be made again.
+    ``as_of`` opens the index as it was at an earlier ``version``, for reading only.
     """
 
-    def __init__(self, spark: SparkSession, path: str, rules: LineRules = LineRules()):
+    def __init__(self, spark: SparkSession, path: str, rules: LineRules = LineRules(), as_of: int | None = None):
         if rules.min_documents < 1:
             raise ValueError("min_documents must be positive")
-        self._spark, self._path, self.rules = spark, path, rules
+        self._spark, self._path, self._first_rules, self._as_of = spark, path, rules, as_of
+
+    @property
+    def version(self) -> int:
+        """The number of the latest complete change; 0 before the first."""
+        return max(map(_number, self._versions()), default=0)
+
+    @property
+    def rules(self) -> LineRules:
+        """The rules of the latest version, or the given ones while there is none."""
         if versions := self._versions():
-            self.rules = LineRules(**json.loads(read_note(spark, f"{versions[0]}/{_SETTINGS}")))
+            return LineRules(**json.loads(read_note(self._spark, f"{versions[-1]}/{_SETTINGS}")))
+        return self._first_rules
 
     def insert(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> None:
         """Count the lines of documents with whole-number ids. Inserting a document again changes nothing.
@@ -113,6 +135,31 @@ class LineIndex:
         )
         self._commit(counts, version)
 
+    def compact(self) -> None:
+        """Write what the index holds now as one version, without any trace of deleted documents. No result changes.
+
+        Reads start from there, so they cost what they would on a new index. Earlier versions are left in place, and
+        are needed only to look back at them.
+        """
+        version = self._next_version()
+        held = self._holdings().repartitionByRange("id", "key").sortWithinPartitions("id")
+        counts = summarize(self._write(held, version, "holdings"), ["key"], refs="count(*)", keeper="max(id)")
+        write_note(self._spark, f"{version}/{_SNAPSHOT}", "")
+        self._at(0)._commit(counts.selectExpr("*", "0L AS refs_before"), version)
+
+    def changed_documents(self, since: int, id_col: str = "doc_id") -> DataFrame:
+        """The ids of the indexed documents that now lose other lines than they would have at version ``since``.
+
+        These and the new ones are all that must be de-duplicated again to bring a stored result up to date.
+        """
+        if since and self._at(since).version != since:
+            raise ValueError(f"the index at {self._path} has no version {since}")
+        earlier = self._at(since).repeated_lines().selectExpr("key", "keeper AS earlier")
+        moved = self.repeated_lines().join(earlier, "key", "full").where("NOT keeper <=> earlier")
+        holders = join_smaller(self._holdings(), materialize(moved.drop("refs")), "key")
+        changed = holders.where("coalesce(id <> keeper, false) <> coalesce(id <> earlier, false)")
+        return changed.select(F.col("id").alias(id_col)).distinct()
+
     def repeated_lines(self) -> DataFrame:
         """The ``key`` of each repeated line, with ``refs``, how many documents hold it, and its ``keeper``."""
         least = self.rules.min_documents
@@ -127,9 +174,11 @@ class LineIndex:
         those names. A null or empty text is one empty line and stays as it is; a text that loses all lines becomes
         empty. Repeated rows get the same result, and an empty table gives no rows.
         """
-        lines = self._lines(docs, id_col, text_col).selectExpr("row", "posexplode(keys) AS (line, key)")
-        suspects = self._probe(lines.where("key IS NOT NULL").selectExpr("*", self._shard()))
-        confirmed = join_counted(materialize(suspects), materialize(self.repeated_lines()), ["key"], "refs")
+        # Filters, shard numbers and counts must be of one version, also while a writer adds the next.
+        index = self._at(self.version)
+        lines = index._lines(docs, id_col, text_col).selectExpr("row", "posexplode(keys) AS (line, key)")
+        suspects = index._probe(index.rules.with_shards(lines.where("key IS NOT NULL")))
+        confirmed = join_counted(materialize(suspects), materialize(index.repeated_lines()), ["key"], "refs")
         losses = summarize(confirmed.where("NOT row.id <=> keeper"), ["row"], dropped="collect_set(line)")
 
         rows = docs.select(_row_key(id_col, text_col), F.struct("*").alias("doc"))
@@ -169,32 +218,35 @@ class LineIndex:
         """Store the new counts, and add or remove in the filters the lines that crossed the threshold.
 
         A shard that has no room for its additions is built again, twice as large as needed, from the exact table.
+        So are all of them when the index has outgrown their number.
         """
-        counts, least = self._write(counts, version, "counts"), self.rules.min_documents
-        crossed = counts.selectExpr("key", f"int(refs >= {least}) - int(refs_before >= {least}) AS change")
-        crossed = crossed.where("change <> 0")
-        if self.rules.shards is None:
-            self.rules = replace(self.rules, shards=max(_MIN_SHARDS, math.ceil(crossed.count() / _LINES_PER_SHARD)))
-        changes = crossed.selectExpr("*", self._shard())
+        rules = self.rules
+        crossed = rules.crossings(self._write(counts, version, "counts"))
+        repeated = crossed.union(rules.crossings(self._read("counts"))).selectExpr("sum(change)").first()[0] or 0
+        if rules.shards is None or repeated > 2 * _LINES_PER_SHARD * rules.shards:
+            rules = replace(rules, shards=max(_MIN_SHARDS, math.ceil(repeated / _LINES_PER_SHARD)))
+        changes = rules.with_shards(crossed)
 
         filters = self._latest(self._read("filters"), "shard")
-        if self._versions():
+        refilled = rules.with_shards(self.repeated_lines().selectExpr("key", "1 AS change"))
+        if self._versions() and rules == self.rules:
             growth = materialize(summarize(changes, ["shard"], growth="sum(change)"))
             touched = materialize(join_smaller(filters, growth, "shard"))
-            present = self.repeated_lines().selectExpr("key", "1 AS change", self._shard())
-            refilled = join_smaller(present, touched.where("growth > room").select("shard"), "shard", "left_semi")
-            changes, filters = changes.unionByName(refilled), touched.where("growth <= room")
-        edited = changes.groupBy("shard").cogroup(filters.groupBy("shard")).applyInArrow(_edited, _TABLES["filters"])
-        self._write(edited, version, "filters")
-        write_note(self._spark, f"{version}/{_SETTINGS}", json.dumps(asdict(self.rules)))
+            refilled = join_smaller(refilled, touched.where("growth > room").select("shard"), "shard", "left_semi")
+            filters = touched.where("growth <= room")
+        else:
+            filters = filters.limit(0)
+        shards = changes.unionByName(refilled).groupBy("shard").cogroup(filters.groupBy("shard"))
+        self._write(shards.applyInArrow(_edited, _TABLES["filters"]), version, "filters")
+        write_note(self._spark, f"{version}/{_SETTINGS}", json.dumps(asdict(rules)))
         mark_complete(self._spark, version)
 
     def _lines(self, docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
         keys = per_text(text_col, self.rules.keys, "array<binary>")
         return docs.select(_row_key(id_col, text_col), keys.alias("keys"))
 
-    def _shard(self) -> str:
-        return f"pmod(hash(key, 'shard'), {self.rules.shards or 1}) AS shard"
+    def _at(self, version: int) -> "LineIndex":
+        return LineIndex(self._spark, self._path, self.rules, as_of=version)
 
     def _beside_counts(self, per_key: DataFrame) -> DataFrame:
         """The rows with their key's current ``refs`` and ``keeper``; 0 and null for a new key."""
@@ -221,18 +273,31 @@ class LineIndex:
         return self._spark.read.schema(schema).parquet(*folders) if folders else local_frame(self._spark, [], schema)
 
     def _write(self, rows: DataFrame, version: str, table: str) -> DataFrame:
-        rows.withColumn("version", F.lit(int(version.rpartition("/")[2]))).write.parquet(f"{version}/{table}")
+        rows.withColumn("version", F.lit(_number(version))).write.parquet(f"{version}/{table}")
         return self._spark.read.schema(_TABLES[table]).parquet(f"{version}/{table}")
 
     def _versions(self) -> list[str]:
+        """The folders of the complete versions, from the latest compaction on."""
         folders = [f"{self._path}/{name}" for name in list_folder(self._spark, self._path) if name.isdigit()]
-        return [folder for folder in folders if is_complete(self._spark, folder)]
+        needed = []
+        for folder in reversed(folders):
+            if (self._as_of is None or _number(folder) <= self._as_of) and is_complete(self._spark, folder):
+                needed.append(folder)
+                if _SNAPSHOT in list_folder(self._spark, folder):
+                    break
+        return needed[::-1]
 
     def _next_version(self) -> str:
+        if self._as_of is not None:
+            raise ValueError("an index that was opened as of a version cannot be changed")
         taken = [int(name) for name in list_folder(self._spark, self._path) if name.isdigit()]
         return f"{self._path}/{max(taken, default=0) + 1:09d}"
 
 
+def _number(version: str) -> int:
+    return int(version.rpartition("/")[2])
+
+
 def _row_key(id_col: str, text_col: str) -> Column:
     """What tells rows apart, also those that share an id but not their text."""
     return F.struct(column(id_col).cast("bigint").alias("id"), F.xxhash64(column(text_col)).alias("text")).alias("row")
