@@ -287,6 +287,8 @@ def _partial_counts(border: _Border, shards: int, batches: Iterator[pa.RecordBat
             counts = pa.concat_tables([*border.counts(words), *totals])
             if len(counts):
                 yield _by_shard(counts, words.group_names, (counts["hash"].to_numpy() >> 20).astype(np.int64) % shards)
+    # Arrow keeps freed memory, which adds up over the idle workers of an executor.
+    pa.default_memory_pool().release_unused()
 
 
 def _word_totals(words: _Words) -> pa.Table:
@@ -350,6 +352,7 @@ def _passed_on(shard: pa.Table, fan_out: int, digit: int) -> pa.Table:
 def _frequent_in_shard(shard: pa.Table, min_count: int) -> pa.Table:
     counts, group_names = _merged(shard)
     counts = counts.filter(pc.greater_equal(counts["count"], min_count))
+    pa.default_memory_pool().release_unused()
 
     groups, phrases = group_names.take(counts["group"].combine_chunks()), counts["phrase"].combine_chunks()
     words = _Words(phrases.to_pylist(), groups)
