@@ -125,7 +125,8 @@ def best_fit(lengths: np.ndarray, order: np.ndarray, capacity: Capacity, rule: R
         left = residuals.take(roomy, axis=1) - demand[:, None]
         fits = (left[1] >= 0) & (left[2] >= 0)
         if fits.any():
-            costs = weights @ (left * left) if rule == "norm" else (weights * demand) @ left
+            # A matrix product can round equal columns differently, which would break ties by chance.
+            costs = (weights[:, None] * left * (left if rule == "norm" else demand[:, None])).sum(axis=0)
             chosen = roomy[np.where(fits, costs, np.inf).argmin()]
         else:
             chosen = len(openers)
