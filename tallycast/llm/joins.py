@@ -9,12 +9,16 @@ _CROWDED_KEYS = 10_000
 _CROWD = 100
 
 
-def join_counted(rows: DataFrame, per_key: DataFrame, on: Sequence[str], count: str, how: str = "inner") -> DataFrame:
+def join_counted(
+    rows: DataFrame, per_key: DataFrame, on: Sequence[str], count: str, how: str = "inner", shuffle: bool = False
+) -> DataFrame:
     """An inner or left join with a stored table of any size, whose ``count`` column says how many rows have the key.
 
     The 10,000 most crowded keys are broadcast, so their rows stay where they are. No key that is shuffled
-    can then hold more than one row in 10,000.
+    can then hold more than one row in 10,000. ``shuffle`` keeps the planner from broadcasting the other keys too,
+    for a table that takes far more room in memory than in its files.
     """
     keys = list(on)
     crowded = F.broadcast(per_key.where(F.col(count) > _CROWD).orderBy(F.desc(count), *keys).limit(_CROWDED_KEYS))
-    return rows.join(crowded, keys).unionByName(rows.join(crowded, keys, "left_anti").join(per_key, keys, how))
+    others = per_key.hint("merge") if shuffle else per_key
+    return rows.join(crowded, keys).unionByName(rows.join(crowded, keys, "left_anti").join(others, keys, how))

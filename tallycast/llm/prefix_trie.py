@@ -88,7 +88,7 @@ def build_prefix_trie(
     visits = steps.drop("role", "text").unionByName(roots, allowMissingColumns=True)
     ordered = materialize(_in_trie_order(visits))
 
-    visits = join_counted(visits, ordered.select("conv_id", "start", "length"), ["conv_id"], "length")
+    visits = join_counted(visits, ordered.select("conv_id", "start", "length"), ["conv_id"], "length", shuffle=True)
     prefixes = summarize(
         visits,
         ["prefix", "parent_prefix", "depth", "cost"],
@@ -102,7 +102,7 @@ def build_prefix_trie(
     nodes = tree.join(subtree_totals(tree, amounts, small_component), "node").select(
         "node", "parent", "depth", "conv_id", "parent_conv_id", "n_convs", "n_children", *amounts
     )
-    endings = join_counted(ordered, tree.select("prefix", "node", "n_convs"), ["prefix"], "n_convs")
+    endings = join_counted(ordered, tree.select("prefix", "node", "n_convs"), ["prefix"], "n_convs", shuffle=True)
     return PrefixTrie(
         nodes, steps.select("conv_id", "depth", "role", "text"), endings.select("conv_id", "node", "place")
     )
@@ -179,8 +179,9 @@ def _with_family(prefixes: DataFrame) -> DataFrame:
     broods = summarize(prefixes, ["parent_prefix"], siblings="count(*)")
     named = prefixes.selectExpr("prefix AS parent_prefix", "node AS parent", "conv_id AS parent_conv_id")
     parents = materialize(broods.join(named, "parent_prefix"))
-    children = join_counted(prefixes, parents, ["parent_prefix"], "siblings", "left")
-    counted = children.join(parents.selectExpr("parent AS node", "siblings AS n_children"), "node", "left")
+    children = join_counted(prefixes, parents, ["parent_prefix"], "siblings", "left", shuffle=True)
+    sizes = parents.selectExpr("parent AS node", "siblings AS n_children")
+    counted = children.join(sizes.hint("merge"), "node", "left")
     return counted.na.fill(0, ["n_children"]).drop("parent_prefix", "siblings")
 
 

@@ -62,6 +62,14 @@ def test_skew_safe_joins_equal_the_plain_join(spark, monkeypatch, how):
     assert tuples(salted) == expected and "_salt" in final_plan(salted)
 
 
+def test_a_side_that_is_measured_too_large_is_not_broadcast_however_small_its_files(spark, monkeypatch, tmp_path):
+    spark.range(5000).selectExpr("id AS key", "1L AS count").write.parquet(f"{tmp_path}/side")
+    rows, side = spark.range(9000).selectExpr("id AS key"), spark.read.parquet(f"{tmp_path}/side")
+    monkeypatch.setattr(relational, "MAX_BROADCAST_BYTES", 1000)
+    assert "Broadcast" not in final_plan(relational.join_smaller(rows, side, "key"))
+    assert "SortMergeJoin" in final_plan(joins.join_counted(rows, side, ["key"], "count", shuffle=True))
+
+
 def test_a_sample_is_bounded_balanced_and_alike_in_any_layout(spark):
     rows = spark.range(6000).selectExpr("IF(id % 3 = 1, 1, id) AS id", "IF(id % 30 = 0, 'rare', 'usual') AS kind")
     sample = tuples(bounded_sample(rows, "id", 100, seed=0, evenly_by="kind"))
