@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame
 
 from tallycast.operators.evaluation import absolute_error
 from tallycast.plans.loans.models import CreditSettings, recipe, training_table
+from tallycast.plans.loans.preparation import TARGETS
 from tallycast.session import concurrently
+from tallycast.sources.storage import materialize
 
 TUNED_MODELS = ("ead", "lgd")
 
@@ -48,17 +50,19 @@ def try_candidates(train: DataFrame, validation: DataFrame, candidates: TreeCand
 
     A shorter ensemble is the start of a longer one, so each depth is fitted once, and all depths side by side.
     """
-    table = training_table(train)
-    encoding = recipe("ead").getStages()[0].fit(table)
-    sides = [encoding.transform(side) for side in (table, validation)]
+    encoding = recipe("ead").getStages()[0].fit(train)
+    sides = (
+        training_table(encoding.transform(train)),
+        materialize(encoding.transform(validation).select("features", *TARGETS)),
+    )
 
     def measure(model: str, depth: int) -> list[Trial]:
         rounds = sorted(set(getattr(candidates, f"{model}_rounds")))
         target, settings = f"target_{model}", _with_trees(model, depth, rounds[-1])
         known, held_out = (side.where(f"{target} IS NOT NULL") for side in sides)
         cut, trees = Pipeline(stages=recipe(model, settings).getStages()[1:]).fit(known).stages
-        errors = [f"avg({absolute_error(target, f'by_round[{count}]')})" for count in rounds]
-        predicted = [trees.with_rounds(cut.transform(side), "by_round") for side in (known, held_out)]
+        errors = [f"avg({absolute_error(target, f'by_round[{place}]')})" for place in range(len(rounds))]
+        predicted = [trees.with_rounds(cut.transform(side), "by_round", rounds) for side in (known, held_out)]
         measured = [side.selectExpr(*errors).first() for side in predicted]
         return [Trial(model, depth, *figures) for figures in zip(rounds, *measured)]
 
