@@ -10,6 +10,7 @@ from tallycast.functions.sql import literal
 from tallycast.operators.splitting import exact_holdout
 from tallycast.plans.loans.models import HELD_BACK_SHARE, training_table
 from tallycast.plans.loans.preparation import LOAN_KEY
+from tallycast.sources.storage import materialize
 
 
 class StoppedFit(NamedTuple):
@@ -28,9 +29,11 @@ def fit_until_stalled(labelled: DataFrame, model: str, recipe: Pipeline) -> Stop
     """
     known = labelled.where(f"target_{model} IS NOT NULL")
     loans = training_table(known, exact_holdout(known, LOAN_KEY, HELD_BACK_SHARE, math.ceil))
-    *encoders, learner = recipe.getStages()
-    encoding = Pipeline(stages=encoders).fit(loans.where("NOT held_back"))
-    encoded = encoding.transform(loans)
+    encoder, rare_tail, learner = recipe.getStages()
+    encoding = encoder.fit(loans.where("NOT held_back"))
+    stored = materialize(encoding.transform(loans).select(*LOAN_KEY, "features", f"target_{model}", "held_back"))
+    cut = rare_tail.fit(stored.where("NOT held_back"))
+    encoded = cut.transform(stored)
     trees = learner.fit(encoded)
 
     train = trees.transform(encoded.where("NOT held_back"))
@@ -44,4 +47,4 @@ def fit_until_stalled(labelled: DataFrame, model: str, recipe: Pipeline) -> Stop
         f"coalesce({model}, element_at(round_predictions, -1)) AS prediction",
         "round_predictions",
     )
-    return StoppedFit(PipelineModel([*encoding.stages, trees]), trees["scores"], predictions)
+    return StoppedFit(PipelineModel([encoding, cut, trees]), trees["scores"], predictions)
