@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from tallycast.operators.relational import derive
-from tallycast.operators.skipping import covering_predicate
+from tallycast.operators.skipping import covering_predicate, semi_join
 from tallycast.plans.sales import corrections, jobs
 from tallycast.plans.sales.corrections import FeatureStore, SalesHistory
 from tallycast.plans.sales.history import clean_sales, feature_rows
@@ -18,7 +18,7 @@ from tallycast.sources.keyed_table import KeyedTable
 from tallycast.sources.schemas import DAILY_SALES, FORECAST_INPUT, SALES_RESTATEMENTS, SERIES_TERMS
 from tallycast.sources.tables import read_table, table_path
 from tallycast.streaming.sales import merge_arriving_corrections
-from tests.support import assert_same_rows, defined_table, rows_scanned, tuples
+from tests.support import assert_same_rows, defined_table, final_plan, rows_scanned, tuples
 
 
 def test_restatements_merge_in_any_order_and_any_number_of_times(spark, awkward_dir, tmp_path):
@@ -129,3 +129,29 @@ def test_forty_batches_never_rewrite_a_month_that_they_do_not_touch(spark, tmp_p
     written = Counter(part.name for part in tmp_path.glob("sales_history/*-snapshot/rows/part=*"))
     assert [written.pop(part) for part in ("part=202211", "part=202212")] == [3, 3]
     assert list(written.values()) == [1] * 22
+
+
+def test_features_are_built_after_their_last_shuffle_and_equal_the_plain_ones(spark, tmp_path, monkeypatch):
+    history, features = SalesHistory(spark, f"{tmp_path}/history"), FeatureStore(spark, str(tmp_path))
+    gappy = two_steady_years(spark).where("sales < 100 OR sales > 400 OR sales % 23 = 0")
+    days = derive(gappy, {"sales": "nullif(sales, 500)", "sell_price": "nullif(double(sales % 7), 3D)"})
+    plans, writer = [], KeyedTable._sorted_writer
+
+    def watched(table, rows, *leading):
+        plans.append(final_plan(rows))
+        return writer(table, rows, *leading)
+
+    monkeypatch.setattr(KeyedTable, "_sorted_writer", watched)
+    history.start_from(days.union(days))
+    features.build(history)
+    assert plans[0].count("Exchange") == 1 and "festive" not in plans[-1].split("Exchange", 1)[1]
+    assert tuples(features.read()) == tuples(feature_rows(clean_sales(days)))
+
+
+@pytest.mark.parametrize("limit", [8, 2])
+def test_too_many_keys_for_a_broadcast_still_keep_other_groups_out_of_the_shuffle(spark, settings, limit):
+    settings({"spark.sql.autoBroadcastJoinThreshold": -1})
+    table = spark.range(1000).selectExpr("id % 10 AS item", "id DIV 10 AS day")
+    keys = table.where("item IN (2, 7) AND day BETWEEN 25 AND 34")
+    found = semi_join(table, keys, ["item"], max_broadcast=limit, partition="day DIV 30")
+    assert tuples(found) == tuples(keys) and "BroadcastHashJoin" in final_plan(found)
