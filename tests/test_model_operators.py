@@ -1,10 +1,12 @@
 """Learners, scorecards and measures against direct computations and planted signals."""
 
+from unittest.mock import Mock
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from tallycast.operators import cluster_quality, clustering, logistic
+from tallycast.operators import cluster_quality, clustering, information, logistic
 from tallycast.operators.blocks import as_arrays
 from tallycast.operators.boosting import boosted_log_odds, fit_boosted_classifier, with_boosted_probability
 from tallycast.operators.bounded import local_frame
@@ -202,6 +204,15 @@ def test_neighbour_counts_equal_those_from_all_pairs():
     assert neighbour_information(features, y) == pytest.approx(expected)
 
 
+def test_columns_with_few_levels_share_one_neighbour_search_and_get_the_estimates_of_separate_ones(monkeypatch):
+    random = np.random.default_rng(5)
+    y = random.poisson(3, 200).astype(float)
+    features = (y[:, None] + random.poisson(2, (200, 40))) * np.tile([1, -1, 0.5, 70_000], 10)
+    separate = [neighbour_information(column[:, None], y)[0] for column in features.T]
+    monkeypatch.setattr(information, "_neighbourhoods", searches := Mock(wraps=information._neighbourhoods))
+    assert neighbour_information(features, y).tolist() == separate and searches.call_count == 1
+
+
 def test_small_trees_learn_an_interaction_from_usable_columns_only():
     random = np.random.default_rng(4)
     flags = random.integers(2, size=(400, 3)).astype(float)
