@@ -5,8 +5,9 @@ from unittest.mock import Mock
 import numpy as np
 import pytest
 
+from tallycast.operators import small_trees
 from tallycast.operators.information import binned_information
-from tallycast.operators.small_trees import fit_trees
+from tallycast.operators.small_trees import TreeSettings, fit_trees
 from tallycast.plans.sales import training
 from tallycast.plans.sales.history import DEMAND_FEATURES
 from tallycast.plans.sales.training import ModelSearch, Series
@@ -25,3 +26,12 @@ def test_candidates_that_bin_alike_bin_once_and_fit_as_they_do_alone(monkeypatch
     assert bins.call_count == 2 and len(fits) == 8
     for candidate, (kept, fit) in zip(candidates, fits):
         assert (fit.predictions == fit_trees(fold.variables, kept, fold.sales, candidate).predictions).all()
+
+
+def test_nodes_of_one_size_share_their_gain_factors_across_fits():
+    random = np.random.default_rng(2)
+    features, target = random.random((200, 3)), random.normal(size=200)
+    first = fit_trees(features, np.arange(3), target, TreeSettings(depth=4))
+    computed = small_trees._gain_factors.cache_info().misses
+    again = fit_trees(features, np.arange(3), target, TreeSettings(depth=4))
+    assert small_trees._gain_factors.cache_info().misses == computed and (again.predictions == first.predictions).all()
