@@ -7,7 +7,7 @@ import pytest
 
 from tallycast.operators import small_trees
 from tallycast.operators.information import binned_information
-from tallycast.operators.small_trees import TreeSettings, fit_trees
+from tallycast.operators.small_trees import Bins, ColumnOrder, TreeSettings, fit_trees
 from tallycast.plans.sales import training
 from tallycast.plans.sales.history import DEMAND_FEATURES
 from tallycast.plans.sales.training import ModelSearch, Series
@@ -35,3 +35,20 @@ def test_nodes_of_one_size_share_their_gain_factors_across_fits():
     computed = small_trees._gain_factors.cache_info().misses
     again = fit_trees(features, np.arange(3), target, TreeSettings(depth=4))
     assert small_trees._gain_factors.cache_info().misses == computed and (again.predictions == first.predictions).all()
+
+
+@pytest.mark.parametrize(("rows", "total"), [(1, 9), (200, 255), (255, 255), (255, 256), (260, 300)])
+def test_leading_rows_are_binned_from_the_ranks_of_all_rows_as_if_there_were_no_others(rows, total):
+    random, settings = np.random.default_rng(3), TreeSettings(min_leaf=4, max_bins=16)
+    features = np.column_stack([random.random(total), random.poisson(2, total), np.arange(total) // 15, np.ones(total)])
+    bins = Bins(features[:rows], np.arange(4), settings, ColumnOrder.of(features.T))
+    expected = []
+    for number, column in enumerate(features[:rows].T):
+        values, below = np.unique(np.sort(column), return_index=True)
+        steps = below if len(values) <= 16 else below * 16 // rows
+        is_edge = (np.diff(steps) > 0) & (np.minimum(below, rows - below) >= 4)[1:]
+        expected += [(number, edge) for edge in [-np.inf, *((values[:-1] + values[1:]) / 2)[is_edge]]]
+    assert list(zip(bins.inputs, bins.thresholds)) == expected
+    residuals, is_split = random.normal(size=rows), np.isfinite(bins.thresholds)
+    plain = residuals @ (features[:rows, bins.inputs] > bins.thresholds)
+    assert bins.sums_at_root(residuals)[is_split] == pytest.approx(plain[is_split])
