@@ -52,3 +52,26 @@ def test_leading_rows_are_binned_from_the_ranks_of_all_rows_as_if_there_were_no_
     residuals, is_split = random.normal(size=rows), np.isfinite(bins.thresholds)
     plain = residuals @ (features[:rows, bins.inputs] > bins.thresholds)
     assert bins.sums_at_root(residuals)[is_split] == pytest.approx(plain[is_split])
+
+
+@pytest.mark.parametrize("sizes", [[1], [1, 1, 1], [8, 2, 1, 3], [9, 300], [*range(20, 0, -1), 130, *range(1, 20)]])
+def test_runs_of_any_sizes_add_up_to_the_last_bit_as_they_do_one_by_one(sizes):
+    random, sizes = np.random.default_rng(4), np.array(sizes)
+    starts, rows = (sizes + 2).cumsum() - sizes, random.integers(500, size=(sizes + 2).sum(), dtype=np.uint16)
+    runs = small_trees._Runs(rows, starts, sizes)
+    for values in random.normal(size=(3, 500)) * 10.0 ** random.integers(-6, 6, 500):
+        one_by_one = [np.add.reduceat(values[rows[start:end]], [0])[0] for start, end in zip(starts, starts + sizes)]
+        assert runs.sums(values).tolist() == one_by_one
+
+
+def test_folds_share_their_indicators_and_are_binned_without_a_copy_of_their_variables(monkeypatch):
+    random = np.random.default_rng(5)
+    demand, sales = random.random((60, len(DEMAND_FEATURES))), random.poisson(4, 60).astype(float)
+    places = random.integers(2, size=(60, 4)) + [0, 2, 4, 6]
+    series = Series(("store", "item"), demand, sales, np.array(list("abcdefgh"), object), places)
+    monkeypatch.setattr(np, "put_along_axis", marks := Mock(wraps=np.put_along_axis))
+    for rows in training.FOLDS.train_sizes(60):
+        variables = series.encoded(rows).variables
+        assert (variables[:, -8:] == (places[:, :, None] == np.arange(8)).any(axis=1)).all()
+        assert marks.call_count == 1 and variables.flags.f_contiguous
+        assert np.shares_memory(Bins(variables[:rows], np.arange(9), TreeSettings())._columns, variables)
